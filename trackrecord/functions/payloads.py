@@ -2,11 +2,6 @@
 
 A payload is a JSON object from a name to a number. Its *entries* are the top-level members whose value
 is a finite number; other members are dropped one by one, and of a repeated name the last member counts.
-
-``from_json`` alone is too lenient for that: it reads the string ``"0.5"`` like the number, and ignores
-whatever follows the first object. So every string in the text is first given a leading mark, which no
-number has, and the text is parsed as the first of two array elements. The second has an unmarked name
-and so cannot come from the payload: finding it in place proves that the payload was exactly one value.
 """
 
 from collections.abc import Callable
@@ -21,44 +16,57 @@ _MARKED_STRING = '"#$1"'
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def payload_entries(text: Column | str) -> Column:
+    """The entries of a payload, as a ``map<string,double>``. Null and unreadable payloads have none."""
+    return numeric_entries(payload_members(text))
+
+
 def payload_members(text: Column | str) -> Column:
-    """The payload's distinct members, for ``numeric_entries`` to read or ``size`` to count.
+    """All of a payload's members, as a map in which values that are not numbers are null.
 
     JSON ``null`` has no members. Null text, and text that is anything else but one object, gives null.
     """
-    marked = F.regexp_replace(text, _JSON_STRING, _MARKED_STRING)
-    wrapped = F.concat(F.lit("["), marked, F.lit(',{"end":0}]'))
+    return F.coalesce(_plain_members(text), _any_members(text))
 
-    def members_if_whole(values: Column) -> Column:
-        whole = (F.size(values) == 2) & F.get(values, 1)["end"].isNotNull()
-        return F.when(whole, F.coalesce(_last_of_each_name(F.get(values, 0)), F.array()))
 
-    return _evaluated_once(F.from_json(wrapped, "array<map<string,string>>", _STRICT_JSON), members_if_whole)
+def numeric_entries(members: Column | str) -> Column:
+    """Those of ``payload_members`` that are finite numbers, as a map that is never null."""
+    return F.map_filter(F.coalesce(members, F.create_map()), lambda _, value: finite(value).isNotNull())
 
 
-def numeric_entries(members: Column | str) -> Column:
-    """The members that are finite numbers, as a ``map<string,double>`` that is never null."""
-    numbers = F.transform(
-        F.coalesce(members, F.array()),
-        lambda member: F.struct(
-            F.substr(member["key"], F.lit(2)).alias("key"), member["value"].try_cast("double").alias("value")
-        ),
+def _plain_members(text: Column | str) -> Column:
+    """The quick way for the usual payload, of nothing but numbers under distinct names. Null for any other."""
+    closes_at_end = F.instr(text, "}") == F.length(text)
+    members = F.when(closes_at_end, F.from_json(text, "map<string,double>", _STRICT_JSON))
+    return _evaluated_once(
+        members, lambda found: F.when(F.size(F.array_distinct(F.map_keys(found))) == F.size(found), found)
     )
-    return F.map_from_entries(F.filter(numbers, lambda member: finite(member["value"]).isNotNull()))
 
 
-def payload_entries(text: Column | str) -> Column:
-    """The entries of a payload. Null and unreadable payloads have none."""
-    return numeric_entries(payload_members(text))
+def _any_members(text: Column | str) -> Column:
+    """The general way, which reads the values as text so that a bad one does not spoil the rest.
+
+    Read like that, the string ``"0.5"`` would pass for a number, so every string is first given a leading
+    mark. And ``from_json`` ignores whatever follows the first value, so the text is parsed as the first of
+    two array elements. The second has an unmarked name and so cannot come from the payload: finding it in
+    place proves that the payload was exactly one value.
+    """
+    marked = F.regexp_replace(text, _JSON_STRING, _MARKED_STRING)
+    wrapped = F.concat(F.lit("["), marked, F.lit(',{"end":0}]'))
 
+    def members_if_whole(values: Column) -> Column:
+        members, names = F.get(values, 0), F.map_keys(F.get(values, 0))
+        last_of_each_name = F.filter(
+            F.coalesce(F.map_entries(members), F.array()),
+            lambda member, index: ~F.array_contains(F.slice(names, index + 2, F.size(names)), member["key"]),
+        )
+        unmarked = F.transform(
+            last_of_each_name,
+            lambda member: F.struct(F.substr(member["key"], F.lit(2)), member["value"].try_cast("double")),
+        )
+        return F.when((F.size(values) == 2) & F.get(values, 1)["end"].isNotNull(), F.map_from_entries(unmarked))
 
-def _last_of_each_name(members: Column) -> Column:
-    names = F.map_keys(members)
-    last_only = F.filter(
-        F.map_entries(members),
-        lambda member, index: ~F.array_contains(F.slice(names, index + 2, F.size(names)), member["key"]),
-    )
-    return F.when(F.size(F.array_distinct(names)) < F.size(names), last_only).otherwise(F.map_entries(members))
+    return _evaluated_once(F.from_json(wrapped, "array<map<string,string>>", _STRICT_JSON), members_if_whole)
 
 
 def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:

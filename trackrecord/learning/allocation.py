@@ -20,6 +20,7 @@ from trackrecord.learning.matrices import SeriesMatrix, centred_block, centred_b
 from trackrecord.operators.keyed import union_all
 from trackrecord.operators.series import count_times, padded_moments, paired_returns, shortlist
 from trackrecord.schemas import WEIGHT
+from trackrecord.session import small_table
 from trackrecord.sources.scratch import materialize
 
 # Tasks receive this module's functions whole, so executors need not have the package installed.
@@ -58,7 +59,7 @@ def minimum_variance_blend(
     np.fill_diagonal(covariance, [described[model].std ** 2 for model in models])
 
     weights = list(zip(models, _least_variance_weights(covariance).tolist()))
-    blend = returns.sparkSession.createDataFrame(weights, "model_id string, weight double")
+    blend = small_table(returns.sparkSession, weights, "model_id string, weight double")
     tested = blend.unionByName(returns.where(held_out & chosen), allowMissingColumns=True).groupBy("model_id")
     return tested.agg(
         F.max("weight").alias("weight"),

@@ -43,7 +43,8 @@ def model_dropout_forecast(submissions: DataFrame, test_from: datetime, test_thr
     known = cases.where(F.col("cut") + _HORIZON <= CUTS.slot(instant(test_from)))
     tested = cases.withColumn("cut_ts", CUTS.time("cut")).where(within("cut_ts", test_from, test_through))
     if known.select("dropped").distinct().count() == 2:
-        fit = LogisticRegression(regParam=_RIDGE, tol=1e-5).fit(known.withColumn("label", F.col("dropped").cast("double")))
+        labelled = known.withColumn("label", F.col("dropped").cast("double"))
+        fit = LogisticRegression(regParam=_RIDGE, tol=1e-5).fit(labelled)
         tested = fit.transform(tested).withColumn("risk", vector_to_array("probability")[1])
     else:
         # With nothing to learn from, the longer a model is overdue the likelier it is gone.

@@ -6,11 +6,11 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from trackrecord.functions.numbers import simple_return
 from trackrecord.learning.matrices import SeriesMatrix, centred_blocks
 from trackrecord.operators.bars import clean_bars
+from trackrecord.session import small_table
 from trackrecord.sources.scratch import materialize
 
 LOADINGS = "symbol string, component int, loading double, variance_share double"
@@ -33,7 +33,7 @@ def market_factors(raw_bars: DataFrame, components: int = 3, subspace: int = SUB
     returns = materialize(bars.select("symbol", "ts", simple_return("op", "cl").alias("ret")).dropna())
     matrix = SeriesMatrix.of(returns, "symbol", "ret")
     if matrix.width == 0:
-        return raw_bars.sparkSession.createDataFrame([], LOADINGS)
+        return small_table(raw_bars.sparkSession, [], LOADINGS)
     matrix = replace(matrix, rows=materialize(matrix.rows))
     projection, shares = _principal_series(matrix, components, max(subspace, components))
     width = matrix.width

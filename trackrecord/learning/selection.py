@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from trackrecord.functions.numbers import clip, growth
 from trackrecord.functions.times import DAY, Grid, period_start, utc_date
 from trackrecord.reports.holdings import book_exposures
+from trackrecord.session import small_table
 from trackrecord.sources.scratch import materialize
 
 FEATURES = ("last_week", "last_month", "last_quarter", "risk", "turnover", "gross", "net")
@@ -110,4 +111,4 @@ def _weekly_rankers(cases: DataFrame, min_training_weeks: int, ridge: float) ->
             gram = upper + np.triu(upper, 1).T + ridge * np.eye(len(upper))
             rankers.append((week_start, np.linalg.solve(gram[:-1, :-1], gram[:-1, -1]).tolist()))
         upper[np.triu_indices(len(upper))] += products
-    return cases.sparkSession.createDataFrame(rankers, "week_start date, slopes array<double>")
+    return small_table(cases.sparkSession, rankers, "week_start date, slopes array<double>")

@@ -129,4 +129,5 @@ def _exact_cosines(candidates: DataFrame, cells: DataFrame, axes: Sequence[str])
     terms = pairs.join(cells.selectExpr("model_id AS model_b", *axes, "value AS y").hint("merge"), "model_b").join(
         cells.selectExpr("model_id AS model_a", *axes, "value AS x").hint("merge"), ["model_a", *axes], "left"
     )
-    return terms.groupBy("model_a", "model_b").agg(F.expr("sum(y * (coalesce(x, 0) - mean_a)) / max(scale) AS similarity"))
+    cosine = F.expr("sum(y * (coalesce(x, 0) - mean_a)) / max(scale)")
+    return terms.groupBy("model_a", "model_b").agg(cosine.alias("similarity"))

@@ -28,7 +28,8 @@ def hourly_volatility(raw_bars: DataFrame, min_moves: int = 10) -> DataFrame:
     closes = clean_bars(raw_bars).where(F.col("cl") > 0).select("symbol", "ts", "cl")
     paired = with_neighbours(closes, ["symbol"], INTRADAY_BUCKET, previous=["ts", "cl"])
     move = simple_return("prev_cl", "cl")
-    hours = paired.where(F.col("ts") == shifted("prev_ts", FIVE_MINUTES)).groupBy("symbol", HOURS.slot("ts").alias("hour"))
+    steps = paired.where(F.col("ts") == shifted("prev_ts", FIVE_MINUTES))
+    hours = steps.groupBy("symbol", HOURS.slot("ts").alias("hour"))
     return hours.agg(F.when(F.count(move) >= min_moves, F.sqrt(F.avg(move * move))).alias("realized")).dropna()
 
 
@@ -58,8 +59,8 @@ def volatility_forecast(raw_bars: DataFrame, test_from: datetime) -> DataFrame:
         tested = tested.withColumn("prediction", F.lit(0.0))
     else:
         tested = LinearRegression(labelCol="level", solver="normal", regParam=_RIDGE).fit(examples).transform(tested)
-    forecast = F.coalesce(F.exp(F.col("usual") + _clipped(F.col("prediction"))), F.lit(0.0))
-    return tested.select("symbol", HOURS.time("hour").alias("hour_ts"), "realized", "baseline", forecast.alias("forecast"))
+    forecast = F.coalesce(F.exp(F.col("usual") + _clipped(F.col("prediction"))), F.lit(0.0)).alias("forecast")
+    return tested.select("symbol", HOURS.time("hour").alias("hour_ts"), "realized", "baseline", forecast)
 
 
 def _clipped(level: Column) -> Column:

@@ -10,8 +10,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackrecord.operators.keyed import union_all
-from trackrecord.sources.scratch import materialize, materialize_step
+from trackrecord.sources.scratch import gather, materialize, materialize_step
 
 
 def heights(links: DataFrame) -> DataFrame:
@@ -21,17 +20,17 @@ def heights(links: DataFrame) -> DataFrame:
     """
     remaining = links.select("model_id", "child_id")
     size = remaining.count()
-    reached = []
-    for height in count(1):
-        reached.append(remaining.select("model_id", F.lit(height).alias("height")))
+    reached = remaining.select("model_id", F.lit(1).alias("height"))
+    for step in count():
         parents = remaining.select(F.col("model_id").alias("child_id")).distinct()
-        remaining = materialize_step(remaining.join(parents, "child_id", "left_semi"), height - 1)
+        remaining = materialize_step(remaining.join(parents, "child_id", "left_semi"), step)
         size, before = remaining.count(), size
+        height = F.lit(None if size == before else step + 2).cast("int")
+        reached = gather(reached, remaining.select("model_id", height.alias("height")), step)
         if size in (0, before):
             break
-    reached.append(remaining.select("model_id", F.lit(None).cast("int").alias("height")))
     endless = F.bool_or(F.col("height").isNull())
-    return union_all(reached).groupBy("model_id").agg(F.when(~endless, F.max("height")).alias("height"))
+    return reached.groupBy("model_id").agg(F.when(~endless, F.max("height")).alias("height"))
 
 
 def cycle_members(links: DataFrame) -> DataFrame:

@@ -6,10 +6,9 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackrecord.operators.keyed import union_all
 from trackrecord.operators.submissions import held_positions
 from trackrecord.schemas import POSITION, SERIES, WEIGHT
-from trackrecord.sources.scratch import materialize_step
+from trackrecord.sources.scratch import gather, materialize
 
 
 def inherited_positions(
@@ -42,13 +41,13 @@ def look_through(
     """
     weights = entries.where(F.col("kind") == WEIGHT)
     added = entries.where(F.col("kind") == POSITION)
-    levels = [entries.select(*SERIES, *when, *values)]
+    parts = entries.select(*SERIES, *when, *values)
     for level in count() if depth is None else range(depth):
-        added = materialize_step(inherited_positions(weights, added, when, values), level)
-        if added.isEmpty():
+        if level and added.isEmpty():
             break
-        levels.append(added)
-    return union_all(levels).groupBy(*SERIES, *when).agg(*[F.expr(f"sum({name}) AS {name}") for name in values])
+        added = materialize(inherited_positions(weights, added, when, values))
+        parts = gather(parts, added, level)
+    return parts.groupBy(*SERIES, *when).agg(*[F.expr(f"sum({name}) AS {name}") for name in values])
 
 
 def own_and_inherited(entries: DataFrame) -> DataFrame:

@@ -118,12 +118,11 @@ def exclude_model_prefix(rows: DataFrame, prefix: str) -> DataFrame:
     return rows.where(~F.col("model_id").startswith(prefix))
 
 
-def last_activity(submissions: DataFrame) -> DataFrame:
-    """Each model's latest submitted time, as ``last_ts``."""
-    return keyed(submissions).groupBy("model_id").agg(F.max("ts").alias("last_ts"))
+def activity(submissions: DataFrame) -> DataFrame:
+    """Each model's earliest and latest submitted time, as ``first_ts`` and ``last_ts``."""
+    return keyed(submissions).groupBy("model_id").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
 
 
-def keep_active_models(submissions: DataFrame, since: datetime) -> DataFrame:
-    """All submissions of the models that have one from ``since`` on. Future times count."""
-    active = last_activity(submissions).where(F.col("last_ts") >= instant(since))
-    return submissions.join(active, "model_id", "left_semi").select(submissions.columns)
+def active_models(submissions: DataFrame, since: datetime) -> DataFrame:
+    """The ``activity`` of the models that have a submission from ``since`` on. Future times count."""
+    return activity(submissions).where(F.col("last_ts") >= instant(since))

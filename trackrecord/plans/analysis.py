@@ -15,6 +15,7 @@ from trackrecord.operators.bars import clean_bars, coin_returns, session_returns
 from trackrecord.operators.portfolios import look_through
 from trackrecord.operators.resample import held_spans
 from trackrecord.operators.sessions import carry_snapshots
+from trackrecord.session import concurrently
 from trackrecord.sources.inputs import select_bars
 from trackrecord.sources.scratch import materialize
 
@@ -34,6 +35,7 @@ class Analysis(ABC):
     """The steps that both markets share. A step that several outputs need is computed once."""
 
     def __init__(self, raw_submissions: DataFrame, clock: datetime, market: Market):
+        self.spark = raw_submissions.sparkSession
         self.market = market
         self.window = market.window(clock)
         self._raw = submissions.keyed(raw_submissions).where(within("ts", self.window.read_from, None))
@@ -53,15 +55,20 @@ class Analysis(ABC):
         """The number of symbols that need prices."""
         return self.universe.count()
 
+    @cached_property
+    def models(self) -> DataFrame:
+        """The models that this run analyses, with the ``first_ts`` of each."""
+        return materialize(submissions.active_models(self._eligible(self._raw), self.window.active_from))
+
     @cached_property
     def kept(self) -> DataFrame:
-        """The submissions of the models that this run analyses."""
-        return submissions.keep_active_models(self._eligible(), self.window.active_from)
+        """The submissions of those models."""
+        return self.received.join(self.models, "model_id", "left_semi")
 
     @cached_property
     def first_ts(self) -> datetime | None:
         """The earliest time among the kept submissions, if there are any."""
-        (earliest,) = self.kept.agg(F.unix_micros(F.min("ts"))).first()
+        (earliest,) = self.models.agg(F.unix_micros(F.min("first_ts"))).first()
         return None if earliest is None else from_micros(earliest)
 
     def has_work(self) -> bool:
@@ -85,10 +92,10 @@ class Analysis(ABC):
 
     @abstractmethod
     def returns(self, raw_bars: DataFrame) -> DataFrame:
-        """The run's ``model_id``, ``ts`` and ``ret`` rows."""
+        """The run's ``model_id``, ``ts`` and ``ret`` rows. Raises ``MissingBarsError`` if it cannot price them."""
 
-    def _eligible(self) -> DataFrame:
-        return submissions.exclude_model_prefix(self.received, self.market.excluded_prefix)
+    def _eligible(self, rows: DataFrame) -> DataFrame:
+        return submissions.exclude_model_prefix(rows, self.market.excluded_prefix)
 
 
 class CryptoAnalysis(Analysis):
@@ -114,20 +121,26 @@ class CryptoAnalysis(Analysis):
 
     @cached_property
     def holdings(self) -> DataFrame:
-        """The strips of all weights and looked-through positions."""
+        """The strips of all weights and looked-through positions that are not zero throughout."""
         own = materialize(strips.pack_spans(self.spans))
-        return materialize(look_through(own, self.market.depth, ["strip"], strips.POINTS))
+        held = look_through(own, self.market.depth, ["strip"], strips.POINTS)
+        return materialize(held.where(strips.any_point_held()))
 
     def positions(self) -> DataFrame:
-        held = self.holdings.where(strips.any_point_held())
-        series = books.stored_series(held, self.kept, self.market.all_series)
+        series = materialize(books.stored_series(self.holdings, self.models, self.market.all_series))
         return strips.unpack_positions(self.holdings, series, self.grid, self.grid.slots(*self._output_range()))
 
     def returns(self, raw_bars: DataFrame) -> DataFrame:
-        priced = coin_returns(self.universe_bars(raw_bars), self.market.quote)
-        priced = materialize(priced.where(within("ts", *self._output_range()) & self.grid.contains("ts")))
+        grid, (start, end) = self.grid, self._output_range()
+
+        def market_returns() -> DataFrame:
+            coins = coin_returns(self.universe_bars(raw_bars), self.market.quote)
+            return materialize(coins.where(within("ts", start, end) & grid.contains("ts")))
+
+        held, priced = concurrently(self.spark, lambda: self.holdings, market_returns)
         times = books.priced_times(priced, self.universe_size if self.market.complete_times_only else 1)
-        return books.complete_returns(strips.strip_returns(self.holdings, priced, self.grid), self.kept, times)
+        earned = strips.strip_returns(held, priced, self.models, grid, grid.slots(start, end))
+        return earned.join(times, "ts", "left_semi").select("model_id", "ts", "ret")
 
     def _output_range(self) -> tuple[datetime, datetime]:
         return max(self.window.update_from, self.grid.origin), self.window.as_of
@@ -139,22 +152,27 @@ class StockAnalysis(Analysis):
     market: StockMarket
 
     @cached_property
-    def books(self) -> books.Books:
+    def holdings(self) -> books.Books:
         """The holdings of all kept models and the benchmark."""
         snapshots = materialize(carry_snapshots(self.kept.drop("delay")))
-        return books.Books.with_benchmark(snapshots, self.market.benchmark)
+        held = books.Books.with_benchmark(snapshots, self.market.benchmark)
+        return books.Books(held.times, materialize(held.entries))
 
     def positions(self) -> DataFrame:
-        trades = books.with_position_diff(books.zero_fill(self.books, self.market.all_series))
+        trades = books.with_position_diff(books.zero_fill(self.holdings, self.market.all_series))
         return books.trim_warm_up(trades, self.window.update_from)
 
     def returns(self, raw_bars: DataFrame) -> DataFrame:
-        priced = materialize(session_returns(clean_bars(self.universe_bars(raw_bars))))
-        matched = materialize(books.model_returns(self.books, priced))
+        held, priced = concurrently(
+            self.spark,
+            lambda: self.holdings,
+            lambda: materialize(session_returns(clean_bars(self.universe_bars(raw_bars)))),
+        )
+        matched = materialize(books.model_returns(held, priced))
         return books.complete_returns(matched, matched, books.trim_warm_up(matched, self.window.update_from))
 
-    def _eligible(self) -> DataFrame:
-        return super()._eligible().where(F.col("model_id") != self.market.benchmark)
+    def _eligible(self, rows: DataFrame) -> DataFrame:
+        return super()._eligible(rows).where(F.col("model_id") != self.market.benchmark)
 
 
 def analyse(raw_submissions: DataFrame, clock: datetime, market: Market) -> Analysis:

@@ -68,7 +68,8 @@ cells AS (SELECT * FROM models, {sql.grid(sql.grid_ceiling("(SELECT min(ts) FROM
 books AS (
     SELECT cells.*, prompt_seq, delayed_seq FROM cells
     ASOF JOIN (SELECT model_id, ts, max(seq) AS prompt_seq FROM timed GROUP BY ALL) USING (model_id, ts)
-    ASOF LEFT JOIN (SELECT model_id, exec_ts AS ts, max(seq) AS delayed_seq FROM timed GROUP BY ALL) USING (model_id, ts)),
+    ASOF LEFT JOIN (SELECT model_id, exec_ts AS ts, max(seq) AS delayed_seq FROM timed GROUP BY ALL)
+        USING (model_id, ts)),
 held AS (SELECT seq, symbol, pos FROM {sql.held("timed")}),
 market AS {sql.COIN_RETURNS}
 SELECT model_id, coalesce(prompt, 0) AS prompt_ret, coalesce(delayed, 0) AS delayed_ret,

@@ -2,12 +2,14 @@
 
 from collections.abc import Callable
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackrecord.markets import MARKETS
 from trackrecord.operators.keyed import union_all
+from trackrecord.session import concurrently
 from trackrecord.sources.tables import Tables
 
 AS_OF = datetime(2024, 3, 20, 12, tzinfo=timezone.utc)
@@ -18,7 +20,5 @@ RANGE_END = datetime(2024, 3, 19, 12, tzinfo=timezone.utc)
 
 def in_each_market(spark: SparkSession, data_dir: str, query: Callable[[Tables], DataFrame]) -> DataFrame:
     """The rows of ``query`` for the tables of every market, led by the ``market``'s name."""
-    return union_all(
-        query(Tables(spark, data_dir, market)).select(F.lit(name).alias("market"), "*")
-        for name, market in MARKETS.items()
-    )
+    results = concurrently(spark, *[partial(query, Tables(spark, data_dir, market)) for market in MARKETS.values()])
+    return union_all(rows.select(F.lit(name).alias("market"), "*") for name, rows in zip(MARKETS, results))

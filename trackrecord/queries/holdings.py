@@ -47,7 +47,8 @@ HOLDING_SPELLS_SQL = f"""
 SELECT model_id, symbol, min(ts) AS open_ts, last(next_ts ORDER BY ts) AS close_ts, side, count(*) AS periods,
        max(abs(pos)) AS peak_size
 FROM (SELECT *, CASE WHEN pos > 0 THEN 'long' WHEN pos < 0 THEN 'short' END AS side, lead(ts) OVER series AS next_ts,
-             row_number() OVER series - row_number() OVER (PARTITION BY model_id, symbol, sign(pos) ORDER BY ts) AS spell
+             row_number() OVER series
+                 - row_number() OVER (PARTITION BY model_id, symbol, sign(pos) ORDER BY ts) AS spell
       FROM {sql.CRYPTO_POSITIONS} WHERE kind = 'position' WINDOW series AS (PARTITION BY model_id, symbol ORDER BY ts))
 WHERE side IS NOT NULL GROUP BY model_id, symbol, side, spell
 """

@@ -73,7 +73,8 @@ def _benchmark_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _BENCHMARK_MEMBERS = f"""(
-    SELECT * FROM {sql.sessions(sql.snapshots("stock"))} WHERE model_id <> 'pf-equal' AND model_id NOT LIKE 'portfolio:%')"""
+    SELECT * FROM {sql.sessions(sql.snapshots("stock"))}
+    WHERE model_id <> 'pf-equal' AND model_id NOT LIKE 'portfolio:%')"""
 
 
 def equal_weight_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +116,8 @@ held AS {sql.held("snapshots")},
 passed AS (
     SELECT links.model_id, links.ts, held.symbol, sum(links.pos * held.pos) AS pos
     FROM links JOIN held ON held.model_id = links.symbol AND held.ts = links.ts GROUP BY ALL)
-SELECT model_id, ts, symbol, coalesce(direct.pos, 0) AS own, coalesce(passed.pos, 0) AS inherited, own + inherited AS pos
+SELECT model_id, ts, symbol, coalesce(direct.pos, 0) AS own, coalesce(passed.pos, 0) AS inherited,
+       own + inherited AS pos
 FROM (SELECT * FROM held SEMI JOIN links USING (model_id, ts)) direct FULL JOIN passed USING (model_id, ts, symbol)
 """
 

@@ -170,4 +170,4 @@ LEG_RETURNS = f"""(
          (VALUES ('morning', 0), ('lunch', 150), ('afternoon', 210), ('overnight', 360)) legs(leg, minutes)
     WHERE complete AND ret IS NOT NULL)"""
 
-EXECUTABLE_TIME = f"ts + to_microseconds(CAST(round(greatest(coalesce({finite('delay')}, 0) + 240, 0) * 1e6) AS BIGINT))"
+EXECUTABLE_TIME = f"ts + to_microseconds(CAST(greatest(coalesce({finite('delay')}, 0) + 240, 0) * 1e6 AS BIGINT))"

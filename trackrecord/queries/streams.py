@@ -44,7 +44,8 @@ WITH snapshots AS (
 held AS {sql.held("snapshots")}
 SELECT model_id, ts, symbol, coalesce(new.pos, 0) AS pos, coalesce(new.pos, 0) - coalesce(old.pos, 0) AS pos_diff
 FROM held new
-FULL JOIN (SELECT model_id, next_ts AS ts, symbol, pos FROM held WHERE next_ts IS NOT NULL) old USING (model_id, ts, symbol)
+FULL JOIN (SELECT model_id, next_ts AS ts, symbol, pos FROM held WHERE next_ts IS NOT NULL) old
+    USING (model_id, ts, symbol)
 WHERE new.pos IS DISTINCT FROM old.pos
 """
 

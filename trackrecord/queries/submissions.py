@@ -12,7 +12,7 @@ from trackrecord.operators import submissions
 from trackrecord.queries import sql_terms as sql
 from trackrecord.queries.defaults import AS_OF, in_each_market
 from trackrecord.reports import audits, signals
-from trackrecord.schemas import POSITION, WEIGHT
+from trackrecord.schemas import POSITION
 from trackrecord.sources.scratch import materialize
 from trackrecord.sources.tables import Tables
 
@@ -99,7 +99,7 @@ def numeric_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = F.size(numeric_entries("members"))
     return parsed.groupBy("model_id").agg(
         F.sum(entries).alias("entries"),
-        F.sum(F.coalesce(F.array_size("members"), F.lit(0)) - entries).alias("dropped_members"),
+        F.sum(F.coalesce(F.array_size(F.map_keys("members")), F.lit(0)) - entries).alias("dropped_members"),
     )
 
 
@@ -138,7 +138,7 @@ DEDUPE_SUBMISSIONS_SQL = f"SELECT * EXCLUDE (delay) FROM {sql.snapshots('crypto'
 
 def last_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest submitted time of every model in both markets."""
-    return in_each_market(spark, data_dir, lambda tables: submissions.last_activity(tables.submissions()))
+    return in_each_market(spark, data_dir, lambda tables: submissions.activity(tables.submissions()).drop("first_ts"))
 
 
 LAST_ACTIVITY_SQL = " UNION ALL ".join(
@@ -179,7 +179,8 @@ SYMBOL_UNIVERSE_SQL = " UNION ALL ".join(
     SELECT '{market}' AS market, symbol, sum(abs(pos)) AS abs_pos, count(DISTINCT model_id) FILTER (pos <> 0) AS models,
            bool_or(pos <> 0 AND ts >= {sql.T} - INTERVAL {days} DAY) AS in_universe,
            (SELECT count(DISTINCT epoch_s) FROM {market}_bars bar
-            WHERE bar.symbol = entry.symbol || '{quote}' AND epoch_s >= epoch({sql.T} - INTERVAL {days} DAY)) AS bar_times
+            WHERE bar.symbol = entry.symbol || '{quote}'
+              AND epoch_s >= epoch({sql.T} - INTERVAL {days} DAY)) AS bar_times
     FROM {sql.entries(sql.submissions(market))} entry GROUP BY symbol"""
     for market, days, quote in (("crypto", 8, "USDT"), ("stock", 57, ""))
 )

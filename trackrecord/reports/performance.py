@@ -13,6 +13,7 @@ from trackrecord.operators.equity import with_equity
 from trackrecord.operators.keyed import with_rank
 from trackrecord.operators.series import paired_returns, shortlist
 from trackrecord.schemas import POSITION
+from trackrecord.session import small_table
 from trackrecord.sources.scratch import materialize
 
 
@@ -87,7 +88,8 @@ def leader_correlations(returns: DataFrame, leaders: int = 50, min_periods: int
     models = sorted(shortlist(moments, leaders, min_periods))
     shared = paired_returns(returns, models).groupBy("a", "b")
     measured = shared.agg(F.count("*").alias("periods"), correlation("x", "y").alias("correlation"))
-    pairs = returns.sparkSession.createDataFrame(
+    pairs = small_table(
+        returns.sparkSession,
         [(a, b, models[a], models[b]) for a, b in combinations(range(len(models)), 2)],
         "a long, b long, model_a string, model_b string",
     )

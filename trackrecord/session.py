@@ -1,8 +1,14 @@
-"""A Spark session tuned for these jobs. The library also runs on any session that it is handed."""
+"""A Spark session tuned for these jobs, and helpers for any session. The library runs on whichever it is given."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -16,6 +22,8 @@ SETTINGS = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
     # Jobs that run for weeks let Spark release the checkpoints that they no longer use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A run has more stages than the default cache holds, and would compile all of them again each time.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression is the larger part of building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -34,3 +42,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     the step's small input into a few tasks and leave them the whole output.
     """
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """The results of independent steps, run side by side so that one's planning and last tasks overlap another's.
+
+    If a step fails, the others still finish before its error is raised.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
+def small_table(spark: SparkSession, rows: Iterable[tuple], columns: StructType | str) -> DataFrame:
+    """A few rows as a constant in the plan. Unlike a plain list, it needs no Python worker to be read."""
+    schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_STEPS_PER_TABLE = 6
+_STEPS_PER_UNION = 32
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``.
@@ -36,13 +39,19 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_step(rows: DataFrame, step: int) -> DataFrame:
-    """``materialize`` for the state of a loop.
+    """``materialize`` for the state of a loop that joins it with itself.
 
     A checkpoint inherits the size estimate of its plan, which a self-join squares at every step until
     planning itself stalls. Going through a written table now and then resets it to the real size.
     """
-    if step % 4 < 3:
+    if (step + 1) % _STEPS_PER_TABLE:
         return materialize(rows)
     folder = new_folder(rows.sparkSession, "step")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def gather(gathered: DataFrame, rows: DataFrame, step: int) -> DataFrame:
+    """Add one step's rows to the output of a loop, without letting the plan grow with the number of steps."""
+    both = gathered.unionByName(rows)
+    return both if (step + 1) % _STEPS_PER_UNION else materialize(both.hint("rebalance"))

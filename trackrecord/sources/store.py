@@ -27,6 +27,9 @@ from trackrecord.functions.times import as_utc, instant, period_start, utc_date,
 from trackrecord.markets import Market
 from trackrecord.sources.files import Folder
 
+# The one partition of an adopted table. It may hold any time, and its name sorts after every date.
+ADOPTED = "adopted"
+
 _PART = "part"
 _MAX_ROWS_PER_FILE = 50_000_000
 
@@ -101,9 +104,13 @@ class Store:
         """The rows of the given partitions, or of all. Later updates do not change the result."""
         stored = self.version().partitions
         wanted = stored if partitions is None else set(partitions)
-        paths = [self._folder.locate(name) for part in sorted(wanted) for name in stored.get(part, [])]
+        paths = [
+            name if part == ADOPTED else self._folder.locate(name)
+            for part in sorted(wanted)
+            for name in stored.get(part, [])
+        ]
         if paths:
-            return self.spark.read.schema(self.layout.schema).parquet(*paths)
+            return self.spark.read.schema(self.layout.schema).parquet(*paths).select(self.layout.schema.names)
         nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.layout.schema]
         return self.spark.range(1).select(*nulls).limit(0)
 
@@ -116,27 +123,34 @@ class Store:
             if (start is None or part >= by_time.of_time(start))
             and (end is None or part <= by_time.of_time(end))
         ]
-        return self.read(overlapping).where(within(by_time.column, start, end))
+        return self.read([*overlapping, ADOPTED]).where(within(by_time.column, start, end))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions into which ``rows`` fall."""
         parts = rows.select(self.layout.partitioning.of_rows().alias(_PART)).distinct()
         return sorted(part for (part,) in parts.select(F.col(_PART).cast("string")).collect())
 
+    def adopt(self, table: str) -> None:
+        """Start a new store with the rows of a plain Parquet table, without copying or ever changing it.
+
+        The first ``overwrite`` or ``replace_from`` moves the rows that it keeps into the store's own layout.
+        """
+        self._publish(Version(1, {ADOPTED: [table]}))
+
     def append(self, rows: DataFrame) -> None:
         """Add rows as they are distributed, without a shuffle. Many appends leave many small files."""
-        self.replace([], rows, clustered=False)
+        self.replace([], rows, cluster=False)
 
-    def overwrite(self, rows: DataFrame, **notes: str) -> None:
+    def overwrite(self, rows: DataFrame, *, cluster: bool = True, **notes: str) -> None:
         """Replace all rows."""
-        self.replace(self.version().partitions, rows, **notes)
+        self.replace(self.version().partitions, rows, cluster=cluster, **notes)
 
     def replace_from(self, cutoff: datetime, rows: DataFrame, **notes: str) -> None:
         """Replace every stored row from ``cutoff`` on with those of ``rows`` from ``cutoff`` on."""
         by_time = self.layout.partitioning
         boundary = by_time.of_time(cutoff)
         replaced = F.col(by_time.column) >= instant(cutoff)
-        merged = self.read([boundary]).where(~replaced).unionByName(rows.where(replaced))
+        merged = self.read([boundary, ADOPTED]).where(~replaced).unionByName(rows.where(replaced))
         self.replace([part for part in self.version().partitions if part >= boundary], merged, **notes)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], changed: DataFrame | None = None) -> None:
@@ -152,7 +166,7 @@ class Store:
             self.replace(touched, kept.unionByName(rows))
 
     def replace(
-        self, partitions: Iterable[str], rows: DataFrame, *, clustered: bool = True, **notes: str
+        self, partitions: Iterable[str], rows: DataFrame, *, cluster: bool = True, **notes: str
     ) -> None:
         """Drop ``partitions`` and add ``rows``, in one step.
 
@@ -162,14 +176,15 @@ class Store:
         current = self.version()
         dropped = set(partitions)
         folders = {part: names for part, names in current.partitions.items() if part not in dropped}
+        if ADOPTED in folders:
+            raise ValueError("An adopted table has no partitions to update yet; compact the store first")
         number = current.number + 1
-        write = f"{number}-{uuid.uuid4().hex}"
-        self._write(rows, f"data/{write}", clustered)
-        for child in self._folder.sizes(f"data/{write}"):
+        write = f"data/{number}-{uuid.uuid4().hex}"
+        self._write(rows, write, cluster)
+        for child in self._folder.sizes(write):
             part = child.removeprefix(f"{_PART}=")
-            folders[part] = [*folders.get(part, []), f"data/{write}/{child}"]
-        listing = json.dumps(asdict(Version(number, folders, current.notes | notes)), sort_keys=True)
-        self._folder.publish_text(_version_file(number), listing, draft=f"versions/_{write}")
+            folders[part] = [*folders.get(part, []), f"{write}/{child}"]
+        self._publish(Version(number, folders, current.notes | notes))
 
     def file_sizes(self) -> dict[str, list[int]]:
         """The size in bytes of every data file, by partition."""
@@ -183,7 +198,7 @@ class Store:
         if keep_versions < 1:
             raise ValueError("The current version must be kept")
         newest = self.version().number
-        if newest == 0:
+        if not self._folder.exists("data"):
             return []
         kept = [self._load(number) for number in range(max(newest - keep_versions, 0) + 1, newest + 1)]
         used = {name for version in kept for names in version.partitions.values() for name in names}
@@ -191,15 +206,19 @@ class Store:
         found = [f"data/{write}/{part}" for write in finished for part in self._folder.sizes(f"data/{write}")]
         return sorted(self._folder.locate(name) for name in found if name not in used)
 
-    def _write(self, rows: DataFrame, name: str, clustered: bool) -> None:
+    def _write(self, rows: DataFrame, name: str, cluster: bool) -> None:
         columns = [F.col(column.name).cast(column.dataType) for column in self.layout.schema]
         rows = rows.select(*columns, self.layout.partitioning.of_rows().alias(_PART))
         order = [_PART, *self.layout.order]
-        if clustered:
+        if cluster:
             rows = rows.repartitionByRange(*order)
         writer = rows.sortWithinPartitions(*order).write.option("maxRecordsPerFile", _MAX_ROWS_PER_FILE)
         writer.partitionBy(_PART).parquet(self._folder.locate(name))
 
+    def _publish(self, version: Version) -> None:
+        listing = json.dumps(asdict(version), sort_keys=True)
+        self._folder.publish_text(_version_file(version.number), listing, draft=f"versions/_{uuid.uuid4().hex}")
+
     def _load(self, number: int) -> Version:
         return Version(**json.loads(self._folder.read_text(_version_file(number)))) if number else Version()
 

@@ -50,6 +50,15 @@ class Tables:
         store = return_store(self.spark, source.location, self.market)
         return self._stored(store, source, start, end).drop("run_ts")
 
+    def clone(self, table: str, store: Store) -> None:
+        """Start a new ``store`` with the rows of ``position_store`` or ``return_store``."""
+        location = self.source(table).location
+        original = Store(self.spark, location, store.layout)
+        if original.version().number:
+            store.overwrite(original.read(), cluster=False)
+        else:
+            store.adopt(location)
+
     def _stored(self, store: Store, plain: Source, start: datetime | None, end: datetime | None) -> DataFrame:
         if store.version().number:
             return store.read_range(start, end)
