@@ -14,10 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trackrecord import schemas
 from trackrecord.markets import MARKETS
+from trackrecord.session import small_table
 
 TABLE_KINDS = ("submissions", "bars", "position_store", "return_store")
 
 
+class Stopped(Exception):
+    """Stands in for a process that is killed."""
+
+
 def utc(text: str) -> datetime:
     """The UTC instant of an ISO date and time."""
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
@@ -30,7 +35,7 @@ def submissions_of(spark: SparkSession, rows: Sequence[tuple]) -> DataFrame:
         payloads = [json.dumps(payload) if isinstance(payload, dict) else payload for payload in (positions, weights)]
         return seq, model_id, time and utc(time), delay, *payloads
 
-    return spark.createDataFrame([row(seq, *values) for seq, values in enumerate(rows, 1)], schemas.SUBMISSIONS)
+    return small_table(spark, [row(seq, *values) for seq, values in enumerate(rows, 1)], schemas.SUBMISSIONS)
 
 
 def crypto_bars_of(spark: SparkSession, rows: Sequence[tuple[str, str, float | None]]) -> DataFrame:
@@ -39,7 +44,25 @@ def crypto_bars_of(spark: SparkSession, rows: Sequence[tuple[str, str, float | N
         (seq, symbol, int(utc(time).timestamp()), 1.0, 1.0, 1.0, close, 1.0)
         for seq, (symbol, time, close) in enumerate(rows, 1)
     ]
-    return spark.createDataFrame(bars, schemas.CRYPTO_BARS)
+    return small_table(spark, bars, schemas.CRYPTO_BARS)
+
+
+def returns_of(spark: SparkSession, series: pd.DataFrame) -> DataFrame:
+    """Return rows from a frame with a column per model and a row per UTC time. NaN means no row."""
+    rows = series.rename_axis("ts").reset_index().melt("ts", var_name="model_id", value_name="ret").dropna()
+    return from_pandas(spark, rows[["model_id", "ts", "ret"]])
+
+
+def from_pandas(spark: SparkSession, rows: pd.DataFrame) -> DataFrame:
+    """A pandas frame in Spark, with naive times taken as UTC."""
+    times = {name: rows[name].dt.tz_localize("UTC").dt.as_unit("us") for name in rows.select_dtypes("datetime")}
+    return spark.createDataFrame(pa.Table.from_pandas(rows.assign(**times), preserve_index=False))
+
+
+def series_by(rows: DataFrame, keys: str | list[str], value: str) -> dict:
+    """The ``value``s of each key in time order, to 10 decimals."""
+    frame = to_pandas(rows).sort_values("ts")
+    return {key: group[value].round(10).tolist() for key, group in frame.groupby(keys)}
 
 
 def to_pandas(rows: DataFrame | pa.Table) -> pd.DataFrame:
