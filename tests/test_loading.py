@@ -10,7 +10,7 @@ from trackrecord.functions.times import DAY
 from trackrecord.markets import CRYPTO, STOCK
 from trackrecord.plans import ingest
 from trackrecord.plans.backfill import backfill, backfill_store
-from trackrecord.plans.export import ReturnSheets
+from trackrecord.plans.export import export_returns
 from trackrecord.queries.catalog import sql_of
 from trackrecord.queries.defaults import AS_OF
 from trackrecord.sources.replay import arrival_loads
@@ -68,15 +68,15 @@ def test_a_stopped_backfill_resumes_and_its_chunks_add_up_to_the_whole(spark, aw
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(store, "replace", stop_after_writing)
         backfill(tables.submissions(), tables.bars(), store, AS_OF, chunk=25 * DAY)
-    for _ in range(2):
-        backfill(tables.submissions(), tables.bars(), store, AS_OF, chunk=25 * DAY)
+    backfill(tables.submissions(), tables.bars(), store, AS_OF, chunk=25 * DAY)
     assert store.version().number == 2
     assert_same_rows(store.read(), run_sql(awkward_dir, sql_of("backfill_model_returns")))
 
 
-def test_a_backfill_of_one_date_gives_that_date_of_the_whole(spark, awkward_dir, tmp_path):
+def test_a_backfill_of_one_date_gives_that_date_of_the_whole_and_can_be_redone(spark, awkward_dir, tmp_path):
     tables, store = Tables(spark, awkward_dir, CRYPTO), backfill_store(spark, str(tmp_path / "returns"))
     day = date(2024, 3, 13)
+    backfill(tables.submissions(), tables.bars().limit(0), store, AS_OF, day, day)
     backfill(tables.submissions(), tables.bars(), store, AS_OF, day, day)
     whole = f"SELECT * FROM ({sql_of('backfill_model_returns')}) WHERE CAST(ts AS DATE) = DATE '{day}'"
     assert_same_rows(store.read(), run_sql(awkward_dir, whole))
@@ -84,8 +84,7 @@ def test_a_backfill_of_one_date_gives_that_date_of_the_whole(spark, awkward_dir,
 
 def test_sheets_are_cut_in_byte_order_and_melt_back_exactly(spark, awkward_dir, tmp_path):
     returns = Tables(spark, awkward_dir, STOCK).returns()
-    ReturnSheets.pivot(returns, sheet_models=4).write(str(tmp_path))
-    sheets = ReturnSheets.read(spark, str(tmp_path))
+    sheets = export_returns(returns, str(tmp_path), sheet_models=4)
     names = sorted(set(to_pandas(returns)["model_id"]), key=str.encode)
     assert sorted(sheets.headers.collect()) == [(at // 4, names[at : at + 4]) for at in range(0, len(names), 4)]
     assert sheets.filled().agg(F.sum("present")).first()[0] == returns.count()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, crypto_bars_of, from_pandas, to_pandas
 from trackrecord.functions.times import DAY, HOUR, MINUTE
-from trackrecord.operators import keyed, timeline
+from trackrecord.operators import joins, keyed, timeline
 from trackrecord.operators.bars import clean_bars, drop_incomplete_bars
 from trackrecord.operators.equity import with_equity
 
@@ -78,11 +78,14 @@ def test_runs(rows, bucket):
 
 
 @pytest.mark.parametrize("bucket", BUCKETS)
-def test_join_during(rows, bucket):
+def test_events_during_spans(rows, bucket):
     spans = rows.select("model_id", F.col("ts").alias("from_ts"), F.lead("ts", 3).over(history()).alias("until_ts"))
+    matched = spans.join(rows, "model_id").where("ts >= from_ts AND ts < until_ts")
+    assert_same_rows(timeline.join_during(spans, rows, ["model_id"], bucket), matched)
+    summed = timeline.sum_during(spans, rows, ["model_id"], bucket, "ret")
     assert_same_rows(
-        timeline.join_during(spans, rows, ["model_id"], bucket),
-        spans.join(rows, "model_id").where("ts >= from_ts AND ts < until_ts"),
+        summed.groupBy(spans.columns).agg(F.sum("events").alias("events"), F.sum("ret")),
+        matched.groupBy(spans.columns).agg(F.count("*").alias("events"), F.sum("ret")),
     )
 
 
@@ -97,9 +100,19 @@ def test_latest_takes_the_whole_row_even_where_it_is_null(spark):
     assert keyed.latest(versions, ["key"]).collect() == [("k", 2, None)]
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("broadcast_bytes", [0, joins.BROADCAST_BYTES])
+def test_lookup_of_a_small_and_of_an_oversized_table(rows, monkeypatch, how, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(joins, "BUSY_KEYS", 3)
+    table = rows.where("note = 'x'").groupBy("model_id", "note").count()
+    on = ["model_id", "note"]
+    assert_same_rows(joins.join_lookup(rows, table, on, how), rows.join(table, on, how))
+
+
 def test_salted_join(rows):
     notes = rows.select("model_id", F.col("note").alias("other")).distinct()
-    assert_same_rows(keyed.salted_join(rows, notes, ["model_id"]), rows.join(notes, "model_id"))
+    assert_same_rows(joins.salted_join(rows, notes, ["model_id"]), rows.join(notes, "model_id"))
 
 
 def test_rank_across_many_ranges(spark, rows):

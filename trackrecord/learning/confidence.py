@@ -1,14 +1,17 @@
 """Telling skill from luck: resampled confidence intervals for Sharpe ratios."""
 
 import math
+from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackrecord.functions.numbers import sample_std
 from trackrecord.functions.times import period_start, utc_date
-from trackrecord.session import shuffle_partitions
+from trackrecord.operators.joins import join_lookup
 from trackrecord.sources.scratch import materialize
 
 
@@ -36,9 +39,11 @@ def sharpe_confidence(
     testable = (F.col("weeks") >= min_weeks) & (F.col("squares") > 0)
     resampled = materialize(_resampled_statistics(weeks.join(errors.where(testable), "model_id"), replicates))
 
-    extremes = sorted(largest for _, largest in resampled.groupBy("replicate").agg(F.max("t")).collect())
-    joint = extremes[math.ceil(confidence * len(extremes)) - 1] if extremes else None
-    single = resampled.groupBy("model_id").agg(F.percentile("t", confidence).alias("critical"))
+    draws = resampled.select(F.posexplode("t").alias("replicate", "t"))
+    extremes = sorted(largest for _, largest in draws.groupBy("replicate").agg(F.max("t")).collect())
+    place = math.ceil(confidence * replicates) - 1
+    joint = extremes[place] if extremes else None
+    single = resampled.select("model_id", F.sort_array("t")[place].alias("critical"))
 
     scale = math.sqrt(periods_per_year)
     estimates = models.join(errors, "model_id").join(single, "model_id", "left").withColumns(
@@ -48,7 +53,7 @@ def sharpe_confidence(
         }
     )
     sharpe, error = F.col("sharpe"), F.col("std_error")
-    margin, joint_margin = F.col("critical") * error, F.greatest("critical", F.lit(joint)) * error
+    margin, joint_margin = F.col("critical") * error, F.lit(joint) * error
     as_extreme = F.size(F.filter(F.lit(np.array(extremes)), lambda t: t * error >= F.abs(sharpe)))
     return estimates.select(
         "model_id",
@@ -69,19 +74,30 @@ def _weekly_influence(returns: DataFrame, models: DataFrame) -> DataFrame:
     """How far each week moves its model's Sharpe ratio, to first order, through the mean and the variance."""
     score = F.try_divide(F.col("ret") - F.col("mean"), "std")
     influence = (score - F.try_divide("mean", "std") * (score * score - 1) / 2) / F.col("periods")
-    week = period_start(utc_date("ts"), "week").alias("week")
-    return returns.join(models, "model_id", "left").groupBy("model_id", week).agg(F.sum(influence).alias("influence"))
+    week = F.unix_date(period_start(utc_date("ts"), "week")).alias("week")
+    described = join_lookup(returns, models, ["model_id"])
+    return described.groupBy("model_id", week).agg(F.sum(influence).alias("influence"))
 
 
 def _resampled_statistics(weeks: DataFrame, replicates: int) -> DataFrame:
-    """Per model and replicate, the absolute ``t`` statistic after flipping the sign of random weeks.
+    """Per model, ``t``: for each replicate, the absolute t statistic after flipping the sign of random weeks.
 
-    The signs are hashes of the week and the replicate, so a task that is run again draws the same ones.
+    A week's signs are seeded by the week alone, so all models, and a task that is run again, draw the same.
     """
-    spread = weeks.repartition(shuffle_partitions(weeks.sparkSession), "model_id")
-    drawn = spread.withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
-    sums = drawn.groupBy("model_id", "replicate", "weeks", "squares").agg(
-        F.expr("sum(if(xxhash64(week, replicate) < 0, -influence, influence)) AS shift")
-    )
-    variance = F.expr("greatest(weeks * squares - shift * shift, 1e-12 * squares) / (weeks - 1)")
-    return sums.select("model_id", "replicate", (F.abs("shift") / F.sqrt(variance)).alias("t"))
+
+    def resample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        @cache
+        def signs(week: int) -> np.ndarray:
+            return np.random.default_rng(int(week) % 2**32).choice([-1.0, 1.0], replicates)
+
+        def statistics(weeks: np.ndarray, influence: np.ndarray) -> np.ndarray:
+            shifts, squares = influence @ np.array([signs(week) for week in weeks]), influence @ influence
+            variances = np.maximum(len(weeks) * squares - shifts**2, 1e-12 * squares) / (len(weeks) - 1)
+            return np.abs(shifts) / np.sqrt(variances)
+
+        for batch in batches:
+            yield batch[["model_id"]].assign(t=list(map(statistics, batch["week"], batch["influence"])))
+
+    histories = weeks.groupBy("model_id").agg(F.collect_list(F.struct("week", "influence")).alias("history"))
+    histories = histories.select("model_id", "history.week", "history.influence")
+    return histories.mapInPandas(resample, "model_id string, t array<double>")

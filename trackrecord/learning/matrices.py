@@ -13,6 +13,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackrecord.operators.joins import join_lookup
 from trackrecord.operators.keyed import with_rank
 from trackrecord.sources.scratch import materialize
 
@@ -33,7 +34,8 @@ class SeriesMatrix:
     def of(cls, cells: DataFrame, key: str, value: str) -> "SeriesMatrix":
         """The matrix with a row per ``key`` and a column per distinct ``ts`` of ``cells``."""
         times = materialize(with_rank(cells.select("ts").distinct(), [], ["ts"]).select("ts", "rank"))
-        packed = cells.join(times, "ts").groupBy(key).agg(F.collect_list(F.struct("rank", value)).alias("cells"))
+        placed = join_lookup(cells, times, ["ts"])
+        packed = placed.groupBy(key).agg(F.collect_list(F.struct("rank", value)).alias("cells"))
         return cls(packed.selectExpr(key, "cells.rank AS columns", f"cells.{value} AS values"), times.count())
 
     def sum_over_blocks(self, term: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:

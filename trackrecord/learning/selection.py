@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from trackrecord.functions.numbers import clip, growth
 from trackrecord.functions.times import DAY, Grid, period_start, utc_date
+from trackrecord.operators.joins import join_lookup
 from trackrecord.reports.holdings import book_exposures
 from trackrecord.session import small_table
 from trackrecord.sources.scratch import materialize
@@ -37,7 +38,7 @@ def walk_forward_model_selection(
     """
     others = F.col("model_id") != benchmark
     cases = materialize(_standardised(materialize(_weekly_cases(returns.where(others), positions.where(others)))))
-    scored = cases.join(_weekly_rankers(cases, min_training_weeks, ridge), "week_start").withColumn(
+    scored = join_lookup(cases, _weekly_rankers(cases, min_training_weeks, ridge), ["week_start"]).withColumn(
         "score", sum(F.col(name) * F.col("slopes")[index] for index, name in enumerate(FEATURES))
     )
     week = Window.partitionBy("week_start")
@@ -91,13 +92,15 @@ def _weekly_cases(returns: DataFrame, positions: DataFrame) -> DataFrame:
 def _standardised(cases: DataFrame) -> DataFrame:
     """Every variable as a clipped standard score among its week's candidates. An unknown one is average."""
     norms = cases.groupBy("week_start").agg(
-        *[F.expr(f"struct(avg({name}) AS mean, stddev_pop({name}) AS std) AS {name}_norm") for name in _VARIABLES]
+        *[F.avg(name).alias(f"{name}_mean") for name in _VARIABLES],
+        *[F.stddev_pop(name).alias(f"{name}_std") for name in _VARIABLES],
     )
     scores = {
-        name: clip(F.expr(f"try_divide({name} - {name}_norm.mean, {name}_norm.std)"), -_SCORE_LIMIT, _SCORE_LIMIT)
+        name: clip(F.expr(f"try_divide({name} - {name}_mean, {name}_std)"), -_SCORE_LIMIT, _SCORE_LIMIT)
         for name in _VARIABLES
     }
-    return cases.join(norms, "week_start").withColumns(scores).select(cases.columns).fillna(0.0, list(_VARIABLES))
+    scored = join_lookup(cases, norms, ["week_start"]).withColumns(scores)
+    return scored.select(cases.columns).fillna(0.0, list(_VARIABLES))
 
 
 def _weekly_rankers(cases: DataFrame, min_training_weeks: int, ridge: float) -> DataFrame:

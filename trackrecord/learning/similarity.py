@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackrecord.operators.keyed import salted_join
+from trackrecord.operators.joins import join_lookup, salted_join
 from trackrecord.operators.series import count_times, padded_moments
 from trackrecord.operators.submissions import held_positions, snapshots
 from trackrecord.session import shuffle_partitions
@@ -107,7 +107,7 @@ def _matching_fingerprints(kinds: DataFrame, agreement: float) -> DataFrame:
     most_differences = bits * (1 - agreement) + 5 * math.sqrt(bits * agreement * (1 - agreement))
     bucket = ["band", "signs"]
     filed = kinds.select("fingerprint", F.posexplode("bands").alias(*bucket))
-    shared = materialize(filed.join(filed.groupBy(*bucket).count().where("count > 1"), bucket, "left_semi"))
+    shared = materialize(join_lookup(filed, filed.groupBy(*bucket).count().where("count > 1"), bucket, "left_semi"))
     met = salted_join(
         shared.withColumnRenamed("fingerprint", "a"), shared.withColumnRenamed("fingerprint", "b"), bucket, salts=8
     )

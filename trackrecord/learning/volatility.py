@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from trackrecord.functions.numbers import clip, simple_return
 from trackrecord.functions.times import FIVE_MINUTES, HOUR, Grid, instant, shifted
 from trackrecord.operators.bars import INTRADAY_BUCKET, clean_bars
+from trackrecord.operators.joins import join_lookup
 from trackrecord.operators.timeline import with_neighbours
 from trackrecord.sources.scratch import materialize
 
@@ -44,7 +45,7 @@ def volatility_forecast(raw_bars: DataFrame, test_from: datetime) -> DataFrame:
     training = F.col("hour") < HOURS.slot(instant(test_from))
     norms = hours.where(training).groupBy("symbol")
     norms = norms.agg(F.avg("realized").alias("baseline"), F.avg(F.log("realized")).alias("usual"))
-    levels = hours.join(norms, "symbol").withColumn("level", _clipped(F.log("realized") - F.col("usual")))
+    levels = join_lookup(hours, norms, ["symbol"]).withColumn("level", _clipped(F.log("realized") - F.col("usual")))
 
     past = Window.partitionBy("symbol").orderBy("hour")
     features = {f"past{span}": F.avg("level").over(past.rangeBetween(-span, -1)) for span in LOOKBACK_HOURS}

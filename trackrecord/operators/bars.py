@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from trackrecord.functions.numbers import finite, simple_return
 from trackrecord.functions.symbols import base_name
 from trackrecord.functions.times import DAY, MINUTE, shifted
-from trackrecord.operators.keyed import latest, lay_out
+from trackrecord.operators.joins import lay_out
+from trackrecord.operators.keyed import latest
 from trackrecord.operators.timeline import with_later_product, with_neighbours
 
 # How much of a symbol's history one window holds: a few hundred bars of either sort.

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackrecord.functions.times import DAY, instant
-from trackrecord.operators.keyed import lay_out, salted_join
+from trackrecord.operators.joins import join_lookup, lay_out, salted_join
 from trackrecord.operators.portfolios import equal_weight_positions
 from trackrecord.operators.submissions import held_entries
 from trackrecord.operators.timeline import with_neighbours
@@ -85,7 +85,7 @@ def priced_positions(entries: DataFrame, market_returns: DataFrame) -> DataFrame
 
 def model_returns(books: Books, market_returns: DataFrame) -> DataFrame:
     """The sum of position times return for every snapshot at a time with any return, 0 if it is flat."""
-    flat = books.times.join(priced_times(market_returns), "ts", "left_semi").withColumn("ret", F.lit(0.0))
+    flat = join_lookup(books.times, priced_times(market_returns), ["ts"]).withColumn("ret", F.lit(0.0))
     terms = priced_positions(books.entries, market_returns).selectExpr("model_id", "ts", "pos * ret AS ret")
     return terms.unionByName(flat).groupBy("model_id", "ts").agg(F.sum("ret").alias("ret"))
 

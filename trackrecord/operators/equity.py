@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackrecord.functions.numbers import growth
-from trackrecord.functions.times import DAY, bucket_of
+from trackrecord.functions.times import DAY
+from trackrecord.operators.timeline import in_buckets
 
 # How much of a model's return history one window holds.
 RETURN_BUCKET = DAY
@@ -19,8 +20,7 @@ def with_equity(returns: DataFrame, opening: DataFrame | None = None) -> DataFra
     """
     keys = ["model_id", "_bucket"]
     inside = Window.partitionBy(*keys).orderBy("ts").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = returns.withColumn("_bucket", bucket_of("ts", RETURN_BUCKET))
-    local = local.withColumn("_growth", growth().over(inside))
+    local = in_buckets(returns, ["model_id"], RETURN_BUCKET).withColumn("_growth", growth().over(inside))
     days = local.groupBy(*keys).agg(
         F.max_by("_growth", "ts").alias("close"), F.max("_growth").alias("high"), F.min("_growth").alias("low")
     )

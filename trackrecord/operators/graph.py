@@ -10,6 +10,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackrecord.operators.joins import join_lookup
 from trackrecord.sources.scratch import gather, materialize, materialize_step
 
 
@@ -148,9 +149,9 @@ def families(links: DataFrame) -> DataFrame:
             break
         # Large star: point each edge past its smaller end, at that end's own smallest neighbour.
         smallest = edges.groupBy("name").agg(F.min("other").alias("root")).withColumnRenamed("name", "other")
-        edges = edges.join(smallest, "other", "left").selectExpr("name", "coalesce(root, other) AS other")
+        edges = join_lookup(edges, smallest, ["other"], "left").selectExpr("name", "coalesce(root, other) AS other")
         # Small star: tie each name and all its smaller neighbours to the smallest of them.
-        rooted = edges.join(edges.groupBy("name").agg(F.min("other").alias("root")), "name")
+        rooted = join_lookup(edges, edges.groupBy("name").agg(F.min("other").alias("root")), ["name"])
         edges = rooted.selectExpr("if(other = root, name, other) AS name", "root AS other")
         edges = materialize_step(edges.distinct(), step)
     return edges.selectExpr("name AS model_id", "other AS family_id")

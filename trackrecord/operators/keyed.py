@@ -1,4 +1,4 @@
-"""Grouping, joining and ranking that stay parallel when one key holds much of the data."""
+"""Deduplication and ranking that stay parallel when one key holds much of the data."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -6,7 +6,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackrecord.session import shuffle_partitions
 from trackrecord.sources.scratch import materialize
 
 
@@ -25,28 +24,6 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("seq",)
     return rows.groupBy(*keys).agg(*winners).select(rows.columns)
 
 
-def salted_join(rows: DataFrame, repeated: DataFrame, on: Sequence[str], salts: int = 16) -> DataFrame:
-    """A many-to-many inner join in which each key's output is produced by ``salts`` tasks.
-
-    Spark's own skew handling looks at the size of a join's input, so it misses a key whose few rows
-    multiply. Here ``rows`` are dealt into lanes, and ``repeated``, the smaller side, is copied to each.
-    """
-    keys = [*on, "_salt"]
-    width = shuffle_partitions(rows.sparkSession)
-    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(salts)))
-    copied = repeated.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1))))
-    copied = copied.repartition(width, *keys).hint("merge")
-    return dealt.repartition(width, *keys).join(copied, keys).drop("_salt")
-
-
-def lay_out(entities: DataFrame, axis: DataFrame) -> DataFrame:
-    """The cells of a result that is dense by definition, such as every symbol at every time.
-
-    The entities are dealt over all tasks, and each task extends its own along the ``axis``.
-    """
-    return salted_join(entities, axis, [], salts=2 * shuffle_partitions(entities.sparkSession))
-
-
 def with_rank(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add ``rank``, each row's number from 0 within its group, and ``group_size``.
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from trackrecord.functions.payloads import payload_entries
 from trackrecord.functions.times import HOUR, instant
+from trackrecord.operators.joins import join_lookup
 from trackrecord.operators.keyed import latest
 from trackrecord.operators.timeline import with_neighbours
 from trackrecord.schemas import PAYLOADS, POSITION, WEIGHT
@@ -110,7 +111,7 @@ def universe(submissions: DataFrame) -> DataFrame:
 def drop_zero_instruments(entries: DataFrame) -> DataFrame:
     """Remove the rows of symbols and children that are zero for all models at all times."""
     live = entries.where(F.col("pos") != 0).select("kind", "symbol").distinct()
-    return entries.join(live, ["kind", "symbol"], "left_semi").select(entries.columns)
+    return join_lookup(entries, live, ["kind", "symbol"]).select(entries.columns)
 
 
 def exclude_model_prefix(rows: DataFrame, prefix: str) -> DataFrame:

@@ -16,6 +16,14 @@ from pyspark.sql import functions as F
 from trackrecord.functions.times import MICROSECOND, bucket_of, shifted
 
 
+def in_buckets(rows: DataFrame, keys: Sequence[str], bucket: timedelta, time: str = "ts") -> DataFrame:
+    """Add the ``_bucket`` of each row's time, and distribute the rows by key and bucket.
+
+    Left to itself, Spark would keep rows that happen to be distributed by the key alone as they are.
+    """
+    return rows.withColumn("_bucket", bucket_of(time, bucket)).repartition(*keys, "_bucket")
+
+
 def with_neighbours(
     rows: DataFrame,
     keys: Sequence[str],
@@ -31,7 +39,7 @@ def with_neighbours(
     """
     inside = Window.partitionBy(*keys, "_bucket").orderBy(time)
     across = Window.partitionBy(*keys).orderBy(time)
-    marked = rows.withColumn("_bucket", bucket_of(time, bucket)).select(
+    marked = in_buckets(rows, keys, bucket, time).select(
         *rows.columns,
         *[F.lag(name).over(inside).alias(f"prev_{name}") for name in previous],
         *[F.lead(name).over(inside).alias(f"next_{name}") for name in following],
@@ -103,7 +111,7 @@ def runs(rows: DataFrame, keys: Sequence[str], bucket: timedelta, state: Column,
     inside = Window.partitionBy(*keys, "_bucket").orderBy("ts")
     changed = ~F.col("state").eqNullSafe(F.lag("state").over(inside))
     pieces = (
-        rows.select(*keys, "ts", state.alias("state"), size.alias("peak"), bucket_of("ts", bucket).alias("_bucket"))
+        in_buckets(rows.select(*keys, "ts", state.alias("state"), size.alias("peak")), keys, bucket)
         .withColumns({"_changed": changed, "next_ts": F.lead("ts").over(inside)})
         .withColumn("_piece", F.count_if("_changed").over(inside))
         .groupBy(*keys, "_bucket", "_piece", "state")
@@ -143,10 +151,36 @@ def join_during(spans: DataFrame, events: DataFrame, keys: Sequence[str], bucket
     A span is filed under every bucket that it covers, which turns a range join into an equi-join and
     spreads a busy key over time.
     """
-    last_bucket = bucket_of(shifted("until_ts", -MICROSECOND), bucket)
-    filed = spans.where(F.col("from_ts") < F.col("until_ts")).withColumn(
-        "_bucket", F.explode(F.sequence(bucket_of("from_ts", bucket), last_bucket))
-    )
     timed = events.withColumn("_bucket", bucket_of("ts", bucket)).hint("merge")
-    during = (F.col("ts") >= F.col("from_ts")) & (F.col("ts") < F.col("until_ts"))
-    return filed.join(timed, [*keys, "_bucket"]).where(during).drop("_bucket")
+    return _filed(spans, bucket).join(timed, [*keys, "_bucket"]).where(_during(F.col("ts"))).drop("_bucket")
+
+
+def sum_during(spans: DataFrame, events: DataFrame, keys: Sequence[str], bucket: timedelta, value: str) -> DataFrame:
+    """``join_during``, but with one row per span and bucket: the number of ``events`` and the sum of their ``value``.
+
+    A bucket's events travel as one row, which makes that side of the join many times smaller. Their times
+    must be distinct within a key, so that the bucket's width bounds that row.
+    """
+    packed = events.groupBy(*keys, bucket_of("ts", bucket).alias("_bucket")).agg(
+        F.collect_list(F.struct("ts", value)).alias("_events"),
+        F.min("ts").alias("_first"),
+        F.max("ts").alias("_last"),
+        F.struct(F.count("*").alias("events"), F.sum(value).alias(value)).alias("_all"),
+    )
+    some = F.aggregate(
+        F.filter("_events", lambda event: _during(event["ts"])),
+        F.struct(F.lit(0).cast("long").alias("events"), F.lit(0.0).alias(value)),
+        lambda sums, event: F.struct((sums["events"] + 1).alias("events"), (sums[value] + event[value]).alias(value)),
+    )
+    sums = F.when(_during(F.col("_first")) & _during(F.col("_last")), F.col("_all")).otherwise(some)
+    matched = _filed(spans, bucket).join(packed, [*keys, "_bucket"], "left")
+    return matched.select(*spans.columns, F.inline(F.array(sums))).where(F.col("events") > 0)
+
+
+def _filed(spans: DataFrame, bucket: timedelta) -> DataFrame:
+    covered = F.sequence(bucket_of("from_ts", bucket), bucket_of(shifted("until_ts", -MICROSECOND), bucket))
+    return spans.where(F.col("from_ts") < F.col("until_ts")).withColumn("_bucket", F.explode(covered))
+
+
+def _during(ts: Column) -> Column:
+    return (ts >= F.col("from_ts")) & (ts < F.col("until_ts"))

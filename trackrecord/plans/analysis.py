@@ -12,6 +12,7 @@ from trackrecord.functions.times import Grid, executable_time, floor_time, from_
 from trackrecord.markets import CryptoMarket, Market, StockMarket
 from trackrecord.operators import books, strips, submissions
 from trackrecord.operators.bars import clean_bars, coin_returns, session_returns
+from trackrecord.operators.joins import join_lookup
 from trackrecord.operators.portfolios import look_through
 from trackrecord.operators.resample import held_spans
 from trackrecord.operators.sessions import carry_snapshots
@@ -63,7 +64,7 @@ class Analysis(ABC):
     @cached_property
     def kept(self) -> DataFrame:
         """The submissions of those models."""
-        return self.received.join(self.models, "model_id", "left_semi")
+        return join_lookup(self.received, self.models.select("model_id"), ["model_id"])
 
     @cached_property
     def first_ts(self) -> datetime | None:

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackrecord.functions.numbers import floor_div
-from trackrecord.operators.keyed import lay_out, with_rank
+from trackrecord.operators.joins import join_lookup, lay_out
+from trackrecord.operators.keyed import with_rank
 from trackrecord.sources.scratch import materialize
 
 SHEET_MODELS = 100
@@ -32,7 +33,7 @@ class ReturnSheets:
         )
         seats = materialize(seats)
         headers = seats.groupBy("sheet").agg(F.sort_array(F.collect_list("model_id")).alias("models"))
-        seated = returns.join(seats, "model_id").groupBy("sheet", "ts")
+        seated = join_lookup(returns, seats, ["model_id"]).groupBy("sheet", "ts")
         cells = seated.agg(F.map_from_entries(F.collect_list(F.struct("seat", "ret"))).alias("cells"))
         widths = headers.select("sheet", F.size("models").alias("width"))
         rows = lay_out(widths, returns.select("ts").distinct()).join(cells, ["sheet", "ts"], "left")
@@ -69,3 +70,16 @@ class ReturnSheets:
             F.size(F.array_compact("rets")).alias("present"),
             F.transform("rets", lambda ret: F.coalesce(ret, F.lit(0.0))).alias("rets"),
         )
+
+
+def export_returns(returns: DataFrame, folder: str, sheet_models: int = SHEET_MODELS) -> ReturnSheets:
+    """Write ``returns`` as sheets to a new folder, and check that the written sheets melt back to them."""
+    ReturnSheets.pivot(returns, sheet_models).write(folder)
+    written = ReturnSheets.read(returns.sparkSession, folder)
+    if _checksum(written.melt()) != _checksum(returns):
+        raise RuntimeError(f"The sheets in {folder} do not melt back to the exported returns")
+    return written
+
+
+def _checksum(returns: DataFrame) -> tuple[int, int | None]:
+    return tuple(returns.agg(F.count("*"), F.bit_xor(F.xxhash64("model_id", "ts", "ret"))).first())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trackrecord.functions.times import instant
 from trackrecord.markets import CRYPTO, STOCK
 from trackrecord.plans import ingest, upkeep
-from trackrecord.plans.export import ReturnSheets
+from trackrecord.plans.export import ReturnSheets, export_returns
 from trackrecord.queries import sql_terms as sql
 from trackrecord.queries.defaults import AS_OF, in_each_market
 from trackrecord.queries.positions import MODEL_RETURNS_SQL, POSITION_ROWS_SQL, model_returns, position_rows
@@ -68,7 +68,7 @@ def compact_position_store(spark: SparkSession, data_dir: str) -> DataFrame:
     positions = Tables(spark, data_dir, CRYPTO).positions()
     store = position_store(spark, new_folder(spark, "positions"), CRYPTO)
     for load in range(LOADS):
-        store.append(positions.where(F.pmod(F.xxhash64("model_id", "symbol"), F.lit(LOADS)) == load))
+        store.append(positions.where(F.pmod(F.xxhash64("model_id", "ts"), F.lit(LOADS)) == load))
     files = upkeep.compact(store)
     report = upkeep.position_totals(store).join(files, "partition").withColumnRenamed("partition", "trade_date")
     return report.withColumn("trade_date", F.to_date("trade_date"))
@@ -111,13 +111,11 @@ UNION ALL SELECT *, {sql.T} FROM ({MODEL_RETURNS_SQL}) WHERE ts >= {sql.T} - INT
 
 
 def _exported_sheets(spark: SparkSession, data_dir: str) -> ReturnSheets:
-    folder = new_folder(spark, "sheets")
-    ReturnSheets.pivot(Tables(spark, data_dir, STOCK).returns()).write(folder)
-    return ReturnSheets.read(spark, folder)
+    return export_returns(Tables(spark, data_dir, STOCK).returns(), new_folder(spark, "sheets"))
 
 
 def return_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the stock returns as time-by-model sheets of 100 models, and read the sheets back."""
+    """Export the stock returns as time-by-model sheets of 100 models, checked by melting them back."""
     return _exported_sheets(spark, data_dir).filled()
 
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from trackrecord.functions.numbers import total, varies
 from trackrecord.functions.times import HOUR, MICROSECOND, shifted
+from trackrecord.operators.joins import join_lookup
 from trackrecord.operators.submissions import SUBMISSION_BUCKET, held_positions, snapshots
-from trackrecord.operators.timeline import join_during, with_neighbours
+from trackrecord.operators.timeline import sum_during, with_neighbours
 from trackrecord.schemas import WEIGHT
 
 # A factor is collinear if the others leave less than this share of its variance unexplained.
@@ -30,8 +31,9 @@ def symbol_attribution(submissions: DataFrame, market_returns: DataFrame, max_ag
         "positions",
     )
     pos, earned = F.col("pos"), F.col("pos") * F.col("ret")
-    return join_during(held_positions(spans), market_returns, ["symbol"], HOUR).groupBy("model_id", "symbol").agg(
-        F.count("*").alias("periods"),
+    priced = sum_during(held_positions(spans), market_returns, ["symbol"], HOUR, "ret")
+    return priced.groupBy("model_id", "symbol").agg(
+        F.sum("events").alias("periods"),
         total(F.when(pos > 0, earned)).alias("long_ret"),
         total(F.when(pos < 0, earned)).alias("short_ret"),
     )
@@ -61,7 +63,7 @@ def market_betas(
     names = [f"x{index}" for index in range(size)] + ["ret"]
     usable = market_returns.where(F.col("symbol").isin(list(factors)) & (F.col("ret") > -1))
     columns = [F.max(F.when(F.col("symbol") == symbol, F.col("ret"))).alias(x) for symbol, x in zip(factors, names)]
-    observed = returns.join(usable.groupBy("ts").agg(*columns).dropna(), "ts")
+    observed = join_lookup(returns, usable.groupBy("ts").agg(*columns).dropna(), ["ts"])
     moments = observed.groupBy("model_id").agg(
         F.count("*").alias("periods"),
         *[F.avg(name).alias(f"mean{i}") for i, name in enumerate(names)],

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackrecord.functions.times import DAY, calendar_periods, utc_date
+from trackrecord.operators.joins import join_lookup
 from trackrecord.operators.submissions import held_positions, snapshots
 from trackrecord.operators.timeline import runs
 from trackrecord.schemas import POSITION, WEIGHT
@@ -45,7 +46,7 @@ def symbol_crowding(positions: DataFrame) -> DataFrame:
     Portfolios are left out, because their looked-through holdings would count their children twice.
     """
     portfolios = positions.where(F.col("kind") == WEIGHT).select("model_id").distinct()
-    direct = positions.where(F.col("kind") == POSITION).join(portfolios, "model_id", "left_anti")
+    direct = join_lookup(positions.where(F.col("kind") == POSITION), portfolios, ["model_id"], "left_anti")
     pooled = direct.groupBy("symbol", "ts").agg(
         F.count_if(F.col("pos") > 0).alias("longs"),
         F.count_if(F.col("pos") < 0).alias("shorts"),
@@ -86,10 +87,10 @@ def frequent_symbol_pairs(submissions: DataFrame, min_share: float = 0.005) -> D
     Only a symbol that is that frequent by itself can be in such a pair, which bounds the baskets whatever
     the size of the market. Equal baskets are counted once, and counts are combined before the shuffle.
     """
-    threshold = min_share * snapshots(submissions).count()
+    threshold = round(min_share * snapshots(submissions).count(), 6)
     held = materialize(held_positions(snapshots(submissions)).select("seq", "symbol"))
     frequent = held.groupBy("symbol").count().where(F.col("count") >= threshold)
-    baskets = held.join(frequent, "symbol", "left_semi").groupBy("seq")
+    baskets = join_lookup(held, frequent, ["symbol"], "left_semi").groupBy("seq")
     baskets = baskets.agg(F.sort_array(F.collect_list("symbol")).alias("basket")).groupBy("basket").count()
     baskets = baskets.repartition(shuffle_partitions(submissions.sparkSession), "basket", "count")
 

@@ -10,6 +10,7 @@ from trackrecord.functions.numbers import correlation, growth, sample_std, total
 from trackrecord.functions.times import calendar_periods, micros, period_start, time_of_day, utc_date
 from trackrecord.operators.bars import LEG_STARTS
 from trackrecord.operators.equity import with_equity
+from trackrecord.operators.joins import join_lookup
 from trackrecord.operators.keyed import with_rank
 from trackrecord.operators.series import paired_returns, shortlist
 from trackrecord.schemas import POSITION
@@ -68,7 +69,8 @@ def benchmark_comparison(returns: DataFrame, benchmark: str) -> DataFrame:
     """Alpha, beta, correlation and tracking error against the model ``benchmark``, at shared times."""
     is_benchmark = F.col("model_id") == benchmark
     ret, market = F.col("ret"), F.col("market")
-    paired = returns.where(~is_benchmark).join(returns.where(is_benchmark).select("ts", ret.alias("market")), "ts")
+    benchmark_returns = returns.where(is_benchmark).select("ts", ret.alias("market"))
+    paired = join_lookup(returns.where(~is_benchmark), benchmark_returns, ["ts"])
     beta = F.when(varies(market), F.try_divide(F.covar_pop(ret, market), F.var_pop(market)))
     return paired.groupBy("model_id").agg(
         F.count("*").alias("periods"),

@@ -11,9 +11,9 @@ from trackrecord.functions.numbers import floor_div, simple_return, total
 from trackrecord.functions.times import DAY, MICROSECOND, bucket_of, micros, shifted
 from trackrecord.operators.bars import DAILY_BUCKET, clean_bars, split_factor
 from trackrecord.operators.equity import RETURN_BUCKET, with_equity
-from trackrecord.operators.keyed import salted_join
+from trackrecord.operators.joins import join_lookup, salted_join
 from trackrecord.operators.series import approximate_percentiles, count_times
-from trackrecord.operators.timeline import join_during, runs, with_neighbours
+from trackrecord.operators.timeline import in_buckets, join_during, runs, with_neighbours
 from trackrecord.schemas import POSITION
 from trackrecord.sources.scratch import materialize
 
@@ -92,7 +92,7 @@ def ewma_volatility(
     block = ["model_id", "_bucket", "_block"]
     number = F.row_number().over(Window.partitionBy("model_id", "_bucket").orderBy("ts")) - 1
     rows = (
-        returns.withColumn("_bucket", bucket_of("ts", RETURN_BUCKET))
+        in_buckets(returns, ["model_id"], RETURN_BUCKET)
         .withColumn("_row", number)
         .withColumns({"_block": floor_div("_row", block_rows), "_row": F.pmod("_row", F.lit(block_rows)) + 1})
         .withColumn("_scaled", (1 - decay) * F.col("ret") ** 2 * F.pow(decay, -F.col("_row")))
@@ -112,16 +112,19 @@ def ewma_volatility(
         F.col("seed"),
         lambda variance, old: variance + old["added"] * F.pow(decay, F.col("before") - old["before"]),
     )
-    carries = blocks.withColumn("earlier", earlier).select(*block, "before", entering.alias("_entering"))
+    # One row per bucket, so that joining it back does not shuffle the returns again.
+    carries = blocks.withColumn("earlier", earlier).groupBy("model_id", "_bucket")
+    carries = carries.agg(F.sort_array(F.collect_list(F.struct("before", entering.alias("variance")))).alias("blocks"))
+    carry = F.col("blocks")[F.col("_block").cast("int")]
 
     preceding = Window.partitionBy(*block).orderBy("ts").rowsBetween(Window.unboundedPreceding, -1)
-    summed = rows.join(carries, block).withColumn(
-        "_sum", F.col("_entering") + F.coalesce(F.sum("_scaled").over(preceding), F.lit(0.0))
+    summed = rows.join(carries, ["model_id", "_bucket"]).withColumn(
+        "_sum", carry["variance"] + F.coalesce(F.sum("_scaled").over(preceding), F.lit(0.0))
     )
     volatility = F.sqrt((F.col("_sum") + F.col("_scaled")) * F.pow(decay, "_row"))
     previous = F.sqrt(F.col("_sum") * F.pow(decay, F.col("_row") - 1))
     leverage = F.least(F.try_divide(F.lit(target), previous), F.lit(max_leverage))
-    has_previous = F.col("before") + F.col("_row") > 1
+    has_previous = carry["before"] + F.col("_row") > 1
     return summed.select(
         "model_id", "ts", volatility.alias("volatility"), F.when(has_previous, leverage).alias("leverage")
     )
@@ -147,7 +150,7 @@ def historical_value_at_risk(positions: DataFrame, raw_bars: DataFrame, one_in:
     held = positions.where(F.col("kind") == POSITION).withColumnRenamed("ts", "book_ts")
     model = ["model_id", "book_ts"]
     book_times = materialize(held.groupBy("model_id").agg(F.max("book_ts").alias("book_ts")))
-    book = held.where(F.col("pos") != 0).join(book_times, model, "left_semi").select(*model, "symbol", "pos")
+    book = join_lookup(held.where(F.col("pos") != 0), book_times, model).select(*model, "symbol", "pos")
     revalued = salted_join(book, moves, ["symbol"]).groupBy(*model, "ts")
     outcomes = revalued.agg(F.sum(F.col("pos") * F.col("move")).alias("outcome"))
 

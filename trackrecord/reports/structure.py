@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from trackrecord.functions.times import within
 from trackrecord.markets import Market
 from trackrecord.operators import graph, submissions
+from trackrecord.operators.joins import join_lookup
 from trackrecord.operators.portfolios import look_through
 from trackrecord.schemas import POSITION
 from trackrecord.sources.scratch import materialize
@@ -92,4 +93,4 @@ def portfolio_families(raw_submissions: DataFrame) -> DataFrame:
     claims = names.withColumn("family_id", F.col("model_id")).unionByName(graph.families(ties))
     assigned = materialize(claims.distinct().groupBy("model_id").agg(F.min("family_id").alias("family_id")))
     sizes = assigned.groupBy("family_id").agg(F.count("*").alias("members"))
-    return assigned.join(sizes, "family_id").select("model_id", "family_id", "members")
+    return join_lookup(assigned, sizes, ["family_id"]).select("model_id", "family_id", "members")

@@ -20,6 +20,9 @@ SETTINGS = {
     # side only after its size has been measured at run time.
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
+    # For the same reason, files are read in smaller pieces than usual.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "128k",
     # Jobs that run for weeks let Spark release the checkpoints that they no longer use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A run has more stages than the default cache holds, and would compile all of them again each time.

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from trackrecord import schemas
 from trackrecord.functions.times import first_epoch_second, within
+from trackrecord.operators.joins import join_lookup
 
 FILE_KINDS = ("parquet", "orc", "json", "csv")
 SOURCE_KINDS = (*FILE_KINDS, "table", "jdbc")
@@ -74,7 +75,7 @@ def select_bars(
     if since is not None:
         raw_bars = raw_bars.where(F.col("epoch_s") >= first_epoch_second(since))
     if isinstance(symbols, DataFrame):
-        return raw_bars.join(symbols.select("symbol"), "symbol", "left_semi").select(raw_bars.columns)
+        return join_lookup(raw_bars, symbols.select("symbol").distinct(), ["symbol"]).select(raw_bars.columns)
     return raw_bars if symbols is None else raw_bars.where(F.col("symbol").isin(list(symbols)))
 
 

@@ -11,6 +11,7 @@ from trackrecord.functions.times import FIVE_MINUTES, bucket_of, shifted
 from trackrecord.markets import CRYPTO
 from trackrecord.operators.submissions import keyed
 from trackrecord.schemas import DOUBLE, LONG, STRING, TIMESTAMP, schema_of
+from trackrecord.sources.scratch import materialize
 from trackrecord.sources.store import ByHash, ByTime, Layout
 from trackrecord.streaming.job import StreamJob
 
@@ -50,7 +51,7 @@ class SubmissionRates(StreamJob):
         return windows.withColumn("window_start", F.col("window.start")).drop("window")
 
     def apply(self, batch: DataFrame) -> None:
-        self.rates.upsert(batch, ["model_id", "window_start"])
+        self.rates.upsert(materialize(batch), ["model_id", "window_start"])
 
     def read(self) -> DataFrame:
         return self.rates.read()
@@ -78,6 +79,7 @@ class ActivitySessions(StreamJob):
         )
 
     def apply(self, batch: DataFrame) -> None:
+        batch = materialize(batch)
         self.stretches.upsert(batch, ["model_id", "stretch"])
         buckets = self.stretches.partitions_of(batch)
         if not buckets:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from trackrecord.functions.times import from_micros
 from trackrecord.operators.equity import with_equity
+from trackrecord.operators.joins import join_lookup
 from trackrecord.operators.keyed import latest
 from trackrecord.schemas import DOUBLE, LONG, STRING, TIMESTAMP, schema_of
 from trackrecord.sources.scratch import materialize
@@ -33,17 +34,18 @@ class DrawdownAlerts(StreamJob):
         self.status = self.store("status", Layout(STATUS, ByHash(), ("model_id",)))
 
     def apply(self, batch: DataFrame) -> None:
+        batch = materialize(batch.dropDuplicates(["model_id", "ts"]))
         restarts = materialize(batch.groupBy("model_id").agg(DAYS.floor(F.min("ts")).alias("restart")))
         (earliest,) = restarts.agg(F.unix_micros(F.min("restart"))).first()
         if earliest is None:
             return
-        self.returns.upsert(batch.dropDuplicates(["model_id", "ts"]), ["model_id", "ts"], batch)
+        self.returns.upsert(batch, ["model_id", "ts"])
 
         buckets = self.closes.partitions_of(restarts)
         stored = self.closes.read(buckets).join(restarts, "model_id", "left")
         settled = stored.where("restart IS NULL OR last_ts < restart").drop("restart")
-        pending = self.returns.read_range(from_micros(earliest)).join(restarts, "model_id").where("ts >= restart")
-        resumed = self._daily_closes(pending.drop("restart"), _newest(settled))
+        pending = join_lookup(self.returns.read_range(from_micros(earliest)), restarts, ["model_id"])
+        resumed = self._daily_closes(pending.where("ts >= restart").drop("restart"), _newest(settled))
         self.closes.replace(buckets, settled.unionByName(resumed))
         self.status.replace(buckets, _newest(self.closes.read(buckets)))
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trackrecord.functions.times import DAY, Grid
+from trackrecord.operators.joins import join_lookup
 from trackrecord.schemas import STRING, TIMESTAMP, schema_of
 from trackrecord.sources.scratch import materialize
 from trackrecord.sources.store import ByHash, Layout, Store
@@ -39,7 +40,7 @@ class DayIndex:
         context = self._on_days(source.read(source.partitions_of(days)), days, "left_semi")
         rewritten = target.partitions_of(days.where("affected"))
         if rewritten:
-            restated = self._on_days(derive(context), days.where("affected"), "left_semi")
+            restated = materialize(self._on_days(derive(context), days.where("affected"), "left_semi"))
             kept = self._on_days(target.read(rewritten), days.where("affected"), "left_anti")
             target.replace(rewritten, kept.unionByName(restated))
 
@@ -55,4 +56,4 @@ class DayIndex:
 
     def _on_days(self, rows: DataFrame, days: DataFrame, how: str) -> DataFrame:
         wanted = days.select(self.key, F.col("ts").alias("_day"))
-        return rows.withColumn("_day", DAYS.floor("ts")).join(wanted, [self.key, "_day"], how).drop("_day")
+        return join_lookup(rows.withColumn("_day", DAYS.floor("ts")), wanted, [self.key, "_day"], how).drop("_day")

@@ -33,6 +33,7 @@ class LatestBook(StreamJob):
         return current_snapshots(streams[0].drop("delay"))
 
     def apply(self, batch: DataFrame) -> None:
+        batch = materialize(batch)
         non_zero = {name: F.map_filter(name, lambda _, pos: pos != 0) for name in PAYLOADS.values()}
         entries = flatten(parse_payloads(batch).withColumns(non_zero)).fillna(0.0, "pos")
         self.book.upsert(entries, ["model_id"], batch)
