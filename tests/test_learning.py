@@ -172,6 +172,20 @@ def test_bad_ticks_are_flagged_but_news_and_market_wide_swings_are_not(spark):
     assert anomalies.drop_anomalies(bars, flagged).count() == closes.size - 3
 
 
+def test_screening_removes_total_losses_and_keeps_nearly_all_returns(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
+    raw = to_pandas(run_sql(data_dir, f"SELECT * FROM {sql.PAIR_RETURNS}"))
+    screened = to_pandas(queries.screened_market_returns(spark, data_dir))
+    assert raw["ret"].min() == -1 and screened["ret"].min() > -0.1
+    assert len(screened.merge(raw)) > 0.99 * len(raw)
+
+
+def test_the_selected_portfolio_is_fully_invested_every_monday(spark, data_dir):
+    submitted = to_pandas(queries.selected_portfolio(spark, data_dir))
+    assert len(submitted) > 10 and submitted["ts"].is_unique and (submitted["ts"].dt.weekday == 0).all()
+    np.testing.assert_allclose([sum(json.loads(weights).values()) for weights in submitted["weights"]], 1)
+
+
 def test_the_volatility_forecast_beats_the_training_mean_on_held_out_hours(spark, data_root):
     forecast = queries.volatility_forecast(spark, str(data_root / "sf0.1"))
     measured = f"""

@@ -19,6 +19,7 @@ MINUTE = timedelta(minutes=1)
 FIVE_MINUTES = timedelta(minutes=5)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
+WEEK = timedelta(weeks=1)
 
 PERIOD_KINDS = ("day", "week", "month")
 
@@ -152,4 +153,6 @@ class Grid:
         return self.floor(ts) == as_column(ts)
 
 
-CLOCK_GRID = Grid()
+CLOCK_GRID = Grid(FIVE_MINUTES)
+HOURS = Grid(HOUR)
+DAYS = Grid(DAY)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackrecord.functions.numbers import clip, growth
-from trackrecord.functions.times import DAY, Grid, period_start, utc_date
+from trackrecord.functions.times import DAYS, period_start, utc_date
 from trackrecord.operators.joins import join_lookup
 from trackrecord.reports.holdings import book_exposures
 from trackrecord.session import small_table
@@ -53,7 +53,7 @@ def as_submissions(picks: DataFrame, model_id: str) -> DataFrame:
     """The picks as the weekly submissions of a portfolio, ready for the jobs to analyse like any other."""
     weights = F.map_from_entries(F.sort_array(F.collect_list(F.struct("model_id", "weight"))))
     return picks.groupBy("week_start").agg(F.to_json(weights).alias("weights")).select(
-        F.lit(model_id).alias("model_id"), Grid(DAY).time(F.unix_date("week_start")).alias("ts"), "weights"
+        F.lit(model_id).alias("model_id"), DAYS.time(F.unix_date("week_start")).alias("ts"), "weights"
     )
 
 

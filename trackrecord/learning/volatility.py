@@ -8,16 +8,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackrecord.functions.numbers import clip, simple_return
-from trackrecord.functions.times import FIVE_MINUTES, HOUR, Grid, instant, shifted
+from trackrecord.functions.times import FIVE_MINUTES, HOURS, instant, shifted
 from trackrecord.operators.bars import INTRADAY_BUCKET, clean_bars
 from trackrecord.operators.joins import join_lookup
 from trackrecord.operators.timeline import with_neighbours
 from trackrecord.sources.scratch import materialize
 
-HOURS = Grid(HOUR)
-
 # The forecast looks at a pair's mean level over each of these numbers of past hours.
-LOOKBACK_HOURS = (1, 2, 4, 8, 24, 168)
+LOOKBACK_HOURS = (1, 2, 4, 8, 24, 48)
 
 # Levels are clipped this many natural logarithms from the usual one, so a bad tick cannot steer the fit.
 _LEVEL_LIMIT = 2.0

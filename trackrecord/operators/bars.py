@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from trackrecord.functions.numbers import finite, simple_return
 from trackrecord.functions.symbols import base_name
-from trackrecord.functions.times import DAY, MINUTE, shifted
-from trackrecord.operators.joins import lay_out
+from trackrecord.functions.times import DAY, MINUTE, WEEK, shifted
+from trackrecord.operators.joins import along_times
 from trackrecord.operators.keyed import latest
 from trackrecord.operators.timeline import with_later_product, with_neighbours
 
-# How much of a symbol's history one window holds: a few hundred bars of either sort.
+# How much of a symbol's history one window holds.
 INTRADAY_BUCKET = DAY
-DAILY_BUCKET = 365 * DAY
+DAILY_BUCKET = 2 * WEEK
 
 # When each leg of an exchange day starts, counted from the bar's time at the morning open.
 LEG_STARTS = {
@@ -104,7 +104,7 @@ def session_returns(bars: DataFrame, legs: Sequence[str] = tuple(LEG_STARTS)) ->
 def align_returns(returns: DataFrame, symbols: DataFrame, fill: float | None = None) -> DataFrame:
     """Give every symbol a row wherever any symbol has a return. Added rows are ``filled`` with ``fill``."""
     axis = [name for name in returns.columns if name not in ("symbol", "ret")]
-    cells = lay_out(symbols, returns.select(*axis).distinct())
+    cells = along_times(symbols, returns.select(*axis).distinct())
     return cells.join(returns, ["symbol", *axis], "left").select(
         "symbol", *axis, F.coalesce("ret", F.lit(fill)).alias("ret"), F.col("ret").isNull().alias("filled")
     )

@@ -6,15 +6,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackrecord.functions.times import DAY, instant
-from trackrecord.operators.joins import join_lookup, lay_out, salted_join
+from trackrecord.functions.times import WEEK, instant
+from trackrecord.operators.joins import along_times, join_lookup, salted_join
 from trackrecord.operators.portfolios import equal_weight_positions
 from trackrecord.operators.submissions import held_entries
 from trackrecord.operators.timeline import with_neighbours
-from trackrecord.schemas import POSITION, SERIES
+from trackrecord.schemas import PAYLOADS, POSITION, SERIES
 
 # How much of one series a window holds when trades are derived.
-SERIES_BUCKET = 32 * DAY
+SERIES_BUCKET = WEEK
 
 ENTRY_COLUMNS = ("model_id", "ts", "kind", "symbol", "pos")
 
@@ -48,7 +48,8 @@ class Books:
 def stored_series(held: DataFrame, models: DataFrame, all_series: bool) -> DataFrame:
     """The series that get rows: those in ``held``, or with ``all_series`` each of them for all ``models``."""
     if all_series:
-        return lay_out(models.select("model_id").distinct(), held.select("kind", "symbol").distinct())
+        kinds = models.select("model_id").distinct().withColumn("kind", F.explode(F.lit(list(PAYLOADS))))
+        return salted_join(kinds, held.select("kind", "symbol").distinct(), ["kind"]).select(*SERIES)
     return held.select(*SERIES).distinct()
 
 
@@ -92,6 +93,6 @@ def model_returns(books: Books, market_returns: DataFrame) -> DataFrame:
 
 def complete_returns(returns: DataFrame, models: DataFrame, times: DataFrame) -> DataFrame:
     """Exactly one return for each of ``models`` at each of ``times``, 0 where ``returns`` has none."""
-    cells = lay_out(models.select("model_id").distinct(), times.select("ts").distinct())
+    cells = along_times(models.select("model_id").distinct(), times.select("ts").distinct())
     known = returns.select("model_id", "ts", "ret").hint("merge")
     return cells.join(known, ["model_id", "ts"], "left").fillna(0.0, "ret")

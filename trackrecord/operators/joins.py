@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackrecord.functions.times import WEEK, bucket_of
 from trackrecord.session import shuffle_partitions
 from trackrecord.sources.scratch import materialize
 
@@ -47,12 +49,15 @@ def salted_join(rows: DataFrame, repeated: DataFrame, on: Sequence[str], salts:
     return dealt.repartition(width, *keys).join(copied, keys).drop("_salt")
 
 
-def lay_out(entities: DataFrame, axis: DataFrame) -> DataFrame:
-    """The cells of a result that is dense by definition, such as every symbol at every time.
+def along_times(entities: DataFrame, times: DataFrame) -> DataFrame:
+    """The cells of a result that is dense by definition, such as a return for every symbol at every ``ts``.
 
-    The entities are dealt over all tasks, and each task extends its own along the ``axis``.
+    Each entity is listed under every week that has times, and joined to those by the week. So the work is
+    divided along both sides, and nothing is produced that is not part of the result.
     """
-    return salted_join(entities, axis, [], salts=2 * shuffle_partitions(entities.sparkSession))
+    weekly = materialize(times.withColumn("_week", bucket_of("ts", WEEK)))
+    weeks = np.array([week for (week,) in weekly.select("_week").distinct().collect()], np.int64)
+    return salted_join(entities.withColumn("_week", F.explode(F.lit(weeks))), weekly, ["_week"]).drop("_week")
 
 
 def _size_in_bytes(table: DataFrame) -> int:

@@ -29,9 +29,11 @@ def keyed(submissions: DataFrame) -> DataFrame:
 
 
 def spread(submissions: DataFrame) -> DataFrame:
-    """Deal submissions over all cores ahead of parsing them, if they lie in too few files to occupy them."""
+    """Deal submissions over all cores ahead of parsing them, if they lie in a few small files."""
     cores = submissions.sparkSession.sparkContext.defaultParallelism
-    return submissions.repartition(cores, "seq") if len(submissions.inputFiles()) < cores else submissions
+    if len(submissions.inputFiles()) < cores and submissions.rdd.getNumPartitions() <= cores:
+        return submissions.repartition(cores, "seq")
+    return submissions
 
 
 def snapshots(submissions: DataFrame) -> DataFrame:

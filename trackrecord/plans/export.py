@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackrecord.functions.numbers import floor_div
-from trackrecord.operators.joins import join_lookup, lay_out
+from trackrecord.operators.joins import join_lookup, along_times
 from trackrecord.operators.keyed import with_rank
 from trackrecord.sources.scratch import materialize
 
@@ -36,7 +36,7 @@ class ReturnSheets:
         seated = join_lookup(returns, seats, ["model_id"]).groupBy("sheet", "ts")
         cells = seated.agg(F.map_from_entries(F.collect_list(F.struct("seat", "ret"))).alias("cells"))
         widths = headers.select("sheet", F.size("models").alias("width"))
-        rows = lay_out(widths, returns.select("ts").distinct()).join(cells, ["sheet", "ts"], "left")
+        rows = along_times(widths, returns.select("ts").distinct()).join(cells, ["sheet", "ts"], "left")
         rets = F.transform(F.sequence(F.lit(0), F.col("width") - 1), lambda seat: F.col("cells")[seat])
         return cls(headers, rows.select("sheet", "ts", rets.alias("rets")))
 

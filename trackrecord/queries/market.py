@@ -26,6 +26,13 @@ def _clean_stock_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.clean_bars(Tables(spark, data_dir, STOCK).bars())
 
 
+def _numbered_closes(scans: list[DataFrame]) -> DataFrame:
+    return union_all(
+        bars.typed_bars(scanned).select(F.lit(number).alias("source_no"), "seq", "symbol", "ts", "cl")
+        for number, scanned in enumerate(scans)
+    )
+
+
 def scan_market_sources(spark: SparkSession, data_dir: str, clock: datetime = AS_OF) -> DataFrame:
     """Read two market tables under one time bound: the held coins' recent bars, and all stock bars."""
     crypto, stock = Tables(spark, data_dir, CRYPTO), Tables(spark, data_dir, STOCK)
@@ -34,10 +41,7 @@ def scan_market_sources(spark: SparkSession, data_dir: str, clock: datetime = AS
         BarSource(crypto.source("bars"), CRYPTO.bar_schema, symbols=pairs),
         BarSource(stock.source("bars"), STOCK.bar_schema, ignore_time_bound=True),
     ]
-    return union_all(
-        bars.typed_bars(scanned).select(F.lit(number).alias("source_no"), "seq", "symbol", "ts", "cl")
-        for number, scanned in enumerate(scan_bar_sources(spark, sources, CRYPTO.window(clock).read_from))
-    )
+    return _numbered_closes(scan_bar_sources(spark, sources, CRYPTO.window(clock).read_from))
 
 
 _SCANNED = f"seq, symbol, {sql.at_epoch('epoch_s')} AS ts, {sql.finite('cl')} AS cl"
@@ -50,6 +54,18 @@ UNION ALL SELECT 1, {_SCANNED} FROM stock_bars
 """
 
 
+def scan_sources(spark: SparkSession, data_dir: str, clock: datetime = AS_OF) -> DataFrame:
+    """The closes of all symbols in both market tables, from the crypto run's bound on."""
+    sources = [BarSource(Tables(spark, data_dir, each).source("bars"), each.bar_schema) for each in (CRYPTO, STOCK)]
+    return _numbered_closes(scan_bar_sources(spark, sources, CRYPTO.window(clock).read_from))
+
+
+SCAN_SOURCES_SQL = f"""
+SELECT * FROM (SELECT 0 AS source_no, {_SCANNED} FROM crypto_bars UNION ALL SELECT 1, {_SCANNED} FROM stock_bars)
+WHERE ts >= {sql.T} - INTERVAL 8 DAY
+"""
+
+
 def scan_bars(spark: SparkSession, data_dir: str, clock: datetime = AS_OF) -> DataFrame:
     """The closes of the raw daily bars that a stock run reads: those of submitted symbols, from its bound on."""
     tables, since = Tables(spark, data_dir, STOCK), STOCK.window(clock).read_from

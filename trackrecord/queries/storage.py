@@ -14,7 +14,7 @@ from trackrecord.queries.defaults import AS_OF, in_each_market
 from trackrecord.queries.positions import MODEL_RETURNS_SQL, POSITION_ROWS_SQL, model_returns, position_rows
 from trackrecord.sources.replay import arrival_loads
 from trackrecord.sources.scratch import new_folder
-from trackrecord.sources.store import position_store, return_store
+from trackrecord.sources.store import Store, position_store, return_store
 from trackrecord.sources.tables import Tables
 
 LOADS = 3
@@ -63,17 +63,31 @@ def merge_bar_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 MERGE_BAR_CORRECTIONS_SQL = f"SELECT * EXCLUDE (complete) FROM {sql.bars('crypto')}"
 
 
+def _append_in_loads(store: Store, rows: DataFrame) -> None:
+    for load in range(LOADS):
+        store.append(rows.where(F.pmod(F.xxhash64("model_id", "ts"), F.lit(LOADS)) == load))
+
+
 def compact_position_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the crypto positions in several appends, merge the small files, and report each date's totals."""
-    positions = Tables(spark, data_dir, CRYPTO).positions()
     store = position_store(spark, new_folder(spark, "positions"), CRYPTO)
-    for load in range(LOADS):
-        store.append(positions.where(F.pmod(F.xxhash64("model_id", "ts"), F.lit(LOADS)) == load))
+    _append_in_loads(store, Tables(spark, data_dir, CRYPTO).positions())
     files = upkeep.compact(store)
     report = upkeep.position_totals(store).join(files, "partition").withColumnRenamed("partition", "trade_date")
     return report.withColumn("trade_date", F.to_date("trade_date"))
 
 
+def compact_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the stock positions in several appends, merge the small files, and read the rows back."""
+    store = position_store(spark, new_folder(spark, "positions"), STOCK)
+    _append_in_loads(store, Tables(spark, data_dir, STOCK).positions())
+    upkeep.compact(store)
+    return store.read()
+
+
+COMPACT_TABLE_SQL = f"SELECT * FROM {sql.STOCK_POSITIONS}"
+
+
 def cluster_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the crypto returns by date, ordered for time and model lookups, and read them back."""
     store = return_store(spark, new_folder(spark, "returns"), CRYPTO)

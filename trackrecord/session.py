@@ -23,6 +23,11 @@ SETTINGS = {
     # For the same reason, files are read in smaller pieces than usual.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "128k",
+    # No row is too late for a stream, so its state only grows. Keep it off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Jobs that run for weeks let Spark release the checkpoints that they no longer use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A run has more stages than the default cache holds, and would compile all of them again each time.

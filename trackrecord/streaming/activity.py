@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from trackrecord import schemas
 from trackrecord.functions.numbers import finite
-from trackrecord.functions.times import FIVE_MINUTES, bucket_of, shifted
+from trackrecord.functions.times import FIVE_MINUTES, Grid, shifted
 from trackrecord.markets import CRYPTO
+from trackrecord.operators.joins import join_lookup
 from trackrecord.operators.submissions import keyed
 from trackrecord.schemas import DOUBLE, LONG, STRING, TIMESTAMP, schema_of
 from trackrecord.sources.scratch import materialize
@@ -18,7 +19,7 @@ from trackrecord.streaming.job import StreamJob
 RATES = schema_of(
     model_id=STRING, window_start=TIMESTAMP, submissions=LONG, late=LONG, mean_delay=DOUBLE, max_delay=DOUBLE
 )
-STRETCHES = schema_of(model_id=STRING, stretch=LONG, first_ts=TIMESTAMP, last_ts=TIMESTAMP, submissions=LONG)
+STRETCHES = schema_of(model_id=STRING, stretch=TIMESTAMP, first_ts=TIMESTAMP, last_ts=TIMESTAMP, submissions=LONG)
 SESSIONS = schema_of(model_id=STRING, first_ts=TIMESTAMP, last_ts=TIMESTAMP, submissions=LONG)
 
 
@@ -70,30 +71,28 @@ class ActivitySessions(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = CRYPTO.inactive_after):
         super().__init__(spark, folder)
         self.gap = gap
-        self.stretches = self.store("stretches", Layout(STRETCHES, ByHash(), ("model_id", "stretch")))
+        self.stretches = self.store("stretches", Layout(STRETCHES, ByTime("stretch", "month"), ("model_id", "stretch")))
         self.sessions = self.store("sessions", Layout(SESSIONS, ByHash(), ("model_id", "first_ts")))
 
     def changes(self, *streams: DataFrame) -> DataFrame:
-        return keyed(streams[0]).groupBy("model_id", bucket_of("ts", self.gap).alias("stretch")).agg(
+        return keyed(streams[0]).groupBy("model_id", Grid(self.gap).floor("ts").alias("stretch")).agg(
             F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("submissions")
         )
 
     def apply(self, batch: DataFrame) -> None:
         batch = materialize(batch)
         self.stretches.upsert(batch, ["model_id", "stretch"])
-        buckets = self.stretches.partitions_of(batch)
-        if not buckets:
-            return
+        history = join_lookup(self.stretches.read(), batch.select("model_id").distinct(), ["model_id"])
         in_order = Window.partitionBy("model_id").orderBy("stretch")
         resumed = F.col("first_ts") > shifted(F.lag("last_ts").over(in_order), self.gap)
-        numbered = self.stretches.read(buckets).withColumn("resumed", resumed)
+        numbered = history.withColumn("resumed", resumed)
         numbered = numbered.withColumn("session", F.count_if("resumed").over(in_order))
         sessions = numbered.groupBy("model_id", "session").agg(
             F.min("first_ts").alias("first_ts"),
             F.max("last_ts").alias("last_ts"),
             F.sum("submissions").alias("submissions"),
         )
-        self.sessions.replace(buckets, sessions)
+        self.sessions.upsert(sessions.drop("session"), ["model_id"], batch)
 
     def read(self) -> DataFrame:
         """All sessions. One has ``lapsed`` if it ended more than the gap before the newest submission."""

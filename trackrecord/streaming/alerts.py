@@ -3,25 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trackrecord.functions.times import from_micros
+from trackrecord.functions.times import DAYS, from_micros
 from trackrecord.operators.equity import with_equity
 from trackrecord.operators.joins import join_lookup
 from trackrecord.operators.keyed import latest
 from trackrecord.schemas import DOUBLE, LONG, STRING, TIMESTAMP, schema_of
 from trackrecord.sources.scratch import materialize
-from trackrecord.sources.store import ByHash, Layout
+from trackrecord.sources.store import ByHash, ByTime, Layout
 from trackrecord.streaming.job import StreamJob
-from trackrecord.streaming.neighbours import DAYS
 
 MODEL_RETURNS = schema_of(model_id=STRING, ts=TIMESTAMP, ret=DOUBLE)
 STATUS = schema_of(model_id=STRING, periods=LONG, last_ts=TIMESTAMP, equity=DOUBLE, peak=DOUBLE, alert_ts=TIMESTAMP)
+CLOSES = schema_of(day=TIMESTAMP, **{column.name: column.dataType for column in STATUS})
 
 
 class DrawdownAlerts(StreamJob):
     """Keeps each model's equity and peak, and ``alert_ts``: when it first fell ``threshold`` below its peak.
 
-    The status at the end of every day is stored. A batch resumes each model from the last day before its
-    earliest new return, so a return on time costs one day of work and a late one only the days since.
+    Returns that come in order simply continue the model's status. The status at the close of every day is
+    stored too, so that a late return costs only the days since, not the whole history.
     """
 
     inputs = (MODEL_RETURNS,)
@@ -30,39 +30,43 @@ class DrawdownAlerts(StreamJob):
         super().__init__(spark, folder)
         self.threshold = threshold
         self.returns = self.store("returns", Layout(MODEL_RETURNS))
-        self.closes = self.store("closes", Layout(STATUS, ByHash(), ("model_id", "last_ts")))
+        self.closes = self.store("closes", Layout(CLOSES, ByTime("day", "month"), ("model_id", "day")))
         self.status = self.store("status", Layout(STATUS, ByHash(), ("model_id",)))
 
     def apply(self, batch: DataFrame) -> None:
         batch = materialize(batch.dropDuplicates(["model_id", "ts"]))
-        restarts = materialize(batch.groupBy("model_id").agg(DAYS.floor(F.min("ts")).alias("restart")))
-        (earliest,) = restarts.agg(F.unix_micros(F.min("restart"))).first()
-        if earliest is None:
-            return
+        firsts = batch.groupBy("model_id").agg(F.min("ts").alias("ts")).join(self.status.read(), "model_id", "left")
+        late = F.col("ts") <= F.col("last_ts")
+        restart = F.when(late, DAYS.floor("ts")).otherwise(F.col("ts"))
+        restarts = materialize(firsts.select("model_id", late.alias("late"), restart.alias("restart")))
+        earliest, any_late = restarts.agg(F.unix_micros(F.min("restart")), F.bool_or("late")).first()
         self.returns.upsert(batch, ["model_id", "ts"])
 
-        buckets = self.closes.partitions_of(restarts)
-        stored = self.closes.read(buckets).join(restarts, "model_id", "left")
-        settled = stored.where("restart IS NULL OR last_ts < restart").drop("restart")
-        pending = join_lookup(self.returns.read_range(from_micros(earliest)), restarts, ["model_id"])
-        resumed = self._daily_closes(pending.where("ts >= restart").drop("restart"), _newest(settled))
-        self.closes.replace(buckets, settled.unionByName(resumed))
-        self.status.replace(buckets, _newest(self.closes.read(buckets)))
+        pending, opening = batch, self.status.read()
+        if any_late:
+            stored = join_lookup(self.returns.read_range(from_micros(earliest)), restarts, ["model_id"])
+            pending = stored.where("ts >= restart").select(MODEL_RETURNS.names)
+            known = join_lookup(opening.unionByName(self.closes.read().drop("day")), restarts, ["model_id"])
+            opening = _newest(known.where("last_ts < restart"))
+        closes = materialize(self._daily_closes(pending, opening))
+        self.closes.upsert(closes, ["model_id", "day"])
+        self.status.upsert(_newest(closes), ["model_id"], restarts)
 
     def read(self) -> DataFrame:
         return self.status.read()
 
     def _daily_closes(self, returns: DataFrame, opening: DataFrame) -> DataFrame:
         """Each model's status at the end of every day of ``returns``, going on from its ``opening`` status."""
-        days = with_equity(returns, opening).groupBy("model_id", DAYS.floor("ts")).agg(
+        days = with_equity(returns, opening).groupBy("model_id", DAYS.floor("ts").alias("day")).agg(
             F.count("*").alias("rows"),
             F.max("ts").alias("last_ts"),
             F.max_by("equity", "ts").alias("equity"),
             F.max("peak").alias("peak"),
             F.min(F.when(F.col("drawdown") >= self.threshold, F.col("ts"))).alias("breach_ts"),
         )
-        so_far = Window.partitionBy("model_id").orderBy("last_ts")
+        so_far = Window.partitionBy("model_id").orderBy("day")
         return days.join(opening.select("model_id", "periods", "alert_ts"), "model_id", "left").select(
+            "day",
             "model_id",
             (F.coalesce("periods", F.lit(0)) + F.sum("rows").over(so_far)).alias("periods"),
             "last_ts",
@@ -72,5 +76,5 @@ class DrawdownAlerts(StreamJob):
         )
 
 
-def _newest(closes: DataFrame) -> DataFrame:
-    return latest(closes, ["model_id"], ["last_ts"])
+def _newest(statuses: DataFrame) -> DataFrame:
+    return latest(statuses.select(STATUS.names), ["model_id"], ["last_ts"])

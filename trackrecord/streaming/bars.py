@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trackrecord import schemas
 from trackrecord.functions.symbols import base_name
-from trackrecord.functions.times import CLOCK_GRID, HOUR, Grid
+from trackrecord.functions.times import CLOCK_GRID, HOURS
 from trackrecord.markets import CRYPTO
 from trackrecord.operators.bars import drop_incomplete_bars, forward_returns
 from trackrecord.operators.submissions import held_positions, keyed, spread
@@ -15,8 +15,6 @@ from trackrecord.sources.store import ByTime, Layout
 from trackrecord.streaming.job import StreamJob, split
 from trackrecord.streaming.neighbours import DayIndex
 
-HOURS = Grid(HOUR)
-
 FORWARD_RETURNS = schema_of(symbol=STRING, ts=TIMESTAMP, next_ts=TIMESTAMP, ret=DOUBLE)
 HOURLY_BARS = schema_of(
     symbol=STRING, hour_ts=TIMESTAMP, op=DOUBLE, hi=DOUBLE, lo=DOUBLE, cl=DOUBLE, volume=DOUBLE, bars=LONG

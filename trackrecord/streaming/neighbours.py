@@ -5,13 +5,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trackrecord.functions.times import DAY, Grid
+from trackrecord.functions.times import DAYS
 from trackrecord.operators.joins import join_lookup
 from trackrecord.schemas import STRING, TIMESTAMP, schema_of
+from trackrecord.session import concurrently
 from trackrecord.sources.scratch import materialize
-from trackrecord.sources.store import ByHash, Layout, Store
-
-DAYS = Grid(DAY)
+from trackrecord.sources.store import ByTime, Layout, Store
 
 
 class DayIndex:
@@ -22,7 +21,8 @@ class DayIndex:
 
     def __init__(self, spark: SparkSession, path: str, key: str):
         self.key = key
-        self.store = Store(spark, path, Layout(schema_of(**{key: STRING}, ts=TIMESTAMP), ByHash(key), (key, "ts")))
+        schema = schema_of(**{key: STRING}, ts=TIMESTAMP)
+        self.store = Store(spark, path, Layout(schema, ByTime(period="month"), (key, "ts")))
 
     def restate(
         self, changed: DataFrame, source: Store, target: Store, derive: Callable[[DataFrame], DataFrame], reach: int
@@ -31,28 +31,32 @@ class DayIndex:
 
         ``reach`` is 1 if a derived row depends on the next source row, and -1 if on the previous one.
         """
-        days = self._record(changed)
+        changed_days = materialize(changed.select(self.key, DAYS.floor("ts").alias("ts")).distinct())
+        if changed_days.isEmpty():
+            return
+        needed = materialize(self._days_around(changed_days, reach))
+        affected = needed.where("affected")
+
+        def derive_anew() -> DataFrame:
+            context = self._on_days(source.read(source.partitions_of(needed)), needed, "left_semi")
+            return materialize(self._on_days(derive(context), affected, "left_semi"))
+
+        restated, rewritten, _ = concurrently(
+            self.store.spark,
+            derive_anew,
+            lambda: target.partitions_of(affected),
+            lambda: self.store.upsert(changed_days, [self.key, "ts"]),
+        )
+        target.replace(rewritten, self._on_days(target.read(rewritten), affected, "left_anti").unionByName(restated))
+
+    def _days_around(self, changed_days: DataFrame, reach: int) -> DataFrame:
+        """The changed days and the key's days on either side. Those whose results can change are ``affected``."""
+        known = self.store.read().withColumn("changed", F.lit(False))
+        days = known.unionByName(changed_days.withColumn("changed", F.lit(True))).groupBy(self.key, "ts")
         in_order = Window.partitionBy(self.key).orderBy("ts")
         affected = F.col("changed") | F.lead("changed", reach, False).over(in_order)
-        needed = affected | F.lag("changed", reach, False).over(in_order)
-        days = materialize(days.withColumns({"affected": affected, "needed": needed}).where("needed"))
-
-        context = self._on_days(source.read(source.partitions_of(days)), days, "left_semi")
-        rewritten = target.partitions_of(days.where("affected"))
-        if rewritten:
-            restated = materialize(self._on_days(derive(context), days.where("affected"), "left_semi"))
-            kept = self._on_days(target.read(rewritten), days.where("affected"), "left_anti")
-            target.replace(rewritten, kept.unionByName(restated))
-
-    def _record(self, changed: DataFrame) -> DataFrame:
-        """Add the days of ``changed``, and return all days of their part of the index, marked ``changed``."""
-        new = changed.select(self.key, DAYS.floor("ts").alias("ts"), F.lit(True).alias("changed"))
-        buckets = self.store.partitions_of(new)
-        days = self.store.read(buckets).withColumn("changed", F.lit(False)).unionByName(new)
-        days = materialize(days.groupBy(self.key, "ts").agg(F.max("changed").alias("changed")))
-        if buckets:
-            self.store.replace(buckets, days)
-        return days
+        marks = {"affected": affected, "needed": affected | F.lag("changed", reach, False).over(in_order)}
+        return days.agg(F.max("changed").alias("changed")).withColumns(marks).where("needed")
 
     def _on_days(self, rows: DataFrame, days: DataFrame, how: str) -> DataFrame:
         wanted = days.select(self.key, F.col("ts").alias("_day"))
