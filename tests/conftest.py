@@ -1,10 +1,10 @@
 """The Spark session and the data folders that all tests share."""
 
 import os
-from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor, wait
+from inspect import signature
 from pathlib import Path
-from typing import Any
 
 import pytest
 from pyspark.sql import SparkSession
@@ -12,6 +12,9 @@ from pyspark.sql import SparkSession
 from tests.awkward import write_awkward_tables
 from trackrecord.session import build_session
 
+# On inputs this small, the optimising compiler costs more time than it saves.
+JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -21,8 +24,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "8g",
-            # On inputs this small, the optimising compiler costs more time than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JAVA_OPTIONS,
             # Far from UTC and off the full hour, to show that no result depends on the session's zone.
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.ui.showConsoleProgress": "false",
@@ -47,24 +49,40 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture(scope="session")
-def started_cases() -> Iterator[tuple[ThreadPoolExecutor, dict]]:
-    pool = ThreadPoolExecutor(6)
-    yield pool, {}
-    pool.shutdown(cancel_futures=True)
+def folders(awkward_dir: str, data_root: Path) -> dict[str, str]:
+    """The data folders of ``on_both_folders``, by name."""
+    return {"awkward": awkward_dir, "sample": str(data_root / "sf0.01")}
 
 
-@pytest.fixture
-def side_by_side(request: pytest.FixtureRequest, started_cases) -> Callable[[Callable[..., Any]], Any]:
-    """Gives ``work(**parameters)`` for this case of a parametrised test.
+@pytest.fixture(scope="module")
+def overlapping(request: pytest.FixtureRequest, tmp_path_factory: pytest.TempPathFactory) -> Iterator[dict]:
+    """Runs a module's tests side by side, because a small Spark job leaves most cores idle.
 
-    The first case starts the work of all of them, because a small Spark job leaves most cores idle.
+    They may take parameters, ``tmp_path``, and fixtures of module scope or wider. A test that patches
+    something waits until the others are done.
     """
-    pool, started = started_cases
 
-    def result(work: Callable[..., Any]) -> Any:
-        for case in request.session.items:
-            if case.function is request.function and case.nodeid not in started:
-                started[case.nodeid] = pool.submit(work, **case.callspec.params)
-        return started[request.node.nodeid].result()
+    def argument(case: pytest.Function, name: str):
+        if hasattr(case, "callspec") and name in case.callspec.params:
+            return case.callspec.params[name]
+        return tmp_path_factory.mktemp("case") if name == "tmp_path" else request.getfixturevalue(name)
+
+    cases = [case for case in request.session.items if case.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        case: pool.submit(case.function, **{name: argument(case, name) for name in signature(case.function).parameters})
+        for case in cases
+        if "monkeypatch" not in case.fixturenames
+    }
+    pool.shutdown(cancel_futures=True)
+
 
-    return result
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    """Report the outcome of a test that ``overlapping`` has started, instead of running it again."""
+    started = pyfuncitem.funcargs.get("overlapping", {})
+    if pyfuncitem not in started:
+        wait(started.values())
+        return None
+    started[pyfuncitem].result()
+    return True

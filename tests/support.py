@@ -10,6 +10,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from trackrecord import schemas
@@ -18,6 +19,8 @@ from trackrecord.session import small_table
 
 TABLE_KINDS = ("submissions", "bars", "position_store", "return_store")
 
+on_both_folders = pytest.mark.parametrize("folder", ["awkward", "sample"])
+
 
 class Stopped(Exception):
     """Stands in for a process that is killed."""

@@ -11,18 +11,21 @@ from trackrecord.plans.ingest import bar_store, snapshot_store
 from trackrecord.sources.store import return_store
 from trackrecord.streaming.bars import HourlyBars
 
+pytestmark = pytest.mark.usefixtures("overlapping")
+
 INPUTS = f"--kind json --submissions ./submissions --bars ./bars --clock {CLOCK.isoformat()}"
 STORES = "--positions ./crypto_position_store.parquet --returns ./crypto_return_store.parquet"
 
 
-@pytest.fixture
-def command(spark, tmp_path):
+def shell_in(spark, tmp_path):
+    """A function that runs a command line, in which ``./`` is a folder with raw inputs."""
     submissions_of(spark, SUBMISSIONS).write.json(str(tmp_path / "submissions"))
     crypto_bars_of(spark, BARS).write.json(str(tmp_path / "bars"))
     return lambda line: main(line.replace("./", f"{tmp_path}/").split(), spark)
 
 
-def test_run_compact_and_query(spark, tmp_path, command):
+def test_run_compact_and_query(spark, tmp_path):
+    command = shell_in(spark, tmp_path)
     command(f"run crypto {INPUTS} {STORES}")
     command("compact crypto positions ./crypto_position_store.parquet")
     command("query model_positions ./ --model-id b --start 2024-01-10T00:00 --end 2024-01-10T00:05 --output ./panel")
@@ -30,20 +33,23 @@ def test_run_compact_and_query(spark, tmp_path, command):
     assert series_by(panel, "symbol", "pos") == {"BTC": [0, 0.5], "ETH": [0, 0.5]}
 
 
-def test_refresh(spark, tmp_path, command):
+def test_refresh(spark, tmp_path):
+    command = shell_in(spark, tmp_path)
     command(f"refresh crypto {INPUTS} {STORES} --folder ./stream")
     returns = return_store(spark, str(tmp_path / "crypto_return_store.parquet"), CRYPTO).read()
     assert series_by(returns, "model_id", "ret") == RETURNS
 
 
-def test_backfill(spark, tmp_path, command):
+def test_backfill(spark, tmp_path):
+    command = shell_in(spark, tmp_path)
     command(f"backfill {INPUTS} --returns ./history --first-date 2024-01-10")
     history = backfill_store(spark, str(tmp_path / "history")).read()
     assert series_by(history, "model_id", "ret")["a"] == [*RETURNS["a"], 0]
     assert series_by(history, "model_id", "unpriced")["a"] == [0, 0, 0, 1]
 
 
-def test_ingest_and_stream(spark, tmp_path, command):
+def test_ingest_and_stream(spark, tmp_path):
+    command = shell_in(spark, tmp_path)
     command("ingest crypto submissions ./submissions ./clean --kind json")
     command("ingest crypto bars ./bars ./clean --kind json")
     command("stream hourly-bars ./bars --kind json --folder ./hours")
@@ -52,6 +58,7 @@ def test_ingest_and_stream(spark, tmp_path, command):
     assert [row.bars for row in HourlyBars(spark, str(tmp_path / "hours")).read().collect()] == [4, 4]
 
 
-def test_a_parameter_that_a_query_lacks_is_refused(command):
+def test_a_parameter_that_a_query_lacks_is_refused(spark, tmp_path):
+    command = shell_in(spark, tmp_path)
     with pytest.raises(SystemExit, match="list_models takes no model_id"):
         command("query list_models ./ --model-id a")

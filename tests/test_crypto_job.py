@@ -14,6 +14,8 @@ from trackrecord.reports import dashboard
 from trackrecord.sources.files import Folder
 from trackrecord.sources.inputs import Source
 
+pytestmark = pytest.mark.usefixtures("overlapping")
+
 CLOCK = utc("2024-01-10 00:15")
 SUBMISSIONS = [
     ("a", "2024-01-10 00:00", {"BTC": 1}),
@@ -82,11 +84,11 @@ def test_returns_equity_and_turnover(job):
     }
 
 
-def test_a_rerun_changes_nothing(job):
-    positions, returns = job.positions.read(), job.returns.read()
-    job.run(CLOCK)
-    assert_same_rows(job.positions.read(), positions)
-    assert_same_rows(job.returns.read(), returns)
+def test_a_rerun_changes_nothing(spark, tmp_path, job):
+    repeated = job_in(spark, tmp_path)
+    assert repeated.run(CLOCK) and repeated.run(CLOCK)
+    assert_same_rows(repeated.positions.read(), job.positions.read())
+    assert_same_rows(repeated.returns.read(), job.returns.read())
 
 
 def test_a_symbol_without_bars_stops_the_run_even_if_only_a_removed_model_holds_it(spark, job):

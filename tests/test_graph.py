@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from trackrecord.operators import graph
 from trackrecord.session import small_table
 
+pytestmark = pytest.mark.usefixtures("overlapping")
+
 
 def random_links(seed: int, names: int, links: int) -> set[tuple[str, str]]:
     rng = random.Random(seed)
@@ -44,7 +46,7 @@ def distances_from(start: str, links) -> dict[str, int]:
 
 
 @pytest.mark.parametrize("name", GRAPHS)
-def test_heights(spark, side_by_side, name):
+def test_heights(spark, name):
     links = GRAPHS[name]
 
     def height(model: str) -> int | None:
@@ -55,28 +57,28 @@ def test_heights(spark, side_by_side, name):
             steps += 1
         return steps
 
-    found = side_by_side(lambda name: graph.heights(links_of(spark, GRAPHS[name])).collect())
+    found = graph.heights(links_of(spark, GRAPHS[name])).collect()
     assert dict(found) == {parent: height(parent) for parent in {parent for parent, _ in links}}
 
 
 @pytest.mark.parametrize("name", GRAPHS)
-def test_cycle_members(spark, side_by_side, name):
-    found = side_by_side(lambda name: graph.cycle_members(links_of(spark, GRAPHS[name])).collect())
+def test_cycle_members(spark, name):
+    found = graph.cycle_members(links_of(spark, GRAPHS[name])).collect()
     expected = {parent for parent, _ in GRAPHS[name] if parent in distances_from(parent, GRAPHS[name])}
     assert sorted(model for (model,) in found) == sorted(expected)
 
 
 @pytest.mark.parametrize("name", GRAPHS)
-def test_families(spark, side_by_side, name):
+def test_families(spark, name):
     ties = GRAPHS[name] | {(child, parent) for parent, child in GRAPHS[name]}
     smallest = {model: min(distances_from(model, ties)) for model in dict(ties)}
-    found = side_by_side(lambda name: graph.families(links_of(spark, GRAPHS[name])).collect())
+    found = graph.families(links_of(spark, GRAPHS[name])).collect()
     assert sorted(found) == sorted((model, family) for model, family in smallest.items() if model != family)
 
 
 @pytest.mark.parametrize("name", ["empty", "tangled", "ring"])
-def test_distances(spark, side_by_side, name):
-    found = side_by_side(lambda name: graph.distances(*[links_of(spark, GRAPHS[name])] * 2).collect())
+def test_distances(spark, name):
+    found = graph.distances(*[links_of(spark, GRAPHS[name])] * 2).collect()
     expected = [(model, *far) for model in dict(GRAPHS[name]) for far in distances_from(model, GRAPHS[name]).items()]
     assert sorted(found) == sorted(expected)
 

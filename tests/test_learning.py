@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, returns_of, run_sql, submissions_of, to_pandas, utc
+from tests.support import assert_same_rows, on_both_folders, returns_of, run_sql, submissions_of, to_pandas, utc
 from trackrecord.functions.times import DAY, instant
 from trackrecord.learning import allocation, anomalies, confidence, dropout, factors, selection, similarity, volatility
 from trackrecord.markets import CRYPTO, STOCK
@@ -15,10 +15,7 @@ from trackrecord.queries import learning as queries
 from trackrecord.queries import sql_terms as sql
 from trackrecord.sources.tables import Tables
 
-
-@pytest.fixture(params=["awkward", "sample"])
-def data_dir(request, awkward_dir, data_root) -> str:
-    return awkward_dir if request.param == "awkward" else str(data_root / "sf0.01")
+pytestmark = pytest.mark.usefixtures("overlapping")
 
 
 def stock_series(data_dir: str) -> pd.DataFrame:
@@ -51,7 +48,9 @@ def check_risk_parity(found: pd.DataFrame, data_dir: str) -> None:
         np.testing.assert_allclose(children["volatility"], np.sqrt(risks.sum()), rtol=1e-8)
 
 
-def test_risk_parity_gives_every_child_the_same_risk(spark, data_dir):
+@on_both_folders
+def test_risk_parity_gives_every_child_the_same_risk(spark, folders, folder):
+    data_dir = folders[folder]
     check_risk_parity(to_pandas(queries.risk_parity_weights(spark, data_dir)), data_dir)
 
 
@@ -61,7 +60,9 @@ def test_a_portfolio_too_large_for_one_task_is_balanced_just_as_exactly(spark, a
     check_risk_parity(to_pandas(weights), awkward_dir)
 
 
-def test_the_blend_has_the_least_variance_on_training_rows_alone(spark, data_dir):
+@on_both_folders
+def test_the_blend_has_the_least_variance_on_training_rows_alone(spark, folders, folder):
+    data_dir = folders[folder]
     series = stock_series(data_dir).drop(columns="pf-equal")
     training, later = series[series.index < "2024-02-01"], series[series.index >= "2024-02-01"]
     training = training.loc[:, (training.count() >= 30) & (training.fillna(0).nunique() > 1)].fillna(0)
@@ -77,7 +78,9 @@ def test_the_blend_has_the_least_variance_on_training_rows_alone(spark, data_dir
 
 
 @pytest.mark.parametrize("subspace", [factors.SUBSPACE, 30])
-def test_factors_equal_a_singular_value_decomposition(spark, data_dir, subspace):
+@on_both_folders
+def test_factors_equal_a_singular_value_decomposition(spark, folders, folder, subspace):
+    data_dir = folders[folder]
     days = f"SELECT symbol, ts, cl / op - 1 AS ret FROM {sql.bars('stock')} WHERE op > 0 AND cl > 0"
     matrix = to_pandas(run_sql(data_dir, days)).pivot(index="ts", columns="symbol", values="ret").fillna(0)
     _, strengths, directions = np.linalg.svd(matrix - matrix.mean(), full_matrices=False)
@@ -88,7 +91,9 @@ def test_factors_equal_a_singular_value_decomposition(spark, data_dir, subspace)
     np.testing.assert_allclose(shares, strengths[:3] ** 2 / (strengths**2).sum())
 
 
-def test_styles_are_tight_and_settled_clusters(spark, data_dir):
+@on_both_folders
+def test_styles_are_tight_and_settled_clusters(spark, folders, folder):
+    data_dir = folders[folder]
     styles = queries.model_style_clusters(spark, data_dir)
     traits = """
         SELECT model_id, sum(abs(pos)) / count(DISTINCT ts) AS gross, sum(pos) / count(DISTINCT ts) AS net,
@@ -180,7 +185,9 @@ def test_screening_removes_total_losses_and_keeps_nearly_all_returns(spark, data
     assert len(screened.merge(raw)) > 0.99 * len(raw)
 
 
-def test_the_selected_portfolio_is_fully_invested_every_monday(spark, data_dir):
+@on_both_folders
+def test_the_selected_portfolio_is_fully_invested_every_monday(spark, folders, folder):
+    data_dir = folders[folder]
     submitted = to_pandas(queries.selected_portfolio(spark, data_dir))
     assert len(submitted) > 10 and submitted["ts"].is_unique and (submitted["ts"].dt.weekday == 0).all()
     np.testing.assert_allclose([sum(json.loads(weights).values()) for weights in submitted["weights"]], 1)

@@ -16,6 +16,8 @@ from trackrecord.queries.defaults import AS_OF
 from trackrecord.sources.replay import arrival_loads
 from trackrecord.sources.tables import Tables
 
+pytestmark = pytest.mark.usefixtures("overlapping")
+
 
 def test_ingestion_types_winners_quarantines_faults_and_can_be_repeated(spark, tmp_path):
     # The broken payloads are made up for the test.

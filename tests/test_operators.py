@@ -14,6 +14,8 @@ from trackrecord.operators import joins, keyed, timeline
 from trackrecord.operators.bars import clean_bars, drop_incomplete_bars
 from trackrecord.operators.equity import with_equity
 
+pytestmark = pytest.mark.usefixtures("overlapping")
+
 BUCKETS = [MINUTE, 5 * HOUR, 1000 * DAY]
 
 

@@ -2,23 +2,15 @@
 
 import pytest
 
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, on_both_folders, run_sql
 from trackrecord.queries.catalog import QUERIES, sql_of
 
-STATED = [name for name in QUERIES if sql_of(name)]
+pytestmark = pytest.mark.usefixtures("overlapping")
 
 
-def compare_with_sql(spark, data_dir: str, name: str) -> None:
-    expected = run_sql(data_dir, sql_of(name))
+@pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
+@on_both_folders
+def test_query_matches_its_sql(spark, folders, folder, name):
+    expected = run_sql(folders[folder], sql_of(name))
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, data_dir), expected)
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql_on_awkward_rows(spark, awkward_dir, side_by_side, name):
-    side_by_side(lambda name: compare_with_sql(spark, awkward_dir, name))
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql_on_sample_data(spark, data_root, side_by_side, name):
-    side_by_side(lambda name: compare_with_sql(spark, str(data_root / "sf0.01"), name))
+    assert_same_rows(QUERIES[name](spark, folders[folder]), expected)

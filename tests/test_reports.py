@@ -4,17 +4,14 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import returns_of, run_sql, to_pandas
+from tests.support import on_both_folders, returns_of, run_sql, to_pandas
 from trackrecord.functions.times import MINUTE
 from trackrecord.queries import sql_terms as sql
 from trackrecord.queries.attribution import MAIN_COINS
 from trackrecord.queries.catalog import QUERIES
 from trackrecord.reports import attribution, risk
 
-
-@pytest.fixture(params=["awkward", "sample"])
-def data_dir(request, awkward_dir, data_root) -> str:
-    return awkward_dir if request.param == "awkward" else str(data_root / "sf0.01")
+pytestmark = pytest.mark.usefixtures("overlapping")
 
 
 @pytest.mark.parametrize(
@@ -65,14 +62,18 @@ def check_percentiles(found: pd.DataFrame, values: pd.DataFrame, groups: list[st
             assert np.abs(places - size * percent / 100).min() <= 0.002 * size + 1
 
 
-def test_return_quantiles_are_close_in_rank(spark, data_dir):
+@on_both_folders
+def test_return_quantiles_are_close_in_rank(spark, folders, folder):
+    data_dir = folders[folder]
     values = """SELECT 'model' AS scope, model_id, ret FROM crypto_return_store
                 UNION ALL SELECT 'pool', '', ret FROM crypto_return_store"""
     found = to_pandas(QUERIES["return_quantiles"](spark, data_dir))
     check_percentiles(found, to_pandas(run_sql(data_dir, values)), ["scope", "model_id"], "ret", "periods")
 
 
-def test_delay_percentiles_are_close_in_rank(spark, data_dir):
+@on_both_folders
+def test_delay_percentiles_are_close_in_rank(spark, folders, folder):
+    data_dir = folders[folder]
     values = " UNION ALL ".join(
         f"""SELECT '{market}' AS market, CAST(ts AS DATE) AS trade_date, delay
             FROM {sql.submissions(market)} WHERE isfinite(delay)"""
@@ -82,7 +83,9 @@ def test_delay_percentiles_are_close_in_rank(spark, data_dir):
     check_percentiles(found, to_pandas(run_sql(data_dir, values)), ["market", "trade_date"], "delay", "submissions")
 
 
-def test_distinct_holders_are_close_to_exact_counts(spark, data_dir):
+@on_both_folders
+def test_distinct_holders_are_close_to_exact_counts(spark, folders, folder):
+    data_dir = folders[folder]
     exact = f"""
         SELECT symbol, period_kind, CAST(date_trunc(period_kind, ts) AS DATE) AS period_start,
                count(DISTINCT model_id) AS exact
@@ -92,7 +95,9 @@ def test_distinct_holders_are_close_to_exact_counts(spark, data_dir):
     np.testing.assert_allclose(both["holders"], both["exact"], rtol=0.05)
 
 
-def test_market_betas_equal_least_squares(spark, data_dir):
+@on_both_folders
+def test_market_betas_equal_least_squares(spark, folders, folder):
+    data_dir = folders[folder]
     coins = to_pandas(run_sql(data_dir, f"SELECT * FROM {sql.COIN_RETURNS} WHERE ret > -1"))
     factors = coins.pivot(index="ts", columns="symbol", values="ret")[list(MAIN_COINS)].dropna()
     observed = to_pandas(run_sql(data_dir, "SELECT * FROM crypto_return_store")).join(factors, "ts", "inner")

@@ -10,6 +10,8 @@ from trackrecord.sources import scratch
 from trackrecord.sources.inputs import FILE_KINDS, BarSource, Source, scan_bar_sources, scan_submissions
 from trackrecord.sources.replay import arrival_loads
 
+pytestmark = pytest.mark.usefixtures("overlapping")
+
 SUBMITTED = [("a", "2024-01-01 23:59:59", {"X": 1}), ("a", "2024-01-02", {"X": 2}), ("b", "2030-01-01", {"X": 3})]
 
 

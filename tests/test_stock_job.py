@@ -12,6 +12,8 @@ from trackrecord.operators.sessions import carry_snapshots
 from trackrecord.plans.analysis import MissingBarsError, StockAnalysis
 from trackrecord.session import small_table
 
+pytestmark = pytest.mark.usefixtures("overlapping")
+
 CLOCK = utc("2024-01-10 07:00")
 SUBMISSIONS = [
     ("a", "2024-01-09 00:00", {"AAA": 1}),

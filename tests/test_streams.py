@@ -21,6 +21,8 @@ from trackrecord.streaming.bars import ForwardReturns, HourlyBars, PricedPositio
 from trackrecord.streaming.refresh import ContinuousRefresh
 from trackrecord.streaming.targets import LatestBook, TradeLog
 
+pytestmark = pytest.mark.usefixtures("overlapping")
+
 # Each stream's job, the store that it writes last, and its input tables.
 STREAMS = {
     "stream_latest_book": (LatestBook, "book", ["crypto_submissions"]),
@@ -47,26 +49,23 @@ def stop(*_, **__):
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_stream_is_current_after_each_batch_and_survives_a_stop(spark, awkward_dir, tmp_path, side_by_side, name):
-    def follow(name: str) -> None:
-        kind, last_store, tables = STREAMS[name]
-        folder, received = str(tmp_path / name / "stream"), tmp_path / name / "received"
-        files = [f"{table}.parquet" for table in tables]
-        shutil.copytree(awkward_dir, received, ignore=shutil.ignore_patterns(*files))
-        sources = [Source(str(received / file)) for file in files]
-        for batch in range(3):
-            for file in files:
-                (received / file).mkdir(exist_ok=True)
-                rows = deliveries(pq.read_table(Path(awkward_dir, file)))[batch]
-                pq.write_table(rows, received / file / f"{batch}.parquet")
-            if batch == 1:
-                doomed = kind(spark, folder)
-                getattr(doomed, last_store).replace = stop
-                with pytest.raises(StreamingQueryException, match="Stopped"):
-                    doomed.drain(*sources)
-            assert_same_rows(kind(spark, folder).drain(*sources), run_sql(received, sql_of(name)))
-
-    side_by_side(follow)
+def test_stream_is_current_after_each_batch_and_survives_a_stop(spark, awkward_dir, tmp_path, name):
+    kind, last_store, tables = STREAMS[name]
+    folder, received = str(tmp_path / "stream"), tmp_path / "received"
+    files = [f"{table}.parquet" for table in tables]
+    shutil.copytree(awkward_dir, received, ignore=shutil.ignore_patterns(*files))
+    sources = [Source(str(received / file)) for file in files]
+    for batch in range(3):
+        for file in files:
+            (received / file).mkdir(exist_ok=True)
+            rows = deliveries(pq.read_table(Path(awkward_dir, file)))[batch]
+            pq.write_table(rows, received / file / f"{batch}.parquet")
+        if batch == 1:
+            doomed = kind(spark, folder)
+            getattr(doomed, last_store).replace = stop
+            with pytest.raises(StreamingQueryException, match="Stopped"):
+                doomed.drain(*sources)
+        assert_same_rows(kind(spark, folder).drain(*sources), run_sql(received, sql_of(name)))
 
 
 def deliver(rows, inbox: Path) -> Source:
