@@ -27,17 +27,24 @@ def shell_in(spark, tmp_path):
 def test_run_compact_and_query(spark, tmp_path):
     command = shell_in(spark, tmp_path)
     command(f"run crypto {INPUTS} {STORES}")
-    command("compact crypto positions ./crypto_position_store.parquet")
+    command("compact crypto position_store ./crypto_position_store.parquet")
     command("query model_positions ./ --model-id b --start 2024-01-10T00:00 --end 2024-01-10T00:05 --output ./panel")
     panel = spark.read.parquet(str(tmp_path / "panel"))
     assert series_by(panel, "symbol", "pos") == {"BTC": [0, 0.5], "ETH": [0, 0.5]}
 
 
-def test_refresh(spark, tmp_path):
+def test_refresh_on_adopted_history_and_alerts_on_the_result(spark, tmp_path):
     command = shell_in(spark, tmp_path)
+    history = spark.sql("SELECT 'retired' AS model_id, timestamp_seconds(0) AS ts, -0.5D AS ret")
+    history.write.parquet(str(tmp_path / "history"))
+    command("adopt crypto return_store ./crypto_return_store.parquet ./history")
     command(f"refresh crypto {INPUTS} {STORES} --folder ./stream")
     returns = return_store(spark, str(tmp_path / "crypto_return_store.parquet"), CRYPTO).read()
-    assert series_by(returns, "model_id", "ret") == RETURNS
+    assert series_by(returns, "model_id", "ret") == RETURNS | {"retired": [-0.5]}
+
+    command("query stream_drawdown_alerts ./ --output ./alerts")
+    periods = spark.read.parquet(str(tmp_path / "alerts")).select("model_id", "periods")
+    assert dict(periods.collect()) == {"a": 3, "b": 3, "pf": 3, "retired": 1}
 
 
 def test_backfill(spark, tmp_path):

@@ -1,6 +1,7 @@
 """The skew-proof operators give what the plain, single-task way gives."""
 
-from itertools import groupby
+from collections import Counter
+from itertools import combinations, groupby
 
 import numpy as np
 import pandas as pd
@@ -8,9 +9,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tests.awkward import ODD_NAMES
 from tests.support import assert_same_rows, crypto_bars_of, from_pandas, to_pandas
 from trackrecord.functions.times import DAY, HOUR, MINUTE
-from trackrecord.operators import joins, keyed, timeline
+from trackrecord.operators import baskets, joins, keyed, timeline
 from trackrecord.operators.bars import clean_bars, drop_incomplete_bars
 from trackrecord.operators.equity import with_equity
 
@@ -133,6 +135,19 @@ def test_rank_across_many_ranges(spark, rows):
     )
 
 
+def test_wide_baskets_are_counted_exactly_across_tiles_and_lanes(spark, monkeypatch):
+    for name, size in {"NARROW": 6, "TILE_SYMBOLS": 10, "TILE_BASKETS": 20}.items():
+        monkeypatch.setattr(baskets, name, size)
+    rng, symbols = np.random.default_rng(0), [*ODD_NAMES, *map(str, range(25))]
+    contents = [rng.choice(symbols, rng.choice([1, 2, 6, 7, 30]), replace=False).tolist() for _ in range(150)]
+    contents += [["1", "2"]] * 30 + [["1", "rare"]]
+    items = pd.DataFrame({"basket": range(len(contents)), "symbol": contents}).explode("symbol")
+    exact = Counter(pair for basket in contents for pair in combinations(sorted(basket), 2))
+    expected = sorted((*pair, count) for pair, count in exact.items() if count >= 27)
+    assert 0 < len(expected) < len(exact) - 1
+    assert sorted(baskets.frequent_pairs(from_pandas(spark, items), 27).collect()) == expected
+
+
 def test_completeness_of_bars_can_be_limited_to_some_columns(spark):
     bars = clean_bars(crypto_bars_of(spark, [("A", "2024-01-01", 1.0), ("B", "2024-01-01", float("nan"))]))
     assert [row.symbol for row in drop_incomplete_bars(bars).collect()] == ["A"]

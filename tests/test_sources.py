@@ -31,6 +31,12 @@ def test_an_absent_payload_column_reads_as_null(spark, tmp_path):
         assert_same_rows(scan_submissions(spark, source), rows)
 
 
+def test_a_source_may_name_its_columns_differently(spark, tmp_path):
+    rows, names = submissions_of(spark, SUBMITTED), {"seq": "id", "ts": "timestamp"}
+    rows.withColumnsRenamed(names).write.partitionBy("model_id").parquet(str(tmp_path / "rows"))
+    assert_same_rows(scan_submissions(spark, Source(str(tmp_path / "rows"), columns=names)), rows)
+
+
 def test_an_unknown_kind_is_rejected_by_name():
     with pytest.raises(ValueError, match="'ticker-tape'"):
         Source("somewhere", "ticker-tape")

@@ -102,6 +102,12 @@ def test_an_adopted_table_is_read_in_place_and_never_changed(spark, tmp_path):
     assert times_of(spark.read.parquet(str(tmp_path / "plain"))) == HISTORY
 
 
+def test_a_store_refuses_to_start_inside_a_plain_table(spark, tmp_path):
+    rows_at(spark, *HISTORY).write.parquet(str(tmp_path / "plain"))
+    with pytest.raises(FileExistsError, match="not a store"):
+        Store(spark, str(tmp_path / "plain"), LAYOUT).overwrite(rows_at(spark))
+
+
 def test_folders_become_obsolete_once_no_kept_version_uses_them(spark, store):
     store.replace_from(CUTOFF, rows_at(spark))
     assert store.obsolete_folders(keep_versions=2) == []

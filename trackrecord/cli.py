@@ -16,7 +16,7 @@ from trackrecord.plans.jobs import Job, Locations, wall_clock
 from trackrecord.queries.catalog import QUERIES
 from trackrecord.session import build_session
 from trackrecord.sources.inputs import SOURCE_KINDS, Source, scan_submissions
-from trackrecord.sources.store import position_store, return_store
+from trackrecord.sources.tables import STORES
 from trackrecord.streaming.activity import ActivitySessions, SubmissionRates
 from trackrecord.streaming.alerts import DrawdownAlerts
 from trackrecord.streaming.bars import ForwardReturns, HourlyBars, PricedPositions
@@ -33,7 +33,6 @@ STREAMS = {
     "priced-positions": PricedPositions,
     "drawdown-alerts": DrawdownAlerts,
 }
-STORES = {"positions": position_store, "returns": return_store}
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -91,6 +90,11 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
         report.groupBy("status").count().show()
 
 
+def _adopt(spark: SparkSession, options: Namespace) -> None:
+    """Start a store with the history in a plain Parquet table, which is left as it is."""
+    STORES[options.table](spark, options.path, MARKETS[options.market]).adopt(options.history)
+
+
 def _compact(spark: SparkSession, options: Namespace) -> None:
     """Merge a store's small files, and print the folders that it no longer needs."""
     store = STORES[options.table](spark, options.path, MARKETS[options.market])
@@ -118,7 +122,7 @@ def _job(spark: SparkSession, options: Namespace) -> Job:
 
 
 def _source(location: str, options: Namespace) -> Source:
-    return Source(location, options.kind, dict(options.option))
+    return Source(location, options.kind, dict(options.option), dict(options.column))
 
 
 def _clock(options: Namespace) -> datetime:
@@ -146,6 +150,7 @@ def _parser() -> ArgumentParser:
     market.add_argument("market", choices=MARKETS)
     reading.add_argument("--kind", choices=SOURCE_KINDS, default="parquet", help="the kind of the inputs")
     reading.add_argument("--option", help="an option for reading the inputs", **settings)
+    reading.add_argument("--column", help="a column that the inputs name differently, such as seq=id", **settings)
     inputs.add_argument("--submissions", required=True, help="location of the raw submissions")
     inputs.add_argument("--bars", required=True, help="location of the raw bars")
     inputs.add_argument("--returns", required=True, help="folder of the return store")
@@ -179,9 +184,11 @@ def _parser() -> ArgumentParser:
     load.add_argument("load", help="location of the raw rows")
     load.add_argument("folder", help="folder of the clean tables")
 
-    compact = add(_compact, market)
-    compact.add_argument("table", choices=STORES)
-    compact.add_argument("path", help="folder of the store")
+    adopt, compact = add(_adopt, market), add(_compact, market)
+    for upkeep_command in adopt, compact:
+        upkeep_command.add_argument("table", choices=STORES)
+        upkeep_command.add_argument("path", help="folder of the store")
+    adopt.add_argument("history", help="location of the plain table")
     compact.add_argument("--keep-versions", type=int, default=2, help="recent versions that may still have readers")
 
     query = add(_query, clock)

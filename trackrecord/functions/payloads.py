@@ -38,9 +38,7 @@ def _plain_members(text: Column | str) -> Column:
     """The quick way for the usual payload, of nothing but numbers under distinct names. Null for any other."""
     closes_at_end = F.instr(text, "}") == F.length(text)
     members = F.when(closes_at_end, F.from_json(text, "map<string,double>", _STRICT_JSON))
-    return _evaluated_once(
-        members, lambda found: F.when(F.size(F.array_distinct(F.map_keys(found))) == F.size(found), found)
-    )
+    return _evaluated_once(members, lambda found: F.when(_names_are_distinct(found), found))
 
 
 def _any_members(text: Column | str) -> Column:
@@ -55,13 +53,8 @@ def _any_members(text: Column | str) -> Column:
     wrapped = F.concat(F.lit("["), marked, F.lit(',{"end":0}]'))
 
     def members_if_whole(values: Column) -> Column:
-        members, names = F.get(values, 0), F.map_keys(F.get(values, 0))
-        last_of_each_name = F.filter(
-            F.coalesce(F.map_entries(members), F.array()),
-            lambda member, index: ~F.array_contains(F.slice(names, index + 2, F.size(names)), member["key"]),
-        )
         unmarked = F.transform(
-            last_of_each_name,
+            _last_of_each_name(F.coalesce(F.get(values, 0), F.create_map())),
             lambda member: F.struct(F.substr(member["key"], F.lit(2)), member["value"].try_cast("double")),
         )
         return F.when((F.size(values) == 2) & F.get(values, 1)["end"].isNotNull(), F.map_from_entries(unmarked))
@@ -69,6 +62,17 @@ def _any_members(text: Column | str) -> Column:
     return _evaluated_once(F.from_json(wrapped, "array<map<string,string>>", _STRICT_JSON), members_if_whole)
 
 
+def _names_are_distinct(members: Column) -> Column:
+    return F.size(F.array_distinct(F.map_keys(members))) == F.size(members)
+
+
+def _last_of_each_name(members: Column) -> Column:
+    """The members as an array. ``from_json`` keeps every member of a repeated name; this keeps the last."""
+    listed, names = F.map_entries(members), F.map_keys(members)
+    last = F.filter(listed, lambda member, at: ~F.array_contains(F.slice(names, at + 2, F.size(names)), member["key"]))
+    return F.when(_names_are_distinct(members), listed).otherwise(last)
+
+
 def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` bound to a variable so that each mention does not compute it again."""
     return F.transform(F.array(value), use)[0]

@@ -5,7 +5,8 @@ different models are multiplied by ``SHRINKAGE``, which keeps every problem here
 """
 
 import sys
-from collections.abc import Callable, Iterator
+from collections import deque
+from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
 
 import numpy as np
@@ -33,7 +34,8 @@ TASK_CELLS = 20_000_000
 
 RISK_PARITY = "model_id string, child_id string, weight double, volatility double"
 
-_MAX_STEPS = 200
+_MAX_STEPS = 5000
+_REMEMBERED_STEPS = 30
 
 
 def minimum_variance_blend(
@@ -96,9 +98,7 @@ def risk_parity_weights(positions: DataFrame, returns: DataFrame, task_cells: in
 
     def balance_in_task(rows: pd.DataFrame) -> pd.DataFrame:
         exposures, deviations = _standardised(centred_block(rows, width))
-        # The same covariances from no more columns than there are children.
-        exposures = np.linalg.qr(exposures.T, mode="r").T
-        series = _balanced_series(lambda trial: _newton_terms(exposures, trial), exposures.shape[1])
+        series = _balanced_series(lambda trial: _dual_terms(exposures, trial), width)
         holdings = _holdings(exposures @ series) / deviations
         return _weighted(rows, holdings, holdings.sum(), len(rows))
 
@@ -110,7 +110,7 @@ def risk_parity_weights(positions: DataFrame, returns: DataFrame, task_cells: in
 def _balance_across_tasks(children: SeriesMatrix) -> DataFrame:
     width = children.width
     series = _balanced_series(
-        lambda trial: children.sum_over_blocks(lambda block: _newton_terms(_standardised(block)[0], trial)), width
+        lambda trial: children.sum_over_blocks(lambda block: _dual_terms(_standardised(block)[0], trial)), width
     )
 
     def holdings(block: np.ndarray) -> np.ndarray:
@@ -137,35 +137,57 @@ def _holdings(overlap: np.ndarray) -> np.ndarray:
     return np.where(overlap > 0, 2 / root, root / (2 * (1 - SHRINKAGE)))
 
 
-def _newton_terms(exposures: np.ndarray, series: np.ndarray) -> np.ndarray:
-    """What some children add to the Jacobian and, in the last column, to the portfolio's own series."""
+def _dual_terms(exposures: np.ndarray, series: np.ndarray) -> np.ndarray:
+    """Given the portfolio's ``series``, what some children add to it and, in the last column, to the objective."""
     holdings = _holdings(exposures @ series)
-    slopes = holdings**2 / (1 + (1 - SHRINKAGE) * holdings**2)
-    return np.column_stack([(exposures.T * slopes) @ exposures, holdings @ exposures])
+    objective = np.sum(np.log(holdings) + (1 - SHRINKAGE) * holdings**2 / 2)
+    return np.append(holdings @ exposures, objective)[None]
 
 
 def _balanced_series(terms: Callable[[np.ndarray], np.ndarray], length: int) -> np.ndarray:
-    """The portfolio's series at risk parity, by a damped Newton method.
+    """The portfolio's series at risk parity, found by L-BFGS on the dual of Spinu's (2013) convex problem.
 
-    Given that series, each child's holding follows on its own. So the unknown is as long as the calendar,
-    not the list of children, and the children enter only through sums: the ``terms``.
+    Given that series, each child's holding follows on its own. So no covariance matrix is formed: the
+    unknown is as long as the calendar, and the children enter only through sums, the ``terms``.
     """
+
+    def evaluate(series: np.ndarray) -> tuple[float, np.ndarray]:
+        [summed] = terms(series)
+        return series @ series / 2 + summed[-1], series - summed[:-1]
+
     series = np.zeros(length)
-    current = terms(series)
+    objective, gradient = evaluate(series)
+    history = deque(maxlen=_REMEMBERED_STEPS)
     for _ in range(_MAX_STEPS):
-        mismatch = series - current[:, -1]
-        step = np.linalg.solve(np.eye(length) + current[:, :-1], mismatch)
+        step = -_times_inverse_curvature(gradient, history)
+        if np.linalg.norm(step) <= 1e-13 * (1 + np.linalg.norm(series)):
+            return series
         while True:
-            if np.linalg.norm(step) <= 1e-11 * (1 + np.linalg.norm(series)):
-                return series - step
-            current = terms(series - step)
-            if not np.linalg.norm(series - step - current[:, -1]) >= np.linalg.norm(mismatch):
+            next_objective, next_gradient = evaluate(series + step)
+            # Close to the minimum, the objective changes by less than its own arithmetic noise.
+            if not next_objective > objective + 1e-4 * (step @ gradient) + 1e-13 * (1 + abs(objective)):
                 break
-            step /= 2
-        series = series - step
+            step /= 4
+        history.append((step, next_gradient - gradient))
+        series, objective, gradient = series + step, next_objective, next_gradient
     raise ArithmeticError(f"Risk parity was not reached in {_MAX_STEPS} steps")
 
 
+def _times_inverse_curvature(gradient: np.ndarray, history: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The two-loop recursion over past steps and the changes of gradient that they caused."""
+    if not history:
+        return gradient / np.sqrt(1 + np.linalg.norm(gradient))
+    direction, shares = gradient.copy(), []
+    for step, change in reversed(history):
+        shares.append(step @ direction / (step @ change))
+        direction -= shares[-1] * change
+    step, change = history[-1]
+    direction *= step @ change / (change @ change)
+    for (step, change), share in zip(history, reversed(shares)):
+        direction += (share - change @ direction / (step @ change)) * step
+    return direction
+
+
 def _weighted(rows: pd.DataFrame, holdings: np.ndarray, held: float, children: int) -> pd.DataFrame:
     """Holdings as weights. Each child adds a risk of 1, so before scaling the variance is their number."""
     return rows[["model_id", "child_id"]].assign(weight=holdings / held, volatility=np.sqrt(children) / held)

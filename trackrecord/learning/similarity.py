@@ -11,13 +11,13 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackrecord.operators.joins import join_lookup, salted_join
+from trackrecord.operators.keyed import latest
 from trackrecord.operators.series import count_times, padded_moments
 from trackrecord.operators.submissions import held_positions, snapshots
-from trackrecord.session import shuffle_partitions
 from trackrecord.sources.scratch import materialize
 
 MISS_RATE = 0.001
@@ -52,21 +52,32 @@ def _similar_pairs(
     cells: DataFrame, axes: Sequence[str], profiles: DataFrame, folded_ones: np.ndarray, threshold: float
 ) -> DataFrame:
     """The pairs among ``profiles`` whose vectors, less their ``mean``, have at least that cosine."""
-    profiles = materialize(profiles.where(F.col("norm") > 0))
+    members = materialize(_with_shape(cells, axes, profiles.where(F.col("norm") > 0)))
+    # Of models that are the same up to scale, one is searched for all, however many they are.
+    searched = materialize(latest(members, ["shape"], ["model_id"]))
+    cells = materialize(join_lookup(cells, searched, ["model_id"]).select("shape", *axes, "value"))
+
     agreement = 1 - math.acos(threshold) / math.pi
     # Longer bands for more models keep the chance meetings of each model about constant.
-    bits = max(profiles.count().bit_length() + 2, 12)
+    bits = max(searched.count().bit_length() + 2, 12)
     bands = math.ceil(-math.log(MISS_RATE) / agreement**bits)
-    signed = materialize(_signatures(_fold(cells, ["model_id"], axes), profiles, folded_ones, bits, bands))
+    signed = materialize(_signatures(_fold(cells, ["shape"], axes), searched, folded_ones, bits, bands))
+    scored = _exact_cosines(materialize(_candidates(signed, agreement)), cells, axes)
+
+    with_itself = searched.selectExpr("shape AS a", "shape AS b", "1D AS similarity")
+    pairs = scored.where(F.col("similarity") >= threshold).unionByName(with_itself)
+    pairs = salted_join(members.selectExpr("shape AS a", "model_id AS one"), pairs, ["a"], salts=4)
+    pairs = salted_join(materialize(pairs), members.selectExpr("shape AS b", "model_id AS other"), ["b"])
+    return pairs.where("a != b OR one < other").selectExpr(
+        "least(one, other) AS model_a", "greatest(one, other) AS model_b", "similarity"
+    )
 
-    # Copies share a fingerprint. They are searched as one, however many there are.
-    kinds = signed.groupBy("fingerprint").agg(F.min("bands").alias("bands"))
-    matches = _matching_fingerprints(kinds, agreement)
-    members = signed.select(F.xxhash64("fingerprint").alias("kind"), F.struct("model_id", "mean", "norm").alias("m"))
-    firsts = salted_join(members.selectExpr("kind AS kind_a", "m AS a"), matches, ["kind_a"], salts=4)
-    candidates = salted_join(firsts, members.selectExpr("kind AS kind_b", "m AS b"), ["kind_b"])
-    scored = _exact_cosines(candidates.where("a.model_id < b.model_id").select("a", "b"), cells, axes)
-    return scored.where(F.col("similarity") >= threshold)
+
+def _with_shape(cells: DataFrame, axes: Sequence[str], profiles: DataFrame) -> DataFrame:
+    """Add to each profile its ``shape``: a hash of its vector at unit length, to 12 decimals."""
+    unit = F.floor(F.col("value") / F.col("norm") * 1e12 + 0.5)
+    described = join_lookup(cells, profiles, ["model_id"]).groupBy(profiles.columns)
+    return described.agg(F.bit_xor(F.xxhash64(*axes, unit)).alias("shape"))
 
 
 def _fold(cells: DataFrame, keys: Sequence[str], axes: Sequence[str]) -> DataFrame:
@@ -89,45 +100,33 @@ def _signatures(folded: DataFrame, profiles: DataFrame, folded_ones: np.ndarray,
                 for vector, cells, values in zip(vectors, rows["cells"], rows["values"]):
                     vector[cells] += values
                 signs = (vectors / rows[["norm"]].to_numpy()).astype(np.float32) @ planes > 0
-                yield rows[["model_id", "mean", "norm"]].assign(
+                yield rows[["shape", "mean", "norm"]].assign(
                     fingerprint=list(np.packbits(signs[:, :fingerprint_bits], axis=1).view(np.int64)),
                     bands=list(signs[:, fingerprint_bits:].reshape(-1, bands, bits) @ (1 << np.arange(bits))),
                 )
 
-    packed = folded.groupBy("model_id").agg(F.collect_list(F.struct("cell", "value")).alias("folded"))
-    vectors = packed.selectExpr("model_id", "folded.cell AS cells", "folded.value AS values").join(profiles, "model_id")
-    return vectors.mapInPandas(
-        sign, "model_id string, mean double, norm double, fingerprint array<long>, bands array<long>"
-    )
+    packed = folded.groupBy("shape").agg(F.collect_list(F.struct("cell", "value")).alias("folded"))
+    vectors = packed.selectExpr("shape", "folded.cell AS cells", "folded.value AS values").join(profiles, "shape")
+    return vectors.mapInPandas(sign, "shape long, mean double, norm double, fingerprint array<long>, bands array<long>")
 
 
-def _matching_fingerprints(kinds: DataFrame, agreement: float) -> DataFrame:
-    """The hashes of fingerprints that share a band and are close, in both orders and each with itself."""
+def _candidates(signed: DataFrame, agreement: float) -> DataFrame:
+    """The shapes ``a`` < ``b`` that share a band, and whose fingerprints are close enough for a true pair."""
     bits = 64 * _FINGERPRINT_WORDS
     most_differences = bits * (1 - agreement) + 5 * math.sqrt(bits * agreement * (1 - agreement))
+    differences = " + ".join(f"bit_count(a.fingerprint[{i}] ^ b.fingerprint[{i}])" for i in range(_FINGERPRINT_WORDS))
     bucket = ["band", "signs"]
-    filed = kinds.select("fingerprint", F.posexplode("bands").alias(*bucket))
+    filed = signed.select(F.struct(signed.drop("bands").columns).alias("a"), F.posexplode("bands").alias(*bucket))
     shared = materialize(join_lookup(filed, filed.groupBy(*bucket).count().where("count > 1"), bucket, "left_semi"))
-    met = salted_join(
-        shared.withColumnRenamed("fingerprint", "a"), shared.withColumnRenamed("fingerprint", "b"), bucket, salts=8
-    )
-    close = met.where(_differing_bits("a", "b") <= most_differences).select("a", "b")
-    pairs = close.union(kinds.select("fingerprint", "fingerprint"))
-    return pairs.select(F.xxhash64("a").alias("kind_a"), F.xxhash64("b").alias("kind_b")).distinct()
-
-
-def _differing_bits(a: str, b: str) -> Column:
-    return F.expr(" + ".join(f"bit_count({a}[{word}] ^ {b}[{word}])" for word in range(_FINGERPRINT_WORDS)))
+    met = salted_join(shared, shared.withColumnRenamed("a", "b"), bucket, salts=8)
+    close = met.where(f"a.shape < b.shape AND {differences} <= {most_differences}")
+    return close.selectExpr("a.shape AS a", "b.shape AS b", "a.mean AS mean_a", "a.norm * b.norm AS scale").distinct()
 
 
 def _exact_cosines(candidates: DataFrame, cells: DataFrame, axes: Sequence[str]) -> DataFrame:
     """The centred dot product is the sum, over the cells of ``b`` alone, of its value times ``a``'s centred one."""
-    pairs = candidates.selectExpr(
-        "a.model_id AS model_a", "b.model_id AS model_b", "a.mean AS mean_a", "a.norm * b.norm AS scale"
-    )
-    pairs = pairs.repartition(shuffle_partitions(cells.sparkSession), "model_b")
-    terms = pairs.join(cells.selectExpr("model_id AS model_b", *axes, "value AS y").hint("merge"), "model_b").join(
-        cells.selectExpr("model_id AS model_a", *axes, "value AS x").hint("merge"), ["model_a", *axes], "left"
+    cells = join_lookup(cells, candidates.select(F.explode(F.array("a", "b")).alias("shape")).distinct(), ["shape"])
+    terms = salted_join(cells.selectExpr("shape AS b", *axes, "value AS y"), candidates, ["b"]).join(
+        cells.selectExpr("shape AS a", *axes, "value AS x").hint("merge"), ["a", *axes], "left"
     )
-    cosine = F.expr("sum(y * (coalesce(x, 0) - mean_a)) / max(scale)")
-    return terms.groupBy("model_a", "model_b").agg(cosine.alias("similarity"))
+    return terms.groupBy("a", "b").agg(F.expr("sum(y * (coalesce(x, 0) - mean_a)) / max(scale) AS similarity"))

@@ -11,27 +11,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackrecord.operators.joins import join_lookup
-from trackrecord.sources.scratch import gather, materialize, materialize_step
+from trackrecord.sources.scratch import materialize, materialize_step
 
 
 def heights(links: DataFrame) -> DataFrame:
     """Per model with a link, the ``height`` of its nesting, or null if its links lead to a cycle.
 
-    Step ``n`` keeps the links that begin a path of ``n`` links. Those that no step removes lead to a cycle.
+    Every link tracks the longest path found through it. In each step, a link whose child is settled is
+    settled too, and one whose child has a single way left to go skips ahead along it, so a chain is
+    halved. The links that no step settles lead to a cycle.
     """
-    remaining = links.select("model_id", "child_id")
-    size = remaining.count()
-    reached = remaining.select("model_id", F.lit(1).alias("height"))
+    state = links.selectExpr("model_id", "child_id", "1D AS length", "1D AS height")
+    settled, unsettled = F.col("child_id").isNull(), state.count()
     for step in count():
-        parents = remaining.select(F.col("model_id").alias("child_id")).distinct()
-        remaining = materialize_step(remaining.join(parents, "child_id", "left_semi"), step)
-        size, before = remaining.count(), size
-        height = F.lit(None if size == before else step + 2).cast("int")
-        reached = gather(reached, remaining.select("model_id", height.alias("height")), step)
-        if size in (0, before):
+        children = state.groupBy("model_id").agg(
+            F.max("height").alias("child_height"),
+            F.min("child_id").alias("onward"),
+            (F.min("child_id") < F.max("child_id")).alias("forks"),
+            F.max("length").alias("onward_length"),
+        )
+        children = children.withColumnRenamed("model_id", "child_id")
+        advanced = join_lookup(state.where(~settled), children, ["child_id"], "left").selectExpr(
+            "model_id",
+            "if(forks, child_id, onward) AS child_id",
+            "if(forks, length, length + onward_length) AS length",
+            "greatest(height, length + child_height) AS height",
+        )
+        state = materialize_step(advanced.unionByName(state.where(settled)).hint("rebalance"), step)
+        unsettled, before = state.where(~settled).count(), unsettled
+        if unsettled in (0, before):
             break
-    endless = F.bool_or(F.col("height").isNull())
-    return reached.groupBy("model_id").agg(F.when(~endless, F.max("height")).alias("height"))
+    height = F.when(F.count("child_id") == 0, F.max("height"))
+    return state.groupBy("model_id").agg(height.cast("int").alias("height"))
 
 
 def cycle_members(links: DataFrame) -> DataFrame:

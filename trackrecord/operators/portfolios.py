@@ -1,7 +1,6 @@
 """Portfolios: models that hold other models by weight."""
 
 from collections.abc import Sequence
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,19 +29,18 @@ def inherited_positions(
 
 
 def look_through(
-    entries: DataFrame, depth: int | None, when: Sequence[str] = ("ts",), values: Sequence[str] = ("pos",)
+    entries: DataFrame, depth: int, when: Sequence[str] = ("ts",), values: Sequence[str] = ("pos",)
 ) -> DataFrame:
     """Add to each portfolio's own positions those of its children, their children and so on.
 
-    Weights are followed for ``depth`` levels, also along cycles. With ``None`` they are followed to the
-    end, and must be free of cycles. Each level passes on only what the level before it added, so the
-    work shrinks to the few portfolios nested that deep. ``entries`` is read once per level; its weight
-    rows are returned unchanged.
+    Weights are followed for ``depth`` levels, also along cycles. Each level passes on only what the level
+    before it added, so the work shrinks to the few portfolios nested that deep. ``entries`` is read once
+    per level; its weight rows are returned unchanged.
     """
     weights = entries.where(F.col("kind") == WEIGHT)
     added = entries.where(F.col("kind") == POSITION)
     parts = entries.select(*SERIES, *when, *values)
-    for level in count() if depth is None else range(depth):
+    for level in range(depth):
         if level and added.isEmpty():
             break
         added = materialize(inherited_positions(weights, added, when, values))

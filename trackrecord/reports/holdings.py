@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackrecord.functions.times import DAY, calendar_periods, utc_date
+from trackrecord.operators.baskets import frequent_pairs
 from trackrecord.operators.joins import join_lookup
 from trackrecord.operators.submissions import held_positions, snapshots
 from trackrecord.operators.timeline import runs
 from trackrecord.schemas import POSITION, WEIGHT
-from trackrecord.session import shuffle_partitions
 from trackrecord.sources.scratch import materialize
 
 # Distinct-count sketches have 2 to this power registers, for a standard error below one percent.
@@ -82,19 +82,7 @@ def distinct_holders(submissions: DataFrame) -> DataFrame:
 
 
 def frequent_symbol_pairs(submissions: DataFrame, min_share: float = 0.005) -> DataFrame:
-    """The pairs of symbols that are held together in at least ``min_share`` of all snapshots, counted exactly.
-
-    Only a symbol that is that frequent by itself can be in such a pair, which bounds the baskets whatever
-    the size of the market. Equal baskets are counted once, and counts are combined before the shuffle.
-    """
-    threshold = round(min_share * snapshots(submissions).count(), 6)
-    held = materialize(held_positions(snapshots(submissions)).select("seq", "symbol"))
-    frequent = held.groupBy("symbol").count().where(F.col("count") >= threshold)
-    baskets = join_lookup(held, frequent, ["symbol"], "left_semi").groupBy("seq")
-    baskets = baskets.agg(F.sort_array(F.collect_list("symbol")).alias("basket")).groupBy("basket").count()
-    baskets = baskets.repartition(shuffle_partitions(submissions.sparkSession), "basket", "count")
-
-    firsts = baskets.select("*", F.posexplode("basket").alias("index", "symbol_a"))
-    pairs = firsts.withColumn("symbol_b", F.explode(F.slice("basket", F.col("index") + 2, F.size("basket"))))
-    counted = pairs.groupBy("symbol_a", "symbol_b").agg(F.sum("count").alias("snapshots"))
-    return counted.where(F.col("snapshots") >= threshold)
+    """The pairs of symbols that are held together in at least ``min_share`` of all snapshots, counted exactly."""
+    targets = snapshots(submissions)
+    held = materialize(held_positions(targets).selectExpr("seq AS basket", "symbol"))
+    return frequent_pairs(held, round(min_share * targets.count(), 6)).withColumnRenamed("count", "snapshots")

@@ -62,7 +62,8 @@ class PortfolioGraph:
             log.warning("Left out %d models whose weights lead to a cycle, such as %s", circular.count(), named)
         entries = submissions.held_entries(self.snapshots).drop("ts").join(circular, "model_id", "left_anti")
         entries = materialize(entries)
-        held = look_through(entries, depth=None, when=[]).where(F.col("kind") == POSITION)
+        (depth,) = self.heights.agg(F.max("height")).first()
+        held = look_through(entries, depth or 0, when=[]).where(F.col("kind") == POSITION)
         own = entries.withColumnRenamed("pos", "own")
         resolved = held.join(self.heights, "model_id", "left_semi").join(own, ["model_id", "kind", "symbol"], "left")
         return resolved.fillna(0.0, "own").select("model_id", "symbol", "own", "pos")

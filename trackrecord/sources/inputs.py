@@ -21,30 +21,45 @@ class Source:
     """Where a table lies: a path for file kinds, a catalog name for ``table``, a URL for ``jdbc``.
 
     ``options`` go to Spark's reader, for example ``header``, ``dbtable`` or ``maxFilesPerTrigger``.
+    ``columns`` gives the source's own names where they differ, for example ``{"seq": "id", "ts": "timestamp"}``.
     """
 
     location: str
     kind: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    columns: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if self.kind not in SOURCE_KINDS:
             raise ValueError(f"Unknown kind of source {self.kind!r}; use one of {', '.join(SOURCE_KINDS)}")
 
+    @classmethod
+    def of_table(cls, path: str) -> "Source":
+        """A Parquet file or folder, as a pattern, because a stream rejects the plain path of a single file."""
+        folder, separator, name = path.rstrip("/").rpartition("/")
+        return cls(f"{folder}{separator}{{{name}}}")
+
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The table with exactly the declared columns. One that the source lacks is null."""
-        reader = spark.read.options(**self.options)
+        reader, stored = spark.read.options(**self.options), self._as_stored(schema)
         if self.kind in FILE_KINDS:
-            return reader.schema(schema).format(self.kind).load(self.location)
-        if self.kind == "table":
-            return _conform(reader.table(self.location), schema)
-        return _conform(reader.format("jdbc").option("url", self.location).load(), schema)
+            table = reader.schema(stored).format(self.kind).load(self.location)
+        elif self.kind == "table":
+            table = reader.table(self.location)
+        else:
+            table = reader.format("jdbc").option("url", self.location).load()
+        return _conform(table, stored).toDF(*schema.names)
 
     def stream(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The files that are in the location or arrive there later, as a stream."""
         if self.kind not in FILE_KINDS:
             raise ValueError(f"A source of kind {self.kind!r} cannot be read as a stream")
-        return spark.readStream.options(**self.options).schema(schema).format(self.kind).load(self.location)
+        stored = self._as_stored(schema)
+        files = spark.readStream.options(**self.options).schema(stored).format(self.kind).load(self.location)
+        return _conform(files, stored).toDF(*schema.names)
+
+    def _as_stored(self, schema: StructType) -> StructType:
+        return schemas.schema_of(**{self.columns.get(column.name, column.name): column.dataType for column in schema})
 
 
 @dataclass(frozen=True)

@@ -26,6 +26,7 @@ from trackrecord import schemas
 from trackrecord.functions.times import as_utc, instant, period_start, utc_date, within
 from trackrecord.markets import Market
 from trackrecord.sources.files import Folder
+from trackrecord.sources.inputs import Source
 
 # The one partition of an adopted table. It may hold any time, and its name sorts after every date.
 ADOPTED = "adopted"
@@ -125,6 +126,13 @@ class Store:
         ]
         return self.read([*overlapping, ADOPTED]).where(within(by_time.column, start, end))
 
+    def source(self) -> Source:
+        """The files that make up the table now, for a stream to replay."""
+        stored = self.version().partitions
+        if ADOPTED in stored:
+            return Source.of_table(stored[ADOPTED][0])
+        return Source(self._folder.locate("{" + ",".join(name for names in stored.values() for name in names) + "}"))
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions into which ``rows`` fall."""
         parts = rows.select(self.layout.partitioning.of_rows().alias(_PART)).distinct()
@@ -135,6 +143,7 @@ class Store:
 
         The first ``overwrite`` or ``replace_from`` moves the rows that it keeps into the store's own layout.
         """
+        self._check_unused()
         self._publish(Version(1, {ADOPTED: [table]}))
 
     def append(self, rows: DataFrame) -> None:
@@ -178,6 +187,8 @@ class Store:
         folders = {part: names for part, names in current.partitions.items() if part not in dropped}
         if ADOPTED in folders:
             raise ValueError("An adopted table has no partitions to update yet; compact the store first")
+        if not current.number:
+            self._check_unused()
         number = current.number + 1
         write = f"data/{number}-{uuid.uuid4().hex}"
         self._write(rows, write, cluster)
@@ -206,6 +217,10 @@ class Store:
         found = [f"data/{write}/{part}" for write in finished for part in self._folder.sizes(f"data/{write}")]
         return sorted(self._folder.locate(name) for name in found if name not in used)
 
+    def _check_unused(self) -> None:
+        if self._folder.exists("") and self._folder.sizes("").keys() - {"data", "versions"}:
+            raise FileExistsError(f"{self._folder.path} is not a store; start one in a new folder and adopt this table")
+
     def _write(self, rows: DataFrame, name: str, cluster: bool) -> None:
         columns = [F.col(column.name).cast(column.dataType) for column in self.layout.schema]
         rows = rows.select(*columns, self.layout.partitioning.of_rows().alias(_PART))

@@ -4,12 +4,16 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from trackrecord import schemas
 from trackrecord.functions.times import within
 from trackrecord.markets import Market
 from trackrecord.sources.inputs import Source, scan_submissions
 from trackrecord.sources.store import Store, position_store, return_store
 
+STORES = {"position_store": position_store, "return_store": return_store}
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -28,8 +32,9 @@ class Tables:
         return Source(f"{self.data_dir}/{self.market.name}_{table}.parquet")
 
     def stream_source(self, table: str) -> Source:
-        """Where a table lies, as a pattern: a file stream rejects the plain path of a single file."""
-        return Source(f"{self.data_dir}/{{{self.market.name}_{table}.parquet}}")
+        """Where a stream finds a table's rows."""
+        store = self._store(table)
+        return Source.of_table(self.source(table).location) if store is None else store.source()
 
     def submissions(self, since: datetime | None = None) -> DataFrame:
         """Raw submissions."""
@@ -41,25 +46,29 @@ class Tables:
 
     def positions(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """Stored positions from ``start`` through ``end``."""
-        source = self.source("position_store")
-        return self._stored(position_store(self.spark, source.location, self.market), source, start, end)
+        return self._stored("position_store", schemas.POSITIONS, start, end)
 
     def returns(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """Stored returns from ``start`` through ``end``."""
-        source = self.source("return_store")
-        store = return_store(self.spark, source.location, self.market)
-        return self._stored(store, source, start, end).drop("run_ts")
+        return self._stored("return_store", schemas.RETURNS, start, end).drop("run_ts")
 
     def clone(self, table: str, store: Store) -> None:
         """Start a new ``store`` with the rows of ``position_store`` or ``return_store``."""
-        location = self.source(table).location
-        original = Store(self.spark, location, store.layout)
-        if original.version().number:
-            store.overwrite(original.read(), cluster=False)
+        original = self._store(table)
+        if original is None:
+            store.adopt(self.source(table).location)
         else:
-            store.adopt(location)
+            store.overwrite(original.read(), cluster=False)
+
+    def _stored(self, table: str, schema: StructType, start: datetime | None, end: datetime | None) -> DataFrame:
+        store = self._store(table)
+        if store is None:
+            return self.source(table).read(self.spark, schema).where(within("ts", start, end))
+        return store.read_range(start, end)
 
-    def _stored(self, store: Store, plain: Source, start: datetime | None, end: datetime | None) -> DataFrame:
-        if store.version().number:
-            return store.read_range(start, end)
-        return plain.read(self.spark, store.layout.schema).where(within("ts", start, end))
+    def _store(self, table: str) -> Store | None:
+        """The table as a store, unless it is plain Parquet."""
+        if table not in STORES:
+            return None
+        store = STORES[table](self.spark, self.source(table).location, self.market)
+        return store if store.version().number else None

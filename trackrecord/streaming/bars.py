@@ -80,7 +80,7 @@ class PricedPositions(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.bars = bar_store(spark, f"{folder}/bars", CRYPTO)
-        self.marks = self.store("marks", Layout(MARKS))
+        self.marks = self.store("marks", Layout(MARKS, order=("ts", "seq")))
 
     def apply(self, batch: DataFrame) -> None:
         submissions, bars = split(batch)
