@@ -59,7 +59,7 @@ def overlapping(request: pytest.FixtureRequest, tmp_path_factory: pytest.TempPat
     """Runs a module's tests side by side, because a small Spark job leaves most cores idle.
 
     They may take parameters, ``tmp_path``, and fixtures of module scope or wider. A test that patches
-    something waits until the others are done.
+    something or reads printed output waits until the others are done.
     """
 
     def argument(case: pytest.Function, name: str):
@@ -72,7 +72,7 @@ def overlapping(request: pytest.FixtureRequest, tmp_path_factory: pytest.TempPat
     yield {
         case: pool.submit(case.function, **{name: argument(case, name) for name in signature(case.function).parameters})
         for case in cases
-        if "monkeypatch" not in case.fixturenames
+        if {"monkeypatch", "capsys"}.isdisjoint(case.fixturenames)
     }
     pool.shutdown(cancel_futures=True)
 

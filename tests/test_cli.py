@@ -65,6 +65,15 @@ def test_ingest_and_stream(spark, tmp_path):
     assert [row.bars for row in HourlyBars(spark, str(tmp_path / "hours")).read().collect()] == [4, 4]
 
 
+def test_only_folders_before_the_last_two_versions_are_obsolete(spark, tmp_path, capsys):
+    store = return_store(spark, str(tmp_path / "returns"), CRYPTO)
+    for _ in range(3):
+        store.overwrite(spark.sql("SELECT 'a' AS model_id, timestamp_seconds(0) AS ts, 0D AS ret, NULL AS run_ts"))
+    main(["obsolete", "crypto", "return_store", str(tmp_path / "returns")], spark)
+    [folder] = capsys.readouterr().out.splitlines()
+    assert "/returns/data/1-" in folder
+
+
 def test_a_parameter_that_a_query_lacks_is_refused(spark, tmp_path):
     command = shell_in(spark, tmp_path)
     with pytest.raises(SystemExit, match="list_models takes no model_id"):

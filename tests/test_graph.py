@@ -1,7 +1,8 @@
 """The graph algorithms against plain searches."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
+from functools import cache
 
 import pytest
 from pyspark.sql import functions as F
@@ -83,6 +84,30 @@ def test_distances(spark, name):
     assert sorted(found) == sorted(expected)
 
 
+@pytest.mark.parametrize("name", GRAPHS)
+def test_resolved_positions(spark, name):
+    links, models = GRAPHS[name], sorted({model for link in GRAPHS[name] for model in link})
+    own = [(model, f"s{index % 5}", float(index + 1)) for index, model in enumerate(models) if index % 4]
+    on_cycle = {model for model in models if model in distances_from(model, links)}
+    circular = {model for model in models if on_cycle & distances_from(model, links).keys()}
+
+    @cache
+    def holdings(model: str) -> Counter:
+        held = Counter({symbol: pos for holder, symbol, pos in own if holder == model})
+        for child in (child for parent, child in links if parent == model):
+            held.update({symbol: -0.75 * pos for symbol, pos in holdings(child).items()})
+        return held
+
+    positions, left_out = graph.resolve_positions(
+        links_of(spark, links).withColumn("weight", F.lit(-0.75)),
+        small_table(spark, own, "model_id string, symbol string, pos double"),
+    )
+    assert {model for (model,) in left_out.collect()} == circular
+    found = {(model, symbol): pos for model, symbol, pos in positions.collect() if model not in circular}
+    resolvable = set(models) - circular
+    assert found == pytest.approx({(model, key): pos for model in resolvable for key, pos in holdings(model).items()})
+
+
 def test_path_totals_against_listing_every_path(spark):
     links = {(parent, child) for parent, child in random_links(3, 14, 90) if parent < child} | chain(20)
     depths, walks = defaultdict(list), [(*link, 1) for link in links]

@@ -57,6 +57,22 @@ def test_no_filter_parses_a_payload_a_second_time(spark, awkward_dir, capsys, na
     assert not re.search("Condition : .*from_json", plan_of(QUERIES[name](spark, awkward_dir), capsys))
 
 
+@pytest.mark.parametrize(
+    ("name", "tables"),
+    [
+        ("resample_positions", 1),
+        ("symbol_attribution", 2),
+        ("holding_spells", 1),
+        ("performance_summary", 2),
+        ("ewma_volatility", 1),
+    ],
+)
+def test_both_levels_of_an_ordered_step_share_one_scan(spark, awkward_dir, capsys, name, tables):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    assert plan_of(QUERIES[name](session, awkward_dir), capsys).count("ReadSchema") == tables
+
+
 @pytest.mark.parametrize("market", [CRYPTO, STOCK], ids=lambda market: market.name)
 def test_job_outputs_need_neither_python_nor_a_single_task(spark, awkward_dir, capsys, market):
     tables = Tables(spark, awkward_dir, market)

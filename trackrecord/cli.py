@@ -16,6 +16,7 @@ from trackrecord.plans.jobs import Job, Locations, wall_clock
 from trackrecord.queries.catalog import QUERIES
 from trackrecord.session import build_session
 from trackrecord.sources.inputs import SOURCE_KINDS, Source, scan_submissions
+from trackrecord.sources.store import Store
 from trackrecord.sources.tables import STORES
 from trackrecord.streaming.activity import ActivitySessions, SubmissionRates
 from trackrecord.streaming.alerts import DrawdownAlerts
@@ -92,14 +93,17 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
 
 def _adopt(spark: SparkSession, options: Namespace) -> None:
     """Start a store with the history in a plain Parquet table, which is left as it is."""
-    STORES[options.table](spark, options.path, MARKETS[options.market]).adopt(options.history)
+    _store(spark, options).adopt(options.history)
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
-    """Merge a store's small files, and print the folders that it no longer needs."""
-    store = STORES[options.table](spark, options.path, MARKETS[options.market])
-    upkeep.compact(store)
-    for folder in store.obsolete_folders(options.keep_versions):
+    """Merge a store's small files."""
+    upkeep.compact(_store(spark, options))
+
+
+def _obsolete(spark: SparkSession, options: Namespace) -> None:
+    """Print the folders that a store no longer needs. Safe while a job is writing to it."""
+    for folder in _store(spark, options).obsolete_folders(options.keep_versions):
         print(folder)
 
 
@@ -121,6 +125,10 @@ def _job(spark: SparkSession, options: Namespace) -> Job:
     return Job(spark, MARKETS[options.market], Locations(*inputs, options.positions, options.returns))
 
 
+def _store(spark: SparkSession, options: Namespace) -> Store:
+    return STORES[options.table](spark, options.path, MARKETS[options.market])
+
+
 def _source(location: str, options: Namespace) -> Source:
     return Source(location, options.kind, dict(options.option), dict(options.column))
 
@@ -184,12 +192,12 @@ def _parser() -> ArgumentParser:
     load.add_argument("load", help="location of the raw rows")
     load.add_argument("folder", help="folder of the clean tables")
 
-    adopt, compact = add(_adopt, market), add(_compact, market)
-    for upkeep_command in adopt, compact:
+    adopt, compact, obsolete = (add(command, market) for command in (_adopt, _compact, _obsolete))
+    for upkeep_command in adopt, compact, obsolete:
         upkeep_command.add_argument("table", choices=STORES)
         upkeep_command.add_argument("path", help="folder of the store")
     adopt.add_argument("history", help="location of the plain table")
-    compact.add_argument("--keep-versions", type=int, default=2, help="recent versions that may still have readers")
+    obsolete.add_argument("--keep-versions", type=int, default=2, help="recent versions that may still have readers")
 
     query = add(_query, clock)
     query.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))

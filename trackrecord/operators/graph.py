@@ -5,12 +5,14 @@ and runs until nothing changes, so there is no limit on depth. Except where the
 the state is never larger than the graph.
 """
 
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackrecord.operators.joins import join_lookup
+from trackrecord.session import concurrently
 from trackrecord.sources.scratch import materialize, materialize_step
 
 
@@ -45,6 +47,35 @@ def heights(links: DataFrame) -> DataFrame:
     return state.groupBy("model_id").agg(height.cast("int").alias("height"))
 
 
+def resolve_positions(links: DataFrame, positions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every model's ``pos`` per ``symbol`` with all weighted links followed, and the models that lead to a cycle.
+
+    The latter's positions mean nothing. In each step, a portfolio takes over both the positions and the link
+    of every child that has at most one link left. That halves a chain, and never adds to the links.
+    """
+    size = links.count()
+    for step in count():
+        children = links.groupBy("model_id").agg(
+            (F.count("*") > 1).alias("forks"), F.max("child_id").alias("onward"), F.max("weight").alias("onward_weight")
+        )
+        children = children.withColumnRenamed("model_id", "child_id")
+        marked = join_lookup(links, children, ["child_id"], "left").fillna(False, "forks")
+        taken = marked.where("NOT forks").join(positions.withColumnRenamed("model_id", "child_id"), "child_id")
+        held = positions.unionByName(taken.selectExpr("model_id", "symbol", "weight * pos AS pos"))
+        left = marked.where("onward IS NOT NULL").selectExpr(
+            "model_id", "if(forks, child_id, onward) AS child_id", "weight * if(forks, 1, onward_weight) AS weight"
+        )
+        positions, links = concurrently(
+            links.sparkSession,
+            partial(materialize_step, held.groupBy("model_id", "symbol").agg(F.sum("pos").alias("pos")), step),
+            partial(materialize_step, left.groupBy("model_id", "child_id").agg(F.sum("weight").alias("weight")), step),
+        )
+        size, before = links.count(), size
+        if size in (0, before):
+            break
+    return positions, links.select("model_id").distinct()
+
+
 def cycle_members(links: DataFrame) -> DataFrame:
     """The models from which links lead back to themselves.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trackrecord.operators.submissions import held_positions
 from trackrecord.schemas import POSITION, SERIES, WEIGHT
-from trackrecord.sources.scratch import gather, materialize
+from trackrecord.sources.scratch import materialize
 
 
 def inherited_positions(
@@ -44,7 +44,7 @@ def look_through(
         if level and added.isEmpty():
             break
         added = materialize(inherited_positions(weights, added, when, values))
-        parts = gather(parts, added, level)
+        parts = parts.unionByName(added)
     return parts.groupBy(*SERIES, *when).agg(*[F.expr(f"sum({name}) AS {name}") for name in values])
 
 

@@ -21,7 +21,10 @@ def in_buckets(rows: DataFrame, keys: Sequence[str], bucket: timedelta, time: st
 
     Left to itself, Spark would keep rows that happen to be distributed by the key alone as they are.
     """
-    return rows.withColumn("_bucket", bucket_of(time, bucket)).repartition(*keys, "_bucket")
+    # A later join on the bucket would push this filter into one of its sides only, and they would stop
+    # sharing the shuffle.
+    bucketed = rows.withColumn("_bucket", bucket_of(time, bucket)).where(F.col("_bucket").isNotNull())
+    return bucketed.repartition(*keys, "_bucket")
 
 
 def with_neighbours(
@@ -156,25 +159,20 @@ def join_during(spans: DataFrame, events: DataFrame, keys: Sequence[str], bucket
 
 
 def sum_during(spans: DataFrame, events: DataFrame, keys: Sequence[str], bucket: timedelta, value: str) -> DataFrame:
-    """``join_during``, but with one row per span and bucket: the number of ``events`` and the sum of their ``value``.
+    """The terms of each span's sum over its events: rows with a number of ``events`` and their summed ``value``.
 
-    A bucket's events travel as one row, which makes that side of the join many times smaller. Their times
-    must be distinct within a key, so that the bucket's width bounds that row.
+    A bucket's events travel as one row, which makes that side of the join many times smaller, and a span
+    that covers them all gets them as one term. Their times must be distinct within a key, so that the
+    bucket's width bounds that row.
     """
     packed = events.groupBy(*keys, bucket_of("ts", bucket).alias("_bucket")).agg(
-        F.collect_list(F.struct("ts", value)).alias("_events"),
-        F.min("ts").alias("_first"),
+        F.expr(f"collect_list(struct(ts, 1L AS events, {value})) AS _each"),
+        F.expr(f"struct(min(ts) AS ts, count(*) AS events, sum({value}) AS {value}) AS _all"),
         F.max("ts").alias("_last"),
-        F.struct(F.count("*").alias("events"), F.sum(value).alias(value)).alias("_all"),
     )
-    some = F.aggregate(
-        F.filter("_events", lambda event: _during(event["ts"])),
-        F.struct(F.lit(0).cast("long").alias("events"), F.lit(0.0).alias(value)),
-        lambda sums, event: F.struct((sums["events"] + 1).alias("events"), (sums[value] + event[value]).alias(value)),
-    )
-    sums = F.when(_during(F.col("_first")) & _during(F.col("_last")), F.col("_all")).otherwise(some)
+    terms = F.when(_during(F.col("_all.ts")) & _during(F.col("_last")), F.array("_all")).otherwise(F.col("_each"))
     matched = _filed(spans, bucket).join(packed, [*keys, "_bucket"], "left")
-    return matched.select(*spans.columns, F.inline(F.array(sums))).where(F.col("events") > 0)
+    return matched.select(*spans.columns, F.inline(terms)).where(_during(F.col("ts"))).drop("ts")
 
 
 def _filed(spans: DataFrame, bucket: timedelta) -> DataFrame:

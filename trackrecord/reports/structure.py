@@ -11,8 +11,6 @@ from trackrecord.functions.times import within
 from trackrecord.markets import Market
 from trackrecord.operators import graph, submissions
 from trackrecord.operators.joins import join_lookup
-from trackrecord.operators.portfolios import look_through
-from trackrecord.schemas import POSITION
 from trackrecord.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -57,15 +55,13 @@ class PortfolioGraph:
 
     def final_holdings(self) -> DataFrame:
         """Each portfolio's ``own`` and final position per symbol. ``circular_models`` are logged and left out."""
-        circular = self.circular_models()
+        own = materialize(submissions.held_positions(self.snapshots).drop("ts"))
+        held, circular = graph.resolve_positions(self.links, own)
         if named := [model_id for (model_id,) in circular.orderBy("model_id").take(_NAMES_IN_LOG)]:
             log.warning("Left out %d models whose weights lead to a cycle, such as %s", circular.count(), named)
-        entries = submissions.held_entries(self.snapshots).drop("ts").join(circular, "model_id", "left_anti")
-        entries = materialize(entries)
-        (depth,) = self.heights.agg(F.max("height")).first()
-        held = look_through(entries, depth or 0, when=[]).where(F.col("kind") == POSITION)
-        own = entries.withColumnRenamed("pos", "own")
-        resolved = held.join(self.heights, "model_id", "left_semi").join(own, ["model_id", "kind", "symbol"], "left")
+        portfolios = self.links.select("model_id").distinct().join(circular, "model_id", "left_anti")
+        resolved = join_lookup(held, portfolios, ["model_id"])
+        resolved = resolved.join(own.withColumnRenamed("pos", "own"), ["model_id", "symbol"], "left")
         return resolved.fillna(0.0, "own").select("model_id", "symbol", "own", "pos")
 
     def effective_weights(self) -> DataFrame:

@@ -10,17 +10,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Jobs that run for weeks let Spark release the checkpoints that they no longer use.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A run has more stages than the default cache holds, and would compile all of them again each time.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python call site of every expression is the larger part of building a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These give way to whatever the cluster or the caller has set.
+DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Stores compress to about a byte a row, so file sizes say little about memory. Broadcast a join
-    # side only after its size has been measured at run time.
+    # side only after its size has been measured at run time, and read files in small pieces.
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
-    # For the same reason, files are read in smaller pieces than usual.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "128k",
     # No row is too late for a stream, so its state only grows. Keep it off the heap.
@@ -28,19 +35,19 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Jobs that run for weeks let Spark release the checkpoints that they no longer use.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # A run has more stages than the default cache holds, and would compile all of them again each time.
-    "spark.sql.codegen.cache.maxEntries": "1000",
-    # Recording the Python call site of every expression is the larger part of building a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` is used."""
-    builder = SparkSession.builder.appName("trackrecord").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    settings = {**STARTUP_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName("trackrecord").config(map=settings)
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    configured = spark.sparkContext.getConf()
+    for key, value in DEFAULT_SETTINGS.items():
+        if key not in settings and not configured.contains(key):
+            spark.conf.set(key, value)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -4,22 +4,22 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on a Hadoop file system. Names are relative to it."""
+    """A folder on a Hadoop file system. Names are relative to it, and the empty name is the folder itself."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._fs = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = self._fs.makeQualified(self._hadoop_path(path)).toString().rstrip("/")
 
     def locate(self, name: str) -> str:
         """The full path of a name."""
         return f"{self.path}/{name}"
 
-    def exists(self, name: str) -> bool:
+    def exists(self, name: str = "") -> bool:
         """Whether there is a file or folder of that name."""
         return self._fs.exists(self._resolve(name))
 
-    def sizes(self, name: str) -> dict[str, int]:
+    def sizes(self, name: str = "") -> dict[str, int]:
         """The size in bytes of everything directly in a subfolder, except markers and hidden files."""
         found = {item.getPath().getName(): item.getLen() for item in self._fs.listStatus(self._resolve(name))}
         return {child: size for child, size in found.items() if not child.startswith(("_", "."))}

@@ -45,10 +45,10 @@ class Source:
         if self.kind in FILE_KINDS:
             table = reader.schema(stored).format(self.kind).load(self.location)
         elif self.kind == "table":
-            table = reader.table(self.location)
+            table = _conform(reader.table(self.location), stored)
         else:
-            table = reader.format("jdbc").option("url", self.location).load()
-        return _conform(table, stored).toDF(*schema.names)
+            table = _conform(reader.format("jdbc").option("url", self.location).load(), stored)
+        return self._as_declared(table, schema)
 
     def stream(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The files that are in the location or arrive there later, as a stream."""
@@ -56,11 +56,14 @@ class Source:
             raise ValueError(f"A source of kind {self.kind!r} cannot be read as a stream")
         stored = self._as_stored(schema)
         files = spark.readStream.options(**self.options).schema(stored).format(self.kind).load(self.location)
-        return _conform(files, stored).toDF(*schema.names)
+        return self._as_declared(files, schema)
 
     def _as_stored(self, schema: StructType) -> StructType:
         return schemas.schema_of(**{self.columns.get(column.name, column.name): column.dataType for column in schema})
 
+    def _as_declared(self, table: DataFrame, schema: StructType) -> DataFrame:
+        return table.withColumnsRenamed({own: name for name, own in self.columns.items()}).select(schema.names)
+
 
 @dataclass(frozen=True)
 class BarSource:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _STEPS_PER_TABLE = 6
-_STEPS_PER_UNION = 32
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,9 +48,3 @@ def materialize_step(rows: DataFrame, step: int) -> DataFrame:
     folder = new_folder(rows.sparkSession, "step")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
-def gather(gathered: DataFrame, rows: DataFrame, step: int) -> DataFrame:
-    """Add one step's rows to the output of a loop, without letting the plan grow with the number of steps."""
-    both = gathered.unionByName(rows)
-    return both if (step + 1) % _STEPS_PER_UNION else materialize(both.hint("rebalance"))

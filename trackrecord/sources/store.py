@@ -143,8 +143,11 @@ class Store:
 
         The first ``overwrite`` or ``replace_from`` moves the rows that it keeps into the store's own layout.
         """
+        original = Folder(self.spark, table)
+        if not original.exists():
+            raise FileNotFoundError(original.path)
         self._check_unused()
-        self._publish(Version(1, {ADOPTED: [table]}))
+        self._publish(Version(1, {ADOPTED: [original.path]}))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as they are distributed, without a shuffle. Many appends leave many small files."""
@@ -174,9 +177,7 @@ class Store:
             kept = self.read(touched).join(changed.select(*keys).distinct(), list(keys), "left_anti")
             self.replace(touched, kept.unionByName(rows))
 
-    def replace(
-        self, partitions: Iterable[str], rows: DataFrame, *, cluster: bool = True, **notes: str
-    ) -> None:
+    def replace(self, partitions: Iterable[str], rows: DataFrame, *, cluster: bool = True, **notes: str) -> None:
         """Drop ``partitions`` and add ``rows``, in one step.
 
         Clustering gives every file its own range of the layout's order, so that lookups skip most files
@@ -218,7 +219,7 @@ class Store:
         return sorted(self._folder.locate(name) for name in found if name not in used)
 
     def _check_unused(self) -> None:
-        if self._folder.exists("") and self._folder.sizes("").keys() - {"data", "versions"}:
+        if self._folder.exists() and self._folder.sizes().keys() - {"data", "versions"}:
             raise FileExistsError(f"{self._folder.path} is not a store; start one in a new folder and adopt this table")
 
     def _write(self, rows: DataFrame, name: str, cluster: bool) -> None:
