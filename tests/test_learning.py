@@ -126,8 +126,8 @@ def test_search_finds_pairs_near_the_threshold_and_a_third_of_all_models_being_c
 def test_sharpe_intervals_cover_dependent_luck_and_single_out_skill(spark):
     # Each shock lingers for four periods, which doubles the true standard error.
     series = noise(200, 1200).rolling(4).sum().dropna()
-    series["gifted"] = series.pop("m000") + 0.008
-    series["flat"], series["brief"] = 0.0, series["gifted"].head(30)
+    gifted = series.pop("m000") + 0.008
+    series = series.join(pd.DataFrame({"gifted": gifted, "flat": 0.0, "brief": gifted.head(30)}))
     found = to_pandas(confidence.sharpe_confidence(returns_of(spark, series), 1000)).set_index("model_id")
 
     lucky = found.drop(["gifted", "flat", "brief"])

@@ -114,7 +114,9 @@ def test_lookup_of_a_small_and_of_an_oversized_table(rows, monkeypatch, how, bro
     assert_same_rows(joins.join_lookup(rows, table, on, how), rows.join(table, on, how))
 
 
-def test_salted_join(rows):
+@pytest.mark.parametrize("rows_per_task", [100, joins.ROWS_PER_TASK])
+def test_salted_join(rows, monkeypatch, rows_per_task):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", rows_per_task)
     notes = rows.select("model_id", F.col("note").alias("other")).distinct()
     assert_same_rows(joins.salted_join(rows, notes, ["model_id"]), rows.join(notes, "model_id"))
 

@@ -95,6 +95,7 @@ OPERATORS = {
 @pytest.mark.parametrize("name", OPERATORS)
 def test_a_model_with_a_third_of_all_rows_is_spread_over_tasks(spark, monkeypatch, name):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 1000)
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = session.range(30_000, numPartitions=8).selectExpr(

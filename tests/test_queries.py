@@ -1,5 +1,10 @@
-"""Every named query that SQL can state gives the rows of its statement."""
+"""The named queries give the rows of their SQL statements, and cope with odd and empty tables."""
 
+from pathlib import Path
+
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_same_rows, on_both_folders, run_sql
@@ -14,3 +19,24 @@ def test_query_matches_its_sql(spark, folders, folder, name):
     expected = run_sql(folders[folder], sql_of(name))
     assert expected.num_rows > 0
     assert_same_rows(QUERIES[name](spark, folders[folder]), expected)
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if not sql_of(name)])
+def test_query_without_sql_gives_finite_numbers_on_awkward_rows(spark, awkward_dir, name):
+    result = QUERIES[name](spark, awkward_dir).toArrow()
+    assert result.num_rows > 0
+    for column in result.columns:
+        assert not pa.types.is_floating(column.type) or pc.all(pc.is_finite(column), min_count=0).as_py()
+
+
+@pytest.fixture(scope="module")
+def empty_dir(awkward_dir, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for table in Path(awkward_dir).iterdir():
+        pq.write_table(pq.read_schema(table).empty_table(), folder / table.name)
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_gives_no_rows_on_empty_tables(spark, empty_dir, name):
+    assert QUERIES[name](spark, empty_dir).collect() == []

@@ -65,8 +65,8 @@ def _similar_pairs(
     scored = _exact_cosines(materialize(_candidates(signed, agreement)), cells, axes)
 
     with_itself = searched.selectExpr("shape AS a", "shape AS b", "1D AS similarity")
-    pairs = scored.where(F.col("similarity") >= threshold).unionByName(with_itself)
-    pairs = salted_join(members.selectExpr("shape AS a", "model_id AS one"), pairs, ["a"], salts=4)
+    pairs = materialize(scored.where(F.col("similarity") >= threshold).unionByName(with_itself))
+    pairs = salted_join(members.selectExpr("shape AS a", "model_id AS one"), pairs, ["a"])
     pairs = salted_join(materialize(pairs), members.selectExpr("shape AS b", "model_id AS other"), ["b"])
     return pairs.where("a != b OR one < other").selectExpr(
         "least(one, other) AS model_a", "greatest(one, other) AS model_b", "similarity"
@@ -118,7 +118,7 @@ def _candidates(signed: DataFrame, agreement: float) -> DataFrame:
     bucket = ["band", "signs"]
     filed = signed.select(F.struct(signed.drop("bands").columns).alias("a"), F.posexplode("bands").alias(*bucket))
     shared = materialize(join_lookup(filed, filed.groupBy(*bucket).count().where("count > 1"), bucket, "left_semi"))
-    met = salted_join(shared, shared.withColumnRenamed("a", "b"), bucket, salts=8)
+    met = salted_join(shared, shared.withColumnRenamed("a", "b"), bucket)
     close = met.where(f"a.shape < b.shape AND {differences} <= {most_differences}")
     return close.selectExpr("a.shape AS a", "b.shape AS b", "a.mean AS mean_a", "a.norm * b.norm AS scale").distinct()
 

@@ -15,6 +15,12 @@ BROADCAST_BYTES = 64 * 1024 * 1024
 # Without this many of the busiest keys, no key is left with more than one in this many rows.
 BUSY_KEYS = 10_000
 
+# About the most output that a many-to-many join leaves one task for one key.
+ROWS_PER_TASK = 200_000
+
+# Lanes reach tasks by hash, so it takes several to a task to even out the collisions.
+_LANES_PER_TASK = 4
+
 _ROW_OVERHEAD_BYTES = 64
 
 
@@ -35,18 +41,24 @@ def join_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
     return crowded.unionByName(rows.join(busy, on, "left_anti").join(table.hint("merge"), on, how))
 
 
-def salted_join(rows: DataFrame, repeated: DataFrame, on: Sequence[str], salts: int = 16) -> DataFrame:
-    """A many-to-many inner join in which each key's output is produced by ``salts`` tasks.
+def salted_join(rows: DataFrame, repeated: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A many-to-many inner join that divides each key's output among as many tasks as it needs.
 
     Spark's own skew handling looks at the size of a join's input, so it misses a key whose few rows
-    multiply. Here ``rows`` are dealt into lanes, and ``repeated``, the smaller side, is copied to each.
+    multiply. Here both sides are counted first. A key with a large output gets several lanes: its ``rows``
+    are dealt among them by their hash, and its rows of ``repeated``, the smaller side, are copied to each.
     """
-    keys = [*on, "_salt"]
-    width = shuffle_partitions(rows.sparkSession)
-    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(salts)))
-    copied = repeated.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1))))
-    copied = copied.repartition(width, *keys).hint("merge")
-    return dealt.repartition(width, *keys).join(copied, keys).drop("_salt")
+    on, width = list(on), shuffle_partitions(rows.sparkSession)
+    left, right = (side.groupBy(*on).agg(F.count("*").alias(name)) for side, name in [(rows, "_n"), (repeated, "_m")])
+    tasks = F.least(F.ceil(F.col("_n") / ROWS_PER_TASK * F.col("_m")), "_n", F.lit(width))
+    busy = materialize(left.join(right, on).where(tasks > 1).select(*on, (_LANES_PER_TASK * tasks).alias("_lanes")))
+    if not busy.isEmpty():
+        lanes = F.coalesce("_lanes", F.lit(1))
+        dealt, copied = F.pmod(F.xxhash64(*rows.columns), lanes), F.explode(F.sequence(F.lit(0), lanes - 1))
+        rows = join_lookup(rows, busy, on, "left").withColumn("_lane", dealt).drop("_lanes")
+        repeated = join_lookup(repeated, busy, on, "left").withColumn("_lane", copied).drop("_lanes")
+        on.append("_lane")
+    return rows.repartition(width, *on).join(repeated.repartition(width, *on).hint("merge"), on).drop("_lane")
 
 
 def along_times(entities: DataFrame, times: DataFrame) -> DataFrame:
@@ -57,7 +69,8 @@ def along_times(entities: DataFrame, times: DataFrame) -> DataFrame:
     """
     weekly = materialize(times.withColumn("_week", bucket_of("ts", WEEK)))
     weeks = np.array([week for (week,) in weekly.select("_week").distinct().collect()], np.int64)
-    return salted_join(entities.withColumn("_week", F.explode(F.lit(weeks))), weekly, ["_week"]).drop("_week")
+    listed = materialize(entities).withColumn("_week", F.explode(F.lit(weeks)))
+    return salted_join(listed, weekly, ["_week"]).drop("_week")
 
 
 def _size_in_bytes(table: DataFrame) -> int:

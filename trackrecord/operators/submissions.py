@@ -31,7 +31,7 @@ def keyed(submissions: DataFrame) -> DataFrame:
 def spread(submissions: DataFrame) -> DataFrame:
     """Deal submissions over all cores ahead of parsing them, if they lie in a few small files."""
     cores = submissions.sparkSession.sparkContext.defaultParallelism
-    if len(submissions.inputFiles()) < cores and submissions.rdd.getNumPartitions() <= cores:
+    if len(submissions.inputFiles()) < cores and submissions.rdd.getNumPartitions() < 2 * cores:
         return submissions.repartition(cores, "seq")
     return submissions
 

@@ -65,7 +65,8 @@ MERGE_BAR_CORRECTIONS_SQL = f"SELECT * EXCLUDE (complete) FROM {sql.bars('crypto
 
 def _append_in_loads(store: Store, rows: DataFrame) -> None:
     for load in range(LOADS):
-        store.append(rows.where(F.pmod(F.xxhash64("model_id", "ts"), F.lit(LOADS)) == load))
+        part = rows.where(F.pmod(F.xxhash64("model_id", "ts"), F.lit(LOADS)) == load)
+        store.append(part.repartition("model_id", "ts"))
 
 
 def compact_position_store(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -151,7 +151,7 @@ def historical_value_at_risk(positions: DataFrame, raw_bars: DataFrame, one_in:
     model = ["model_id", "book_ts"]
     book_times = materialize(held.groupBy("model_id").agg(F.max("book_ts").alias("book_ts")))
     book = join_lookup(held.where(F.col("pos") != 0), book_times, model).select(*model, "symbol", "pos")
-    revalued = salted_join(book, moves, ["symbol"]).groupBy(*model, "ts")
+    revalued = salted_join(materialize(book), moves, ["symbol"]).groupBy(*model, "ts")
     outcomes = revalued.agg(F.sum(F.col("pos") * F.col("move")).alias("outcome"))
 
     # One extra row without a time stands for all scenarios in which nothing in the book moved.

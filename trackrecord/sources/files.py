@@ -17,6 +17,9 @@ class Folder:
 
     def exists(self, name: str = "") -> bool:
         """Whether there is a file or folder of that name."""
+        # Some file systems raise when asked for a name below a file.
+        if name and not self._fs.isDirectory(self._resolve("")):
+            return False
         return self._fs.exists(self._resolve(name))
 
     def sizes(self, name: str = "") -> dict[str, int]:
