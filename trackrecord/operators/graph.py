@@ -5,10 +5,12 @@ and runs until nothing changes, so there is no limit on depth. Except where the
 the state is never larger than the graph.
 """
 
+from collections.abc import Callable
 from functools import partial
 from itertools import count
+from operator import add, mul
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackrecord.operators.joins import join_lookup
@@ -55,20 +57,13 @@ def resolve_positions(links: DataFrame, positions: DataFrame) -> tuple[DataFrame
     """
     size = links.count()
     for step in count():
-        children = links.groupBy("model_id").agg(
-            (F.count("*") > 1).alias("forks"), F.max("child_id").alias("onward"), F.max("weight").alias("onward_weight")
-        )
-        children = children.withColumnRenamed("model_id", "child_id")
-        marked = join_lookup(links, children, ["child_id"], "left").fillna(False, "forks")
+        marked = _with_onward_link(links)
         taken = marked.where("NOT forks").join(positions.withColumnRenamed("model_id", "child_id"), "child_id")
         held = positions.unionByName(taken.selectExpr("model_id", "symbol", "weight * pos AS pos"))
-        left = marked.where("onward IS NOT NULL").selectExpr(
-            "model_id", "if(forks, child_id, onward) AS child_id", "weight * if(forks, 1, onward_weight) AS weight"
-        )
         positions, links = concurrently(
             links.sparkSession,
             partial(materialize_step, held.groupBy("model_id", "symbol").agg(F.sum("pos").alias("pos")), step),
-            partial(materialize_step, left.groupBy("model_id", "child_id").agg(F.sum("weight").alias("weight")), step),
+            partial(materialize_step, _skip_ahead(marked, mul, F.sum), step),
         )
         size, before = links.count(), size
         if size in (0, before):
@@ -164,17 +159,44 @@ def path_totals(links: DataFrame) -> DataFrame:
 def distances(links: DataFrame, last_links: DataFrame) -> DataFrame:
     """The fewest links, as ``distance``, from each model to each ``target_id`` that it reaches.
 
-    A path is any number of ``links`` followed by one of ``last_links``, whose children are the targets.
+    A path is any number of ``links`` followed by one of ``last_links``, whose children are the targets. In each
+    step, every model hears what its children have found, and links skip ahead along chains.
     """
-    found = materialize(last_links.selectExpr("model_id", "child_id AS target_id", "1 AS distance"))
-    for distance in count(1):
-        newest = found.where(F.col("distance") == distance).withColumnRenamed("model_id", "child_id")
-        if newest.isEmpty():
+    found = materialize(last_links.selectExpr("model_id", "child_id AS target_id", "1D AS distance"))
+    links = links.selectExpr("model_id", "child_id", "1D AS weight")
+    for step in count():
+        reported = links.join(found.withColumnRenamed("model_id", "child_id"), "child_id")
+        offers = found.withColumn("known", F.col("distance")).unionByName(
+            reported.selectExpr("model_id", "target_id", "weight + distance AS distance"), allowMissingColumns=True
+        )
+        shortest = offers.groupBy("model_id", "target_id").agg(
+            F.min("distance").alias("distance"), F.min("known").alias("known")
+        )
+        state = materialize_step(shortest, step)
+        found = state.drop("known")
+        if state.where("known IS NULL OR distance < known").isEmpty():
             break
-        further = links.join(newest, "child_id").selectExpr("model_id", "target_id", "distance + 1 AS distance")
-        shortest = found.union(further).groupBy("model_id", "target_id").agg(F.min("distance").alias("distance"))
-        found = materialize_step(shortest, distance - 1)
-    return found
+        links = materialize_step(_skip_ahead(_with_onward_link(links), add, F.min), step)
+    return found.withColumn("distance", F.col("distance").cast("int"))
+
+
+def _with_onward_link(links: DataFrame) -> DataFrame:
+    """Add whether each link's child ``forks`` into several links, and one of them as ``onward`` if it has any."""
+    children = links.groupBy("model_id").agg(
+        (F.count("*") > 1).alias("forks"), F.max("child_id").alias("onward"), F.max("weight").alias("onward_weight")
+    )
+    marked = join_lookup(links, children.withColumnRenamed("model_id", "child_id"), ["child_id"], "left")
+    return marked.fillna(False, "forks")
+
+
+def _skip_ahead(
+    marked: DataFrame, in_series: Callable[[Column, Column], Column], in_parallel: Callable[[Column], Column]
+) -> DataFrame:
+    """Drop the links to a child without links, and lead those to a child with a single link on along it."""
+    child = F.when(F.col("forks"), F.col("child_id")).otherwise(F.col("onward"))
+    weight = F.when(F.col("forks"), F.col("weight")).otherwise(in_series(F.col("weight"), F.col("onward_weight")))
+    remaining = marked.where(F.col("onward").isNotNull()).groupBy("model_id", child.alias("child_id"))
+    return remaining.agg(in_parallel(weight).alias("weight"))
 
 
 def families(links: DataFrame) -> DataFrame:
