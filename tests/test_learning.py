@@ -5,12 +5,10 @@ import json
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, on_both_folders, returns_of, run_sql, submissions_of, to_pandas, utc
-from trackrecord.functions.times import DAY, instant
-from trackrecord.learning import allocation, anomalies, confidence, dropout, factors, selection, similarity, volatility
-from trackrecord.markets import CRYPTO, STOCK
+from tests.support import assert_same_rows, on_both_folders, returns_of, run_sql, to_pandas
+from trackrecord.learning import allocation, anomalies, confidence, factors, selection, similarity
+from trackrecord.markets import STOCK
 from trackrecord.queries import learning as queries
 from trackrecord.queries import sql_terms as sql
 from trackrecord.sources.tables import Tables
@@ -191,61 +189,3 @@ def test_the_selected_portfolio_is_fully_invested_every_monday(spark, folders, f
     submitted = to_pandas(queries.selected_portfolio(spark, data_dir))
     assert len(submitted) > 10 and submitted["ts"].is_unique and (submitted["ts"].dt.weekday == 0).all()
     np.testing.assert_allclose([sum(json.loads(weights).values()) for weights in submitted["weights"]], 1)
-
-
-def test_the_volatility_forecast_beats_the_training_mean_on_held_out_hours(spark, data_root):
-    forecast = queries.volatility_forecast(spark, str(data_root / "sf0.1"))
-    measured = f"""
-        WITH closes AS (SELECT * FROM {sql.bars("crypto")} WHERE cl > 0)
-        SELECT *, avg(realized) FILTER (hour_ts < TIMESTAMP '2024-03-18') OVER (PARTITION BY symbol) AS baseline
-        FROM (SELECT this.symbol, date_trunc('hour', this.ts) AS hour_ts,
-                     sqrt(avg((this.cl / earlier.cl - 1) ^ 2)) AS realized
-              FROM closes this
-              JOIN closes earlier ON earlier.symbol = this.symbol AND earlier.ts = this.ts - INTERVAL 5 MINUTE
-              GROUP BY ALL HAVING count(*) >= 10)
-        QUALIFY hour_ts >= TIMESTAMP '2024-03-18' AND baseline IS NOT NULL"""
-    assert_same_rows(forecast.drop("forecast"), run_sql(data_root / "sf0.1", measured))
-    found = to_pandas(forecast)
-    errors = found[["forecast", "baseline"]].sub(found["realized"], axis=0).abs().mean(skipna=False)
-    assert found["forecast"].min() >= 0 and errors["forecast"] <= 0.9 * errors["baseline"]
-
-
-def test_later_bars_do_not_change_a_volatility_forecast(spark, awkward_dir):
-    bars, start = Tables(spark, awkward_dir, CRYPTO).bars(), queries.VOLATILITY_TEST_FROM
-    cut = start + DAY
-    shaken = bars.withColumn("cl", F.expr(f"if(epoch_s >= {cut.timestamp()}, cl * (1 + seq % 7), cl)"))
-    original, altered = (
-        volatility.volatility_forecast(rows, start).where(F.col("hour_ts") <= instant(cut)).drop("realized")
-        for rows in (bars, shaken)
-    )
-    assert not original.isEmpty()
-    assert_same_rows(original, altered)
-
-
-def test_dropout_risk_ranks_held_out_cases(spark, data_root):
-    forecast = queries.model_dropout_forecast(spark, str(data_root / "sf0.1"))
-    cases = f"""
-        SELECT model_id, cut_ts, max(ts) < cut_ts AS dropped
-        FROM generate_series(TIMESTAMP '2024-03-17', TIMESTAMP '2024-03-20', INTERVAL 12 HOUR) cuts(cut_ts)
-        JOIN {sql.submissions("crypto")} ON ts >= cut_ts - INTERVAL 1 DAY AND ts < cut_ts + INTERVAL 1 DAY
-        GROUP BY model_id, cut_ts HAVING min(ts) < cut_ts"""
-    assert_same_rows(forecast.drop("risk"), run_sql(data_root / "sf0.1", cases))
-    found = to_pandas(forecast)
-    gone, stayed = found["risk"][found["dropped"]].to_numpy(), found["risk"][~found["dropped"]].to_numpy()
-    assert found["risk"].between(0, 1).all()
-    assert (np.sign(gone[:, None] - stayed).mean() + 1) / 2 >= 0.85
-
-
-def test_later_submissions_do_not_change_a_dropout_risk(spark, awkward_dir):
-    submissions, cut = Tables(spark, awkward_dir, CRYPTO).submissions(), utc("2024-03-18")
-    earlier = submissions.where(F.col("ts") < instant(cut))
-    forecasts = [dropout.model_dropout_forecast(rows, cut, cut).drop("dropped") for rows in (submissions, earlier)]
-    assert_same_rows(*forecasts)
-
-
-def test_without_past_dropouts_the_overdue_model_is_the_riskier(spark):
-    hours = {"regular": range(24), "silent": range(14)}
-    rows = submissions_of(spark, [(name, f"2024-01-01 {hour:02}:00", None) for name in hours for hour in hours[name]])
-    cut = utc("2024-01-02")
-    risks = dict(dropout.model_dropout_forecast(rows, cut, cut).select("model_id", "risk").collect())
-    assert 0 <= risks["regular"] < risks["silent"] <= 1

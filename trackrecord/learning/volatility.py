@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from trackrecord.functions.numbers import clip, simple_return
 from trackrecord.functions.times import FIVE_MINUTES, HOURS, instant, shifted
-from trackrecord.operators.bars import INTRADAY_BUCKET, clean_bars
+from trackrecord.operators.bars import clean_bars
 from trackrecord.operators.joins import join_lookup
-from trackrecord.operators.timeline import with_neighbours
 from trackrecord.sources.scratch import materialize
 
 # The forecast looks at a pair's mean level over each of these numbers of past hours.
@@ -25,10 +24,10 @@ _RIDGE = 1e-4
 def hourly_volatility(raw_bars: DataFrame, min_moves: int = 10) -> DataFrame:
     """The root mean square of 5-minute moves, as ``realized``, per pair and hour that has enough of them."""
     closes = clean_bars(raw_bars).where(F.col("cl") > 0).select("symbol", "ts", "cl")
-    paired = with_neighbours(closes, ["symbol"], INTRADAY_BUCKET, previous=["ts", "cl"])
-    move = simple_return("prev_cl", "cl")
-    steps = paired.where(F.col("ts") == shifted("prev_ts", FIVE_MINUTES))
-    hours = steps.groupBy("symbol", HOURS.slot("ts").alias("hour"))
+    # A move starts exactly five minutes earlier, whatever off-grid bars lie in between.
+    starts = closes.select("symbol", shifted("ts", FIVE_MINUTES).alias("ts"), F.col("cl").alias("start"))
+    move = simple_return("start", "cl")
+    hours = closes.join(starts.hint("merge"), ["symbol", "ts"]).groupBy("symbol", HOURS.slot("ts").alias("hour"))
     return hours.agg(F.when(F.count(move) >= min_moves, F.sqrt(F.avg(move * move))).alias("realized")).dropna()
 
 
