@@ -13,6 +13,7 @@ from operator import add, mul
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trackrecord.operators.components import connected_components
 from trackrecord.operators.joins import join_lookup
 from trackrecord.session import concurrently
 from trackrecord.sources.scratch import materialize, materialize_step
@@ -200,29 +201,5 @@ def _skip_ahead(
 
 
 def families(links: DataFrame) -> DataFrame:
-    """The ``family_id``, the smallest connected name, of every name that is connected to a smaller one.
-
-    Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce
-    and Beyond" (2014), with each neighbourhood reduced by an aggregation so that a hub needs no task of
-    its own. An edge always points from the larger name to the smaller.
-    """
-    edges = links.selectExpr("greatest(model_id, child_id) AS name", "least(model_id, child_id) AS other")
-    edges = materialize(edges.where("name != other").distinct())
-    for step in count():
-        if _is_star_forest(edges):
-            break
-        # Large star: point each edge past its smaller end, at that end's own smallest neighbour.
-        smallest = edges.groupBy("name").agg(F.min("other").alias("root")).withColumnRenamed("name", "other")
-        edges = join_lookup(edges, smallest, ["other"], "left").selectExpr("name", "coalesce(root, other) AS other")
-        # Small star: tie each name and all its smaller neighbours to the smallest of them.
-        rooted = join_lookup(edges, edges.groupBy("name").agg(F.min("other").alias("root")), ["name"])
-        edges = rooted.selectExpr("if(other = root, name, other) AS name", "root AS other")
-        edges = materialize_step(edges.distinct(), step)
-    return edges.selectExpr("name AS model_id", "other AS family_id")
-
-
-def _is_star_forest(edges: DataFrame) -> bool:
-    """Whether every name that points at a smaller one is on no other edge."""
-    ends = edges.selectExpr("name", "true AS points").union(edges.selectExpr("other", "false"))
-    tangled = ends.groupBy("name").agg((F.bool_or("points") & (F.count("*") > 1)).alias("tangled"))
-    return tangled.where("tangled").isEmpty()
+    """The ``family_id``, the smallest connected name, of every name that is connected to a smaller one."""
+    return connected_components(links.select("model_id", "child_id")).toDF("model_id", "family_id")

@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from trackrecord.functions.times import WEEK, bucket_of
 from trackrecord.session import shuffle_partitions
-from trackrecord.sources.scratch import materialize
+from trackrecord.sources.scratch import materialize, materialize_measured
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 
@@ -24,21 +25,34 @@ _LANES_PER_TASK = 4
 _ROW_OVERHEAD_BYTES = 64
 
 
-def join_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join many rows to a ``table`` of names, times and numbers that has one row per key. Computes the table now.
+class Lookup:
+    """A table with one row per key, computed and measured once, to be joined to many rows.
 
     A plain join would shuffle all rows of a busy key to one task, and a following aggregation or window
-    would leave them there. So the table is measured, and broadcast if it is small. Of a larger one, only
-    the rows for the busiest keys are broadcast, and the remaining, even keys are shuffled.
-    ``how`` is ``inner`` or one of the ``left`` joins.
+    would leave them there. So the table is broadcast if it is small. Of a larger one, only the rows for
+    the busiest keys are broadcast, and the remaining, even keys are shuffled.
     """
-    on, table = list(on), materialize(table)
-    if _size_in_bytes(table) <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(table), on, how)
-    counted = rows.groupBy(*on).agg(F.count("*").alias("_rows"))
-    busy = F.broadcast(materialize(counted.orderBy(F.desc("_rows")).limit(BUSY_KEYS).select(*on)))
-    crowded = rows.join(busy, on, "left_semi").join(F.broadcast(table.join(busy, on, "left_semi")), on, how)
-    return crowded.unionByName(rows.join(busy, on, "left_anti").join(table.hint("merge"), on, how))
+
+    def __init__(self, table: DataFrame):
+        size = sum((_bytes_of(table[field.name], field.dataType) for field in table.schema), F.lit(_ROW_OVERHEAD_BYTES))
+        self.table, self.count, total, widest = materialize_measured(table, F.count("*"), F.sum(size), F.max(size))
+        self.small = (total or 0) <= BROADCAST_BYTES
+        self._busy_keys = min(BUSY_KEYS, max(1, BROADCAST_BYTES // (widest or 1)))
+
+    def join(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+        """``rows`` joined to the table. ``how`` is ``inner`` or one of the ``left`` joins."""
+        on, table = list(on), self.table
+        if self.small:
+            return rows.join(F.broadcast(table), on, how)
+        counted = rows.groupBy(*on).agg(F.count("*").alias("_rows"))
+        busy = F.broadcast(materialize(counted.orderBy(F.desc("_rows")).limit(self._busy_keys).select(*on)))
+        crowded = rows.join(busy, on, "left_semi").join(F.broadcast(table.join(busy, on, "left_semi")), on, how)
+        return crowded.unionByName(rows.join(busy, on, "left_anti").join(table.hint("merge"), on, how))
+
+
+def join_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join many rows to a ``table`` that has one row per key, by way of a ``Lookup``. Computes the table now."""
+    return Lookup(table).join(rows, on, how)
 
 
 def salted_join(rows: DataFrame, repeated: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -73,7 +87,18 @@ def along_times(entities: DataFrame, times: DataFrame) -> DataFrame:
     return salted_join(listed, weekly, ["_week"]).drop("_week")
 
 
-def _size_in_bytes(table: DataFrame) -> int:
-    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, data_type in table.dtypes if data_type == "string"]
-    (size,) = table.agg(F.sum(sum(texts, F.lit(_ROW_OVERHEAD_BYTES + 8 * len(table.columns))))).first()
-    return size or 0
+def _bytes_of(value: Column, data_type: DataType) -> Column:
+    """About the memory that a value takes in a row."""
+    word = F.lit(8).cast("long")
+    match data_type:
+        case StringType() | BinaryType():
+            content = F.octet_length(value)
+        case ArrayType(elementType=element):
+            content = F.aggregate(value, word, lambda total, item: total + _bytes_of(item, element))
+        case MapType(keyType=key, valueType=item):
+            content = _bytes_of(F.map_keys(value), ArrayType(key)) + _bytes_of(F.map_values(value), ArrayType(item))
+        case StructType():
+            content = sum((_bytes_of(value[field.name], field.dataType) for field in data_type), word)
+        case _:
+            return word
+    return word + F.coalesce(content, F.lit(0))

@@ -3,7 +3,8 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -18,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="trackrecord-")
     if context.getCheckpointDir() is None:
@@ -37,14 +38,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_measured(rows: DataFrame, *measures: Column) -> tuple:
+    """``materialize(rows)``, followed by the values of some aggregates that are taken in the same pass."""
+    observation = Observation()
+    named = {f"measure_{number}": measure for number, measure in enumerate(measures)}
+    stored = materialize(rows.observe(observation, *(measure.alias(name) for name, measure in named.items())))
+    values = observation.get
+    return stored, *(values[name] for name in named)
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize(rows)`` and their number."""
+    return materialize_measured(rows, F.count("*"))
+
+
 def materialize_step(rows: DataFrame, step: int) -> DataFrame:
     """``materialize`` for the state of a loop that joins it with itself.
 
     A checkpoint inherits the size estimate of its plan, which a self-join squares at every step until
     planning itself stalls. Going through a written table now and then resets it to the real size.
     """
-    if (step + 1) % _STEPS_PER_TABLE:
-        return materialize(rows)
-    folder = new_folder(rows.sparkSession, "step")
+    return materialize(rows) if (step + 1) % _STEPS_PER_TABLE else write_table(rows)
+
+
+def write_table(rows: DataFrame) -> DataFrame:
+    """``materialize`` by way of a Parquet table, which is more compact and can be read a column at a time."""
+    folder = new_folder(rows.sparkSession, "table")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
