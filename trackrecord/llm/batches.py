@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -18,6 +18,11 @@ BATCH_BYTES = 256 * 1024
 # What a row counts for besides its text, which bounds the rows of a batch as well.
 ROW_BYTES = 64
 
+# What Spark hands a task at a time. Its own default is ten times that, and is held by both the JVM and Python.
+TRANSFER_BYTES = 6 * 1024 * 1024
+
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Batches = Iterable[pa.RecordBatch]
 
 
@@ -28,6 +33,7 @@ def map_partitions(rows: DataFrame, function: Callable[[Batches], Iterable[Seque
     def apply(batches: Batches) -> Batches:
         return (pa.record_batch(list(values), schema=schema) for values in function(batches))
 
+    _limit_transfers(rows.sparkSession)
     return rows.mapInArrow(apply, columns)
 
 
@@ -56,10 +62,11 @@ def arrow_schema(columns: str) -> pa.Schema:
 
 
 def bounded(batches: Batches, batch_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that each has under ``batch_bytes`` of ``text`` before its last row."""
+    """Cut batches evenly between rows, so that each has under ``batch_bytes`` of ``text`` before its last row."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).to_numpy() + ROW_BYTES
-        for start, rows in zip(*runs(offsets_of(sizes)[:-1] // batch_bytes)):
+        offsets = offsets_of(pc.binary_length(batch["text"]).to_numpy() + ROW_BYTES)
+        parts = offsets[-1] // batch_bytes + 1
+        for start, rows in zip(*runs(offsets[:-1] * parts // offsets[-1])):
             yield batch.slice(start, rows)
 
 
@@ -76,3 +83,9 @@ def flat_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def as_lists(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray:
     """A list per group of a flat array."""
     return pa.ListArray.from_arrays(offsets_of(sizes).astype(np.int32), values)
+
+
+def _limit_transfers(spark: SparkSession) -> None:
+    """Apply ``TRANSFER_BYTES`` to a session that has no such limit of its own."""
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, TRANSFER_BYTES)

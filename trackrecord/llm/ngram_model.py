@@ -38,7 +38,8 @@ BACKOFF_POWER = 0.75
 
 SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
-_BATCH_BYTES = 4 * 1024 * 1024
+_COUNTED_BYTES = 8 * 1024 * 1024
+_SCORED_BYTES = 2560 * 1024
 _BOUNDARY = np.uint64(0)
 
 # Answers how often each of some keys of one order occurs in one shard.
@@ -78,11 +79,12 @@ def train(
         texts, partial(_count, order=order, shards=shards), "shard int, n int, keys binary, counts binary"
     )
     columns = "shard int, tokens long, words binary, counts binary, filter binary"
-    table, tokens, word_bytes, filter_bytes = materialize_measured(
+    size = F.length("words") + F.length("counts") + F.length("filter")
+    table, tokens, word_bytes, size_in_bytes = materialize_measured(
         map_groups(counted, ["shard"], partial(_build_shard, order=order, bits_per_level=bits_per_level), columns),
-        *(F.coalesce(F.sum(value), F.lit(0)) for value in (F.col("tokens"), F.length("words"), F.length("filter"))),
+        *(F.coalesce(F.sum(value), F.lit(0)) for value in (F.col("tokens"), F.length("words"), size)),
     )
-    return NgramModel(table, ModelShape(order, shards, tokens, word_bytes // 8), 2 * word_bytes + filter_bytes)
+    return NgramModel(table, ModelShape(order, shards, tokens, word_bytes // 8), size_in_bytes)
 
 
 def score(docs: DataFrame, model: NgramModel, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
@@ -97,13 +99,13 @@ def score(docs: DataFrame, model: NgramModel, broadcast_bytes: int = BROADCAST_B
     texts, shape = texts_of(docs), model.shape
     if model.size_in_bytes > broadcast_bytes:
         return _score_by_shuffle(texts, model)
-    context = docs.sparkSession.sparkContext
-    shared = {row.shard: context.broadcast((row.words, row.counts, row.filter)) for row in model.table.toLocalIterator()}
+    broadcast = docs.sparkSession.sparkContext.broadcast
+    shared = {row.shard: broadcast((row.words, row.counts, row.filter)) for row in model.table.toLocalIterator()}
 
     def count(n: int, shard: int, keys: np.ndarray) -> np.ndarray:
         return _look_up(n, keys, *shared[shard].value) if shard in shared else np.zeros(len(keys))
 
-    return map_texts(texts, lambda batch: (batch["doc_id"], *_score(batch["text"], shape, count)), SCORES, _BATCH_BYTES)
+    return map_texts(texts, lambda rows: (rows["doc_id"], *_score(rows["text"], shape, count)), SCORES, _SCORED_BYTES)
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -136,7 +138,7 @@ def _shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
 
 def _count(batches: Batches, order: int, shards: int) -> Iterator[tuple]:
     """Each batch's counts as a row per order and shard, so a frequent n-gram is shuffled once per batch."""
-    for batch in bounded(batches, 2 * _BATCH_BYTES):
+    for batch in bounded(batches, _COUNTED_BYTES):
         tokens, sizes = _tokens(batch["text"])
         for n in range(1, order + 1):
             hashes, counts = count_values(_ngrams(tokens, sizes, n)[0])
@@ -154,7 +156,8 @@ def _build_shard(parts: pa.Table, order: int, bits_per_level: int) -> list[list]
         while len(keys):
             events.append(_events(keys, n, level))
             keys, counts, level = keys[counts >> level > 0], counts[counts >> level > 0], level + 1
-    contents = words, word_counts, bloom.build(np.concatenate(events), bits_per_level)
+    narrowest = np.min_scalar_type(word_counts.max(initial=0))
+    contents = words, word_counts.astype(narrowest), bloom.build(np.concatenate(events), bits_per_level)
     return [[parts["shard"][0].as_py()], [word_counts.sum()], *([values.tobytes()] for values in contents)]
 
 
@@ -180,7 +183,7 @@ def _look_up(n: int, keys: np.ndarray, words: bytes, counts: bytes, levels: byte
         if words:
             known = np.frombuffer(words, np.uint64)
             places = np.searchsorted(known[:-1], keys)
-            np.copyto(found, np.frombuffer(counts, np.int64)[places], where=known[places] == keys)
+            np.copyto(found, np.frombuffer(counts, f"u{len(counts) // len(known)}")[places], where=known[places] == keys)
         return found
     rising = np.arange(len(keys))
     for level in range(1, 64):
@@ -254,7 +257,7 @@ def _score_by_shuffle(texts: DataFrame, model: NgramModel) -> DataFrame:
         scores = _score(block["texts"][0].values, shape, lambda n, shard, keys: given.get((n, shard), 0.0 * keys))
         return pa.table([block["doc_ids"][0].values, *scores], schema=score_schema)
 
-    blocks = map_texts(texts, gather, "doc_ids array<long>, texts array<string>", _BATCH_BYTES)
+    blocks = map_texts(texts, gather, "doc_ids array<long>, texts array<string>", _SCORED_BYTES)
     blocks = materialize(blocks).withColumn("block", F.monotonically_increasing_id())
     # A shard is copied to as many lanes as it takes to leave each about two blocks' worth of probes.
     lanes = blocks.count() // (2 * shape.shards) + 1
