@@ -65,6 +65,16 @@ def test_forgetting_words_changes_nothing(monkeypatch):
         assert encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_encoding_by_word_equals_encoding_whole_texts():
+    tokenizer = Tokenizer.from_file(tokens.tokenizer_file("word_bpe_49k.json"))
+    parts = [*" \n\x01\x85.,!'aestIJKΣé7\u030c\u0307", "ll", "<|endoftext|>", "<|Endoftext|>"]
+    draw = np.random.default_rng(0)
+    texts = ["".join(draw.choice(parts, size % 30)) for size in range(3000)] + ["2 ^ x^"]
+    ids, sizes = tokens.Encoder(tokenizer.to_str()).encode(pa.array(texts))
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])] == expected
+
+
 @settings(deadline=None, max_examples=60)
 @given(st.lists(st.one_of(st.integers(0, 4), st.integers(0, 10**10)), min_size=1, max_size=40))
 def test_a_plan_places_every_piece_once(counts):

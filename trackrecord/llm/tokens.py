@@ -2,9 +2,10 @@
 
 import os
 import zlib
-from collections.abc import Iterator
-from itertools import chain, pairwise
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 from pathlib import Path
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from trackrecord.llm.arrays import group_sums, offsets_of, owners_of, ranges
-from trackrecord.llm.batches import Batches, as_lists, bounded, map_partitions
+from trackrecord.llm.batches import Batches, as_lists, bounded, flat_bytes, map_partitions
 from trackrecord.llm.documents import texts_of
 from trackrecord.llm.words import split_words
 
@@ -22,8 +23,10 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids a
 # The most words whose ids a task remembers.
 CACHED_WORDS = 1_000_000
 
-_BATCH_BYTES = 4 * 1024 * 1024
-_ENCODE_BYTES = 64 * 1024
+_BATCH_BYTES = 8 * 1024 * 1024
+_ENCODE_BYTES = 16 * 1024
+_MARKS = ".,;:!?"
+_ID_LISTS = pa.list_(pa.int32())
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -57,7 +60,11 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id:
 
 
 class Encoder:
-    """Encodes texts. If the tokenizer drops white space and encodes words apart, each word is encoded only once."""
+    """Encodes texts exactly as the tokenizer does.
+
+    Some tokenizers drop white space, ignore capitals and encode words and punctuation apart. A trial text tells
+    whether this is one of them. If so, each distinct word is encoded only once.
+    """
 
     def __init__(self, definition: str):
         # Spark already runs a task on every core.
@@ -65,32 +72,61 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        trial = " It's  a\ttrial,\r\nof the 2 kinds\v\f. "
-        whole, *words = self._encode_each(pa.array([trial, *trial.split()])).to_pylist()
-        self._by_word = whole == list(chain(*words))
-        self._forget()
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        forms = [f"{letter.upper()}he{letter}{mark}" for letter in ascii_lowercase for mark in _MARKS]
+        trial = pa.array([" It's  a\ttrial,\r\nof the 2 kinds\v\f. " + " ".join([*added, *forms, "".join(forms)])])
+        self._by_word = np.array_equal(self._encode_by_word(trial)[0], self._encode_each(trial).flatten())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and how many each text has."""
-        if not self._by_word:
-            encoded = self._encode_each(texts)
-            return encoded.flatten().to_numpy(), encoded.value_lengths().to_numpy()
-        if len(self._words) > CACHED_WORDS:
-            self._forget()
-        words, counts = split_words(texts.cast(pa.string()))
-        known = len(self._words)
-        numbered = pc.dictionary_encode(pa.concat_arrays([self._words, words]))
-        self._words = numbered.dictionary
-        self._ids = pa.concat_arrays([self._ids, self._encode_each(self._words[known:])])
+        if self._by_word:
+            return self._encode_by_word(texts)
+        encoded = _in_chunks(self._encode_each, texts)
+        return encoded.flatten().to_numpy(), encoded.value_lengths().to_numpy()
+
+    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words, counts = _plain_words(texts)
+        known = min(len(self._words), CACHED_WORDS)
+        numbered = pc.dictionary_encode(pa.concat_arrays([self._words[:known], words]))
+        self._words, new = numbered.dictionary, numbered.dictionary[known:]
+        bare = pc.match_substring_regex(new, "^[a-z]+$").to_numpy(zero_copy_only=False)
+        parts = [_in_chunks(self._encode_joined, new.filter(~bare)), _in_chunks(self._encode_bare, new.filter(bare))]
+        places = np.where(bare, len(parts[0]) + np.cumsum(bare), np.cumsum(~bare)) - 1
+        self._ids = pa.concat_arrays([self._ids[:known], pa.concat_arrays(parts).take(places)])
         encoded = self._ids.take(numbered.indices[known:])
         return encoded.flatten().to_numpy(), group_sums(encoded.value_lengths().to_numpy(), counts, np.int64)
 
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.string())
-        self._ids = self._encode_each(self._words)
+    def _encode_bare(self, words: pa.Array) -> pa.ListArray:
+        """Words of nothing but a to z need neither normalising nor splitting."""
+        tokenize = self._tokenizer.model.tokenize
+        return pa.array([[token.id for token in tokenize(word)] for word in words.to_pylist()], _ID_LISTS)
+
+    def _encode_joined(self, words: pa.Array) -> pa.ListArray:
+        """Encode words in one call and cut the ids at a separator, unless a word has the separator's id too."""
+        ids = self._encode_each(pa.array([" ^ ".join([*words.to_pylist(), ""])])).flatten().to_numpy()
+        ends = np.flatnonzero(np.isin(ids, ids[-1:]))
+        if len(ends) != len(words):
+            return self._encode_each(words)
+        return as_lists(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        chunks = (batch["text"].to_pylist() for batch in bounded([pa.record_batch({"text": texts})], _ENCODE_BYTES))
-        encodings = (self._tokenizer.encode_batch_fast(chunk, add_special_tokens=False) for chunk in chunks)
-        parts = [pa.array([encoding.ids for encoding in chunk], pa.list_(pa.int32())) for chunk in encodings]
-        return pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks()
+        encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], _ID_LISTS)
+
+
+def _in_chunks(encode: Callable[[pa.Array], pa.ListArray], texts: pa.Array) -> pa.ListArray:
+    chunks = bounded([pa.record_batch({"text": texts})], _ENCODE_BYTES)
+    return pa.chunked_array([encode(chunk["text"]) for chunk in chunks], _ID_LISTS).combine_chunks()
+
+
+def _plain_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """``split_words``, but also between an ASCII letter and a mark, and with capitalised words in lower case."""
+    data, sizes = flat_bytes(texts)
+    small, marks = data - ord("a") < 26, np.isin(np.arange(256), list(_MARKS.encode()))
+    capitals = np.flatnonzero((data[:-2] <= ord(" ")) & (data[1:-1] - ord("A") < 26) & small[2:]) + 1
+    cuts, offsets, data = np.flatnonzero(small[:-1] & marks[data[1:]]) + 1, offsets_of(sizes), data.copy()
+    data[capitals] += ord("a") - ord("A")
+    offsets = (offsets + np.searchsorted(cuts, offsets)).astype(np.int32)
+    spaced = np.insert(data, cuts, ord(" "))
+    return split_words(pa.StringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(spaced)))
