@@ -6,8 +6,9 @@ different models are multiplied by ``SHRINKAGE``, which keeps every problem here
 
 import sys
 from collections import deque
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Generator, Iterator, Sequence
 from datetime import datetime
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from trackrecord.functions.numbers import total
 from trackrecord.functions.times import instant
 from trackrecord.learning.matrices import SeriesMatrix, centred_block, centred_blocks
+from trackrecord.operators.joins import Lookup, join_lookup, salted_join
 from trackrecord.operators.keyed import union_all
 from trackrecord.operators.series import count_times, padded_moments, paired_returns, shortlist
 from trackrecord.schemas import WEIGHT
@@ -85,45 +87,66 @@ def risk_parity_weights(positions: DataFrame, returns: DataFrame, task_cells: in
     """For every portfolio, the weights at which each child adds the same risk, and its ``volatility`` then.
 
     Children with a constant series are left out. Portfolios of up to ``task_cells`` are solved side by
-    side, one to a task. A larger one takes the same steps with each sum spread over the cluster.
+    side, one to a task. The larger ones take the same steps together, with each sum spread over the cluster.
     """
     matrix = SeriesMatrix.of(returns, "model_id", "ret")
     width = matrix.width
     usable = padded_moments(returns, width).selectExpr("model_id AS child_id")
     links = positions.where(F.col("kind") == WEIGHT).selectExpr("model_id", "symbol AS child_id").distinct()
     links = materialize(links.join(usable, "child_id", "left_semi"))
-    oversized = links.groupBy("model_id").count().where(F.col("count") * width > task_cells)
-    large = [row.model_id for row in oversized.collect()]
-    children = links.join(matrix.rows.withColumnRenamed("model_id", "child_id").hint("merge"), "child_id")
+    oversized = Lookup(links.groupBy("model_id").count().where(F.col("count") * width > task_cells))
+    series = materialize(matrix.rows.withColumnRenamed("model_id", "child_id"))
 
     def balance_in_task(rows: pd.DataFrame) -> pd.DataFrame:
         exposures, deviations = _standardised(centred_block(rows, width))
-        series = _balanced_series(lambda trial: _dual_terms(exposures, trial), width)
-        holdings = _holdings(exposures @ series) / deviations
-        return _weighted(rows, holdings, holdings.sum(), len(rows))
-
-    small = children.where(~F.col("model_id").isin(large)).groupBy("model_id")
-    across = [SeriesMatrix(materialize(children.where(F.col("model_id") == name)), width) for name in large]
-    return union_all([small.applyInPandas(balance_in_task, RISK_PARITY), *map(_balance_across_tasks, across)])
-
-
-def _balance_across_tasks(children: SeriesMatrix) -> DataFrame:
-    width = children.width
-    series = _balanced_series(
-        lambda trial: children.sum_over_blocks(lambda block: _dual_terms(_standardised(block)[0], trial)), width
+        [balanced] = _solve([""], lambda trials: {"": _dual_terms(exposures, trials[""])}, width).values()
+        holdings = _holdings(exposures @ balanced) / deviations
+        # Each child adds a risk of 1, so before scaling the variance is their number.
+        scaled = {"weight": holdings / holdings.sum(), "volatility": np.sqrt(len(rows)) / holdings.sum()}
+        return rows[["model_id", "child_id"]].assign(**scaled)
+
+    small = salted_join(oversized.join(links, ["model_id"], "left_anti"), series, ["child_id"]).groupBy("model_id")
+    # A group's search history takes about as much memory as one task's cells.
+    group_size = task_cells // (2 * _REMEMBERED_STEPS * max(width, 1)) + 2
+    solved = [small.applyInPandas(balance_in_task, RISK_PARITY)]
+    for group in batched((row.model_id for row in oversized.table.toLocalIterator()), group_size):
+        children = salted_join(links.where(F.col("model_id").isin(*group)), series, ["child_id"])
+        solved.append(_balance_across_tasks(children, group, width))
+    return union_all(solved)
+
+
+def _balance_across_tasks(children: DataFrame, portfolios: Sequence[str], width: int) -> DataFrame:
+    """Solve several portfolios in step, with one Spark job for the next trial of all that are unfinished."""
+    children = materialize(children)
+
+    def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, pd.DataFrame, np.ndarray, np.ndarray]]:
+        for rows, block in centred_blocks(batches, width):
+            for name, places in rows.groupby("model_id").indices.items():
+                yield name, rows.iloc[places], *_standardised(block[places])
+
+    def summed_terms(trials: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+        def terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for name, _, exposures, _ in blocks(batches):
+                values = _dual_terms(exposures, trials[name])
+                yield pd.DataFrame({"model_id": name, "place": range(width + 1), "value": values})
+
+        unfinished = children.where(F.col("model_id").isin(*trials))
+        cells = unfinished.mapInPandas(terms, "model_id string, place long, value double").groupBy("model_id", "place")
+        summed = cells.agg(F.sum("value").alias("value")).toArrow().to_pandas().sort_values("place")
+        return {name: rows["value"].to_numpy() for name, rows in summed.groupby("model_id")}
+
+    balanced = _solve(portfolios, summed_terms, width)
+
+    def hold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for name, rows, exposures, deviations in blocks(batches):
+            yield rows[["model_id", "child_id"]].assign(holding=_holdings(exposures @ balanced[name]) / deviations)
+
+    held = materialize(children.mapInPandas(hold, "model_id string, child_id string, holding double"))
+    totals = held.groupBy("model_id").agg(F.sum("holding").alias("total"), F.count("*").alias("children"))
+    return join_lookup(held, totals, ["model_id"]).selectExpr(
+        "model_id", "child_id", "holding / total AS weight", "sqrt(children) / total AS volatility"
     )
 
-    def holdings(block: np.ndarray) -> np.ndarray:
-        exposures, deviations = _standardised(block)
-        return _holdings(exposures @ series) / deviations
-
-    [[held, count]] = children.sum_over_blocks(lambda block: np.array([[holdings(block).sum(), len(block)]]))
-
-    def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return (_weighted(rows, holdings(block), held, count) for rows, block in centred_blocks(batches, width))
-
-    return children.rows.mapInPandas(weigh, RISK_PARITY)
-
 
 def _standardised(centred: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Series scaled so that their dot products are the shrunk correlations, and their standard deviations."""
@@ -141,29 +164,44 @@ def _dual_terms(exposures: np.ndarray, series: np.ndarray) -> np.ndarray:
     """Given the portfolio's ``series``, what some children add to it and, in the last column, to the objective."""
     holdings = _holdings(exposures @ series)
     objective = np.sum(np.log(holdings) + (1 - SHRINKAGE) * holdings**2 / 2)
-    return np.append(holdings @ exposures, objective)[None]
+    return np.append(holdings @ exposures, objective)
+
+
+def _solve(names: Sequence[str], summed_terms: Callable[[dict], dict], length: int) -> dict[str, np.ndarray]:
+    """Run a search per portfolio. ``summed_terms`` gives the ``_dual_terms`` of all their trials at once."""
+    searches, solved = {name: _balanced_series(length) for name in names}, {}
+    trials = {name: next(search) for name, search in searches.items()}
+    while trials:
+        for name, terms in summed_terms(dict(trials)).items():
+            try:
+                trials[name] = searches[name].send(terms)
+            except StopIteration as finished:
+                solved[name] = finished.value
+                del trials[name]
+    return solved
 
 
-def _balanced_series(terms: Callable[[np.ndarray], np.ndarray], length: int) -> np.ndarray:
+def _balanced_series(length: int) -> Generator[np.ndarray, np.ndarray, np.ndarray]:
     """The portfolio's series at risk parity, found by L-BFGS on the dual of Spinu's (2013) convex problem.
 
     Given that series, each child's holding follows on its own. So no covariance matrix is formed: the
-    unknown is as long as the calendar, and the children enter only through sums, the ``terms``.
+    unknown is as long as the calendar, and the children enter only through sums. The search yields each
+    trial series and is sent its sums.
     """
 
-    def evaluate(series: np.ndarray) -> tuple[float, np.ndarray]:
-        [summed] = terms(series)
+    def evaluate(series: np.ndarray) -> Generator[np.ndarray, np.ndarray, tuple[float, np.ndarray]]:
+        summed = yield series
         return series @ series / 2 + summed[-1], series - summed[:-1]
 
     series = np.zeros(length)
-    objective, gradient = evaluate(series)
+    objective, gradient = yield from evaluate(series)
     history = deque(maxlen=_REMEMBERED_STEPS)
     for _ in range(_MAX_STEPS):
         step = -_times_inverse_curvature(gradient, history)
         if np.linalg.norm(step) <= 1e-13 * (1 + np.linalg.norm(series)):
             return series
         while True:
-            next_objective, next_gradient = evaluate(series + step)
+            next_objective, next_gradient = yield from evaluate(series + step)
             # Close to the minimum, the objective changes by less than its own arithmetic noise.
             if not next_objective > objective + 1e-4 * (step @ gradient) + 1e-13 * (1 + abs(objective)):
                 break
@@ -186,8 +224,3 @@ def _times_inverse_curvature(gradient: np.ndarray, history: Sequence[tuple[np.nd
     for (step, change), share in zip(history, reversed(shares)):
         direction += (share - change @ direction / (step @ change)) * step
     return direction
-
-
-def _weighted(rows: pd.DataFrame, holdings: np.ndarray, held: float, children: int) -> pd.DataFrame:
-    """Holdings as weights. Each child adds a risk of 1, so before scaling the variance is their number."""
-    return rows[["model_id", "child_id"]].assign(weight=holdings / held, volatility=np.sqrt(children) / held)

@@ -2,21 +2,21 @@
 
 import math
 from collections.abc import Iterator
-from functools import cache
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackrecord.functions.numbers import sample_std
-from trackrecord.functions.times import period_start, utc_date
-from trackrecord.operators.joins import join_lookup
+from trackrecord.functions.times import WEEK, micros
+from trackrecord.operators.joins import Lookup
 from trackrecord.sources.scratch import materialize
 
 
 def sharpe_confidence(
-    returns: DataFrame, periods_per_year: int, confidence: float = 0.95, replicates: int = 999, min_weeks: int = 10
+    returns: DataFrame, periods_per_year: int, confidence: float = 0.95, replicates: int = 999
 ) -> DataFrame:
     """Each model's annualised ``sharpe`` ratio with a standard error and two intervals.
 
@@ -24,41 +24,45 @@ def sharpe_confidence(
     as to cover all models at once; a model is ``skilled`` only if even that interval lies above 0.
     ``joint_p_value`` is the chance that luck alone takes the most extreme of all models this far from 0.
 
-    The method is a wild bootstrap of t statistics (Cameron, Gelbach and Miller, 2008) whose blocks are
-    calendar weeks. Resampling whole weeks keeps the dependence between a model's successive returns, and
-    giving all models the same draws keeps that between models, so near copies do not count as separate
-    tries. A model with fewer than ``min_weeks`` weeks, or with constant returns, gets no interval.
+    The method is a wild bootstrap of t statistics (Cameron, Gelbach and Miller, 2008) over blocks of the calendar.
+    A block is a week, halved or doubled so that a model with ``n`` returns spans about ``sqrt(n)`` or more. Whole
+    blocks keep the dependence between successive returns. Models with the same blocks get the same draws, so near
+    copies do not count as separate tries. Only a model without a Sharpe ratio gets no interval.
     """
-    models = materialize(
-        returns.groupBy("model_id").agg(
-            F.count("*").alias("periods"), F.avg("ret").alias("mean"), sample_std("ret").alias("std")
-        )
+    span = (F.unix_micros(F.max("ts")) - F.unix_micros(F.min("ts"))) / micros(WEEK)
+    models = returns.groupBy("model_id").agg(
+        F.count("*").alias("periods"),
+        F.avg("ret").alias("mean"),
+        sample_std("ret").alias("std"),
+        F.pow(2, F.floor(F.log2(span / F.sqrt(F.count("*"))))).alias("block_weeks"),
     )
-    weeks = materialize(_weekly_influence(returns, models))
-    errors = weeks.groupBy("model_id").agg(F.count("*").alias("weeks"), F.expr("sum(influence * influence) AS squares"))
-    testable = (F.col("weeks") >= min_weeks) & (F.col("squares") > 0)
-    resampled = materialize(_resampled_statistics(weeks.join(errors.where(testable), "model_id"), replicates))
-
-    draws = resampled.select(F.posexplode("t").alias("replicate", "t"))
-    extremes = sorted(largest for _, largest in draws.groupBy("replicate").agg(F.max("t")).collect())
+    models = Lookup(models)
+    blocks = materialize(_block_influence(models.join(returns, ["model_id"])))
+    errors = blocks.groupBy("model_id").agg(F.count("*").alias("blocks"), F.expr("sum(pow(influence, 2)) AS squares"))
+    testable = (F.col("blocks") > 1) & (F.col("squares") > 0)
+    resampled = materialize(_resampled_statistics(blocks.join(errors.where(testable), "model_id"), replicates))
+
+    # Models are compared on the normal scale, or those with few blocks would supply all the extremes.
+    draws = resampled.select("blocks", F.posexplode("t").alias("replicate", "t")).groupBy("replicate")
+    extremes = sorted(largest for _, largest in draws.agg(F.max(_as_normal(F.col("t")))).collect())
     place = math.ceil(confidence * replicates) - 1
     joint = extremes[place] if extremes else None
     single = resampled.select("model_id", F.sort_array("t")[place].alias("critical"))
 
     scale = math.sqrt(periods_per_year)
-    estimates = models.join(errors, "model_id").join(single, "model_id", "left").withColumns(
+    estimates = models.table.join(errors, "model_id").join(single, "model_id", "left").withColumns(
         {
             "sharpe": scale * F.try_divide("mean", "std"),
-            "std_error": F.when(testable, scale * F.expr("sqrt(squares * weeks / (weeks - 1))")),
+            "std_error": F.when(testable, scale * F.expr("sqrt(squares * blocks / (blocks - 1))")),
         }
     )
     sharpe, error = F.col("sharpe"), F.col("std_error")
-    margin, joint_margin = F.col("critical") * error, F.lit(joint) * error
-    as_extreme = F.size(F.filter(F.lit(np.array(extremes)), lambda t: t * error >= F.abs(sharpe)))
+    margin, joint_margin = F.col("critical") * error, F.when(testable, _as_student(F.lit(joint)) * error)
+    as_extreme = F.size(F.filter(F.lit(np.array(extremes)), lambda z: z >= _as_normal(sharpe / error)))
     return estimates.select(
         "model_id",
         "periods",
-        "weeks",
+        "blocks",
         "sharpe",
         "std_error",
         (sharpe - margin).alias("low"),
@@ -70,34 +74,44 @@ def sharpe_confidence(
     )
 
 
-def _weekly_influence(returns: DataFrame, models: DataFrame) -> DataFrame:
-    """How far each week moves its model's Sharpe ratio, to first order, through the mean and the variance."""
+def _as_normal(t: Column) -> Column:
+    """The normal score that is as extreme as a t statistic of ``blocks`` terms (Wallace, 1959)."""
+    freedom = F.col("blocks") - 1
+    return (8 * freedom + 1) / (8 * freedom + 3) * F.sqrt(freedom * F.log1p(t * t / freedom))
+
+
+def _as_student(z: Column) -> Column:
+    freedom = F.col("blocks") - 1
+    return F.sqrt(freedom * F.expm1(F.pow(z * (8 * freedom + 3) / (8 * freedom + 1), 2) / freedom))
+
+
+def _block_influence(described: DataFrame) -> DataFrame:
+    """How far each block moves its model's Sharpe ratio, to first order, through the mean and the variance."""
     score = F.try_divide(F.col("ret") - F.col("mean"), "std")
     influence = (score - F.try_divide("mean", "std") * (score * score - 1) / 2) / F.col("periods")
-    week = F.unix_date(period_start(utc_date("ts"), "week")).alias("week")
-    described = join_lookup(returns, models, ["model_id"])
-    return described.groupBy("model_id", week).agg(F.sum(influence).alias("influence"))
+    # The epoch was a Thursday.
+    block = F.floor((F.unix_micros("ts") + micros(3 * WEEK / 7)) / micros(WEEK) / F.col("block_weeks"))
+    return described.groupBy("model_id", block.alias("block")).agg(F.sum(influence).alias("influence"))
 
 
-def _resampled_statistics(weeks: DataFrame, replicates: int) -> DataFrame:
-    """Per model, ``t``: for each replicate, the absolute t statistic after flipping the sign of random weeks.
+def _resampled_statistics(blocks: DataFrame, replicates: int) -> DataFrame:
+    """Per model, ``t``: for each replicate, the absolute t statistic after scaling each block by a normal draw.
 
-    A week's signs are seeded by the week alone, so all models, and a task that is run again, draw the same.
+    A block's draws are seeded by its number alone, so all models, and a task that is run again, get the same.
     """
 
     def resample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        @cache
-        def signs(week: int) -> np.ndarray:
-            return np.random.default_rng(int(week) % 2**32).choice([-1.0, 1.0], replicates)
+        @lru_cache(10_000)
+        def draws(block: int) -> np.ndarray:
+            return np.random.default_rng(int(block) % 2**64).standard_normal(replicates)
 
-        def statistics(weeks: np.ndarray, influence: np.ndarray) -> np.ndarray:
-            shifts, squares = influence @ np.array([signs(week) for week in weeks]), influence @ influence
-            variances = np.maximum(len(weeks) * squares - shifts**2, 1e-12 * squares) / (len(weeks) - 1)
-            return np.abs(shifts) / np.sqrt(variances)
+        def statistics(numbers: np.ndarray, influence: np.ndarray) -> np.ndarray:
+            terms = influence[:, None] * np.array([draws(block) for block in numbers])
+            return np.abs(terms.sum(axis=0)) / np.sqrt(len(terms) * terms.var(axis=0, ddof=1))
 
         for batch in batches:
-            yield batch[["model_id"]].assign(t=list(map(statistics, batch["week"], batch["influence"])))
+            yield batch[["model_id", "blocks"]].assign(t=list(map(statistics, batch["block"], batch["influence"])))
 
-    histories = weeks.groupBy("model_id").agg(F.collect_list(F.struct("week", "influence")).alias("history"))
-    histories = histories.select("model_id", "history.week", "history.influence")
-    return histories.mapInPandas(resample, "model_id string, t array<double>")
+    histories = blocks.groupBy("model_id").agg(F.collect_list(F.struct("block", "influence")).alias("history"))
+    histories = histories.select("model_id", F.size("history").alias("blocks"), "history.block", "history.influence")
+    return histories.mapInPandas(resample, "model_id string, blocks long, t array<double>")

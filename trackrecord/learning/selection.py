@@ -49,11 +49,20 @@ def walk_forward_model_selection(
     )
 
 
-def as_submissions(picks: DataFrame, model_id: str) -> DataFrame:
-    """The picks as the weekly submissions of a portfolio, ready for the jobs to analyse like any other."""
+def as_submissions(picks: DataFrame, model_id: str, first_seq: int = 0) -> DataFrame:
+    """The picks as the weekly submissions of a portfolio, ready for the jobs to analyse like any other.
+
+    ``seq`` rises with the weeks, above ``first_seq``. To add the rows to a table, pass its highest ``seq``.
+    """
     weights = F.map_from_entries(F.sort_array(F.collect_list(F.struct("model_id", "weight"))))
+    day = F.unix_date("week_start").cast("long")
     return picks.groupBy("week_start").agg(F.to_json(weights).alias("weights")).select(
-        F.lit(model_id).alias("model_id"), DAYS.time(F.unix_date("week_start")).alias("ts"), "weights"
+        (first_seq + day).alias("seq"),
+        F.lit(model_id).alias("model_id"),
+        DAYS.time(day).alias("ts"),
+        F.lit(0.0).alias("delay"),
+        F.lit("{}").alias("positions"),
+        "weights",
     )
 
 

@@ -44,14 +44,19 @@ def correlated_models(returns: DataFrame, threshold: float = 0.9, min_periods: i
     folded_ones = np.zeros(_FOLDED_LENGTH)
     for cell, value in _fold(returns.select("ts").distinct().withColumn("value", F.lit(1.0)), [], ["ts"]).collect():
         folded_ones[cell] = value
-    pairs = _similar_pairs(returns.withColumnRenamed("ret", "value"), ["ts"], profiles, folded_ones, threshold)
+    pairs = _similar_pairs(returns.withColumnRenamed("ret", "value"), ["ts"], profiles, folded_ones, threshold, times)
     return pairs.withColumnRenamed("similarity", "correlation")
 
 
 def _similar_pairs(
-    cells: DataFrame, axes: Sequence[str], profiles: DataFrame, folded_ones: np.ndarray, threshold: float
+    cells: DataFrame,
+    axes: Sequence[str],
+    profiles: DataFrame,
+    folded_ones: np.ndarray,
+    threshold: float,
+    length: int = 0,
 ) -> DataFrame:
-    """The pairs among ``profiles`` whose vectors, less their ``mean``, have at least that cosine."""
+    """The pairs among ``profiles`` whose vectors of ``length``, less their ``mean``, have at least that cosine."""
     members = materialize(_with_shape(cells, axes, profiles.where(F.col("norm") > 0)))
     # Of models that are the same up to scale, one is searched for all, however many they are.
     searched = materialize(latest(members, ["shape"], ["model_id"]))
@@ -62,7 +67,7 @@ def _similar_pairs(
     bits = max(searched.count().bit_length() + 2, 12)
     bands = math.ceil(-math.log(MISS_RATE) / agreement**bits)
     signed = materialize(_signatures(_fold(cells, ["shape"], axes), searched, folded_ones, bits, bands))
-    scored = _exact_cosines(materialize(_candidates(signed, agreement)), cells, axes)
+    scored = _exact_cosines(materialize(_candidates(signed, agreement)), cells, axes, length)
 
     with_itself = searched.selectExpr("shape AS a", "shape AS b", "1D AS similarity")
     pairs = materialize(scored.where(F.col("similarity") >= threshold).unionByName(with_itself))
@@ -74,8 +79,8 @@ def _similar_pairs(
 
 
 def _with_shape(cells: DataFrame, axes: Sequence[str], profiles: DataFrame) -> DataFrame:
-    """Add to each profile its ``shape``: a hash of its vector at unit length, to 12 decimals."""
-    unit = F.floor(F.col("value") / F.col("norm") * 1e12 + 0.5)
+    """Add to each profile its ``shape``: a hash of its centred vector at unit length, to 12 decimals."""
+    unit = F.floor((F.col("value") - F.col("mean")) / F.col("norm") * 1e12 + 0.5)
     described = join_lookup(cells, profiles, ["model_id"]).groupBy(profiles.columns)
     return described.agg(F.bit_xor(F.xxhash64(*axes, unit)).alias("shape"))
 
@@ -120,13 +125,17 @@ def _candidates(signed: DataFrame, agreement: float) -> DataFrame:
     shared = materialize(join_lookup(filed, filed.groupBy(*bucket).count().where("count > 1"), bucket, "left_semi"))
     met = salted_join(shared, shared.withColumnRenamed("a", "b"), bucket)
     close = met.where(f"a.shape < b.shape AND {differences} <= {most_differences}")
-    return close.selectExpr("a.shape AS a", "b.shape AS b", "a.mean AS mean_a", "a.norm * b.norm AS scale").distinct()
+    return close.selectExpr(
+        "a.shape AS a", "b.shape AS b", "a.mean AS mean_a", "b.mean AS mean_b", "a.norm * b.norm AS scale"
+    ).distinct()
 
 
-def _exact_cosines(candidates: DataFrame, cells: DataFrame, axes: Sequence[str]) -> DataFrame:
-    """The centred dot product is the sum, over the cells of ``b`` alone, of its value times ``a``'s centred one."""
+def _exact_cosines(candidates: DataFrame, cells: DataFrame, axes: Sequence[str], length: int) -> DataFrame:
+    """Sum over the cells of ``b`` alone. As ``a``'s centred values add up to 0, that also gives its sum elsewhere."""
     cells = join_lookup(cells, candidates.select(F.explode(F.array("a", "b")).alias("shape")).distinct(), ["shape"])
     terms = salted_join(cells.selectExpr("shape AS b", *axes, "value AS y"), candidates, ["b"]).join(
         cells.selectExpr("shape AS a", *axes, "value AS x").hint("merge"), ["a", *axes], "left"
     )
-    return terms.groupBy("a", "b").agg(F.expr("sum(y * (coalesce(x, 0) - mean_a)) / max(scale) AS similarity"))
+    x, y = F.expr("coalesce(x, 0) - mean_a"), F.expr("y - mean_b")
+    elsewhere = F.when(F.count("*") < length, F.max("mean_b") * F.sum(x)).otherwise(0.0)
+    return terms.groupBy("a", "b").agg(((F.sum(x * y) + elsewhere) / F.max("scale")).alias("similarity"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackrecord.operators.components import connected_components
-from trackrecord.operators.joins import join_lookup
+from trackrecord.operators.joins import Lookup, join_lookup, salted_join
 from trackrecord.session import concurrently
 from trackrecord.sources.scratch import materialize, materialize_step
 
@@ -58,8 +58,8 @@ def resolve_positions(links: DataFrame, positions: DataFrame) -> tuple[DataFrame
     """
     size = links.count()
     for step in count():
-        marked = _with_onward_link(links)
-        taken = marked.where("NOT forks").join(positions.withColumnRenamed("model_id", "child_id"), "child_id")
+        marked, offered = _with_onward_link(links), positions.withColumnRenamed("model_id", "child_id")
+        taken = salted_join(marked.where("NOT forks"), offered, ["child_id"])
         held = positions.unionByName(taken.selectExpr("model_id", "symbol", "weight * pos AS pos"))
         positions, links = concurrently(
             links.sparkSession,
@@ -87,8 +87,9 @@ def cycle_members(links: DataFrame) -> DataFrame:
         marks = _first_reachable(both_ways).groupBy("name").agg(
             F.struct(F.max_by("label", "downward"), F.min_by("label", "downward")).alias("mark")
         )
-        marked = remaining.join(marks.withColumnRenamed("name", "model_id"), "model_id")
-        alike = marked.join(marks.withColumnRenamed("name", "child_id"), ["child_id", "mark"], "left_semi")
+        parents = Lookup(marks.withColumnRenamed("name", "model_id"))
+        marked = parents.join(remaining, ["model_id"])
+        alike = join_lookup(marked, parents.table.toDF("child_id", "mark"), ["child_id", "mark"], "left_semi")
         remaining = materialize_step(alike.drop("mark"), step)
         size, before = remaining.count(), size
         if size in (0, before):
@@ -106,7 +107,7 @@ def _first_reachable(edges: DataFrame) -> DataFrame:
     labels = names.withColumn("label", F.col("name"))
     for step in count():
         sources = edges.unionByName(labels.selectExpr("downward", "name", "label AS other"))
-        offers = sources.join(labels.withColumnRenamed("name", "other"), ["downward", "other"]).drop("other")
+        offers = join_lookup(sources, labels.withColumnRenamed("name", "other"), ["downward", "other"]).drop("other")
         choices = labels.withColumn("held", F.col("label")).unionByName(offers, allowMissingColumns=True)
         first = F.min_by("label", F.struct(F.xxhash64("label"), "label"))
         state = choices.groupBy("downward", "name").agg(first.alias("label"), F.max("held").alias("held"))
@@ -142,7 +143,8 @@ def path_totals(links: DataFrame) -> DataFrame:
         longest = totals.where("longest")
         if longest.isEmpty():
             break
-        joined = longest.alias("head").join(totals.alias("tail"), F.expr("head.member_id = tail.model_id"))
+        heads = longest.selectExpr("member_id AS via", "struct(*) AS head")
+        joined = salted_join(heads, totals.selectExpr("model_id AS via", "struct(*) AS tail"), ["via"])
         extended = joined.selectExpr(
             "head.model_id",
             "tail.member_id",
@@ -166,7 +168,7 @@ def distances(links: DataFrame, last_links: DataFrame) -> DataFrame:
     found = materialize(last_links.selectExpr("model_id", "child_id AS target_id", "1D AS distance"))
     links = links.selectExpr("model_id", "child_id", "1D AS weight")
     for step in count():
-        reported = links.join(found.withColumnRenamed("model_id", "child_id"), "child_id")
+        reported = salted_join(links, found.withColumnRenamed("model_id", "child_id"), ["child_id"])
         offers = found.withColumn("known", F.col("distance")).unionByName(
             reported.selectExpr("model_id", "target_id", "weight + distance AS distance"), allowMissingColumns=True
         )

@@ -63,14 +63,15 @@ def salted_join(rows: DataFrame, repeated: DataFrame, on: Sequence[str]) -> Data
     are dealt among them by their hash, and its rows of ``repeated``, the smaller side, are copied to each.
     """
     on, width = list(on), shuffle_partitions(rows.sparkSession)
-    left, right = (side.groupBy(*on).agg(F.count("*").alias(name)) for side, name in [(rows, "_n"), (repeated, "_m")])
+    sides = rows.select(*on, F.lit(True).alias("_left")).union(repeated.select(*on, F.lit(False)))
+    counted = sides.groupBy(*on).agg(F.count_if("_left").alias("_n"), F.count_if(~F.col("_left")).alias("_m"))
     tasks = F.least(F.ceil(F.col("_n") / ROWS_PER_TASK * F.col("_m")), "_n", F.lit(width))
-    busy = materialize(left.join(right, on).where(tasks > 1).select(*on, (_LANES_PER_TASK * tasks).alias("_lanes")))
-    if not busy.isEmpty():
+    busy = Lookup(counted.where(tasks > 1).select(*on, (_LANES_PER_TASK * tasks).alias("_lanes")))
+    if busy.count:
         lanes = F.coalesce("_lanes", F.lit(1))
         dealt, copied = F.pmod(F.xxhash64(*rows.columns), lanes), F.explode(F.sequence(F.lit(0), lanes - 1))
-        rows = join_lookup(rows, busy, on, "left").withColumn("_lane", dealt).drop("_lanes")
-        repeated = join_lookup(repeated, busy, on, "left").withColumn("_lane", copied).drop("_lanes")
+        rows = busy.join(rows, on, "left").withColumn("_lane", dealt).drop("_lanes")
+        repeated = busy.join(repeated, on, "left").withColumn("_lane", copied).drop("_lanes")
         on.append("_lane")
     return rows.repartition(width, *on).join(repeated.repartition(width, *on).hint("merge"), on).drop("_lane")
 
@@ -81,8 +82,8 @@ def along_times(entities: DataFrame, times: DataFrame) -> DataFrame:
     Each entity is listed under every week that has times, and joined to those by the week. So the work is
     divided along both sides, and nothing is produced that is not part of the result.
     """
-    weekly = materialize(times.withColumn("_week", bucket_of("ts", WEEK)))
-    weeks = np.array([week for (week,) in weekly.select("_week").distinct().collect()], np.int64)
+    weekly, weeks = materialize_measured(times.withColumn("_week", bucket_of("ts", WEEK)), F.collect_set("_week"))
+    weeks = np.array(sorted(weeks), np.int64)
     listed = materialize(entities).withColumn("_week", F.explode(F.lit(weeks)))
     return salted_join(listed, weekly, ["_week"]).drop("_week")
 

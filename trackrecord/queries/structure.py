@@ -32,7 +32,7 @@ def _graph(spark: SparkSession, data_dir: str, clock: datetime) -> structure.Por
 
 
 def portfolio_look_through(spark: SparkSession, data_dir: str, clock: datetime = AS_OF) -> DataFrame:
-    """Portfolios resolved to their final coin holdings at any depth. Circular ones are logged and left out."""
+    """Portfolios resolved to their final coin holdings at any depth. Circular ones are reported and left out."""
     return _graph(spark, data_dir, clock).final_holdings()
 
 

@@ -11,12 +11,10 @@ from trackrecord.functions.times import within
 from trackrecord.markets import Market
 from trackrecord.operators import graph, submissions
 from trackrecord.operators.joins import join_lookup
-from trackrecord.sources.scratch import materialize
+from trackrecord.sources.scratch import materialize, new_folder, write_table
 
 log = logging.getLogger(__name__)
 
-_NAMES_IN_LOG = 20
-
 
 class PortfolioGraph:
     """Every model's latest snapshot at ``as_of``, whatever its age. Each non-zero weight is a link."""
@@ -53,12 +51,17 @@ class PortfolioGraph:
             .withColumn("height", F.when(F.col("children") == 0, 0).otherwise(F.col("height")))
         )
 
-    def final_holdings(self) -> DataFrame:
-        """Each portfolio's ``own`` and final position per symbol. ``circular_models`` are logged and left out."""
+    def final_holdings(self, report_folder: str | None = None) -> DataFrame:
+        """Each portfolio's ``own`` and final position per symbol.
+
+        The ``circular_models`` are left out. All of them are written to a new ``report_folder``, which is logged.
+        """
         own = materialize(submissions.held_positions(self.snapshots).drop("ts"))
         held, circular = graph.resolve_positions(self.links, own)
-        if named := [model_id for (model_id,) in circular.orderBy("model_id").take(_NAMES_IN_LOG)]:
-            log.warning("Left out %d models whose weights lead to a cycle, such as %s", circular.count(), named)
+        report_folder = report_folder or new_folder(own.sparkSession, "circular-models")
+        circular = write_table(circular, report_folder)
+        if count := circular.count():
+            log.warning("Left out %d models whose weights lead to a cycle; they are listed in %s", count, report_folder)
         portfolios = self.links.select("model_id").distinct().join(circular, "model_id", "left_anti")
         resolved = join_lookup(held, portfolios, ["model_id"])
         resolved = resolved.join(own.withColumnRenamed("pos", "own"), ["model_id", "symbol"], "left")

@@ -1,14 +1,15 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import json
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_STEPS_PER_TABLE = 6
+_STEPS_PER_TABLE = 3
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,11 +41,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_measured(rows: DataFrame, *measures: Column) -> tuple:
     """``materialize(rows)``, followed by the values of some aggregates that are taken in the same pass."""
-    observation = Observation()
-    named = {f"measure_{number}": measure for number, measure in enumerate(measures)}
-    stored = materialize(rows.observe(observation, *(measure.alias(name) for name, measure in named.items())))
-    values = observation.get
-    return stored, *(values[name] for name in named)
+    observed = rows.observe("measures", *(measure.alias(f"m{number}") for number, measure in enumerate(measures)))
+    stored = materialize(observed)
+    # Read from the finished plan. An Observation would leave the session unserialisable, which breaks MLlib models.
+    values = json.loads(observed._jdf.queryExecution().observedMetrics().apply("measures").json())
+    return stored, *values.values()
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -61,8 +62,8 @@ def materialize_step(rows: DataFrame, step: int) -> DataFrame:
     return materialize(rows) if (step + 1) % _STEPS_PER_TABLE else write_table(rows)
 
 
-def write_table(rows: DataFrame) -> DataFrame:
+def write_table(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """``materialize`` by way of a Parquet table, which is more compact and can be read a column at a time."""
-    folder = new_folder(rows.sparkSession, "table")
+    folder = folder or new_folder(rows.sparkSession, "table")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
