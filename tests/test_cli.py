@@ -6,6 +6,7 @@ from tests.support import crypto_bars_of, series_by, submissions_of
 from tests.test_crypto_job import BARS, CLOCK, RETURNS, SUBMISSIONS
 from trackrecord.cli import main
 from trackrecord.markets import CRYPTO
+from trackrecord.operators.submissions import parse_payloads, snapshots
 from trackrecord.plans.backfill import backfill_store
 from trackrecord.plans.ingest import bar_store, snapshot_store
 from trackrecord.sources.store import return_store
@@ -78,3 +79,23 @@ def test_a_parameter_that_a_query_lacks_is_refused(spark, tmp_path):
     command = shell_in(spark, tmp_path)
     with pytest.raises(SystemExit, match="list_models takes no model_id"):
         command("query list_models ./ --model-id a")
+
+
+def test_inputs_as_they_come_upstream_end_in_views_and_panels(spark, tmp_path):
+    command = shell_in(spark, tmp_path)
+    typed = parse_payloads(snapshots(submissions_of(spark, SUBMISSIONS)))
+    typed.write.parquet(str(tmp_path / "crypto_submissions.parquet"))
+    typed.drop("seq").withColumnRenamed("ts", "timestamp").write.parquet(str(tmp_path / "maps"))
+    bars = crypto_bars_of(spark, BARS).selectExpr("cl", "'unused' AS note", "epoch_s AS timestamp", "symbol")
+    bars.write.csv(str(tmp_path / "closes"), header=True)
+    for _ in range(2):
+        command(
+            f"run crypto {STORES} --clock {CLOCK.isoformat()} --views upstream"
+            " --submissions ./maps --submissions-column ts=timestamp --submissions-absent seq"
+            " --bars ./closes --bars-kind csv --bars-option header=true --bars-column epoch_s=timestamp"
+            " --bars-absent seq op hi lo volume"
+        )
+    assert series_by(spark.sql("SELECT * FROM upstream_returns"), "model_id", "ret") == RETURNS
+    command("dashboard crypto symbol_volumes ./ --start 2024-01-10T00:10 --output ./panel")
+    panel = spark.read.parquet(str(tmp_path / "panel"))
+    assert series_by(panel, "symbol", "cum_vol") == {"BTC": [1, 1], "ETH": [0.5, 0.5]}

@@ -12,7 +12,7 @@ from trackrecord.plans.analysis import CryptoAnalysis, MissingBarsError
 from trackrecord.plans.jobs import Job, Locations
 from trackrecord.reports import dashboard
 from trackrecord.sources.files import Folder
-from trackrecord.sources.inputs import Source
+from trackrecord.sources.inputs import MissingColumnsError, Source
 
 pytestmark = pytest.mark.usefixtures("overlapping")
 
@@ -175,3 +175,39 @@ def test_a_restarted_loop_finishes_a_half_written_run_and_keeps_final_rows(spark
     assert stored["run_ts"].dt.minute.tolist() == [10, 15, 15]
     assert series_by(job.positions.read(), "model_id", "pos") == {"a": [2, 2, 2]}
     assert getattr(job, failing_store).version().number == 2
+
+
+def test_every_symbol_without_bars_is_reported(spark):
+    symbols = [f"S{number:03}" for number in range(150)]
+    with pytest.raises(MissingBarsError, match="150 symbol") as raised:
+        returns_by_model(spark, analysis_of(spark, [("a", "2024-01-10 00:00", dict.fromkeys([*symbols, "BTC"], 1))]))
+    assert sorted(symbol for (symbol,) in spark.read.parquet(raised.value.folder).collect()) == symbols
+
+
+def test_a_child_that_nets_to_zero_passes_nothing_on(spark):
+    rows = [
+        ("leaf", "2024-01-10 00:15", {"X": -0.75}),
+        ("mid", "2024-01-10 00:15", {"X": 0.125}, {"leaf": 1}),
+        ("hedged", "2024-01-10 00:15", {"X": 0.625}, {"mid": 1}),
+        ("top", "2024-01-10 00:15", None, {"hedged": 0.1}),
+    ]
+    held = analysis_of(spark, rows).positions().where("symbol = 'X'")
+    assert series_by(held, "model_id", "pos") == {"leaf": [0, -0.75], "mid": [0, -0.625]}
+
+
+def test_targets_start_from_zero_and_are_priced_only_at_complete_times(spark):
+    analysis = analysis_of(spark, SUBMISSIONS[:3])
+    assert series_by(analysis.targets(), "symbol", "pos") == {"BTC": [0, 1, 1, 0, 0], "ETH": [0, 0, 0, -0.5, -0.5]}
+    priced = analysis.priced_positions(crypto_bars_of(spark, WITH_GAP))
+    assert series_by(priced, "symbol", "ret") == {"BTC": [0.1], "ETH": [-0.25]}
+
+
+@pytest.mark.parametrize(("column", "kind"), [("seq", "parquet"), ("volume", "json")])
+def test_bars_that_lack_a_column_are_refused_unless_that_is_declared(spark, tmp_path, column, kind):
+    job, bars = job_in(spark, tmp_path), Source(str(tmp_path / "narrow"), kind)
+    crypto_bars_of(spark, BARS + BARS).drop(column).write.format(kind).save(bars.location)
+    with pytest.raises(MissingColumnsError, match=f"no column {column}"):
+        replace(job, locations=replace(job.locations, bars=bars)).run(CLOCK)
+    assert job.positions.version().number == job.returns.version().number == 0
+    replace(job, locations=replace(job.locations, bars=replace(bars, absent=[column]))).run(CLOCK)
+    assert series_by(job.returns.read(), "model_id", "ret") == RETURNS

@@ -49,13 +49,11 @@ def test_calendar_is_utc_and_weeks_start_on_monday(spark):
 
 def test_executable_time_is_never_early_and_survives_any_delay(spark):
     ts = utc("2024-01-01 00:00")
-    delays = [10.0000006, -100.0, -1e300, math.nan, math.inf, None, 1e300]
-    *usual, never = evaluate_times(
-        spark,
-        *[times.executable_time(times.instant(ts), F.lit(delay).cast("double"), 4 * times.MINUTE) for delay in delays],
-    )
-    assert [(time - ts).total_seconds() for time in usual] == [250.000001, 140, 0, 240, 240, 240]
-    assert never.year > 3000
+    delays = [10.0000006, -100.0, -1e300, math.nan, math.inf, None, 4e10, 9e10 + 0.5, 1e13, 1e300]
+    delays = [F.lit(delay).cast("double") for delay in delays]
+    traded = [times.executable_time(times.instant(ts), delay, 4 * times.MINUTE) for delay in delays]
+    waits = evaluate(spark, *[(F.unix_micros(time) - times.micros(ts)) / 1e6 for time in traded])
+    assert waits == [250.000001, 140, 0, 240, 240, 240, 4e10 + 240, 9e10 + 240.5, None, None]
 
 
 def test_only_one_trailing_quote_is_stripped(spark):

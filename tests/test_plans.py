@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trackrecord.functions.times import DAY
 from trackrecord.markets import CRYPTO, STOCK
-from trackrecord.operators import joins, timeline
+from trackrecord.operators import graph, joins, timeline
 from trackrecord.operators.equity import with_equity
 from trackrecord.plans.analysis import analyse
 from trackrecord.queries.catalog import QUERIES
@@ -103,3 +103,21 @@ def test_a_model_with_a_third_of_all_rows_is_spread_over_tasks(spark, monkeypatc
     )
     placed = OPERATORS[name](rows).withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
     assert placed[placed["model_id"] == "busy"]["task"].value_counts(normalize=True).max() < 0.4
+
+
+def test_a_small_universe_reaches_the_bar_source_as_a_filter(spark, awkward_dir, capsys, monkeypatch):
+    tables = Tables(spark, awkward_dir, CRYPTO)
+    monkeypatch.setattr("trackrecord.plans.analysis.materialize", lambda rows: rows)
+    bars = analyse(tables.submissions(), AS_OF, CRYPTO).universe_bars(tables.bars())
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(epoch_s.*In\(symbol", plan_of(bars, capsys))
+
+
+def test_the_paths_through_a_child_with_a_third_of_all_links_are_spread_over_tasks(spark, monkeypatch):
+    joined = []
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 1000)
+    monkeypatch.setattr(graph, "salted_join", lambda *sides: joined.append(joins.salted_join(*sides)) or joined[-1])
+    links = spark.range(300).selectExpr(
+        "if(id % 3 = 0, 'hub', 'p' || id) AS model_id", "if(id % 3 = 1, 'hub', 'c' || id) AS child_id", "1D AS weight"
+    )
+    assert graph.path_totals(links).count() == 300 + 100 * 100
+    assert max(rows for _, rows in joined[0].groupBy(F.spark_partition_id()).count().collect()) < 4000

@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import assert_same_rows, crypto_bars_of, submissions_of, utc
 from trackrecord import schemas
+from trackrecord.operators.submissions import flatten
 from trackrecord.sources import scratch
 from trackrecord.sources.inputs import FILE_KINDS, BarSource, Source, scan_bar_sources, scan_submissions
 from trackrecord.sources.replay import arrival_loads
@@ -69,3 +70,14 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(cluster)
+
+
+@pytest.mark.parametrize("keep_maps", [False, True])
+def test_map_payloads_give_the_entries_of_json_text(spark, tmp_path, keep_maps):
+    rows, view = submissions_of(spark, SUBMITTED), f"map_payloads_{keep_maps}"
+    maps = "map('X', double(seq), 'Y', double('NaN'), 'Z', NULL) AS positions", "CAST(NULL AS map<string, int>) weights"
+    typed = rows.selectExpr("seq", "model_id", "ts", "delay", *maps)
+    typed.write.parquet(str(tmp_path / "rows"))
+    typed.createOrReplaceTempView(view)
+    for source in Source(str(tmp_path / "rows")), Source(view, "table"):
+        assert_same_rows(flatten(source.read(spark, schemas.SUBMISSIONS, keep_maps=keep_maps)), flatten(rows))

@@ -131,8 +131,15 @@ def test_compaction_merges_and_orders_files_once(spark, awkward_dir, fragmented,
     for path in fragmented.read().inputFiles():
         stored = pq.ParquetFile(urlparse(path).path).read(["ts", "model_id"])
         assert stored.equals(stored.sort_by([("ts", "ascending"), ("model_id", "ascending")]))
-    again = to_pandas(compact(fragmented, target_file_bytes))
-    assert (again["files_after"] <= again["files_before"]).all()
+    version = fragmented.version()
+    compact(fragmented, target_file_bytes)
+    assert fragmented.version() == version
+
+
+def test_files_of_over_half_the_target_size_are_merged_too(spark, fragmented):
+    part, sizes = max(fragmented.file_sizes().items(), key=lambda item: sum(item[1]))
+    compact(fragmented, int(sum(sizes) / len(sizes) / 0.6))
+    assert len(fragmented.file_sizes()[part]) < len(sizes)
 
 
 def test_a_stopped_compaction_loses_nothing_and_a_rerun_does_the_rest(spark, awkward_dir, fragmented, monkeypatch):

@@ -127,3 +127,7 @@ def test_refresh_waits_for_bars_and_restates_on_corrections(spark, tmp_path):
     assert returns_after(submissions.where("seq = 1"), bars) == {"a": [0.1]}
     assert returns_after(submissions, bars) == {"a": [0.2]}
     assert series_by(job.positions.read(), "model_id", "pos") == {"a": [0, 2, 2]}
+
+    positions = job.positions.version()
+    assert returns_after(submissions.limit(0), bars.where("seq = 2").replace({2: 3, 110: 120})) == {"a": [0.4]}
+    assert job.positions.version() == positions

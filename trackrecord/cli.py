@@ -4,9 +4,10 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime, timedelta, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from trackrecord.markets import CRYPTO, MARKETS
 from trackrecord.plans import ingest, upkeep
@@ -14,10 +15,11 @@ from trackrecord.plans.analysis import MissingBarsError
 from trackrecord.plans.backfill import backfill, backfill_store
 from trackrecord.plans.jobs import Job, Locations, wall_clock
 from trackrecord.queries.catalog import QUERIES
+from trackrecord.reports.dashboard import PANELS, Dashboard
 from trackrecord.session import build_session
-from trackrecord.sources.inputs import SOURCE_KINDS, Source, scan_submissions
+from trackrecord.sources.inputs import SOURCE_KINDS, MissingColumnsError, Source, scan_submissions
 from trackrecord.sources.store import Store
-from trackrecord.sources.tables import STORES
+from trackrecord.sources.tables import STORES, Tables
 from trackrecord.streaming.activity import ActivitySessions, SubmissionRates
 from trackrecord.streaming.alerts import DrawdownAlerts
 from trackrecord.streaming.bars import ForwardReturns, HourlyBars, PricedPositions
@@ -43,7 +45,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger("trackrecord").setLevel(options.log_level)
     try:
         options.command(spark or build_session(options.master, dict(options.conf)), options)
-    except MissingBarsError as error:
+    except (MissingBarsError, MissingColumnsError) as error:
         raise SystemExit(str(error)) from error
 
 
@@ -73,8 +75,8 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
 
 def _backfill(spark: SparkSession, options: Namespace) -> None:
     """Rebuild crypto returns for a range of dates, resuming after a stop."""
-    submissions = scan_submissions(spark, _source(options.submissions, options))
-    bars = _source(options.bars, options).read(spark, CRYPTO.bar_schema)
+    submissions = scan_submissions(spark, _input("submissions", options))
+    bars = _input("bars", options).read(spark, CRYPTO.bar_schema)
     store = backfill_store(spark, options.returns)
     backfill(submissions, bars, store, _clock(options), options.first_date, options.last_date)
 
@@ -113,7 +115,18 @@ def _query(spark: SparkSession, options: Namespace) -> None:
     given = {name: value for name in ("clock", "start", "end", "model_id") if (value := getattr(options, name))}
     if unknown := given.keys() - inspect.signature(query).parameters.keys():
         raise SystemExit(f"{options.name} takes no {', '.join(sorted(unknown))}")
-    result = query(spark, options.data_dir, **given)
+    _deliver(query(spark, options.data_dir, **given), options)
+
+
+def _dashboard(spark: SparkSession, options: Namespace) -> None:
+    """Show one panel of a market's dashboard. The time range is open unless it is given."""
+    tables = Tables(spark, options.data_dir, MARKETS[options.market])
+    bounds = (None, None) if options.panel == "models" else (options.start, options.end)
+    stored = tables.positions(*bounds), tables.returns(*bounds)
+    _deliver(Dashboard(*stored, tables.submissions(), options.model_id, *bounds).panel(options.panel), options)
+
+
+def _deliver(result: DataFrame, options: Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -121,8 +134,13 @@ def _query(spark: SparkSession, options: Namespace) -> None:
 
 
 def _job(spark: SparkSession, options: Namespace) -> Job:
-    inputs = _source(options.submissions, options), _source(options.bars, options)
-    return Job(spark, MARKETS[options.market], Locations(*inputs, options.positions, options.returns))
+    inputs = _input("submissions", options), _input("bars", options)
+    market = MARKETS[options.market]
+    if options.execution_delay is not None:
+        if market is not CRYPTO:
+            raise SystemExit("Only the crypto job takes an execution delay")
+        market = replace(market, execution_delay=options.execution_delay)
+    return Job(spark, market, Locations(*inputs, options.positions, options.returns, options.views))
 
 
 def _store(spark: SparkSession, options: Namespace) -> Store:
@@ -133,6 +151,13 @@ def _source(location: str, options: Namespace) -> Source:
     return Source(location, options.kind, dict(options.option), dict(options.column))
 
 
+def _input(name: str, options: Namespace) -> Source:
+    """One of a job's two inputs. Its own settings go before those for both."""
+    own = {part: getattr(options, f"{name}_{part}") for part in ("kind", "option", "column", "absent")}
+    settings = dict(options.option + own["option"]), dict(options.column + own["column"])
+    return Source(getattr(options, name), own["kind"] or options.kind, *settings, own["absent"])
+
+
 def _clock(options: Namespace) -> datetime:
     return options.clock or datetime.now(timezone.utc)
 
@@ -159,8 +184,14 @@ def _parser() -> ArgumentParser:
     reading.add_argument("--kind", choices=SOURCE_KINDS, default="parquet", help="the kind of the inputs")
     reading.add_argument("--option", help="an option for reading the inputs", **settings)
     reading.add_argument("--column", help="a column that the inputs name differently, such as seq=id", **settings)
-    inputs.add_argument("--submissions", required=True, help="location of the raw submissions")
-    inputs.add_argument("--bars", required=True, help="location of the raw bars")
+    for name in ("submissions", "bars"):
+        inputs.add_argument(f"--{name}", required=True, help=f"location of the raw {name}")
+        inputs.add_argument(f"--{name}-kind", choices=SOURCE_KINDS, help=f"--kind for the {name} alone")
+        inputs.add_argument(f"--{name}-option", help=f"--option for the {name} alone", **settings)
+        inputs.add_argument(f"--{name}-column", help=f"--column for the {name} alone", **settings)
+        inputs.add_argument(f"--{name}-absent", nargs="+", default=[], metavar="COLUMN", help="columns that they lack")
+    stores.add_argument("--views", metavar="PREFIX", help="keep the catalog views PREFIX_positions and PREFIX_returns")
+    stores.add_argument("--execution-delay", type=_seconds, help="trade each target this many seconds after it arrived")
     inputs.add_argument("--returns", required=True, help="folder of the return store")
     stores.add_argument("--positions", required=True, help="folder of the position store")
     clock.add_argument("--clock", type=datetime.fromisoformat, help="the time of the run")
@@ -201,9 +232,12 @@ def _parser() -> ArgumentParser:
 
     query = add(_query, clock)
     query.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
-    query.add_argument("data_dir", help="folder with the <market>_<table>.parquet tables")
-    query.add_argument("--start", type=datetime.fromisoformat)
-    query.add_argument("--end", type=datetime.fromisoformat)
-    query.add_argument("--model-id")
-    query.add_argument("--output", help="new folder for the result; without it, the first rows are shown")
+    panel = add(_dashboard, market)
+    panel.add_argument("panel", choices=PANELS)
+    for report in query, panel:
+        report.add_argument("data_dir", help="folder with the <market>_<table>.parquet tables")
+        report.add_argument("--start", type=datetime.fromisoformat)
+        report.add_argument("--end", type=datetime.fromisoformat)
+        report.add_argument("--model-id")
+        report.add_argument("--output", help="new folder for the result; without it, the first rows are shown")
     return parser

@@ -10,7 +10,7 @@ from datetime import date, datetime, time, timedelta, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trackrecord.functions.numbers import as_column, clip, finite, floor_div
+from trackrecord.functions.numbers import as_column, finite, floor_div
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 MICROSECOND = timedelta(microseconds=1)
@@ -23,9 +23,6 @@ WEEK = timedelta(weeks=1)
 
 PERIOD_KINDS = ("day", "week", "month")
 
-# Any longer reporting delay means "never", and would overflow a timestamp.
-_LONGEST_DELAY = 1000 * 365 * DAY
-
 
 def as_utc(moment: datetime) -> datetime:
     """The same instant in UTC."""
@@ -109,15 +106,23 @@ def calendar_periods(day: Column | str) -> Column:
 
 
 def arrival_time(ts: Column | str, delay: Column | str) -> Column:
-    """``ts`` plus ``delay`` seconds, to the nearest microsecond. A missing delay counts as 0."""
-    limit = _LONGEST_DELAY.total_seconds()
-    seconds = clip(F.coalesce(finite(delay), F.lit(0.0)), -limit, limit)
-    return F.timestamp_micros(F.unix_micros(ts) + F.floor(seconds * micros(SECOND) + 0.5))
+    """``ts`` plus ``delay`` seconds, to the nearest microsecond, or null if no timestamp can hold that.
+
+    A missing delay counts as 0.
+    """
+    seconds = F.coalesce(finite(delay), F.lit(0.0))
+    whole, fraction = F.floor(seconds), F.floor((seconds - F.floor(seconds)) * micros(SECOND) + 0.5)
+    distance = F.try_add(F.try_multiply(whole, F.lit(micros(SECOND))), fraction)
+    return F.timestamp_micros(F.try_add(F.unix_micros(ts), distance))
 
 
 def executable_time(ts: Column | str, delay: Column | str, execution_delay: timedelta) -> Column:
-    """When a target could be traded: ``execution_delay`` after it arrived, but never before ``ts``."""
-    return F.greatest(shifted(arrival_time(ts, delay), execution_delay), ts)
+    """When a target could be traded: ``execution_delay`` after it arrived, but never before ``ts``.
+
+    Null if that is later than any timestamp.
+    """
+    relevant = F.greatest(F.coalesce(finite(delay), F.lit(0.0)), F.lit(-execution_delay.total_seconds()))
+    return F.timestamp_micros(F.try_add(F.unix_micros(arrival_time(ts, relevant)), F.lit(micros(execution_delay))))
 
 
 @dataclass(frozen=True)

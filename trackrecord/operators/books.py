@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from trackrecord.functions.times import WEEK, instant
 from trackrecord.operators.joins import along_times, join_lookup, salted_join
+from trackrecord.operators.keyed import latest
 from trackrecord.operators.portfolios import equal_weight_positions
 from trackrecord.operators.submissions import held_entries
 from trackrecord.operators.timeline import with_neighbours
 from trackrecord.schemas import PAYLOADS, POSITION, SERIES
+from trackrecord.sources.scratch import materialize
 
 # How much of one series a window holds when trades are derived.
 SERIES_BUCKET = WEEK
@@ -67,6 +69,30 @@ def with_position_diff(positions: DataFrame) -> DataFrame:
     return paired.select(*positions.columns, change.alias("pos_diff"))
 
 
+def position_rows(books: Books, all_series: bool = False) -> DataFrame:
+    """``with_position_diff(zero_fill(books))`` with one shuffle of the dense rows and no sort of them.
+
+    Only the snapshot times are ordered. Each entry is then filed twice: as the position at its own time, and as the
+    previous position at the model's next time.
+    """
+    times = with_neighbours(books.times, ["model_id"], SERIES_BUCKET, previous=["ts"], following=["ts"])
+    times = materialize(times.selectExpr("model_id", "ts", "next_ts", "if(prev_ts IS NULL, NULL, 0D) AS before"))
+    cells = salted_join(times, materialize(stored_series(books.entries, times, all_series)), ["model_id"])
+    filed = books.entries.join(times.drop("before"), ["model_id", "ts"]).selectExpr(
+        *SERIES, "stack(2, ts, pos, NULL, next_ts, NULL, pos) AS (ts, pos, before)"
+    )
+    zeros = cells.selectExpr(*SERIES, "ts", "0D AS pos", "before")
+    merged = zeros.unionByName(filed.dropna(subset="ts")).groupBy(*ENTRY_COLUMNS[:-1])
+    return merged.agg(F.sum("pos").alias("pos"), F.expr("coalesce(sum(pos) - sum(before), 0) AS pos_diff"))
+
+
+def trades_since(positions: DataFrame, since: datetime) -> DataFrame:
+    """``with_position_diff`` from ``since`` on. Of the earlier rows, only each series' last is shuffled."""
+    recent = F.col("ts") >= instant(since)
+    opening = latest(positions.where(~recent), SERIES, ["ts"])
+    return trim_warm_up(with_position_diff(positions.where(recent).unionByName(opening)), since)
+
+
 def trim_warm_up(rows: DataFrame, update_from: datetime) -> DataFrame:
     """Keep the rows from ``update_from`` on. Applied after differencing, it leaves the first trade real."""
     return rows.where(F.col("ts") >= instant(update_from))
@@ -84,6 +110,13 @@ def priced_positions(entries: DataFrame, market_returns: DataFrame) -> DataFrame
     return priced.select("model_id", "ts", "symbol", "pos", "ret")
 
 
+def positions_with_returns(positions: DataFrame, market_returns: DataFrame, symbols_needed: int = 1) -> DataFrame:
+    """The positions at the ``priced_times``, each with its symbol's ``ret`` then, or 0 if it has none."""
+    timed = join_lookup(positions, priced_times(market_returns, symbols_needed), ["ts"])
+    priced = timed.join(market_returns.select("symbol", "ts", "ret").hint("merge"), ["symbol", "ts"], "left")
+    return priced.fillna(0.0, "ret").select("model_id", "ts", "symbol", "pos", "ret")
+
+
 def model_returns(books: Books, market_returns: DataFrame) -> DataFrame:
     """The sum of position times return for every snapshot at a time with any return, 0 if it is flat."""
     flat = join_lookup(books.times, priced_times(market_returns), ["ts"]).withColumn("ret", F.lit(0.0))

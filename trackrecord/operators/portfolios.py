@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackrecord.operators.joins import Lookup
+from trackrecord.operators.keyed import union_all
 from trackrecord.operators.submissions import held_positions
 from trackrecord.schemas import POSITION, SERIES, WEIGHT
 from trackrecord.sources.scratch import materialize
@@ -13,7 +15,7 @@ from trackrecord.sources.scratch import materialize
 def inherited_positions(
     weights: DataFrame, positions: DataFrame, when: Sequence[str] = ("ts",), values: Sequence[str] = ("pos",)
 ) -> DataFrame:
-    """What portfolios hold through their direct children: the sum of weight times child position.
+    """What portfolios hold through their direct children: a term of weight times position for each of them.
 
     Both inputs and the result are entries: ``model_id``, ``kind``, ``symbol``, the ``when`` columns on
     which times match, and the ``values`` columns. A weight's ``symbol`` is the child. An absent child
@@ -24,8 +26,8 @@ def inherited_positions(
     )
     # Entries are many times the size that Spark estimates from their files: never broadcast them.
     children = positions.withColumnRenamed("model_id", "child_id").hint("merge")
-    terms = [F.expr(f"sum(weight_{name} * {name}) AS {name}") for name in values]
-    return links.join(children, ["child_id", *when]).groupBy(*SERIES, *when).agg(*terms)
+    terms = [f"weight_{name} * {name} AS {name}" for name in values]
+    return links.join(children, ["child_id", *when]).selectExpr(*SERIES, *when, *terms)
 
 
 def look_through(
@@ -33,19 +35,41 @@ def look_through(
 ) -> DataFrame:
     """Add to each portfolio's own positions those of its children, their children and so on.
 
-    Weights are followed for ``depth`` levels, also along cycles. Each level passes on only what the level
-    before it added, so the work shrinks to the few portfolios nested that deep. ``entries`` is read once
-    per level; its weight rows are returned unchanged.
+    Starting from own positions, ``holdings = own + sum of weight * child's previous holdings`` is repeated ``depth``
+    times, also along cycles. A child's holdings are summed before they are weighted, so one that nets to exactly 0
+    passes on exactly 0. Models without weights never change and are not shuffled unless they are children, and all
+    passes but the last concern only portfolios that are children too. ``entries`` is read several times; its weight
+    rows are returned unchanged.
     """
-    weights = entries.where(F.col("kind") == WEIGHT)
-    added = entries.where(F.col("kind") == POSITION)
-    parts = entries.select(*SERIES, *when, *values)
-    for level in range(depth):
-        if level and added.isEmpty():
-            break
-        added = materialize(inherited_positions(weights, added, when, values))
-        parts = parts.unionByName(added)
-    return parts.groupBy(*SERIES, *when).agg(*[F.expr(f"sum({name}) AS {name}") for name in values])
+    entries, sums = entries.select(*SERIES, *when, *values), [F.expr(f"sum({name}) AS {name}") for name in values]
+    is_weight = F.col("kind") == WEIGHT
+    weights = entries.where(is_weight)
+    mentions = weights.selectExpr("stack(2, model_id, true, symbol, false) AS (model_id, weighs)").groupBy("model_id")
+    roles = Lookup(mentions.agg(F.max("weighs").alias("portfolio"), (~F.min("weighs")).alias("child")))
+    if not roles.count or not depth:
+        return entries
+    marked = roles.join(entries, ["model_id"], "left")
+
+    def own(role: str) -> DataFrame:
+        return marked.where(~is_weight).where(role).select(entries.columns)
+
+    # What no pass changes: own positions plus those of plain children, and the weights on other portfolios.
+    from_models = inherited_positions(weights, own("child AND NOT portfolio"), when, values)
+    constant = own("portfolio").unionByName(from_models).groupBy(*SERIES, *when).agg(*sums)
+    links = roles.join(weights.selectExpr("symbol AS model_id", "struct(*) AS link"), ["model_id"])
+    parts = constant, links.where("portfolio").select("link.*"), own("child AND portfolio")
+    tagged = union_all(rows.withColumn("part", F.lit(number)) for number, rows in enumerate(parts))
+    tagged = materialize(roles.join(tagged, ["model_id"], "left"))
+
+    def part(number: int, among: str) -> DataFrame:
+        return tagged.where(f"part = {number} AND {among}").select(entries.columns)
+
+    held = part(2, "child")
+    for among in [*["child"] * (depth - 1), "portfolio"]:
+        terms = part(0, among).unionByName(inherited_positions(part(1, among), held, when, values))
+        # One shuffle serves this sum and the next pass's join.
+        held = (terms.repartition("model_id", *when) if among == "child" else terms).groupBy(*SERIES, *when).agg(*sums)
+    return marked.where(is_weight | F.expr("portfolio IS NOT TRUE")).select(entries.columns).unionByName(held)
 
 
 def own_and_inherited(entries: DataFrame) -> DataFrame:

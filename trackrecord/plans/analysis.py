@@ -12,24 +12,31 @@ from trackrecord.functions.times import Grid, executable_time, floor_time, from_
 from trackrecord.markets import CryptoMarket, Market, StockMarket
 from trackrecord.operators import books, strips, submissions
 from trackrecord.operators.bars import clean_bars, coin_returns, session_returns
-from trackrecord.operators.joins import join_lookup
+from trackrecord.operators.joins import Lookup
 from trackrecord.operators.portfolios import look_through
 from trackrecord.operators.resample import held_spans
 from trackrecord.operators.sessions import carry_snapshots
+from trackrecord.schemas import POSITION
 from trackrecord.session import concurrently
 from trackrecord.sources.inputs import select_bars
-from trackrecord.sources.scratch import materialize
+from trackrecord.sources.scratch import materialize, new_folder, write_table
 
-_NAMES_IN_MESSAGE = 100
+# Up to this many symbols are sent to the bar source as a filter. More are joined.
+PUSHED_SYMBOLS = 10_000
 
 
 class MissingBarsError(RuntimeError):
-    """Submitted symbols have no bars at all, so returns would silently leave them out."""
+    """Submitted symbols have no bars at all, so returns would silently leave them out.
 
-    def __init__(self, symbols: list[str], count: int):
-        unnamed = f" and {count - len(symbols)} more" if count > len(symbols) else ""
-        super().__init__(f"No bars were read for {', '.join(map(repr, symbols))}{unnamed}")
-        self.symbols = symbols
+    All of them are in ``symbols``, a table that is written to ``folder``. The message names it and a few examples.
+    """
+
+    def __init__(self, missing: DataFrame):
+        self.folder = new_folder(missing.sparkSession, "symbols-without-bars")
+        self.symbols = write_table(missing, self.folder)
+        examples = ", ".join(repr(symbol) for (symbol,) in self.symbols.orderBy("symbol").take(10))
+        count = self.symbols.count()
+        super().__init__(f"No bars were read for the {count} symbol(s) listed in {self.folder}, such as {examples}")
 
 
 class Analysis(ABC):
@@ -47,53 +54,65 @@ class Analysis(ABC):
         return materialize(submissions.parse_payloads(submissions.spread(self._raw)))
 
     @cached_property
-    def universe(self) -> DataFrame:
+    def universe(self) -> Lookup:
         """The symbols that need prices, also those only in superseded rows or models that are left out."""
-        return materialize(submissions.universe(self.received))
-
-    @cached_property
-    def universe_size(self) -> int:
-        """The number of symbols that need prices."""
-        return self.universe.count()
+        return Lookup(submissions.universe(self.received))
 
     @cached_property
-    def models(self) -> DataFrame:
+    def models(self) -> Lookup:
         """The models that this run analyses, with the ``first_ts`` of each."""
-        return materialize(submissions.active_models(self._eligible(self._raw), self.window.active_from))
+        return Lookup(submissions.active_models(self._eligible(self._raw), self.window.active_from))
 
     @cached_property
     def kept(self) -> DataFrame:
         """The submissions of those models."""
-        return join_lookup(self.received, self.models.select("model_id"), ["model_id"])
+        return self.models.join(self.received, ["model_id"], "left_semi")
 
     @cached_property
     def first_ts(self) -> datetime | None:
         """The earliest time among the kept submissions, if there are any."""
-        (earliest,) = self.models.agg(F.unix_micros(F.min("first_ts"))).first()
+        (earliest,) = self.models.table.agg(F.unix_micros(F.min("first_ts"))).first()
         return None if earliest is None else from_micros(earliest)
 
     def has_work(self) -> bool:
         """Whether any model and any symbol is left."""
-        return self.first_ts is not None and self.universe_size > 0
+        first_ts, universe = concurrently(self.spark, lambda: self.first_ts, lambda: self.universe)
+        return first_ts is not None and universe.count > 0
 
     def universe_bars(self, raw_bars: DataFrame) -> DataFrame:
         """The universe's raw bars in the read range. Raises ``MissingBarsError`` if a symbol has none."""
-        quote = self.market.quote
-        pairs = self.universe.select(pair_name("symbol", quote).alias("symbol"))
-        listed = select_bars(raw_bars, self.window.read_from).select("symbol").distinct()
-        missing = pairs.join(listed, "symbol", "left_anti").select(base_name("symbol", quote).alias("symbol"))
-        named = [symbol for (symbol,) in missing.orderBy("symbol").take(_NAMES_IN_MESSAGE)]
-        if named:
-            raise MissingBarsError(named, missing.count())
-        return select_bars(raw_bars, self.window.read_from, pairs)
+        quote, universe = self.market.quote, self.universe
+        pairs = universe.table.select(pair_name("symbol", quote).alias("symbol"))
+        wanted = [pair for (pair,) in pairs.collect()] if universe.small and universe.count <= PUSHED_SYMBOLS else pairs
+        bars = materialize(select_bars(raw_bars, self.window.read_from, wanted))
+        listed = bars.select("symbol").distinct()
+        if listed.count() < universe.count:
+            missing = pairs.join(listed, "symbol", "left_anti")
+            raise MissingBarsError(missing.select(base_name("symbol", quote).alias("symbol")))
+        return bars
+
+    @abstractmethod
+    def priced_positions(self, raw_bars: DataFrame) -> DataFrame:
+        """The non-zero positions, each with its market return, at those of the run's times that get returns."""
 
     @abstractmethod
     def positions(self) -> DataFrame:
         """The run's rows for the position store."""
 
-    @abstractmethod
     def returns(self, raw_bars: DataFrame) -> DataFrame:
         """The run's ``model_id``, ``ts`` and ``ret`` rows. Raises ``MissingBarsError`` if it cannot price them."""
+        return self.earned(self.market_returns(raw_bars))
+
+    def market_returns(self, raw_bars: DataFrame) -> DataFrame:
+        """The universe's returns, computed side by side with the ``holdings``. May raise ``MissingBarsError``."""
+        return concurrently(self.spark, lambda: self.holdings, lambda: self._market_returns(raw_bars))[1]
+
+    @abstractmethod
+    def earned(self, priced: DataFrame) -> DataFrame:
+        """``returns``, from the ``market_returns``."""
+
+    @abstractmethod
+    def _market_returns(self, raw_bars: DataFrame) -> DataFrame: ...
 
     def _eligible(self, rows: DataFrame) -> DataFrame:
         return submissions.exclude_model_prefix(rows, self.market.excluded_prefix)
@@ -120,29 +139,46 @@ class CryptoAnalysis(Analysis):
             targets = targets.withColumn("ts", executable_time("ts", "delay", self.market.execution_delay))
         return held_spans(targets, self.grid, self.window.as_of)
 
+    @cached_property
+    def own(self) -> DataFrame:
+        """The strips of all weights and positions as they were submitted."""
+        return materialize(strips.pack_spans(self.spans))
+
     @cached_property
     def holdings(self) -> DataFrame:
         """The strips of all weights and looked-through positions that are not zero throughout."""
-        own = materialize(strips.pack_spans(self.spans))
-        held = look_through(own, self.market.depth, ["strip"], strips.POINTS)
+        held = look_through(self.own, self.market.depth, ["strip"], strips.POINTS)
         return materialize(held.where(strips.any_point_held()))
 
-    def positions(self) -> DataFrame:
-        series = materialize(books.stored_series(self.holdings, self.models, self.market.all_series))
-        return strips.unpack_positions(self.holdings, series, self.grid, self.grid.slots(*self._output_range()))
+    def targets(self) -> DataFrame:
+        """Each kept model's own series at every point of the grid, from the zeros that it starts with."""
+        return self._unpacked(self.own, self.grid.origin, self.window.as_of).drop("pos_diff")
 
-    def returns(self, raw_bars: DataFrame) -> DataFrame:
-        grid, (start, end) = self.grid, self._output_range()
+    def positions(self) -> DataFrame:
+        return self._unpacked(self.holdings, *self._output_range())
 
-        def market_returns() -> DataFrame:
-            coins = coin_returns(self.universe_bars(raw_bars), self.market.quote)
-            return materialize(coins.where(within("ts", start, end) & grid.contains("ts")))
+    def priced_positions(self, raw_bars: DataFrame) -> DataFrame:
+        held = strips.held_points(self.holdings, self.grid, self.grid.slots(*self._output_range()))
+        return books.positions_with_returns(held, self._market_returns(raw_bars), self._symbols_needed())
 
-        held, priced = concurrently(self.spark, lambda: self.holdings, market_returns)
-        times = books.priced_times(priced, self.universe_size if self.market.complete_times_only else 1)
-        earned = strips.strip_returns(held, priced, self.models, grid, grid.slots(start, end))
+    def earned(self, priced: DataFrame) -> DataFrame:
+        held, grid, needed = self.holdings, self.grid, self._symbols_needed()
+        earned = strips.strip_returns(held, priced, self.models.table, grid, grid.slots(*self._output_range()))
+        # There is at most one time for each point of the window.
+        times = F.broadcast(books.priced_times(priced, needed))
         return earned.join(times, "ts", "left_semi").select("model_id", "ts", "ret")
 
+    def _unpacked(self, held: DataFrame, start: datetime, end: datetime) -> DataFrame:
+        series = materialize(books.stored_series(held, self.models.table, self.market.all_series))
+        return strips.unpack_positions(held, series, self.grid, self.grid.slots(start, end))
+
+    def _market_returns(self, raw_bars: DataFrame) -> DataFrame:
+        coins = coin_returns(self.universe_bars(raw_bars), self.market.quote)
+        return materialize(coins.where(within("ts", *self._output_range()) & self.grid.contains("ts")))
+
+    def _symbols_needed(self) -> int:
+        return self.universe.count if self.market.complete_times_only else 1
+
     def _output_range(self) -> tuple[datetime, datetime]:
         return max(self.window.update_from, self.grid.origin), self.window.as_of
 
@@ -160,18 +196,19 @@ class StockAnalysis(Analysis):
         return books.Books(held.times, materialize(held.entries))
 
     def positions(self) -> DataFrame:
-        trades = books.with_position_diff(books.zero_fill(self.holdings, self.market.all_series))
-        return books.trim_warm_up(trades, self.window.update_from)
+        return books.trim_warm_up(books.position_rows(self.holdings, self.market.all_series), self.window.update_from)
 
-    def returns(self, raw_bars: DataFrame) -> DataFrame:
-        held, priced = concurrently(
-            self.spark,
-            lambda: self.holdings,
-            lambda: materialize(session_returns(clean_bars(self.universe_bars(raw_bars)))),
-        )
-        matched = materialize(books.model_returns(held, priced))
+    def priced_positions(self, raw_bars: DataFrame) -> DataFrame:
+        held = books.trim_warm_up(self.holdings.entries.where(F.col("kind") == POSITION), self.window.update_from)
+        return books.positions_with_returns(held, self._market_returns(raw_bars))
+
+    def earned(self, priced: DataFrame) -> DataFrame:
+        matched = materialize(books.model_returns(self.holdings, priced))
         return books.complete_returns(matched, matched, books.trim_warm_up(matched, self.window.update_from))
 
+    def _market_returns(self, raw_bars: DataFrame) -> DataFrame:
+        return materialize(session_returns(clean_bars(self.universe_bars(raw_bars))))
+
     def _eligible(self, rows: DataFrame) -> DataFrame:
         return super()._eligible(rows).where(F.col("model_id") != self.market.benchmark)
 

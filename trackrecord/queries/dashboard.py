@@ -1,17 +1,20 @@
-"""The dashboard's panels over the crypto tables."""
+"""The dashboard's panels with preset models and ranges. ``Dashboard`` takes any market and has open bounds."""
 
-from datetime import datetime
+from datetime import datetime, timezone
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackrecord.markets import CRYPTO
+from trackrecord.markets import CRYPTO, STOCK
 from trackrecord.queries import sql_terms as sql
 from trackrecord.queries.defaults import RANGE_END, RANGE_START
 from trackrecord.reports import dashboard
-from trackrecord.sources.tables import Tables
+from trackrecord.sources.scratch import new_folder
+from trackrecord.sources.tables import STORES, Tables
 
 PORTFOLIO = "pf-house"
 MODEL = "pulse-main"
+STOCK_RANGE_START = datetime(2024, 1, 24, tzinfo=timezone.utc)
 
 _IN_RANGE = f"ts BETWEEN TIMESTAMP '{RANGE_START:%F %T}' AND TIMESTAMP '{RANGE_END:%F %T}'"
 
@@ -92,3 +95,38 @@ def list_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LIST_MODELS_SQL = "SELECT DISTINCT model_id FROM crypto_position_store ORDER BY model_id"
+
+
+def stock_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    model_id: str | None = None,
+    start: datetime | None = STOCK_RANGE_START,
+    end: datetime | None = None,
+) -> DataFrame:
+    """All six panels for stocks, read through catalog views of the stores as any SQL client would."""
+    tables, views = Tables(spark, data_dir, STOCK), []
+    for table, open_store in STORES.items():
+        store, view = open_store(spark, new_folder(spark, table), STOCK), f"stock_{table}_{uuid4().hex}"
+        tables.clone(table, store)
+        store.create_view(view)
+        views.append(spark.table(view))
+    return dashboard.Dashboard(*views, tables.submissions(), model_id, start, end).all_panels()
+
+
+STOCK_DASHBOARD_SQL = f"""
+WITH held AS (SELECT * FROM {sql.STOCK_POSITIONS} WHERE ts >= TIMESTAMP '{STOCK_RANGE_START:%F %T}'),
+chosen AS (SELECT min(model_id) AS model_id FROM stock_position_store),
+panels AS (
+    SELECT DISTINCT 'models' AS panel, model_id FROM stock_position_store
+    UNION ALL BY NAME SELECT 'returns' AS panel, *, product(1 + ret) OVER (PARTITION BY model_id ORDER BY ts) AS value
+    FROM {sql.STOCK_RETURNS} WHERE ts >= TIMESTAMP '{STOCK_RANGE_START:%F %T}'
+    UNION ALL BY NAME SELECT 'volumes' AS panel, *, sum(abs(pos_diff)) OVER (PARTITION BY model_id ORDER BY ts) AS value
+    FROM held
+    UNION ALL BY NAME SELECT 'positions' AS panel, *, pos AS value FROM held JOIN chosen USING (model_id)
+    UNION ALL BY NAME
+    SELECT 'symbol_volumes' AS panel, *, sum(abs(pos_diff)) OVER (PARTITION BY symbol ORDER BY ts) AS value
+    FROM held JOIN chosen USING (model_id)
+    UNION ALL BY NAME SELECT 'raw' AS panel, * FROM {sql.table("stock_submissions")} JOIN chosen USING (model_id))
+SELECT panel, model_id, ts, kind, symbol, seq, value, positions FROM panels
+"""

@@ -149,7 +149,7 @@ LEFT JOIN held USING (model_id, ts, kind, symbol)
 
 def position_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position-store rows, with their trades, for the whole history of every stock model."""
-    return books.with_position_diff(zero_fill_positions(spark, data_dir))
+    return books.position_rows(_stock_books(spark, data_dir))
 
 
 _CHANGE = "coalesce(pos - lag(pos) OVER (PARTITION BY model_id, kind, symbol ORDER BY ts), 0) AS pos_diff"
@@ -167,22 +167,13 @@ POSITION_DIFF_SQL = f"SELECT * EXCLUDE (pos_diff), {_CHANGE} FROM {sql.STOCK_POS
 
 def trim_warmup(spark: SparkSession, data_dir: str, clock: datetime = AS_OF) -> DataFrame:
     """Stock trades in a run's window. Trimming after differencing keeps the first one real."""
-    return books.trim_warm_up(position_diff(spark, data_dir), STOCK.window(clock).update_from)
+    stored = Tables(spark, data_dir, STOCK).positions().drop("pos_diff")
+    return books.trades_since(stored, STOCK.window(clock).update_from)
 
 
 TRIM_WARMUP_SQL = f"{POSITION_DIFF_SQL} QUALIFY ts >= {sql.T} - INTERVAL 56 DAY"
 
 
-def join_positions_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stock position that has a market return at exactly its time, with that return."""
-    return books.priced_positions(_stock_books(spark, data_dir).entries, session_returns(spark, data_dir))
-
-
-JOIN_POSITIONS_RETURNS_SQL = f"""
-WITH {_STOCK_BOOKS} SELECT model_id, ts, symbol, pos, ret FROM held JOIN legs USING (kind, symbol, ts)
-"""
-
-
 def model_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The return of every stock snapshot at a time with market returns, 0 for a flat one."""
     return books.model_returns(_stock_books(spark, data_dir), materialize(session_returns(spark, data_dir)))

@@ -1,6 +1,8 @@
 """The dashboard's panels. Ranges include both ends, and running totals restart at the start."""
 
+from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,29 +10,35 @@ from pyspark.sql import functions as F
 from trackrecord.functions.times import DAY, HOUR, within
 from trackrecord.operators.equity import RETURN_BUCKET
 from trackrecord.operators.timeline import with_running_product, with_running_sum
+from trackrecord.session import small_table
 
+PANELS = ("models", "returns", "volumes", "positions", "symbol_volumes", "raw")
 
-def cumulative_returns(returns: DataFrame, start: datetime, end: datetime) -> DataFrame:
+# An end of a time range. Without one the range is open.
+Bound = datetime | None
+
+
+def cumulative_returns(returns: DataFrame, start: Bound = None, end: Bound = None) -> DataFrame:
     """Every model's equity curve as the growth factor ``cum_ret``, in time order."""
     rows = returns.where(within("ts", start, end))
     curves = with_running_product(rows, ["model_id"], RETURN_BUCKET, "cum_ret", 1 + F.col("ret"))
     return curves.select("ts", "model_id", "cum_ret").orderBy("ts", "model_id")
 
 
-def model_turnover(positions: DataFrame, start: datetime, end: datetime) -> DataFrame:
+def model_turnover(positions: DataFrame, start: Bound = None, end: Bound = None) -> DataFrame:
     """Every model's running traded amount, weights included. All its rows of one time show the same."""
     rows = positions.where(within("ts", start, end))
     traded = with_running_sum(rows, ["model_id"], HOUR, "cum_vol", F.abs("pos_diff"))
     return traded.select("ts", "model_id", "kind", "symbol", "cum_vol").orderBy("ts", "model_id")
 
 
-def model_positions(positions: DataFrame, model_id: str, start: datetime, end: datetime) -> DataFrame:
+def model_positions(positions: DataFrame, model_id: str, start: Bound = None, end: Bound = None) -> DataFrame:
     """One model's positions and weights, in time order."""
     rows = positions.where((F.col("model_id") == model_id) & within("ts", start, end))
     return rows.select("ts", "kind", "symbol", "pos").orderBy("ts", "kind", "symbol")
 
 
-def symbol_turnover(positions: DataFrame, model_id: str, start: datetime, end: datetime) -> DataFrame:
+def symbol_turnover(positions: DataFrame, model_id: str, start: Bound = None, end: Bound = None) -> DataFrame:
     """One model's running traded amount per symbol, in time order."""
     rows = positions.where((F.col("model_id") == model_id) & within("ts", start, end))
     traded = with_running_sum(rows, ["symbol"], DAY, "cum_vol", F.abs("pos_diff"))
@@ -46,3 +54,45 @@ def raw_submissions(submissions: DataFrame, model_id: str) -> DataFrame:
 def list_models(positions: DataFrame) -> DataFrame:
     """The sorted names of all models with stored positions."""
     return positions.select("model_id").distinct().orderBy("model_id")
+
+
+@dataclass
+class Dashboard:
+    """All ``PANELS`` over one market's tables. Without a ``model_id``, the first stored model is the chosen one."""
+
+    positions: DataFrame
+    returns: DataFrame
+    submissions: DataFrame
+    model_id: str | None = None
+    start: Bound = None
+    end: Bound = None
+
+    @cached_property
+    def chosen(self) -> str | None:
+        """The model that the last three panels show."""
+        return self.positions.agg(F.min("model_id")).first()[0] if self.model_id is None else self.model_id
+
+    def panel(self, name: str) -> DataFrame:
+        """One panel, sorted."""
+        bounds = self.start, self.end
+        return {
+            "models": lambda: list_models(self.positions),
+            "returns": lambda: cumulative_returns(self.returns, *bounds),
+            "volumes": lambda: model_turnover(self.positions, *bounds),
+            "positions": lambda: model_positions(self.positions, self.chosen, *bounds),
+            "symbol_volumes": lambda: symbol_turnover(self.positions, self.chosen, *bounds),
+            "raw": lambda: raw_submissions(self.submissions, self.chosen),
+        }[name]()
+
+    def all_panels(self) -> DataFrame:
+        """The rows of every ``panel`` in one table, with each one's number as ``value``."""
+        columns = (
+            "panel string, model_id string, ts timestamp, kind string, symbol string, seq long, value double, "
+            "positions string"
+        )
+        table = small_table(self.positions.sparkSession, [], columns)
+        for name in PANELS:
+            rows = self.panel(name).withColumnsRenamed(dict.fromkeys(["cum_ret", "cum_vol", "pos"], "value"))
+            rows = rows if "model_id" in rows.columns else rows.withColumn("model_id", F.lit(self.chosen))
+            table = table.unionByName(rows.withColumn("panel", F.lit(name)), allowMissingColumns=True)
+        return table

@@ -16,6 +16,8 @@ STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A run has more stages than the default cache holds, and would compile all of them again each time.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # A class loader per session would make a local session compile each stage twice.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression is the larger part of building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -24,6 +26,8 @@ STARTUP_SETTINGS = {
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Stages that differ only in their number, such as the passes of a loop, then share their compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
     # Stores compress to about a byte a row, so file sizes say little about memory. Broadcast a join
     # side only after its size has been measured at run time, and read files in small pieces.
     "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -4,17 +4,26 @@ from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import MapType, NumericType, StructField, StructType
 
 from trackrecord import schemas
+from trackrecord.functions.payloads import numeric_entries
 from trackrecord.functions.times import first_epoch_second, within
 from trackrecord.operators.joins import join_lookup
 
 FILE_KINDS = ("parquet", "orc", "json", "csv")
 SOURCE_KINDS = (*FILE_KINDS, "table", "jdbc")
 
+# A source may lack these columns without saying so. They are then null.
+OPTIONAL_COLUMNS = ("positions", "weights", "delay", "run_ts")
+
+
+class MissingColumnsError(ValueError):
+    """A source lacks columns. Read as nulls, they would make a job replace stored results with nothing."""
+
 
 @dataclass(frozen=True)
 class Source:
@@ -22,12 +31,17 @@ class Source:
 
     ``options`` go to Spark's reader, for example ``header``, ``dbtable`` or ``maxFilesPerTrigger``.
     ``columns`` gives the source's own names where they differ, for example ``{"seq": "id", "ts": "timestamp"}``.
+
+    ``absent`` declares columns that the source does not have. Without ``seq`` there is no arrival order: repeats
+    count once, and among differing versions of a row the content decides. Without ``adj_factor`` there are no
+    splits. Any other is left out, which suits bar columns that no return depends on, such as ``volume``.
     """
 
     location: str
     kind: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
     columns: Mapping[str, str] = field(default_factory=dict)
+    absent: Collection[str] = ()
 
     def __post_init__(self) -> None:
         if self.kind not in SOURCE_KINDS:
@@ -39,30 +53,76 @@ class Source:
         folder, separator, name = path.rstrip("/").rpartition("/")
         return cls(f"{folder}{separator}{{{name}}}")
 
-    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        """The table with exactly the declared columns. One that the source lacks is null."""
-        reader, stored = spark.read.options(**self.options), self._as_stored(schema)
+    def read(self, spark: SparkSession, schema: StructType, *, keep_maps: bool = False) -> DataFrame:
+        """The table with the declared columns. Raises ``MissingColumnsError`` if it lacks one that it needs.
+
+        Payloads that are stored as maps become JSON text, or with ``keep_maps`` the maps of their entries.
+        """
+        reader = spark.read.options(**self.options)
         if self.kind in FILE_KINDS:
-            table = reader.schema(stored).format(self.kind).load(self.location)
+            table = reader.schema(self._file_schema(spark, schema)).format(self.kind).load(self.location)
         elif self.kind == "table":
-            table = _conform(reader.table(self.location), stored)
+            table = reader.table(self.location)
         else:
-            table = _conform(reader.format("jdbc").option("url", self.location).load(), stored)
-        return self._as_declared(table, schema)
+            table = reader.format("jdbc").option("url", self.location).load()
+        return self._as_declared(table, schema, keep_maps)
 
     def stream(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        """The files that are in the location or arrive there later, as a stream."""
+        """The files that are in the location or arrive there later, as a stream. Checks those that are there now."""
         if self.kind not in FILE_KINDS:
             raise ValueError(f"A source of kind {self.kind!r} cannot be read as a stream")
-        stored = self._as_stored(schema)
-        files = spark.readStream.options(**self.options).schema(stored).format(self.kind).load(self.location)
-        return self._as_declared(files, schema)
-
-    def _as_stored(self, schema: StructType) -> StructType:
-        return schemas.schema_of(**{self.columns.get(column.name, column.name): column.dataType for column in schema})
-
-    def _as_declared(self, table: DataFrame, schema: StructType) -> DataFrame:
-        return table.withColumnsRenamed({own: name for name, own in self.columns.items()}).select(schema.names)
+        reader = spark.readStream.options(**self.options).schema(self._file_schema(spark, schema))
+        return self._as_declared(reader.format(self.kind).load(self.location), schema, keep_maps=False)
+
+    def _own(self, name: str) -> str:
+        return self.columns.get(name, name)
+
+    def _needed(self, schema: StructType) -> list[str]:
+        return [self._own(name) for name in schema.names if name not in (*OPTIONAL_COLUMNS, *self.absent)]
+
+    def _file_schema(self, spark: SparkSession, schema: StructType) -> StructType:
+        """The columns that the files have, with the declared types except where they hold maps."""
+        declared = {self._own(column.name): column.dataType for column in schema if column.name not in self.absent}
+        reader = spark.read.options(**self.options).format(self.kind)
+        if self.kind in ("parquet", "orc") or str(self.options.get("header")).lower() == "true":
+            try:
+                found = {column.name: column.dataType for column in reader.load(self.location).schema}
+            except AnalysisException as error:
+                if error.getCondition() not in ("UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND"):
+                    raise
+                return schemas.schema_of(**declared)
+            plain = [name for name in declared if name in found and not isinstance(found[name], MapType)]
+            return schemas.schema_of(**found | {name: declared[name] for name in plain})
+        # These files name no columns, so a column is there if any row has a value in it. One full row settles that.
+        rows, needed = reader.schema(schemas.schema_of(**declared)).load(self.location), self._needed(schema)
+        if rows.dropna(subset=needed).isEmpty() and not rows.isEmpty():
+            unfilled = [name for name, values in zip(needed, rows.agg(*map(F.count, needed)).first()) if not values]
+            declared = {name: data_type for name, data_type in declared.items() if name not in unfilled}
+        return schemas.schema_of(**declared)
+
+    def _as_declared(self, table: DataFrame, schema: StructType, keep_maps: bool) -> DataFrame:
+        stored = {column.name: column.dataType for column in table.schema}
+        if missing := [name for name in self._needed(schema) if name not in stored]:
+            place = "The JDBC source" if self.kind == "jdbc" else self.location
+            raise MissingColumnsError(f"{place} has no column {', '.join(missing)}; map it or declare it absent")
+
+        def value(column: StructField) -> Column:
+            own = self._own(column.name)
+            if isinstance(stored.get(own), MapType):
+                if keep_maps and isinstance(stored[own].valueType, NumericType):
+                    return numeric_entries(table[own].cast(schemas.ENTRIES))
+                return F.to_json(table[own])
+            return (table[own] if own in stored else F.lit(None)).cast(column.dataType)
+
+        values = {column.name: value(column) for column in schema if column.name not in self.absent}
+        if "seq" in self.absent:
+            values["seq"] = F.xxhash64(F.struct(*values.values()).cast("string"))
+        if "adj_factor" in self.absent:
+            values["adj_factor"] = F.lit(1.0)
+        # Even an alias that changes nothing would keep the branches of a plan from sharing their scan.
+        ready = [c.name for c in schema if self._own(c.name) == c.name and stored.get(c.name) == c.dataType]
+        changed = {name: column for name, column in values.items() if name not in ready or name in self.absent}
+        return table.withColumns(changed).select(*(name for name in schema.names if name in values))
 
 
 @dataclass(frozen=True)
@@ -105,8 +165,3 @@ def scan_bar_sources(
         select_bars(bars.source.read(spark, bars.schema), None if bars.ignore_time_bound else since, bars.symbols)
         for bars in sources
     ]
-
-
-def _conform(table: DataFrame, schema: StructType) -> DataFrame:
-    absent = {name: F.lit(None) for name in schema.names if name not in table.columns}
-    return table.withColumns(absent).select(*[F.col(column.name).cast(column.dataType) for column in schema])

@@ -133,6 +133,16 @@ class Store:
             return Source.of_table(stored[ADOPTED][0])
         return Source(self._folder.locate("{" + ",".join(name for names in stored.values() for name in names) + "}"))
 
+    def create_view(self, name: str) -> None:
+        """Point a view in Spark's catalog at the files that make up the table now, so that plain SQL can read it."""
+        stored, origin = [], "WHERE false"
+        if self.version().partitions:
+            location = self.source().location
+            stored, origin = self.spark.read.parquet(location).columns, f"FROM parquet.`{location.replace('`', '``')}`"
+        types = {column.name: column.dataType.simpleString() for column in self.layout.schema}
+        columns = ", ".join(f"CAST({each if each in stored else 'NULL'} AS {types[each]}) AS {each}" for each in types)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} {origin}")
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions into which ``rows`` fall."""
         parts = rows.select(self.layout.partitioning.of_rows().alias(_PART)).distinct()

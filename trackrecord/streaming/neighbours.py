@@ -51,7 +51,8 @@ class DayIndex:
 
     def _days_around(self, changed_days: DataFrame, reach: int) -> DataFrame:
         """The changed days and the key's days on either side. Those whose results can change are ``affected``."""
-        known = self.store.read().withColumn("changed", F.lit(False))
+        changed_keys = changed_days.select(self.key).distinct()
+        known = join_lookup(self.store.read(), changed_keys, [self.key]).withColumn("changed", F.lit(False))
         days = known.unionByName(changed_days.withColumn("changed", F.lit(True))).groupBy(self.key, "ts")
         in_order = Window.partitionBy(self.key).orderBy("ts")
         affected = F.col("changed") | F.lead("changed", reach, False).over(in_order)
