@@ -9,8 +9,12 @@ import pytest
 from tests.support import assert_same_rows, on_both_folders, returns_of, run_sql, to_pandas
 from trackrecord.learning import allocation, anomalies, confidence, factors, selection, similarity
 from trackrecord.markets import STOCK
+from trackrecord.operators.submissions import snapshots
+from trackrecord.plans.analysis import StockAnalysis
 from trackrecord.queries import learning as queries
 from trackrecord.queries import sql_terms as sql
+from trackrecord.queries.assurance import bad_tick_backtest
+from trackrecord.schemas import SUBMISSIONS
 from trackrecord.sources.tables import Tables
 
 pytestmark = pytest.mark.usefixtures("overlapping")
@@ -125,15 +129,25 @@ def test_sharpe_intervals_cover_dependent_luck_and_single_out_skill(spark):
     # Each shock lingers for four periods, which doubles the true standard error.
     series = noise(200, 1200).rolling(4).sum().dropna()
     gifted = series.pop("m000") + 0.008
-    series = series.join(pd.DataFrame({"gifted": gifted, "flat": 0.0, "brief": gifted.head(30)}))
+    short = {"brief": gifted.head(30), "six weeks": series["m001"].head(168), "two rows": series["m001"].head(2)}
+    series = series.join(pd.DataFrame({"gifted": gifted, "flat": 0.0, **short}))
     found = to_pandas(confidence.sharpe_confidence(returns_of(spark, series), 1000)).set_index("model_id")
 
-    lucky = found.drop(["gifted", "flat", "brief"])
+    lucky = found.drop(["gifted", "flat", *short])
     np.testing.assert_allclose(lucky["sharpe"], (series.mean() / series.std() * 1000**0.5)[lucky.index])
     assert 0.9 <= ((lucky["low"] < 0) & (lucky["high"] > 0)).mean() <= 0.99
     assert (lucky["joint_low"] < lucky["low"]).all() and (lucky["joint_p_value"] > 0.05).all()
     assert list(found.index[found["skilled"]]) == ["gifted"]
-    assert found.loc[["flat", "brief"], ["low", "joint_high", "joint_p_value"]].isna().all(axis=None)
+    assert found.loc["flat", ["low", "joint_high", "joint_p_value"]].isna().all()
+    widths = (found["high"] - found["low"])[["gifted", "six weeks", "two rows"]]
+    assert widths.is_monotonic_increasing and found.drop("flat").notna().all(axis=None)
+
+
+def test_nearly_constant_series_are_correlated_only_if_their_changes_are(spark):
+    series = 0.01 + 1e-9 * noise(3, 120)
+    series["twin"] = series["m000"] + 1e-10 * noise(1, 120, seed=1)["m000"]
+    [pair] = similarity.correlated_models(returns_of(spark, series)).collect()
+    assert pair == ("m000", "twin", pytest.approx(series["m000"].corr(series["twin"]), abs=1e-6))
 
 
 def test_selection_learns_who_is_good_without_seeing_ahead(spark, awkward_dir):
@@ -186,6 +200,15 @@ def test_screening_removes_total_losses_and_keeps_nearly_all_returns(spark, data
 @on_both_folders
 def test_the_selected_portfolio_is_fully_invested_every_monday(spark, folders, folder):
     data_dir = folders[folder]
-    submitted = to_pandas(queries.selected_portfolio(spark, data_dir))
+    picks = queries.selected_portfolio(spark, data_dir).checkpoint()
+    assert picks.columns == SUBMISSIONS.names
+    submitted = to_pandas(snapshots(picks))
+    stored = to_pandas(StockAnalysis(picks, submitted["ts"].max().to_pydatetime(), STOCK).positions())
+    assert stored["ts"].nunique() > 10 and np.allclose(stored.groupby("ts")["pos"].sum(), 1)
     assert len(submitted) > 10 and submitted["ts"].is_unique and (submitted["ts"].dt.weekday == 0).all()
     np.testing.assert_allclose([sum(json.loads(weights).values()) for weights in submitted["weights"]], 1)
+
+
+def test_the_screen_agrees_with_hindsight(spark, data_root):
+    quality = anomalies.screen_quality(bad_tick_backtest(spark, str(data_root / "sf0.1"))).first()
+    assert quality.caught >= 20 and min(quality.precision, quality.recall) >= 0.85, quality

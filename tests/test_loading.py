@@ -9,6 +9,7 @@ from tests.support import Stopped, assert_same_rows, run_sql, submissions_of, to
 from trackrecord.functions.times import DAY
 from trackrecord.markets import CRYPTO, STOCK
 from trackrecord.plans import ingest
+from trackrecord.plans.archive import PositionArchive
 from trackrecord.plans.backfill import backfill, backfill_store
 from trackrecord.plans.export import export_returns
 from trackrecord.queries.catalog import sql_of
@@ -91,3 +92,12 @@ def test_sheets_are_cut_in_byte_order_and_melt_back_exactly(spark, awkward_dir,
     assert sorted(sheets.headers.collect()) == [(at // 4, names[at : at + 4]) for at in range(0, len(names), 4)]
     assert sheets.filled().agg(F.sum("present")).first()[0] == returns.count()
     assert_same_rows(sheets.melt(), returns)
+
+
+def test_the_archive_takes_loads_in_any_order_and_restores_any_range(spark, awkward_dir, tmp_path):
+    tables, archive = Tables(spark, awkward_dir, CRYPTO), PositionArchive(spark, str(tmp_path / "archive"))
+    early, late = AS_OF - 5 * DAY, AS_OF - 2 * DAY
+    for bounds in (late, None), (None, early), (early, late), (None, early):
+        archive.add(tables.positions(*bounds))
+    assert_same_rows(archive.store.read(), run_sql(awkward_dir, sql_of("archive_position_history")))
+    assert_same_rows(archive.restore(early, late), tables.positions(early, late))

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from trackrecord.queries import (
+    assurance,
     attribution,
     dashboard,
     holdings,
@@ -28,6 +29,7 @@ TOPICS = (
     market,
     positions,
     storage,
+    assurance,
     performance,
     risk,
     holdings,
