@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from trackrecord.session import small_table
 
 # Names that the operators use for columns of their own.
-CLASHING = "key KEY_ stays found findings before score fingerprint root length offset bucket blob host digest a.b".split()
+CLASHING = [
+    *"key KEY_ stays found findings before score fingerprint".split(),
+    *"root length offset bucket blob host digest a.b".split(),
+]
 
 
 def prose(words: int, seed: int, syllables: str = "ta ne ri so ku ma le vi do pa che bru") -> str:

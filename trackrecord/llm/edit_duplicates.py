@@ -38,7 +38,7 @@ def edit_duplicates(
     """
     texts = texts_of(docs).withColumn("node", F.unhex(F.md5("text")))
     prints = materialize(texts.select("doc_id", "node", fingerprint(F.col("text")).alias("fingerprint")))
-    distinct = prints.select("node", "fingerprint").repartition(shuffle_partitions(docs.sparkSession), "node").distinct()
+    distinct = prints.select("node", "fingerprint").distinct().repartition(shuffle_partitions(docs.sparkSession))
     members = materialize(distinct.select("node", F.explode(_bands(bands, band_digits)).alias("bucket")))
     members, links = members.withColumn("root", F.col("node")), small_table(docs.sparkSession, [], "a binary, b binary")
     for step in count():

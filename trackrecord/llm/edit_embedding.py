@@ -71,7 +71,8 @@ class Walks:
     def __init__(self, seed: int):
         places, self._seed = np.arange(1 << 16), seed
         moves = np.flatnonzero(mix(places, 4 * seed) & 1)
-        self._stays = (np.append(moves, moves[0] + len(places))[np.searchsorted(moves, places)] - places + 1).astype("u1")
+        next_moves = np.append(moves, moves[0] + len(places))[np.searchsorted(moves, places)]
+        self._stays = (next_moves - places + 1).astype(np.uint8)
         self._origins = mix(np.arange(WALKS), 4 * seed + 1).astype(np.uint16)
         # For each sample, the places that it takes in turn as the length grows, as in jump consistent hashing.
         draws = ((mix(np.arange(64 * DIGITS), 4 * seed + 2) >> 11) + 1).reshape(64, DIGITS) / 2.0**53

@@ -183,7 +183,8 @@ def _look_up(n: int, keys: np.ndarray, words: bytes, counts: bytes, levels: byte
         if words:
             known = np.frombuffer(words, np.uint64)
             places = np.searchsorted(known[:-1], keys)
-            np.copyto(found, np.frombuffer(counts, f"u{len(counts) // len(known)}")[places], where=known[places] == keys)
+            stored = np.frombuffer(counts, f"u{len(counts) // len(known)}")
+            np.copyto(found, stored[places], where=known[places] == keys)
         return found
     rising = np.arange(len(keys))
     for level in range(1, 64):

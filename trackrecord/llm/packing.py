@@ -67,7 +67,7 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = MAX_TOKENS) -> DataFrame:
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """Per ``sequence_id`` of packed pieces with their ``ids``: all ``ids``, and the pieces' ``doc_ids`` and ``offsets``."""
+    """Per ``sequence_id`` of packed pieces: all their ``ids``, and the ``doc_ids`` and ``offsets`` of each."""
     parts = placed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))))
     return parts.toDF("sequence_id", "parts").selectExpr(
         "sequence_id", "flatten(parts.ids) AS ids", "parts.doc_id AS doc_ids", "parts.offset AS offsets"

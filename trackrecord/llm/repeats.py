@@ -103,7 +103,7 @@ def anchors_of(data: np.ndarray, length: int, choices: int) -> tuple[np.ndarray,
 
 
 def _shared_segments(pieces: DataFrame, length: int, choices: int) -> DataFrame:
-    """Cut each ``text``, which lies at ``start`` of the document ``key``, into segments, and drop the unique anchors."""
+    """Cut each ``text``, which lies at ``start`` of the document ``key``, into segments. Unique anchors go."""
 
     def cut(batches: Batches) -> Iterator[tuple]:
         for batch in bounded(batches, _BLOCK_WINDOWS // 16):
@@ -142,8 +142,8 @@ def _segments(anchors: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np
 def _with_text(segments: DataFrame, texts: DataFrame) -> DataFrame:
     """Fetch the bytes of each segment from its document, once even if the document's row is repeated."""
     wanted = segments.groupBy("key").agg(F.collect_list(F.struct("start", *_CONTENT)).alias("segments"))
-    parts = F.expr("transform(segments, s -> struct(s.start, s.anchor, s.digest, substring(text, s.start + 1, s.size)))")
-    fetched = join_lookup(texts, wanted, ["key"]).select("key", F.inline(parts))
+    parts = "transform(segments, s -> struct(s.start, s.anchor, s.digest, substring(text, s.start + 1, s.size)))"
+    fetched = join_lookup(texts, wanted, ["key"]).select("key", F.inline(F.expr(parts)))
     return fetched.toDF("key", "start", "anchor", "digest", "text").distinct()
 
 

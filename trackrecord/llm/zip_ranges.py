@@ -63,7 +63,9 @@ def list_members(file: pa.NativeFile) -> Iterator[Member]:
         yield Member(name, method, header_start + len(header) + sum(_unpack(_LOCAL_HEADER, header)), packed)
 
 
-def stream(file: pa.NativeFile, start: int, size: int, method: int = STORED, gzipped: bool = False) -> io.BufferedReader:
+def stream(
+    file: pa.NativeFile, start: int, size: int, method: int = STORED, gzipped: bool = False
+) -> io.BufferedReader:
     """A range of ``file``, decompressed as it is read, a chunk at a time."""
     if method not in (STORED, DEFLATED):
         raise ArchiveError(f"Compression method {method} is not supported")
