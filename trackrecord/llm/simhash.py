@@ -73,7 +73,7 @@ def drop_near_duplicates(
 def close_links(fingerprints: DataFrame, max_distance: int, bucket_variants: int = BUCKET_VARIANTS) -> DataFrame:
     """Links ``(a, b)`` that connect the values of ``fingerprint`` just as all pairs within ``max_distance`` would."""
     radius, width = -(-max_distance // 2), shuffle_partitions(fingerprints.sparkSession)
-    distinct = materialize(fingerprints.select("fingerprint").repartition(width, "fingerprint").distinct())
+    distinct = materialize(fingerprints.select("fingerprint").distinct().repartition(width))
     bundles, settled = distinct.withColumn("flipped", F.lit(0).cast("long")), []
     spare = radius - F.bit_count("flipped")
     for depth in range(_SPLIT_BITS, 65, _SPLIT_BITS):
