@@ -31,7 +31,9 @@ def map_partitions(rows: DataFrame, function: Callable[[Batches], Iterable[Seque
     schema = arrow_schema(columns)
 
     def apply(batches: Batches) -> Batches:
-        return (pa.record_batch(list(values), schema=schema) for values in function(batches))
+        _release_memory()
+        yield from (pa.record_batch(list(values), schema=schema) for values in function(batches))
+        _release_memory()
 
     _limit_transfers(rows.sparkSession)
     return rows.mapInArrow(apply, columns)
@@ -89,3 +91,9 @@ def _limit_transfers(spark: SparkSession) -> None:
     """Apply ``TRANSFER_BYTES`` to a session that has no such limit of its own."""
     if spark.conf.get(_TRANSFER_SETTING, None) is None:
         spark.conf.set(_TRANSFER_SETTING, TRANSFER_BYTES)
+
+
+def _release_memory() -> None:
+    """Give back what the allocators have kept. A worker outlives its task, and would stay at its largest size."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
