@@ -5,12 +5,12 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Stopped, assert_same_rows, run_sql, submissions_of, to_pandas
+from tests.support import Stopped, assert_same_rows, crypto_bars_of, run_sql, submissions_of, to_pandas, utc
 from trackrecord.functions.times import DAY
 from trackrecord.markets import CRYPTO, STOCK
 from trackrecord.plans import ingest
 from trackrecord.plans.archive import PositionArchive
-from trackrecord.plans.backfill import backfill, backfill_store
+from trackrecord.plans.backfill import backfill, backfill_store, historical_returns
 from trackrecord.plans.export import export_returns
 from trackrecord.queries.catalog import sql_of
 from trackrecord.queries.defaults import AS_OF
@@ -51,6 +51,29 @@ def test_ingestion_types_winners_quarantines_faults_and_can_be_repeated(spark, t
     ]
 
 
+def test_a_later_load_adds_to_the_quarantine_without_rewriting_it(spark, tmp_path):
+    rows = submissions_of(spark, [(None, "2024-01-01", {"X": 1})] * 60)
+    snapshots = ingest.snapshot_store(spark, str(tmp_path / "snapshots"), CRYPTO)
+    quarantine = ingest.quarantine_store(spark, str(tmp_path / "quarantine"))
+    ingest.ingest_submissions(rows.where("seq <= 30"), snapshots, quarantine)
+    earlier = set(quarantine.read().inputFiles())
+    ingest.ingest_submissions(rows.where("seq > 20"), snapshots, quarantine)
+    assert earlier < set(quarantine.read().inputFiles())
+    assert sorted(row.seq for row in quarantine.read().collect()) == list(range(1, 61))
+
+
+def test_a_child_that_nets_to_zero_leaves_its_parent_nothing_unpriced(spark):
+    time = "2024-01-10 00:15"
+    books = [
+        ("leaf", time, {"X": -0.75}),
+        ("mid", time, {"X": 0.125}, {"leaf": 1}),
+        ("hedged", time, {"X": 0.625}, {"mid": 1}),
+        ("top", time, None, {"hedged": 0.1}),
+    ]
+    returns = historical_returns(submissions_of(spark, books), crypto_bars_of(spark, []), utc(time), utc(time))
+    assert dict(returns.select("model_id", "unpriced").collect()) == {"leaf": 1, "mid": 1, "hedged": 0, "top": 0}
+
+
 def test_bar_loads_may_come_backwards_and_twice(spark, awkward_dir, tmp_path):
     store = ingest.bar_store(spark, str(tmp_path / "bars"), CRYPTO)
     first, second, third = arrival_loads(Tables(spark, awkward_dir, CRYPTO).bars(), 3)

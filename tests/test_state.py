@@ -1,0 +1,55 @@
+"""A table of current states does work in proportion to the models that a batch changes."""
+
+import pytest
+from pyspark.sql import DataFrame
+
+from trackrecord.operators import joins
+from trackrecord.schemas import LONG, STRING, schema_of
+from trackrecord.session import small_table
+from trackrecord.streaming.state import ModelState
+
+pytestmark = pytest.mark.usefixtures("overlapping")
+
+VALUES = schema_of(model_id=STRING, value=LONG)
+
+
+def values_of(spark, **values: list[int]) -> DataFrame:
+    return small_table(spark, [(model, value) for model in values for value in values[model]], VALUES)
+
+
+def test_a_batch_writes_only_its_own_models_and_replaces_all_their_rows(spark, tmp_path):
+    state = ModelState(spark, str(tmp_path), VALUES)
+    state.update(values_of(spark, **{f"m{n}": [1, 2] for n in range(500)}), 0)
+    earlier = set(state.log.read().inputFiles())
+    state.update(values_of(spark, **{f"m{n}": [3] for n in range(50)}), 1)
+    assert spark.read.parquet(*set(state.log.read().inputFiles()) - earlier).count() == 50
+    assert dict(state.read().groupBy("value").count().collect()) == {1: 450, 2: 450, 3: 50}
+
+
+def test_outdated_rows_go_once_a_partition_is_full(spark, tmp_path):
+    state = ModelState(spark, str(tmp_path), VALUES, max_appends=2)
+    state.update(values_of(spark, **{f"m{n}": [0] for n in range(40)}), 0)
+    for batch_id in 1, 2:
+        state.update(values_of(spark, m0=[batch_id]), batch_id)
+    assert dict(state.log.read().groupBy("value").count().collect()) == {0: 39, 2: 1}
+
+
+def test_a_repeated_batch_is_skipped_and_an_older_one_refused(spark, tmp_path):
+    state = ModelState(spark, str(tmp_path), VALUES)
+    state.update(values_of(spark), 0)
+    for value in 1, 2:
+        state.update(values_of(spark, a=[value]), 1)
+    assert state.read().collect() == [("a", 1)]
+    with pytest.raises(ValueError, match="another checkpoint"):
+        state.update(values_of(spark, a=[3]), 0)
+
+
+@pytest.mark.parametrize("pushed", [True, False])
+def test_few_models_reach_the_scan_and_many_are_joined(spark, tmp_path, monkeypatch, capsys, pushed):
+    monkeypatch.setattr(joins, "PUSHED_KEYS", 2 if pushed else 1)
+    state = ModelState(spark, str(tmp_path), VALUES)
+    state.update(values_of(spark, a=[1], b=[2], c=[3]), 0)
+    chosen = state.read(joins.KeySet(values_of(spark, a=[0, 0], c=[0]), "model_id"))
+    assert sorted(chosen.collect()) == [("a", 1), ("c", 3)]
+    chosen.explain("formatted")
+    assert ("PushedFilters: [In(model_id" in capsys.readouterr().out) == pushed

@@ -1,6 +1,7 @@
 """Whatever the batches, their order and the stops in between, a stream ends with its batch result."""
 
 import shutil
+from operator import attrgetter
 from pathlib import Path
 
 import pyarrow as pa
@@ -25,14 +26,14 @@ pytestmark = pytest.mark.usefixtures("overlapping")
 
 # Each stream's job, the store that it writes last, and its input tables.
 STREAMS = {
-    "stream_latest_book": (LatestBook, "book", ["crypto_submissions"]),
+    "stream_latest_book": (LatestBook, "book.log", ["crypto_submissions"]),
     "stream_trades": (TradeLog, "trades", ["crypto_submissions"]),
     "stream_forward_returns": (ForwardReturns, "returns", ["crypto_bars"]),
     "stream_hourly_bars": (HourlyBars, "hours", ["crypto_bars"]),
     "stream_submission_rates": (SubmissionRates, "rates", ["crypto_submissions"]),
-    "stream_activity_sessions": (ActivitySessions, "sessions", ["crypto_submissions"]),
+    "stream_activity_sessions": (ActivitySessions, "sessions.log", ["crypto_submissions"]),
     "stream_priced_positions": (PricedPositions, "marks", ["crypto_submissions", "crypto_bars"]),
-    "stream_drawdown_alerts": (DrawdownAlerts, "status", ["crypto_return_store"]),
+    "stream_drawdown_alerts": (DrawdownAlerts, "status.log", ["crypto_return_store"]),
 }
 
 
@@ -62,7 +63,7 @@ def test_stream_is_current_after_each_batch_and_survives_a_stop(spark, awkward_d
             pq.write_table(rows, received / file / f"{batch}.parquet")
         if batch == 1:
             doomed = kind(spark, folder)
-            getattr(doomed, last_store).replace = stop
+            attrgetter(last_store)(doomed).replace = stop
             with pytest.raises(StreamingQueryException, match="Stopped"):
                 doomed.drain(*sources)
         assert_same_rows(kind(spark, folder).drain(*sources), run_sql(received, sql_of(name)))
@@ -110,6 +111,14 @@ def test_a_running_stream_joins_two_sessions_when_the_row_between_them_arrives(s
         running.stop()
 
 
+def test_sessions_take_rows_inside_them_and_count_a_repeated_batch_once(spark, tmp_path):
+    stream = ActivitySessions(spark, str(tmp_path / "stream"))
+    stream.apply(submissions_of(spark, [("a", f"2024-01-0{day}", None) for day in (1, 2, 3, 4, 5, 9)]), 0)
+    for _ in range(2):
+        stream.apply(submissions_of(spark, [("a", f"2024-01-0{day}", None) for day in (1, 4, 6, 9)]), 1)
+    assert sorted(stream.read().select("submissions", "lapsed").collect()) == [(2, False), (8, True)]
+
+
 def test_refresh_waits_for_bars_and_restates_on_corrections(spark, tmp_path):
     submissions = submissions_of(spark, [("a", "2024-01-10 00:00", {"BTC": pos}) for pos in (9, 1, 2)])
     bars = crypto_bars_of(spark, [("BTCUSDT", "2024-01-10 00:00", 100.0), ("BTCUSDT", "2024-01-10 00:05", 110.0)])

@@ -16,6 +16,9 @@ BROADCAST_BYTES = 64 * 1024 * 1024
 # Without this many of the busiest keys, no key is left with more than one in this many rows.
 BUSY_KEYS = 10_000
 
+# Up to this many keys are sent to a scan as a filter. More are joined.
+PUSHED_KEYS = 1_000
+
 # About the most output that a many-to-many join leaves one task for one key.
 ROWS_PER_TASK = 200_000
 
@@ -50,6 +53,22 @@ class Lookup:
         return crowded.unionByName(rows.join(busy, on, "left_anti").join(table.hint("merge"), on, how))
 
 
+class KeySet:
+    """The distinct values of one column, to restrict tables to. If they are few, sorted files skip the rest."""
+
+    def __init__(self, rows: DataFrame, key: str):
+        self._key, self._keys = key, Lookup(rows.select(key).distinct())
+        self.count = self._keys.count
+        few = self._keys.small and self.count <= PUSHED_KEYS
+        self._values = [value for (value,) in self._keys.table.collect()] if few else None
+
+    def restrict(self, table: DataFrame) -> DataFrame:
+        """The rows of ``table`` that have one of the keys."""
+        if self._values is None:
+            return self._keys.join(table, [self._key], "left_semi").select(table.columns)
+        return table.where(F.col(self._key).isin(self._values))
+
+
 def join_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many rows to a ``table`` that has one row per key, by way of a ``Lookup``. Computes the table now."""
     return Lookup(table).join(rows, on, how)

@@ -9,17 +9,16 @@ from trackrecord import schemas
 from trackrecord.functions.numbers import finite
 from trackrecord.functions.times import FIVE_MINUTES, Grid, shifted
 from trackrecord.markets import CRYPTO
-from trackrecord.operators.joins import join_lookup
+from trackrecord.operators.joins import KeySet
 from trackrecord.operators.submissions import keyed
 from trackrecord.schemas import DOUBLE, LONG, STRING, TIMESTAMP, schema_of
 from trackrecord.sources.scratch import materialize
-from trackrecord.sources.store import ByHash, ByTime, Layout
+from trackrecord.sources.store import ByTime, Layout
 from trackrecord.streaming.job import StreamJob
 
 RATES = schema_of(
     model_id=STRING, window_start=TIMESTAMP, submissions=LONG, late=LONG, mean_delay=DOUBLE, max_delay=DOUBLE
 )
-STRETCHES = schema_of(model_id=STRING, stretch=TIMESTAMP, first_ts=TIMESTAMP, last_ts=TIMESTAMP, submissions=LONG)
 SESSIONS = schema_of(model_id=STRING, first_ts=TIMESTAMP, last_ts=TIMESTAMP, submissions=LONG)
 
 
@@ -51,7 +50,7 @@ class SubmissionRates(StreamJob):
         )
         return windows.withColumn("window_start", F.col("window.start")).drop("window")
 
-    def apply(self, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.rates.upsert(materialize(batch), ["model_id", "window_start"])
 
     def read(self) -> DataFrame:
@@ -61,9 +60,9 @@ class SubmissionRates(StreamJob):
 class ActivitySessions(StreamJob):
     """Cuts each model's submissions into sessions wherever it is silent for more than ``gap``.
 
-    Spark's session windows publish a session only after it has closed. Here the state instead sums up
-    fixed stretches as long as the gap. No session can end inside one, so a model's sessions, open ones
-    included, follow from one row per stretch.
+    Spark's session windows publish a session only after it has closed. Here a batch is instead summed up in
+    fixed stretches as long as the gap, inside which no session can end, and those are merged with the stored
+    sessions of the batch's models. New rows only extend or join sessions, so no other history is needed.
     """
 
     inputs = (schemas.SUBMISSIONS,)
@@ -71,31 +70,31 @@ class ActivitySessions(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = CRYPTO.inactive_after):
         super().__init__(spark, folder)
         self.gap = gap
-        self.stretches = self.store("stretches", Layout(STRETCHES, ByTime("stretch", "month"), ("model_id", "stretch")))
-        self.sessions = self.store("sessions", Layout(SESSIONS, ByHash(), ("model_id", "first_ts")))
+        self.sessions = self.state("sessions", SESSIONS)
 
-    def changes(self, *streams: DataFrame) -> DataFrame:
-        return keyed(streams[0]).groupBy("model_id", Grid(self.gap).floor("ts").alias("stretch")).agg(
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        stretches = keyed(batch).groupBy("model_id", Grid(self.gap).floor("ts")).agg(
             F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("submissions")
         )
+        stretches = materialize(stretches.select(SESSIONS.names))
+        spans = self.sessions.read(KeySet(stretches, "model_id")).unionByName(stretches)
+        self.sessions.update(self._merged(spans), batch_id)
+
+    def read(self) -> DataFrame:
+        """All sessions. One has ``lapsed`` if it ended more than the gap before the newest submission."""
+        sessions = self.sessions.read()
+        (newest,) = sessions.agg(F.unix_micros(F.max("last_ts"))).first()
+        return sessions.withColumn("lapsed", F.unix_micros(shifted("last_ts", self.gap)) < F.lit(newest))
 
-    def apply(self, batch: DataFrame) -> None:
-        batch = materialize(batch)
-        self.stretches.upsert(batch, ["model_id", "stretch"])
-        history = join_lookup(self.stretches.read(), batch.select("model_id").distinct(), ["model_id"])
-        in_order = Window.partitionBy("model_id").orderBy("stretch")
-        resumed = F.col("first_ts") > shifted(F.lag("last_ts").over(in_order), self.gap)
-        numbered = history.withColumn("resumed", resumed)
+    def _merged(self, spans: DataFrame) -> DataFrame:
+        """Join each model's ``spans`` that overlap or are at most the gap apart."""
+        in_order = Window.partitionBy("model_id").orderBy("first_ts")
+        reached = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        numbered = spans.withColumn("resumed", F.col("first_ts") > shifted(reached, self.gap))
         numbered = numbered.withColumn("session", F.count_if("resumed").over(in_order))
         sessions = numbered.groupBy("model_id", "session").agg(
             F.min("first_ts").alias("first_ts"),
             F.max("last_ts").alias("last_ts"),
             F.sum("submissions").alias("submissions"),
         )
-        self.sessions.upsert(sessions.drop("session"), ["model_id"], batch)
-
-    def read(self) -> DataFrame:
-        """All sessions. One has ``lapsed`` if it ended more than the gap before the newest submission."""
-        sessions = self.sessions.read()
-        (newest,) = sessions.agg(F.unix_micros(F.max("last_ts"))).first()
-        return sessions.withColumn("lapsed", F.unix_micros(shifted("last_ts", self.gap)) < F.lit(newest))
+        return sessions.drop("session")

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from trackrecord.functions.times import DAYS, from_micros
 from trackrecord.operators.equity import with_equity
-from trackrecord.operators.joins import join_lookup
+from trackrecord.operators.joins import KeySet, Lookup
 from trackrecord.operators.keyed import latest
 from trackrecord.schemas import DOUBLE, LONG, STRING, TIMESTAMP, schema_of
-from trackrecord.sources.scratch import materialize
-from trackrecord.sources.store import ByHash, ByTime, Layout
+from trackrecord.sources.scratch import materialize, materialize_measured
+from trackrecord.sources.store import ByTime, Layout
 from trackrecord.streaming.job import StreamJob
 
 MODEL_RETURNS = schema_of(model_id=STRING, ts=TIMESTAMP, ret=DOUBLE)
@@ -31,26 +31,31 @@ class DrawdownAlerts(StreamJob):
         self.threshold = threshold
         self.returns = self.store("returns", Layout(MODEL_RETURNS))
         self.closes = self.store("closes", Layout(CLOSES, ByTime("day", "month"), ("model_id", "day")))
-        self.status = self.store("status", Layout(STATUS, ByHash(), ("model_id",)))
+        self.status = self.state("status", STATUS)
 
-    def apply(self, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         batch = materialize(batch.dropDuplicates(["model_id", "ts"]))
-        firsts = batch.groupBy("model_id").agg(F.min("ts").alias("ts")).join(self.status.read(), "model_id", "left")
+        models = KeySet(batch, "model_id")
+        pending, opening = batch, materialize(self.status.read(models))
+        firsts = batch.groupBy("model_id").agg(F.min("ts").alias("ts")).join(opening, "model_id", "left")
         late = F.col("ts") <= F.col("last_ts")
         restart = F.when(late, DAYS.floor("ts")).otherwise(F.col("ts"))
-        restarts = materialize(firsts.select("model_id", late.alias("late"), restart.alias("restart")))
-        earliest, any_late = restarts.agg(F.unix_micros(F.min("restart")), F.bool_or("late")).first()
+        restarts, earliest, any_late = materialize_measured(
+            firsts.select("model_id", late.alias("late"), restart.alias("restart")),
+            F.unix_micros(F.min("restart")),
+            F.bool_or("late"),
+        )
         self.returns.upsert(batch, ["model_id", "ts"])
 
-        pending, opening = batch, self.status.read()
         if any_late:
-            stored = join_lookup(self.returns.read_range(from_micros(earliest)), restarts, ["model_id"])
-            pending = stored.where("ts >= restart").select(MODEL_RETURNS.names)
-            known = join_lookup(opening.unionByName(self.closes.read().drop("day")), restarts, ["model_id"])
-            opening = _newest(known.where("last_ts < restart"))
+            stored = models.restrict(self.returns.read_range(from_micros(earliest)))
+            closed = KeySet(restarts.where("late"), "model_id").restrict(self.closes.read()).drop("day")
+            starts = Lookup(restarts)
+            pending = starts.join(stored, ["model_id"]).where("ts >= restart").select(MODEL_RETURNS.names)
+            opening = _newest(starts.join(opening.unionByName(closed), ["model_id"]).where("last_ts < restart"))
         closes = materialize(self._daily_closes(pending, opening))
         self.closes.upsert(closes, ["model_id", "day"])
-        self.status.upsert(_newest(closes), ["model_id"], restarts)
+        self.status.update(_newest(closes), batch_id)
 
     def read(self) -> DataFrame:
         return self.status.read()

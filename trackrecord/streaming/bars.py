@@ -33,7 +33,7 @@ class ForwardReturns(StreamJob):
         self.days = DayIndex(spark, f"{folder}/days", "symbol")
         self.returns = self.store("returns", Layout(FORWARD_RETURNS, order=("symbol", "ts")))
 
-    def apply(self, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.days.restate(merge_bars(self.bars, batch), self.bars, self.returns, forward_returns, reach=1)
 
     def read(self) -> DataFrame:
@@ -50,7 +50,7 @@ class HourlyBars(StreamJob):
         self.bars = bar_store(spark, f"{folder}/bars", CRYPTO)
         self.hours = self.store("hours", Layout(HOURLY_BARS, ByTime("hour_ts"), ("symbol", "hour_ts")))
 
-    def apply(self, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         key, hour = ["symbol", "hour_ts"], HOURS.floor("ts")
         changed = merge_bars(self.bars, batch).withColumn("hour_ts", hour)
         bars = drop_incomplete_bars(self.bars.read(self.bars.partitions_of(changed))).withColumn("hour_ts", hour)
@@ -82,7 +82,7 @@ class PricedPositions(StreamJob):
         self.bars = bar_store(spark, f"{folder}/bars", CRYPTO)
         self.marks = self.store("marks", Layout(MARKS, order=("ts", "seq")))
 
-    def apply(self, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         submissions, bars = split(batch)
         submissions = keyed(submissions)
         days = self.marks.partitions_of(merge_bars(self.bars, bars).select("ts").union(submissions.select("ts")))

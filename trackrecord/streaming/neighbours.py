@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trackrecord.functions.times import DAYS
-from trackrecord.operators.joins import join_lookup
+from trackrecord.operators.joins import KeySet, join_lookup
 from trackrecord.schemas import STRING, TIMESTAMP, schema_of
 from trackrecord.session import concurrently
 from trackrecord.sources.scratch import materialize
@@ -51,8 +51,7 @@ class DayIndex:
 
     def _days_around(self, changed_days: DataFrame, reach: int) -> DataFrame:
         """The changed days and the key's days on either side. Those whose results can change are ``affected``."""
-        changed_keys = changed_days.select(self.key).distinct()
-        known = join_lookup(self.store.read(), changed_keys, [self.key]).withColumn("changed", F.lit(False))
+        known = KeySet(changed_days, self.key).restrict(self.store.read()).withColumn("changed", F.lit(False))
         days = known.unionByName(changed_days.withColumn("changed", F.lit(True))).groupBy(self.key, "ts")
         in_order = Window.partitionBy(self.key).orderBy("ts")
         affected = F.col("changed") | F.lead("changed", reach, False).over(in_order)

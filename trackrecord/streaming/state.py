@@ -1,0 +1,52 @@
+"""Tables with the current state of every model, to which a batch adds only the models that it changed."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+from trackrecord.operators.joins import KeySet
+from trackrecord.schemas import LONG
+from trackrecord.sources.store import ByHash, Layout, Store
+
+# The most batches that a partition holds apart. It bounds the outdated rows that a reader has to pass over.
+MAX_APPENDS = 16
+
+
+class ModelState:
+    """Each model's rows from the last batch that changed it.
+
+    The ``log`` has them under the number of their ``batch``. Outdated rows stay there until their partition
+    has taken ``max_appends`` batches, and are dropped by the next write.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, max_appends: int = MAX_APPENDS):
+        self.max_appends = max_appends
+        logged = StructType([*schema, StructField("batch", LONG)])
+        self.log = Store(spark, path, Layout(logged, ByHash(), ("model_id",)))
+
+    def read(self, models: KeySet | None = None) -> DataFrame:
+        """The current rows of some ``models``, or of all."""
+        logged = self.log.read()
+        return _current(logged if models is None else models.restrict(logged)).drop("batch")
+
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether the batch is in the table already. After a stop, Spark repeats only the last one."""
+        last = int(self.log.version().notes.get("batch", -1))
+        if batch_id < last:
+            raise ValueError(f"Batch {batch_id} follows batch {last}; the table belongs to another checkpoint")
+        return batch_id == last
+
+    def update(self, rows: DataFrame, batch_id: int) -> None:
+        """Make ``rows`` the whole state of the models that they name. A repeated batch changes nothing."""
+        if self.has_batch(batch_id):
+            return
+        rows = rows.withColumn("batch", F.lit(batch_id))
+        full = [part for part, folders in self.log.version().partitions.items() if len(folders) >= self.max_appends]
+        if full:
+            rows = _current(self.log.read(full).unionByName(rows))
+        self.log.replace(full, rows, batch=str(batch_id))
+
+
+def _current(logged: DataFrame) -> DataFrame:
+    age = F.rank().over(Window.partitionBy("model_id").orderBy(F.desc("batch")))
+    return logged.withColumn("_age", age).where("_age = 1").drop("_age")

@@ -8,7 +8,7 @@ from trackrecord.operators.submissions import current_snapshots, flatten, parse_
 from trackrecord.plans.ingest import merge_latest
 from trackrecord.schemas import DOUBLE, ENTRIES, LONG, PAYLOADS, STRING, TIMESTAMP, schema_of
 from trackrecord.sources.scratch import materialize
-from trackrecord.sources.store import ByHash, Layout
+from trackrecord.sources.store import Layout
 from trackrecord.streaming.job import StreamJob
 from trackrecord.streaming.neighbours import DayIndex
 
@@ -27,16 +27,16 @@ class LatestBook(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.book = self.store("book", Layout(BOOK, ByHash(), schemas.SERIES))
+        self.book = self.state("book", BOOK)
 
     def changes(self, *streams: DataFrame) -> DataFrame:
         return current_snapshots(streams[0].drop("delay"))
 
-    def apply(self, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         batch = materialize(batch)
         non_zero = {name: F.map_filter(name, lambda _, pos: pos != 0) for name in PAYLOADS.values()}
         entries = flatten(parse_payloads(batch).withColumns(non_zero)).fillna(0.0, "pos")
-        self.book.upsert(entries, ["model_id"], batch)
+        self.book.update(entries, batch_id)
 
     def read(self) -> DataFrame:
         return self.book.read()
@@ -53,7 +53,7 @@ class TradeLog(StreamJob):
         self.days = DayIndex(spark, f"{folder}/days", "model_id")
         self.trades = self.store("trades", Layout(TRADES))
 
-    def apply(self, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         changed = materialize(parse_payloads(snapshots(batch.select(TARGETS.names))))
         merge_latest(self.targets, changed, ["model_id", "ts"])
         self.days.restate(changed, self.targets, self.trades, trades, reach=-1)
