@@ -10,6 +10,7 @@ from tests.support import assert_same_rows, on_both_folders, returns_of, run_sql
 from trackrecord.learning import allocation, anomalies, confidence, factors, selection, similarity
 from trackrecord.markets import STOCK
 from trackrecord.operators.submissions import snapshots
+from trackrecord.plans import ingest
 from trackrecord.plans.analysis import StockAnalysis
 from trackrecord.queries import learning as queries
 from trackrecord.queries import sql_terms as sql
@@ -150,6 +151,13 @@ def test_nearly_constant_series_are_correlated_only_if_their_changes_are(spark):
     assert pair == ("m000", "twin", pytest.approx(series["m000"].corr(series["twin"]), abs=1e-6))
 
 
+def test_models_whose_shapes_collide_are_still_compared(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "_with_shape", lambda cells, axes, rows: rows.selectExpr("*", "0L AS shape"))
+    series = noise(3, 120)
+    series["twin"] = 2 * series["m000"]
+    assert similarity.correlated_models(returns_of(spark, series)).collect() == [("m000", "twin", pytest.approx(1))]
+
+
 def test_selection_learns_who_is_good_without_seeing_ahead(spark, awkward_dir):
     series = noise(40, 14 * 28)
     good = series.columns[:5]
@@ -209,6 +217,14 @@ def test_the_selected_portfolio_is_fully_invested_every_monday(spark, folders, f
     np.testing.assert_allclose([sum(json.loads(weights).values()) for weights in submitted["weights"]], 1)
 
 
+def test_ingestion_keeps_every_weight_of_the_selected_portfolio(spark, awkward_dir, tmp_path):
+    picks = queries.selected_portfolio(spark, awkward_dir).checkpoint()
+    store = ingest.snapshot_store(spark, str(tmp_path / "snapshots"), STOCK)
+    ingest.ingest_submissions(picks, store, ingest.quarantine_store(spark, str(tmp_path / "quarantine")))
+    submitted = {row.seq: json.loads(row.weights) for row in picks.collect()}
+    assert submitted and dict(store.read().select("seq", "weights").collect()) == submitted
+
+
 def test_the_screen_agrees_with_hindsight(spark, data_root):
     quality = anomalies.screen_quality(bad_tick_backtest(spark, str(data_root / "sf0.1"))).first()
     assert quality.caught >= 20 and min(quality.precision, quality.recall) >= 0.85, quality

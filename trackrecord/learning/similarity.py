@@ -11,10 +11,10 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackrecord.operators.joins import join_lookup, salted_join
+from trackrecord.operators.joins import Lookup, join_lookup, salted_join
 from trackrecord.operators.keyed import latest
 from trackrecord.operators.series import count_times, padded_moments
 from trackrecord.operators.submissions import held_positions, snapshots
@@ -58,6 +58,7 @@ def _similar_pairs(
 ) -> DataFrame:
     """The pairs among ``profiles`` whose vectors of ``length``, less their ``mean``, have at least that cosine."""
     members = materialize(_with_shape(cells, axes, profiles.where(F.col("norm") > 0)))
+    members = _verified_shapes(cells, axes, members)
     # Of models that are the same up to scale, one is searched for all, however many they are.
     searched = materialize(latest(members, ["shape"], ["model_id"]))
     cells = materialize(join_lookup(cells, searched, ["model_id"]).select("shape", *axes, "value"))
@@ -78,11 +79,29 @@ def _similar_pairs(
     )
 
 
+def _unit_value() -> Column:
+    """A cell's part in the centred vector at unit length, to 12 decimals."""
+    return F.floor((F.col("value") - F.col("mean")) / F.col("norm") * 1e12 + 0.5)
+
+
 def _with_shape(cells: DataFrame, axes: Sequence[str], profiles: DataFrame) -> DataFrame:
-    """Add to each profile its ``shape``: a hash of its centred vector at unit length, to 12 decimals."""
-    unit = F.floor((F.col("value") - F.col("mean")) / F.col("norm") * 1e12 + 0.5)
+    """Add to each profile its ``shape``: a hash of the ``_unit_value`` of all its cells."""
     described = join_lookup(cells, profiles, ["model_id"]).groupBy(profiles.columns)
-    return described.agg(F.bit_xor(F.xxhash64(*axes, unit)).alias("shape"))
+    return described.agg(F.bit_xor(F.xxhash64(*axes, _unit_value())).alias("shape"))
+
+
+def _verified_shapes(cells: DataFrame, axes: Sequence[str], members: DataFrame) -> DataFrame:
+    """Check that the members of a shape agree in every cell. If they don't, each gets a shape of its own."""
+    shared = Lookup(members.groupBy("shape").agg(F.count("*").alias("members")).where("members > 1"))
+    if not shared.count:
+        return members
+    compared = join_lookup(cells, shared.join(members, ["shape"]), ["model_id"])
+    agreeing = compared.groupBy("shape", "members", *axes, _unit_value()).agg(F.count("*").alias("agreeing"))
+    mixed = Lookup(agreeing.where("agreeing != members").select("shape", F.lit(True).alias("mixed")).distinct())
+    if not mixed.count:
+        return members
+    own = F.when(F.col("mixed"), F.xxhash64("shape", "model_id")).otherwise(F.col("shape"))
+    return materialize(mixed.join(members, ["shape"], "left").withColumn("shape", own).drop("mixed"))
 
 
 def _fold(cells: DataFrame, keys: Sequence[str], axes: Sequence[str]) -> DataFrame:
