@@ -39,7 +39,11 @@ BACKOFF_POWER = 0.75
 SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 _COUNTED_BYTES = 8 * 1024 * 1024
-_SCORED_BYTES = 2560 * 1024
+_BLOCK_BYTES = 2560 * 1024
+
+# Scoring takes about fifty bytes per byte of text, in a worker that also holds the broadcast model.
+_SCORED_BYTES = 768 * 1024
+
 _BOUNDARY = np.uint64(0)
 
 # Answers how often each of some keys of one order occurs in one shard.
@@ -258,7 +262,7 @@ def _score_by_shuffle(texts: DataFrame, model: NgramModel) -> DataFrame:
         scores = _score(block["texts"][0].values, shape, lambda n, shard, keys: given.get((n, shard), 0.0 * keys))
         return pa.table([block["doc_ids"][0].values, *scores], schema=score_schema)
 
-    blocks = map_texts(texts, gather, "doc_ids array<long>, texts array<string>", _SCORED_BYTES)
+    blocks = map_texts(texts, gather, "doc_ids array<long>, texts array<string>", _BLOCK_BYTES)
     blocks = materialize(blocks).withColumn("block", F.monotonically_increasing_id())
     # A shard is copied to as many lanes as it takes to leave each about two blocks' worth of probes.
     lanes = blocks.count() // (2 * shape.shards) + 1
