@@ -86,16 +86,22 @@ class Encoder:
         return encoded.flatten().to_numpy(), encoded.value_lengths().to_numpy()
 
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words, counts = _plain_words(texts)
-        known = min(len(self._words), CACHED_WORDS)
-        numbered = pc.dictionary_encode(pa.concat_arrays([self._words[:known], words]))
-        self._words, new = numbered.dictionary, numbered.dictionary[known:]
-        bare = pc.match_substring_regex(new, "^[a-z]+$").to_numpy(zero_copy_only=False)
-        parts = [_in_chunks(self._encode_joined, new.filter(~bare)), _in_chunks(self._encode_bare, new.filter(bare))]
-        places = np.where(bare, len(parts[0]) + np.cumsum(bare), np.cumsum(~bare)) - 1
-        self._ids = pa.concat_arrays([self._ids[:known], pa.concat_arrays(parts).take(places)])
-        encoded = self._ids.take(numbered.indices[known:])
-        return encoded.flatten().to_numpy(), group_sums(encoded.value_lengths().to_numpy(), counts, np.int64)
+        words, counts = _numbered_words(texts)
+        encoded = self._encode_distinct(words.dictionary).take(words.indices)
+        return encoded.flatten().to_numpy(), np.diff(encoded.offsets.to_numpy()[offsets_of(counts)])
+
+    def _encode_distinct(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word. Remembered words are sought among the given ones, which keeps the hash table small."""
+        known, known_ids = self._words[:CACHED_WORDS], self._ids[:CACHED_WORDS]
+        found, places = pc.index_in(known, words), np.full(len(words), -1)
+        places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
+        new = np.flatnonzero(places < 0)
+        is_bare = pc.match_substring_regex(words.take(new), "^[a-z]+$").to_numpy(zero_copy_only=False)
+        bare, others = words.take(new[is_bare]), words.take(new[~is_bare])
+        places[np.concatenate([new[is_bare], new[~is_bare]])] = len(known) + np.arange(len(new))
+        new_ids = _in_chunks(self._encode_bare, bare), _in_chunks(self._encode_joined, others)
+        self._words, self._ids = pa.concat_arrays([known, bare, others]), pa.concat_arrays([known_ids, *new_ids])
+        return self._ids.take(places)
 
     def _encode_bare(self, words: pa.Array) -> pa.ListArray:
         """Words of nothing but a to z need neither normalising nor splitting."""
@@ -120,6 +126,12 @@ def _in_chunks(encode: Callable[[pa.Array], pa.ListArray], texts: pa.Array) -> p
     return pa.chunked_array([encode(chunk["text"]) for chunk in chunks], _ID_LISTS).combine_chunks()
 
 
+def _numbered_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The ``_plain_words`` of all texts as places among the distinct ones, and how many each text has."""
+    words, counts = zip(*(_plain_words(part["text"]) for part in bounded([pa.record_batch({"text": texts})])))
+    return pa.concat_arrays(words).dictionary_encode(), np.concatenate(counts)
+
+
 def _plain_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """``split_words``, but also between an ASCII letter and a mark, and with capitalised words in lower case."""
     data, sizes = flat_bytes(texts)
