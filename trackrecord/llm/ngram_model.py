@@ -12,6 +12,7 @@ size allows. Otherwise the probes travel to the shards, with the same result.
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -46,8 +47,12 @@ _SCORED_BYTES = 768 * 1024
 
 _BOUNDARY = np.uint64(0)
 
-# Answers how often each of some keys of one order occurs in one shard.
-_Counter = Callable[[int, int, np.ndarray], np.ndarray]
+# A shard's words, their counts and its filter.
+_Shard = tuple[bytes, bytes, bytes]
+_EMPTY_SHARD = b"", b"", bytes(8)
+
+# Given an order and the keys that are asked of each shard, answers how often each of them occurs.
+_Counter = Callable[[int, dict[int, np.ndarray]], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -106,8 +111,9 @@ def score(docs: DataFrame, model: NgramModel, broadcast_bytes: int = BROADCAST_B
     broadcast = docs.sparkSession.sparkContext.broadcast
     shared = {row.shard: broadcast((row.words, row.counts, row.filter)) for row in model.table.toLocalIterator()}
 
-    def count(n: int, shard: int, keys: np.ndarray) -> np.ndarray:
-        return _look_up(n, keys, *shared[shard].value) if shard in shared else np.zeros(len(keys))
+    def count(n: int, asked: dict[int, np.ndarray]) -> np.ndarray:
+        contents = [shared[shard].value if shard in shared else _EMPTY_SHARD for shard in asked]
+        return _look_up(n, list(asked.values()), contents)
 
     return map_texts(texts, lambda rows: (rows["doc_id"], *_score(rows["text"], shape, count)), SCORES, _SCORED_BYTES)
 
@@ -180,19 +186,32 @@ def _events(keys: np.ndarray, n: int, level: int) -> np.ndarray:
     return mix(keys, 64 * n + level)
 
 
-def _look_up(n: int, keys: np.ndarray, words: bytes, counts: bytes, levels: bytes) -> np.ndarray:
-    """One shard's counts: exact for words, and for longer n-grams the middle of the last level that is present."""
-    found = np.zeros(len(keys))
+def _look_up(n: int, asked: list[np.ndarray], shards: list[_Shard]) -> np.ndarray:
+    """The counts, one shard after another, of the keys of order ``n`` that are ``asked`` of each."""
+    words, counts, filters = zip(*shards)
     if n == 1:
-        if words:
-            known = np.frombuffer(words, np.uint64)
-            places = np.searchsorted(known[:-1], keys)
-            stored = np.frombuffer(counts, f"u{len(counts) // len(known)}")
-            np.copyto(found, stored[places], where=known[places] == keys)
-        return found
-    rising = np.arange(len(keys))
+        return np.concatenate(list(map(_exact_counts, asked, words, counts)))
+    return _quantised_counts(n, asked, [np.frombuffer(levels, np.uint64) for levels in filters])
+
+
+def _exact_counts(keys: np.ndarray, words: bytes, counts: bytes) -> np.ndarray:
+    if not words:
+        return np.zeros(len(keys))
+    known = np.frombuffer(words, np.uint64)
+    places = np.searchsorted(known[:-1], keys)
+    return np.where(known[places] == keys, np.frombuffer(counts, f"u{len(counts) // len(known)}")[places], 0.0)
+
+
+def _quantised_counts(n: int, asked: list[np.ndarray], filters: list[np.ndarray]) -> np.ndarray:
+    """The middle of each key's last level that is present. All filters are probed in step, a level at a time."""
+    keys, sizes = np.concatenate(asked), np.fromiter(map(len, asked), np.int64)
+    widths, offsets = np.repeat(np.fromiter(map(len, filters), np.uint64), sizes), offsets_of(sizes)
+    found, rising = np.zeros(len(keys)), np.arange(len(keys))
     for level in range(1, 64):
-        rising = rising[bloom.contains(np.frombuffer(levels, np.uint64), _events(keys[rising], n, level))]
+        places, masks = bloom.slots(_events(keys[rising], n, level), widths[rising])
+        parts = pairwise(np.searchsorted(rising, offsets).tolist())
+        held = np.concatenate([levels.take(places[start:end]) for levels, (start, end) in zip(filters, parts)])
+        rising = rising[held & masks == masks]
         if not len(rising):
             break
         found[rising] = (3 * 2 ** (level - 1) - 1) / 2
@@ -217,7 +236,7 @@ def _score(texts: pa.Array, shape: ModelShape, count: _Counter) -> tuple[np.ndar
     def counts_of(n: int) -> tuple[np.ndarray, np.ndarray]:
         hashes, ends = _ngrams(tokens, sizes, n)
         asked, places = _probes(hashes, n, shape.shards)
-        return np.concatenate([np.zeros(0), *(count(n, shard, keys) for shard, keys in asked.items())])[places], ends
+        return count(n, asked)[places] if asked else np.zeros(0), ends
 
     seen, probability = np.zeros(len(tokens)), np.ones(len(tokens))
     found, ends = counts_of(1)
@@ -252,14 +271,18 @@ def _score_by_shuffle(texts: DataFrame, model: NgramModel) -> DataFrame:
     def answer(probes: pa.Table, shards: pa.Table) -> pa.Table:
         if not len(shards):
             return answer_schema.empty_table()
-        contents = [shards[name][0].as_py() for name in ("words", "counts", "filter")]
+        contents = tuple(shards[name][0].as_py() for name in ("words", "counts", "filter"))
         asked = zip(probes["n"].to_pylist(), probes["keys"].to_pylist())
-        counts = [_look_up(n, np.frombuffer(keys, _key_type(n)), *contents).tobytes() for n, keys in asked]
+        counts = [_look_up(n, [np.frombuffer(keys, _key_type(n))], [contents]).tobytes() for n, keys in asked]
         return pa.table([probes["block"], probes["n"], probes["shard"], counts], schema=answer_schema)
 
     def combine(block: pa.Table, answers: pa.Table) -> pa.Table:
         given = {(row["n"], row["shard"]): np.frombuffer(row["counts"]) for row in answers.to_pylist()}
-        scores = _score(block["texts"][0].values, shape, lambda n, shard, keys: given.get((n, shard), 0.0 * keys))
+
+        def count(n: int, asked: dict[int, np.ndarray]) -> np.ndarray:
+            return np.concatenate([given.get((n, shard), np.zeros(len(keys))) for shard, keys in asked.items()])
+
+        scores = _score(block["texts"][0].values, shape, count)
         return pa.table([block["doc_ids"][0].values, *scores], schema=score_schema)
 
     blocks = map_texts(texts, gather, "doc_ids array<long>, texts array<string>", _BLOCK_BYTES)
