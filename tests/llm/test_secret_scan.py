@@ -50,6 +50,15 @@ def test_only_unseen_pairs_are_scanned(spark, tmp_path):
     assert revised.entries().count() == 3 * len(RULES) + 3
 
 
+def test_a_load_of_mostly_new_texts_still_skips_copies_and_known_blobs(spark, tmp_path):
+    ledger = Ledger(spark, str(tmp_path / "ledger"))
+    ledger.update(docs_of(spark, [(0, HEX)]))
+    docs = docs_of(spark, enumerate([HEX, *[ACCESS] * 6, *(prose(5, seed) for seed in range(9))]))
+    assert ledger.update(docs) == 10
+    assert ledger.entries().count() == 11 * len(RULES)
+    assert bag(ledger.scan(docs).where("size(findings) = 1"), "doc_id") == bag(zip(range(7)))
+
+
 def test_a_partial_and_doubled_ledger_is_completed(spark, tmp_path):
     docs, whole = docs_of(spark, [(1, f"{HEX} {ACCESS}")]), Ledger(spark, str(tmp_path / "whole"))
     expected = whole.scan(docs).first().findings

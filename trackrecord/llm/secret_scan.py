@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from trackrecord.llm.batches import map_texts
 from trackrecord.llm.documents import spare_name, whole_text
-from trackrecord.operators.joins import Lookup, join_lookup
+from trackrecord.operators.joins import join_lookup
 from trackrecord.sources.files import Folder
+from trackrecord.sources.scratch import materialize_measured
 
 PLACEHOLDER = "[REDACTED]"
 
@@ -100,15 +101,26 @@ class Ledger:
     def update(self, versions: DataFrame, identity: Sequence[str] = ("doc_id",)) -> int:
         """Scan and record the pairs of a blob and a rule that the ledger lacks. Gives the number of blobs scanned."""
         rows = versions.select(_blob().alias("blob"), F.xxhash64(*identity).alias("holder"), whole_text())
-        blobs = rows.groupBy("blob").agg(F.min("holder").alias("holder"))
+        holders = rows.groupBy("blob").agg(F.min("holder").alias("holder"), F.count("*").alias("copies"))
         done = self._current().groupBy("blob").agg(F.collect_set("rule").alias("done"))
-        pending = Lookup(blobs.join(done, "blob", "left").where(f"done IS NULL OR size(done) < {len(self._rules)}"))
-        if pending.count:
-            # One holder of each blob supplies its text, so the texts of copies and of known blobs go nowhere.
-            unseen = pending.join(rows, ["blob", "holder"]).drop("holder")
-            scanned = map_texts(unseen, partial(_scan, rules=self._rules), _ENTRIES, _BATCH_BYTES)
-            scanned.write.mode("append").parquet(self._folder.path)
-        return pending.count
+        pending = F.expr(f"done IS NULL OR size(done) < {len(self._rules)}")
+        familiar = F.expr("done IS NOT NULL OR copies > 1")
+        blobs, n_pending, n_familiar = materialize_measured(
+            holders.join(done, "blob", "left"), F.count_if(pending), F.count_if(familiar)
+        )
+        if not n_pending:
+            return 0
+        # One holder of each blob supplies its text. The shorter of two lists picks them, so that it can be broadcast:
+        # usually the pending blobs, but on a first load the few that are copied or known.
+        if n_pending <= n_familiar:
+            unseen = join_lookup(rows, blobs.where(pending), ["blob", "holder"])
+        else:
+            marked = join_lookup(rows, blobs.where(familiar).withColumnRenamed("holder", "chosen"), ["blob"], "left")
+            unseen = marked.where(pending & F.expr("chosen IS NULL OR chosen = holder"))
+        scan = partial(_scan, rules=self._rules)
+        scanned = map_texts(unseen.select("blob", "done", "text"), scan, _ENTRIES, _BATCH_BYTES)
+        scanned.write.mode("append").parquet(self._folder.path)
+        return n_pending
 
     def scan(self, versions: DataFrame, identity: Sequence[str] = ("doc_id",), name: str = "findings") -> DataFrame:
         """``update``, and add to every row its findings under ``name``, replacing a column of that name.
