@@ -75,5 +75,10 @@ def test_redaction_leaves_all_else_alone(spark, tmp_path):
     assert bag(redacted, "doc_id", "text") == bag([*clean, (1, "é token=# and ##"), (None, "#")])
 
 
+def test_a_long_text_full_of_secrets_is_redacted(spark, tmp_path):
+    docs = docs_of(spark, [(1, f"é {HEX}\n" * 100_000)])
+    assert Ledger(spark, str(tmp_path / "ledger")).redact(docs, placeholder="#").first().text == "é #\n" * 100_000
+
+
 def test_an_empty_table(spark, tmp_path):
     assert Ledger(spark, str(tmp_path / "ledger")).scan(docs_of(spark, [])).isEmpty()

@@ -11,7 +11,7 @@ or two that ran at once, leave it valid.
 
 import hashlib
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import astuple, dataclass
 from functools import partial
 
@@ -143,19 +143,15 @@ class Ledger:
 
         Texts without findings, null ones included, stay as they are.
         """
-        findings, text = spare_name(versions, "findings"), F.col("text")
+        findings = spare_name(versions, "findings")
 
-        def cover(state: Column, span: Column) -> Column:
-            between = F.substring(text, state["end"] + 1, span["start"] - state["end"])
-            parts = F.when(span["start"] >= state["end"], F.array_append(state["parts"], between))
-            end = F.greatest(state["end"], span["end"])
-            return F.struct(parts.otherwise(state["parts"]).alias("parts"), end.alias("end"))
+        @F.arrow_udf("string")
+        def cover(texts: pa.Array, spans: pa.Array) -> pa.Array:
+            rows = zip(texts.to_pylist(), spans.to_pylist())
+            return pa.array([text and placeholder.join(_outside(text, found)) for text, found in rows], pa.string())
 
-        def finish(state: Column) -> Column:
-            return F.array_join(F.array_append(state["parts"], F.substr(text, state["end"] + 1)), placeholder)
-
-        start = F.struct(F.array().cast("array<string>").alias("parts"), F.lit(0).alias("end"))
-        redacted = F.when(F.size(findings) > 0, F.aggregate(findings, start, cover, finish)).otherwise(text)
+        # Only the texts with findings are sent to Python.
+        redacted = F.coalesce(cover(F.when(F.size(findings) > 0, F.col("text")), findings), "text")
         return self.scan(versions, identity, findings).withColumn("text", redacted).drop(findings)
 
     def _current(self) -> DataFrame:
@@ -169,6 +165,16 @@ def _blob() -> Column:
     return F.unhex(F.sha2(whole_text(), 256))
 
 
+def _outside(text: str, spans: Sequence[dict]) -> Iterator[str]:
+    """The parts of a text before, between and after spans that are ordered by start and may overlap."""
+    end = 0
+    for span in spans:
+        if span["start"] >= end:
+            yield text[end : span["start"]]
+        end = max(end, span["end"])
+    yield text[end:]
+
+
 def _scan(batch: pa.RecordBatch, rules: Sequence[Rule]) -> tuple:
     """Ledger entries for each distinct blob of a batch and each rule that is not ``done`` with it."""
     batch = batch.take(pc.index_in(batch["blob"].unique(), batch["blob"]))
