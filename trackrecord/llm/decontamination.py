@@ -6,7 +6,8 @@ powers of two, and each pair of partitions gets a signature long enough for its
 
 Signatures are one-permutation MinHash: the hash range is cut into equal bins, and each bin keeps its minimum. That
 costs one hash per shingle however long the signature is. Every bin is a band, so a document and an item that agree
-in one are candidates. Candidates are verified on their words.
+in one are candidates. A prompt that many items share makes all of them candidates, so a document's candidates are
+screened together on their shingles' hashes. Those that pass are verified on their words.
 
 The benchmark is broadcast in blocks of bounded size. The corpus is scanned once per block and never shuffled.
 """
@@ -23,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackrecord.llm.arrays import count_values, offsets_of, ranges, runs
+from trackrecord.llm.arrays import count_values, group_sums, offsets_of, ranges, runs
 from trackrecord.llm.batches import BATCH_BYTES, ROW_BYTES, as_lists, bounded, map_texts
 from trackrecord.llm.documents import row_key, spare_name, texts_of, whole_text
 from trackrecord.llm.words import hash_runs, hash_strings, shingle_counts, split_words
@@ -105,9 +106,14 @@ class _ShingleSets:
         keys, _ = count_values(np.repeat(np.arange(len(texts), dtype=np.uint64) << _HASH_BITS, shingles) | hashes)
         self.words = as_lists(words, counts)
         self.owners, self.hashes = (keys >> _HASH_BITS).view(np.int64), keys & (1 << _HASH_BITS) - 1
+        self.sizes = np.bincount(self.owners, minlength=len(texts))
         self.gaps = keys ^ np.concatenate([~keys[:1], keys[:-1]])
         # Partition p holds the texts with from 2 ** (p - 1) to under 2 ** p shingles.
-        self.partitions = np.frexp(np.bincount(self.owners, minlength=len(texts)))[1][self.owners]
+        self.partitions = np.frexp(self.sizes)[1][self.owners]
+
+    def hash_lists(self) -> pa.ListArray:
+        """The sorted hashes of each text."""
+        return as_lists(self.hashes, self.sizes)
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
@@ -133,8 +139,8 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(block, schema)
 
 
-def _index(items: pa.RecordBatch, search: Search) -> tuple[pa.Array, pa.Array, list[tuple]]:
-    """The items' ids, their words, and a table per size partition.
+def _index(items: pa.RecordBatch, search: Search) -> tuple[pa.Array, pa.Array, pa.Array, list[tuple]]:
+    """The items' ids, their words, their hashes, and a table per size partition.
 
     A table has the width of the bins against each partition of documents, and then the hash, the gap and the
     item of each shingle, ordered by hash.
@@ -149,18 +155,24 @@ def _index(items: pa.RecordBatch, search: Search) -> tuple[pa.Array, pa.Array, l
         smallest = 1 << int(partitions[rows[0]]) - 1
         widths = [(1 << _HASH_BITS) // signature_bins(smallest, 1 << bits, search) for bits in range(_PARTITIONS)]
         tables.append((np.array(widths, np.uint64), hashes[rows], gaps[rows], owners[rows]))
-    return items["item_id"], pa.concat_arrays([part.words for part in sets]), tables
+    words, hash_lists = zip(*((part.words, part.hash_lists()) for part in sets))
+    return items["item_id"], pa.concat_arrays(words), pa.concat_arrays(hash_lists), tables
 
 
 def _search(batch: pa.RecordBatch, index: Broadcast, search: Search) -> tuple:
-    item_ids, item_words, tables = index.value
+    item_ids, item_words, item_hashes, tables = index.value
     documents, candidates, found = _ShingleSets(batch["text"], search.shingle_words), {}, []
     for table in tables:
         for document, items in _candidates(documents, *table):
-            candidates.setdefault(document, set()).update(items.tolist())
-    for document, items in candidates.items():
+            candidates.setdefault(document, []).append(np.unique(items))
+    document_hashes = documents.hash_lists()
+    for document, parts in candidates.items():
+        items = np.concatenate(parts)
+        items = items[_shares_present(item_hashes.take(items), document_hashes[document]) >= search.threshold]
+        if not len(items):
+            continue
         present = _exact_shingles(documents.words[document], search.shingle_words)
-        for item in items:
+        for item in items.tolist():
             wanted = _exact_shingles(item_words[item], search.shingle_words)
             if (shared := len(wanted & present)) / len(wanted) >= search.threshold:
                 found.append((document, item, shared, len(wanted)))
@@ -182,6 +194,12 @@ def _candidates(
         yield int(documents.owners[shingle]), items[rows[gaps[rows] >= widths[documents.partitions[shingle]]]]
 
 
+def _shares_present(items: pa.ListArray, document: pa.ListScalar) -> np.ndarray:
+    """For each item, the share of its hashes that are among the sorted ones of a document."""
+    wanted, sizes, present = items.flatten().to_numpy(), items.value_lengths().to_numpy(), document.values.to_numpy()
+    return group_sums(present[np.searchsorted(present[:-1], wanted)] == wanted, sizes, np.int64) / sizes
+
+
 def _exact_shingles(text: pa.ListScalar, width: int) -> set[tuple[str, ...]]:
     words = text.values.to_numpy(zero_copy_only=False).tolist()
     return set(zip(*(words[step:] for step in range(min(width, len(words))))))
