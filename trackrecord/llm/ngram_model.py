@@ -47,11 +47,14 @@ _SCORED_BYTES = 768 * 1024
 
 _BOUNDARY = np.uint64(0)
 
+# For each number of levels that an n-gram has in the filter, the middle of the counts that give it.
+_LEVEL_COUNTS = np.append(0, (3 * 2.0 ** np.arange(63) - 1) / 2)
+
 # A shard's words, their counts and its filter.
 _Shard = tuple[bytes, bytes, bytes]
 _EMPTY_SHARD = b"", b"", bytes(8)
 
-# Given an order and the keys that are asked of each shard, answers how often each of them occurs.
+# Given an order and the keys that are asked of each shard, gives the answers of ``_look_up``.
 _Counter = Callable[[int, dict[int, np.ndarray]], np.ndarray]
 
 
@@ -142,6 +145,11 @@ def _key_type(n: int) -> type:
     return np.uint64 if n == 1 else np.uint32
 
 
+def _answer_type(n: int) -> type:
+    """A word is answered with its count, and a longer n-gram with its number of levels."""
+    return np.uint64 if n == 1 else np.uint8
+
+
 def _shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
     return ((hashes >> 32) * np.uint64(shards) >> 32).astype(np.min_scalar_type(shards))
 
@@ -187,26 +195,27 @@ def _events(keys: np.ndarray, n: int, level: int) -> np.ndarray:
 
 
 def _look_up(n: int, asked: list[np.ndarray], shards: list[_Shard]) -> np.ndarray:
-    """The counts, one shard after another, of the keys of order ``n`` that are ``asked`` of each."""
+    """The counts or levels, one shard after another, of the keys of order ``n`` that are ``asked`` of each."""
     words, counts, filters = zip(*shards)
     if n == 1:
         return np.concatenate(list(map(_exact_counts, asked, words, counts)))
-    return _quantised_counts(n, asked, [np.frombuffer(levels, np.uint64) for levels in filters])
+    return _levels_present(n, asked, [np.frombuffer(levels, np.uint64) for levels in filters])
 
 
 def _exact_counts(keys: np.ndarray, words: bytes, counts: bytes) -> np.ndarray:
     if not words:
-        return np.zeros(len(keys))
+        return np.zeros(len(keys), np.uint64)
     known = np.frombuffer(words, np.uint64)
     places = np.searchsorted(known[:-1], keys)
-    return np.where(known[places] == keys, np.frombuffer(counts, f"u{len(counts) // len(known)}")[places], 0.0)
+    nearest = np.frombuffer(counts, f"u{len(counts) // len(known)}")[places]
+    return np.where(known[places] == keys, nearest, 0).astype(np.uint64)
 
 
-def _quantised_counts(n: int, asked: list[np.ndarray], filters: list[np.ndarray]) -> np.ndarray:
-    """The middle of each key's last level that is present. All filters are probed in step, a level at a time."""
+def _levels_present(n: int, asked: list[np.ndarray], filters: list[np.ndarray]) -> np.ndarray:
+    """How many levels in a row each key has in its filter. All filters are probed in step, a level at a time."""
     keys, sizes = np.concatenate(asked), np.fromiter(map(len, asked), np.int64)
     widths, offsets = np.repeat(np.fromiter(map(len, filters), np.uint64), sizes), offsets_of(sizes)
-    found, rising = np.zeros(len(keys)), np.arange(len(keys))
+    found, rising = np.zeros(len(keys), np.uint8), np.arange(len(keys))
     for level in range(1, 64):
         places, masks = bloom.slots(_events(keys[rising], n, level), widths[rising])
         parts = pairwise(np.searchsorted(rising, offsets).tolist())
@@ -214,7 +223,7 @@ def _quantised_counts(n: int, asked: list[np.ndarray], filters: list[np.ndarray]
         rising = rising[held & masks == masks]
         if not len(rising):
             break
-        found[rising] = (3 * 2 ** (level - 1) - 1) / 2
+        found[rising] = level
     return found
 
 
@@ -236,7 +245,8 @@ def _score(texts: pa.Array, shape: ModelShape, count: _Counter) -> tuple[np.ndar
     def counts_of(n: int) -> tuple[np.ndarray, np.ndarray]:
         hashes, ends = _ngrams(tokens, sizes, n)
         asked, places = _probes(hashes, n, shape.shards)
-        return count(n, asked)[places] if asked else np.zeros(0), ends
+        answers = count(n, asked)[places] if asked else np.zeros(0, _answer_type(n))
+        return answers if n == 1 else _LEVEL_COUNTS[answers], ends
 
     seen, probability = np.zeros(len(tokens)), np.ones(len(tokens))
     found, ends = counts_of(1)
@@ -269,18 +279,17 @@ def _score_by_shuffle(texts: DataFrame, model: NgramModel) -> DataFrame:
                 yield [block] * len(asked), [n] * len(asked), list(asked), [keys.tobytes() for keys in asked.values()]
 
     def answer(probes: pa.Table, shards: pa.Table) -> pa.Table:
-        if not len(shards):
-            return answer_schema.empty_table()
-        contents = tuple(shards[name][0].as_py() for name in ("words", "counts", "filter"))
+        stored = shards.select(["words", "counts", "filter"]).columns
+        contents = tuple(column[0].as_py() for column in stored) if len(shards) else _EMPTY_SHARD
         asked = zip(probes["n"].to_pylist(), probes["keys"].to_pylist())
         counts = [_look_up(n, [np.frombuffer(keys, _key_type(n))], [contents]).tobytes() for n, keys in asked]
         return pa.table([probes["block"], probes["n"], probes["shard"], counts], schema=answer_schema)
 
     def combine(block: pa.Table, answers: pa.Table) -> pa.Table:
-        given = {(row["n"], row["shard"]): np.frombuffer(row["counts"]) for row in answers.to_pylist()}
+        given = {(row["n"], row["shard"]): row["counts"] for row in answers.to_pylist()}
 
         def count(n: int, asked: dict[int, np.ndarray]) -> np.ndarray:
-            return np.concatenate([given.get((n, shard), np.zeros(len(keys))) for shard, keys in asked.items()])
+            return np.frombuffer(b"".join(given[n, shard] for shard in asked), _answer_type(n))
 
         scores = _score(block["texts"][0].values, shape, count)
         return pa.table([block["doc_ids"][0].values, *scores], schema=score_schema)
