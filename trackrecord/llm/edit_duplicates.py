@@ -8,14 +8,18 @@ yet in their group, and then leave. A bucket is done once the rest are in one gr
 however many they are. The pivots double each round, so no link is lost and the rounds stay few.
 """
 
+from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackrecord.llm.arrays import mix
+from trackrecord.llm.batches import Batches, map_partitions
 from trackrecord.llm.documents import texts_of, with_component_id
+from trackrecord.llm.edit_distance import edit_distance
 from trackrecord.llm.edit_embedding import SAMPLES_PER_WALK, WALKS, fingerprint
 from trackrecord.operators.components import connected_components
 from trackrecord.operators.joins import Lookup, join_lookup, salted_join
@@ -74,12 +78,24 @@ def _bands(bands: int, digits: int) -> Column:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, max_edits: int, min_similarity: float) -> DataFrame:
-    """The distinct pairs of ``node`` and ``other`` whose texts are close enough."""
-    pairs = materialize(pairs.selectExpr("least(node, other) AS a", "greatest(node, other) AS b").distinct())
+    """The distinct pairs of ``node`` and ``other`` whose texts are close enough.
+
+    A pivot is in as many pairs as its bucket has members, so the texts are joined by way of a ``Lookup``.
+    """
+
+    def is_close(first: str, second: str) -> bool:
+        longer, edits = max(len(first), len(second)), edit_distance(first, second, max_edits)
+        return edits is not None and (longer - edits) / longer >= min_similarity
+
+    def verify(batches: Batches) -> Iterator[list[pa.Array]]:
+        for batch in batches:
+            close = map(is_close, batch["first"].to_pylist(), batch["second"].to_pylist())
+            yield batch.select(["a", "b"]).filter(pa.array(close, pa.bool_())).columns
+
+    pairs = pairs.selectExpr("least(node, other) AS a", "greatest(node, other) AS b")
+    pairs = materialize(pairs.repartition(shuffle_partitions(pairs.sparkSession), "a", "b").distinct())
     needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = materialize(join_lookup(texts.select("node", "text"), needed, ["node"], "left_semi").distinct())
-    both = pairs.join(texts.toDF("a", "first"), "a").join(texts.toDF("b", "second"), "b")
-    both = materialize(both.repartition(shuffle_partitions(pairs.sparkSession), "a", "b"))
-    longer, distance = F.greatest(F.length("first"), F.length("second")), F.levenshtein("first", "second", max_edits)
-    close = F.exists(F.array(distance), lambda edits: (edits >= 0) & ((longer - edits) / longer >= min_similarity))
-    return write_table(both.where(close).select("a", "b"))
+    by_node = Lookup(join_lookup(texts.select("node", "text"), needed, ["node"], "left_semi").distinct())
+    for end, name in (("a", "first"), ("b", "second")):
+        pairs = by_node.join(pairs.withColumn("node", F.col(end)), ["node"]).withColumnRenamed("text", name)
+    return write_table(map_partitions(pairs.select("a", "b", "first", "second"), verify, "a binary, b binary"))
