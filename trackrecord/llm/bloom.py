@@ -4,6 +4,9 @@ import numpy as np
 
 BITS_SET = 4
 
+# Keys are entered this many at a time, so that the working arrays stay small however large the filter is.
+_SLICE_KEYS = 32 * 1024
+
 
 def word_count(keys: int, bits_per_key: int) -> int:
     """The size of a filter. About 3% of absent keys pass at 8 bits a key, and 0.5% at 16."""
@@ -21,7 +24,8 @@ def slots(hashes: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
 def build(hashes: np.ndarray, bits_per_key: int) -> np.ndarray:
     """A filter that holds ``hashes``."""
     bloom = np.zeros(word_count(len(hashes), bits_per_key), np.uint64)
-    np.bitwise_or.at(bloom, *slots(hashes, len(bloom)))
+    for start in range(0, len(hashes), _SLICE_KEYS):
+        np.bitwise_or.at(bloom, *slots(hashes[start : start + _SLICE_KEYS], len(bloom)))
     return bloom
 
 
