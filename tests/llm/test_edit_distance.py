@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import bag, docs_of, prose
-from trackrecord.llm.edit_distance import edit_distance
+from trackrecord.llm.edit_distance import edit_distance, within_edits
 from trackrecord.llm.edit_duplicates import edit_duplicates
 
 TEXTS = st.text("ab😀", max_size=14)
@@ -24,6 +24,15 @@ def full_distance(first: str, second: str) -> int:
 def test_distances_within_the_limit_are_exact(first, second, limit):
     distance = full_distance(first, second)
     assert edit_distance(first, second, limit) == (distance if distance <= limit else None)
+    assert within_edits(first, second, limit) == (distance <= limit)
+
+
+@settings(max_examples=200, deadline=None, database=None)
+@given(*[st.text("ab😀", min_size=40, max_size=150)] * 2, st.integers(-2, 2))
+def test_large_distances_are_exact_at_the_limit(first, second, margin):
+    distance = full_distance(first, second)
+    assert edit_distance(first, second, distance + margin) == (distance if margin >= 0 else None)
+    assert within_edits(first, second, distance + margin) == (margin >= 0)
 
 
 def test_edits_far_apart_in_a_long_text():

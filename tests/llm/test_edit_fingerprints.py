@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import bag, docs_of, odd_rows, prose, smallest_reachable
+from trackrecord.llm import queries
+from trackrecord.llm.edit_distance import edit_distance
 from trackrecord.llm.edit_duplicates import edit_duplicates
 from trackrecord.llm.edit_embedding import DIGITS, Walks, fingerprint, likeness
 
@@ -59,6 +61,36 @@ def test_planted_near_copies_are_found(spark):
     assert np.mean([groups[2 * n + 1] == 2 * n for n in range(80)]) >= 0.95
 
 
+def test_the_edit_limit_grows_with_the_longer_text(spark):
+    # Made-up texts, corrupted for the test: up to the limit, just beyond it, and in many single places.
+    rows, expected = [], []
+    for number, length in enumerate([100, 250, 1100, 4500, 20_000]):
+        at, beyond, cut, spread = (prose(length, 4 * number + kind)[:length] for kind in range(4))
+        fifth = length // 5
+        for text, copy, linked in [
+            (at, "#" * fifth + at[fifth:], True),
+            (beyond, "#" * (fifth + 1) + beyond[fifth + 1 :], False),
+            (cut, cut[fifth:], True),
+            (spread, edited(spread, length // 40, number), True),
+        ]:
+            expected += [len(rows), len(rows) + (not linked)]
+            rows += [text, copy]
+    found = edit_duplicates(docs_of(spark, enumerate(rows)))
+    assert bag(found, "doc_id", "component_id") == bag(enumerate(expected))
+
+
+def test_groups_in_the_sample_equal_those_of_all_pairs(spark, data_root):
+    def linked(first: str, second: str) -> bool:
+        return edit_distance(first, second, max(len(first), len(second)) // 5) is not None
+
+    folder = str(data_root / "sf0.001")
+    rows = [(row.doc_id, row.text or "") for row in queries.read_table(spark, folder, "documents").collect()]
+    groups = smallest_reachable(rows, linked)
+    assert len(set(groups)) < len({text for _, text in rows})
+    expected = zip((doc_id for doc_id, _ in rows), groups)
+    assert bag(queries.edit_distance_groups(spark, folder), "doc_id", "component_id") == bag(expected)
+
+
 def test_links_in_a_crowded_bucket_equal_those_of_all_pairs(spark):
     draw, start = random.Random(0), prose(60, 0)
     tails = ["".join(draw.choices("abc", k=7)) for _ in range(24)]

@@ -1,12 +1,86 @@
-"""Exact edit distance up to a limit, in time that is linear in the length of the texts.
+"""Exact edit distance up to a limit, in time that is linear in the length of the texts while the edits are few.
 
 After Ukkonen, "Algorithms for Approximate String Matching" (1985). For each number of edits, and each shift of the
 second text against the first, only the furthest place that can be reached in the first is kept.
+
+That costs the square of the edits. Where they are many, the table of prefix distances is filled instead, a whole
+column at a time, after Myers, "A Fast Bit-Vector Algorithm for Approximate String Matching" (1999).
 """
 
+from functools import lru_cache
+from math import isqrt
+
+import numpy as np
+
+# A column with this many rows costs about twice as much as a very short one.
+_ROWS_PER_STEP = 2000
+_COLUMNS_PER_LOOK = 32
+_KEPT_MASKS = 512
+
+_ANCHOR_CHARACTERS = 8
+_ANCHOR_REACH = 32
+
+
+def within_edits(first: str, second: str, limit: int) -> bool:
+    """Whether two texts are at most ``limit`` edits apart. For most near copies, a rough alignment is proof enough."""
+    return _rough_edits(first, second, limit) <= limit or edit_distance(first, second, limit) is not None
+
 
 def edit_distance(first: str, second: str, limit: int) -> int | None:
     """The fewest insertions, deletions and replacements of code points between two texts, or None if over ``limit``."""
+    if abs(len(second) - len(first)) > limit:
+        return None
+    # Equal starts and ends cost nothing. Each pass takes off one of them and turns the texts round.
+    for _ in range(2):
+        start = _next_difference(first, second, 0, 0)
+        first, second = first[start:][::-1], second[start:][::-1]
+    shorter, longer = sorted((first, second), key=len)
+    if not shorter:
+        return len(longer)
+    few = min(limit, isqrt(len(shorter) * (1 + len(longer) // _ROWS_PER_STEP)) // 3)
+    edits = _by_shifts(shorter, longer, few)
+    return _by_columns(shorter, longer, limit) if edits is None and few < limit else edits
+
+
+def _rough_edits(first: str, second: str, limit: int) -> int:
+    """An upper bound of the distance: after each difference, all up to the next run in common is replaced."""
+    place = shift = edits = 0
+    while True:
+        place = _next_difference(first, second, place, shift)
+        other = place + shift
+        for skipped in range(0, min(len(first) - place - _ANCHOR_CHARACTERS, limit - edits) + 1, 2):
+            anchor = first[place + skipped : place + skipped + _ANCHOR_CHARACTERS]
+            if (found := second.find(anchor, other, other + 2 * skipped + _ANCHOR_REACH)) >= 0:
+                break
+        else:
+            return edits + max(len(first) - place, len(second) - other)
+        place, shift, edits = place + skipped, found - place - skipped, edits + max(skipped, found - other)
+
+
+def _by_columns(shorter: str, longer: str, limit: int) -> int | None:
+    """A column has a bit per character of ``longer`` for whether the distance rises there, and one for a fall."""
+    points = np.frombuffer(longer.encode("utf-32-le"), np.uint32)
+
+    @lru_cache(_KEPT_MASKS)
+    def places_of(character: str) -> int:
+        return int.from_bytes(np.packbits(points == ord(character), bitorder="little").tobytes(), "little")
+
+    every = (1 << len(longer)) - 1
+    rises, falls, edits = every, 0, len(longer)
+    for column, equal in enumerate(map(places_of, shorter), 1):
+        level = ((equal & rises) + rises ^ rises) | equal | falls
+        gains, losses = (falls | (level | rises) ^ every) << 1 | 1, (rises & level) << 1
+        rises, falls = (losses | (level | gains) ^ every) & every, gains & level & every
+        if (len(shorter) - column) % _COLUMNS_PER_LOOK == 0:
+            # Distances never fall along the diagonal that ends in the answer.
+            above = every >> len(shorter) - column
+            edits = column + (rises & above).bit_count() - (falls & above).bit_count()
+            if edits > limit:
+                return None
+    return edits
+
+
+def _by_shifts(first: str, second: str, limit: int) -> int | None:
     final_shift, reached = len(second) - len(first), {}
     if abs(final_shift) > limit:
         return None

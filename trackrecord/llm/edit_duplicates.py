@@ -1,7 +1,8 @@
-"""Group documents that are a few character edits apart, by banding the fingerprints of ``edit_embedding``.
+"""Group documents that are near copies in edit distance, by banding the fingerprints of ``edit_embedding``.
 
-After Zhang and Zhang, "EmbedJoin" (2017). A band is a random choice of digits from one walk. Distinct texts that
-agree in a band are candidates, and candidates are verified by their exact edit distance.
+After Zhang and Zhang, "EmbedJoin" (2017). A band is a random choice of digits from one walk. Walks lose each
+other after many edits, so the bands of ``gram_bands`` are added. Distinct texts that agree in a band of either kind
+are candidates, and candidates are verified exactly against the edit limit.
 
 A bucket's pairs are never listed. In each round a few members, the pivots, are checked against those that are not
 yet in their group, and then leave. A bucket is done once the rest are in one group, so near copies take one round
@@ -10,6 +11,7 @@ however many they are. The pivots double each round, so no link is lost and the
 
 from collections.abc import Iterator
 from itertools import count
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +21,9 @@ from pyspark.sql import functions as F
 from trackrecord.llm.arrays import mix
 from trackrecord.llm.batches import Batches, map_partitions
 from trackrecord.llm.documents import texts_of, with_component_id
-from trackrecord.llm.edit_distance import edit_distance
+from trackrecord.llm.edit_distance import within_edits
 from trackrecord.llm.edit_embedding import SAMPLES_PER_WALK, WALKS, fingerprint
+from trackrecord.llm.gram_bands import gram_bands
 from trackrecord.operators.components import connected_components
 from trackrecord.operators.joins import Lookup, join_lookup, salted_join
 from trackrecord.session import shuffle_partitions, small_table
@@ -28,22 +31,24 @@ from trackrecord.sources.scratch import materialize, write_table
 
 
 def edit_duplicates(
-    docs: DataFrame, max_edits: int = 8, min_similarity: float = 0.8, bands: int = 48, band_digits: int = 12
+    docs: DataFrame, max_edits: int | None = None, min_similarity: float = 0.8, bands: int = 48, band_digits: int = 12
 ) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``fingerprint``, and ``component_id``, the smallest id that its links reach.
 
-    Two texts link if they are at most ``max_edits`` apart, and that is at most ``1 - min_similarity`` of the longer.
-    Every link is exact. Nearly all are found as long as the edits are under a quarter of the square root of the
-    length. Each further digit in a band keeps unrelated texts apart in a corpus seven times as large.
+    Two texts link if their edit distance is at most ``1 - min_similarity`` of the longer, and at most ``max_edits``
+    if that is given. Every link is exact, but the search is random. It finds nearly all links whose edits come in
+    passages, or are spread over up to a thirtieth of the characters. Of denser single edits it misses many, and
+    fewer with more ``bands``. Each further digit in a walk's band keeps unrelated texts apart in a corpus seven
+    times as large.
 
     Texts of any length are used whole. A null text is empty, and equal texts always share a group. Repeated rows
     each get a row, and a row without an id never names a group. Other columns are ignored, and an empty table
     gives an empty result.
     """
     texts = texts_of(docs).withColumn("node", F.unhex(F.md5("text")))
-    prints = materialize(texts.select("doc_id", "node", fingerprint(F.col("text")).alias("fingerprint")))
-    distinct = prints.select("node", "fingerprint").distinct().repartition(shuffle_partitions(docs.sparkSession))
-    members = materialize(distinct.select("node", F.explode(_bands(bands, band_digits)).alias("bucket")))
+    prints = texts.withColumns({"length": F.length("text"), "fingerprint": fingerprint(F.col("text"))})
+    prints = write_table(prints.withColumn("grams", gram_bands(F.col("text"), bands, min_similarity)).drop("text"))
+    members = _members(prints, F.concat(_bands(bands, band_digits), "grams"))
     members, links = members.withColumn("root", F.col("node")), small_table(docs.sparkSession, [], "a binary, b binary")
     for step in count():
         draw = F.xxhash64("node", F.lit(step))
@@ -54,10 +59,12 @@ def edit_duplicates(
         if not undecided.count:
             break
         is_pivot = (draw == F.col("lowest")) | ((draw / 2.0**64 + 0.5) * F.col("size") < 2.0**step - 1)
-        members = undecided.join(members, ["bucket"]).select("bucket", "node", "root", is_pivot.alias("pivot"))
-        members = write_table(members)
-        pivots = members.where("pivot").selectExpr("bucket", "node AS other", "root AS other_root")
+        members = undecided.join(members, ["bucket"])
+        members = write_table(members.select("bucket", "node", "root", "length", is_pivot.alias("pivot")))
+        pivots = members.where("pivot").drop("pivot").toDF("bucket", "other", "other_root", "other_length")
         pairs = salted_join(members, pivots, ["bucket"]).where("root != other_root")
+        length_ratio = F.try_divide(F.least("length", "other_length"), F.greatest("length", "other_length"))
+        pairs = pairs.where(length_ratio >= min_similarity)
         verified = _verified(pairs, texts, max_edits, min_similarity)
         links = write_table(connected_components(links.union(verified)))
         members = join_lookup(members.where("NOT pivot").drop("root", "pivot"), links, ["node"], "left")
@@ -65,6 +72,15 @@ def edit_duplicates(
     return with_component_id(prints, "node", links).select("doc_id", "fingerprint", "component_id")
 
 
+def _members(prints: DataFrame, buckets: Column) -> DataFrame:
+    """A row for each distinct text and each of its ``buckets`` in which it is not alone."""
+    distinct = prints.drop("doc_id").distinct().repartition(shuffle_partitions(prints.sparkSession))
+    listed = materialize(distinct.select("node", "length", buckets.alias("buckets")))
+    members = listed.select("node", "length", F.explode("buckets").alias("bucket"))
+    shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
+    return write_table(join_lookup(members, shared, ["bucket"], "left_semi"))
+
+
 def _bands(bands: int, digits: int) -> Column:
     """A hash of each band of ``fingerprint``."""
     draws = mix(np.arange(bands * SAMPLES_PER_WALK)).reshape(bands, -1)
@@ -77,15 +93,18 @@ def _bands(bands: int, digits: int) -> Column:
     return F.transform(sampled, band)
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, max_edits: int, min_similarity: float) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, max_edits: int | None, min_similarity: float) -> DataFrame:
     """The distinct pairs of ``node`` and ``other`` whose texts are close enough.
 
     A pivot is in as many pairs as its bucket has members, so the texts are joined by way of a ``Lookup``.
     """
 
     def is_close(first: str, second: str) -> bool:
-        longer, edits = max(len(first), len(second)), edit_distance(first, second, max_edits)
-        return edits is not None and (longer - edits) / longer >= min_similarity
+        longer = max(len(first), len(second))
+        limit = ceil((1 - min_similarity) * longer)
+        if (longer - limit) / longer < min_similarity:
+            limit -= 1
+        return within_edits(first, second, limit if max_edits is None else min(limit, max_edits))
 
     def verify(batches: Batches) -> Iterator[list[pa.Array]]:
         for batch in batches:

@@ -104,7 +104,7 @@ FROM marked
 
 
 def edit_distance_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's edit fingerprint, and its group of texts that are a few characters apart."""
+    """Every document's edit fingerprint, and its group of texts linked by an edit similarity of at least 0.8."""
     return edit_duplicates(read_table(spark, data_dir, "documents"))
 
 
