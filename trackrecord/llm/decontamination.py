@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackrecord.llm.arrays import count_values, group_sums, offsets_of, ranges, runs
-from trackrecord.llm.batches import BATCH_BYTES, ROW_BYTES, as_lists, bounded, map_texts
+from trackrecord.llm.batches import BATCH_BYTES, ROW_BYTES, Batches, as_lists, bounded, map_partitions
 from trackrecord.llm.documents import row_key, spare_name, texts_of, whole_text
 from trackrecord.llm.words import hash_runs, hash_strings, shingle_counts, split_words
 from trackrecord.operators.joins import join_lookup
@@ -38,6 +38,9 @@ _MATCHES = "key binary, doc_id long, item_id long, shared_shingles long, item_sh
 _HASH_BITS = 64 - (BATCH_BYTES // ROW_BYTES).bit_length()
 _PARTITIONS = 33
 
+# A character of a script that is written without spaces, with its marks. The two code points lengthen a kana.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\x{30FC}\x{FF70}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Yi}]\p{M}*"
+
 
 @dataclass(frozen=True)
 class Search:
@@ -58,11 +61,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
 
     The columns are ``doc_id``, ``item_id``, ``shared_shingles``, ``item_shingles`` and their exact ratio,
     ``containment``. Words are runs of letters and digits in lower case, so punctuation and layout hide nothing.
+    In Chinese, Japanese, Thai, Lao, Khmer, Burmese and Yi, which have no spaces, each character counts as a word.
 
-    Texts of any length are searched whole. One with too few words is a single shingle, so such an item matches only
-    a document of just those words. Null and wordless texts match nothing. A pair exactly at the threshold counts.
-    Null ids pass through. Repeated documents each get their rows, and repeated items count once. Other columns are
-    ignored, and if either table is empty so is the result.
+    Texts of any length are searched whole. An item with too few words is a single shingle of its own length, so it
+    matches every document that has those words in a row, even if it is just one. Null and wordless texts match
+    nothing. A pair exactly at the threshold counts. Null ids pass through. Repeated documents each get their rows,
+    and repeated items count once. Other columns are ignored, and if either table is empty so is the result.
     """
     matches = _matches(docs, benchmark, search).drop("key")
     return matches.withColumn("containment", F.col("shared_shingles") / F.col("item_shingles"))
@@ -96,17 +100,17 @@ class _ShingleSets:
     reaches the width of the bins. So one sort gives the signatures of every length.
     """
 
-    def __init__(self, texts: pa.Array, width: int):
-        words, counts = split_words(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\p{L}\p{M}\p{N} ]+", " "))
+    def __init__(self, words: pa.ListArray, width: int):
+        counts = words.value_lengths().to_numpy().astype(np.int64)
         starts = offsets_of(counts + width - 1)
         padded = np.zeros(starts[-1], np.uint64)
-        padded[ranges(starts[:-1], counts)] = hash_strings(words)
+        padded[ranges(starts[:-1], counts)] = hash_strings(words.flatten())
         shingles = shingle_counts(counts, width)
         hashes = hash_runs(padded, width)[ranges(starts[:-1], shingles)] >> 64 - _HASH_BITS
-        keys, _ = count_values(np.repeat(np.arange(len(texts), dtype=np.uint64) << _HASH_BITS, shingles) | hashes)
-        self.words = as_lists(words, counts)
+        keys, _ = count_values(np.repeat(np.arange(len(words), dtype=np.uint64) << _HASH_BITS, shingles) | hashes)
+        self.words, self.width = words, width
         self.owners, self.hashes = (keys >> _HASH_BITS).view(np.int64), keys & (1 << _HASH_BITS) - 1
-        self.sizes = np.bincount(self.owners, minlength=len(texts))
+        self.sizes = np.bincount(self.owners, minlength=len(words))
         self.gaps = keys ^ np.concatenate([~keys[:1], keys[:-1]])
         # Partition p holds the texts with from 2 ** (p - 1) to under 2 ** p shingles.
         self.partitions = np.frexp(self.sizes)[1][self.owners]
@@ -116,12 +120,25 @@ class _ShingleSets:
         return as_lists(self.hashes, self.sizes)
 
 
+def _words(texts: pa.Array) -> pa.ListArray:
+    plain = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\p{L}\p{M}\p{N} ]+", " ")
+    return as_lists(*split_words(pc.replace_substring_regex(plain, _UNSPACED, r" \0 ")))
+
+
+def _by_width(words: pa.ListArray, search: Search) -> Iterator[tuple[int, np.ndarray]]:
+    """Each number of words that the shingles of some items have, with the places of those items."""
+    widths = np.minimum(words.value_lengths().to_numpy(), search.shingle_words)
+    return ((width, np.flatnonzero(widths == width)) for width in np.unique(widths[widths > 0]).tolist())
+
+
 def _matches(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
     spark, texts, found = docs.sparkSession, texts_of(docs, row_key().alias("key")), []
     for items in _blocks(benchmark, search.block_bytes):
-        index = spark.sparkContext.broadcast(_index(items, search))
-        found.append(materialize(map_texts(texts, partial(_search, index=index, search=search), _MATCHES)))
-        index.unpersist()
+        widths = _by_width(_words(items["text"]), search)
+        indexes = {width: _index(items.take(rows), width, search) for width, rows in widths}
+        indexes = spark.sparkContext.broadcast(indexes)
+        found.append(materialize(map_partitions(texts, partial(_scan, indexes=indexes, search=search), _MATCHES)))
+        indexes.unpersist()
     return reduce(DataFrame.union, found) if found else small_table(spark, [], _MATCHES)
 
 
@@ -139,13 +156,13 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(block, schema)
 
 
-def _index(items: pa.RecordBatch, search: Search) -> tuple[pa.Array, pa.Array, pa.Array, list[tuple]]:
+def _index(items: pa.RecordBatch, width: int, search: Search) -> tuple[pa.Array, pa.Array, pa.Array, list[tuple]]:
     """The items' ids, their words, their hashes, and a table per size partition.
 
     A table has the width of the bins against each partition of documents, and then the hash, the gap and the
     item of each shingle, ordered by hash.
     """
-    sets = [_ShingleSets(batch["text"], search.shingle_words) for batch in bounded([items])]
+    sets = [_ShingleSets(_words(batch["text"]), width) for batch in bounded([items])]
     first_items = offsets_of(np.array([len(part.words) for part in sets]))
     columns = [(part.partitions, part.hashes, part.gaps, part.owners + first) for part, first in zip(sets, first_items)]
     partitions, hashes, gaps, owners = map(np.concatenate, zip(*columns))
@@ -159,9 +176,16 @@ def _index(items: pa.RecordBatch, search: Search) -> tuple[pa.Array, pa.Array, p
     return items["item_id"], pa.concat_arrays(words), pa.concat_arrays(hash_lists), tables
 
 
-def _search(batch: pa.RecordBatch, index: Broadcast, search: Search) -> tuple:
-    item_ids, item_words, item_hashes, tables = index.value
-    documents, candidates, found = _ShingleSets(batch["text"], search.shingle_words), {}, []
+def _scan(batches: Batches, indexes: Broadcast, search: Search) -> Iterator[tuple]:
+    for batch in bounded(batches):
+        words = _words(batch["text"])
+        for width, index in indexes.value.items():
+            yield _search(batch, _ShingleSets(words, width), index, search)
+
+
+def _search(batch: pa.RecordBatch, documents: _ShingleSets, index: tuple, search: Search) -> tuple:
+    item_ids, item_words, item_hashes, tables = index
+    candidates, found = {}, []
     for table in tables:
         for document, items in _candidates(documents, *table):
             candidates.setdefault(document, []).append(np.unique(items))
@@ -171,9 +195,9 @@ def _search(batch: pa.RecordBatch, index: Broadcast, search: Search) -> tuple:
         items = items[_shares_present(item_hashes.take(items), document_hashes[document]) >= search.threshold]
         if not len(items):
             continue
-        present = _exact_shingles(documents.words[document], search.shingle_words)
+        present = _exact_shingles(documents.words[document], documents.width)
         for item in items.tolist():
-            wanted = _exact_shingles(item_words[item], search.shingle_words)
+            wanted = _exact_shingles(item_words[item], documents.width)
             if (shared := len(wanted & present)) / len(wanted) >= search.threshold:
                 found.append((document, item, shared, len(wanted)))
     rows, items, shared, sizes = np.array(found, np.int64).reshape(-1, 4).T
