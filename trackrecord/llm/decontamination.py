@@ -9,12 +9,13 @@ costs one hash per shingle however long the signature is. Every bin is a band, s
 in one are candidates. A prompt that many items share makes all of them candidates, so a document's candidates are
 screened together on their shingles' hashes. Those that pass are verified on their words.
 
-The benchmark is broadcast in blocks of bounded size. The corpus is scanned once per block and never shuffled.
+Items are signed in tasks. If the benchmark measures small, they are broadcast, and the corpus is scanned once and
+never shuffled. Otherwise the signatures of both sides are joined, and every candidate is verified on its words.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from math import ceil, expm1
 
 import numpy as np
@@ -24,15 +25,16 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackrecord.llm.arrays import count_values, group_sums, offsets_of, ranges, runs
+from trackrecord.llm.arrays import count_values, group_sums, offsets_of, owners_of, ranges, runs
 from trackrecord.llm.batches import BATCH_BYTES, ROW_BYTES, Batches, as_lists, bounded, map_partitions
 from trackrecord.llm.documents import row_key, spare_name, texts_of, whole_text
 from trackrecord.llm.words import hash_runs, hash_strings, shingle_counts, split_words
-from trackrecord.operators.joins import join_lookup
-from trackrecord.session import small_table
-from trackrecord.sources.scratch import materialize
+from trackrecord.operators.joins import join_lookup, salted_join
+from trackrecord.sources.scratch import materialize, materialize_measured, write_table
 
 _MATCHES = "key binary, doc_id long, item_id long, shared_shingles long, item_shingles long"
+_ITEMS = "item binary, item_id long, bytes int, width int, words array<string>, hashes array<long>, gaps array<long>"
+_SIGNATURES = "key binary, width int, partition int, hashes array<long>, gaps array<long>"
 
 # A shingle's hash shares a 64-bit word with the number of its text in the batch.
 _HASH_BITS = 64 - (BATCH_BYTES // ROW_BYTES).bit_length()
@@ -47,7 +49,7 @@ class Search:
     """What counts as a leak, and how it is looked for.
 
     A document contains an item if it has at least ``threshold`` of the item's distinct shingles. ``miss_rate`` is
-    the chance of overlooking the hardest such pair. ``block_bytes`` bounds the benchmark text behind one broadcast.
+    the chance of overlooking the hardest such pair. ``block_bytes`` is the most benchmark text that is broadcast.
     """
 
     shingle_words: int = 5
@@ -111,7 +113,7 @@ class _ShingleSets:
         self.words, self.width = words, width
         self.owners, self.hashes = (keys >> _HASH_BITS).view(np.int64), keys & (1 << _HASH_BITS) - 1
         self.sizes = np.bincount(self.owners, minlength=len(words))
-        self.gaps = keys ^ np.concatenate([~keys[:1], keys[:-1]])
+        self.gaps = np.minimum(keys ^ np.concatenate([~keys[:1], keys[:-1]]), 1 << _HASH_BITS)
         # Partition p holds the texts with from 2 ** (p - 1) to under 2 ** p shingles.
         self.partitions = np.frexp(self.sizes)[1][self.owners]
 
@@ -119,6 +121,12 @@ class _ShingleSets:
         """The sorted hashes of each text."""
         return as_lists(self.hashes, self.sizes)
 
+    def signatures(self, bin_widths: np.ndarray | int = 0) -> list[pa.ListArray]:
+        """Each text's hashes and gaps, for the shingles that are a minimum in bins at least this wide."""
+        kept = self.gaps >= bin_widths
+        sizes = group_sums(kept, self.sizes, np.int64)
+        return [as_lists(values[kept].view(np.int64), sizes) for values in (self.hashes, self.gaps)]
+
 
 def _words(texts: pa.Array) -> pa.ListArray:
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\p{L}\p{M}\p{N} ]+", " ")
@@ -131,49 +139,102 @@ def _by_width(words: pa.ListArray, search: Search) -> Iterator[tuple[int, np.nda
     return ((width, np.flatnonzero(widths == width)) for width in np.unique(widths[widths > 0]).tolist())
 
 
+def _bin_widths(partition: int, search: Search) -> np.ndarray:
+    """The width of the bins for a partition of items against each partition of documents."""
+    bins = (signature_bins(1 << partition - 1, 1 << bits, search) for bits in range(_PARTITIONS))
+    return np.array([(1 << _HASH_BITS) // number for number in bins], np.uint64)
+
+
 def _matches(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
-    spark, texts, found = docs.sparkSession, texts_of(docs, row_key().alias("key")), []
-    for items in _blocks(benchmark, search.block_bytes):
-        widths = _by_width(_words(items["text"]), search)
-        indexes = {width: _index(items.take(rows), width, search) for width, rows in widths}
-        indexes = spark.sparkContext.broadcast(indexes)
-        found.append(materialize(map_partitions(texts, partial(_scan, indexes=indexes, search=search), _MATCHES)))
-        indexes.unpersist()
-    return reduce(DataFrame.union, found) if found else small_table(spark, [], _MATCHES)
-
-
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The distinct items, in blocks with under ``block_bytes`` of text before their last item."""
-    schema = pa.schema([("item_id", pa.int64()), ("text", pa.string())])
-    items, block, size = benchmark.select(F.col("item_id").cast("long").alias("item_id"), whole_text()), [], 0
-    for item in items.distinct().toLocalIterator():
-        block.append(item.asDict())
-        size += len(item.text.encode()) + ROW_BYTES
-        if size >= block_bytes:
-            yield pa.RecordBatch.from_pylist(block, schema)
-            block, size = [], 0
-    if block:
-        yield pa.RecordBatch.from_pylist(block, schema)
-
-
-def _index(items: pa.RecordBatch, width: int, search: Search) -> tuple[pa.Array, pa.Array, pa.Array, list[tuple]]:
-    """The items' ids, their words, their hashes, and a table per size partition.
+    texts = texts_of(docs, row_key().alias("key"))
+    items = benchmark.select(F.col("item_id").cast("long").alias("doc_id"), whole_text()).distinct()
+    items = items.select(row_key().alias("item"), F.col("doc_id").alias("item_id"), "text")
+    items = map_partitions(items, partial(_sign_items, search=search), _ITEMS)
+    items, size = materialize_measured(items, F.sum(F.col("bytes") + ROW_BYTES))
+    if (size or 0) > search.block_bytes:
+        return materialize(_joined_matches(texts, items, search))
+    table = items.drop("item", "bytes").toArrow()
+    widths = table["width"].unique().to_pylist()
+    indexes = {width: _index(table.filter(pc.field("width") == width), search) for width in widths}
+    indexes = docs.sparkSession.sparkContext.broadcast(indexes)
+    found = materialize(map_partitions(texts, partial(_scan, indexes=indexes, search=search), _MATCHES))
+    indexes.unpersist()
+    return found
+
+
+def _sign_items(batches: Batches, search: Search) -> Iterator[tuple]:
+    for batch in bounded(batches):
+        words = _words(batch["text"])
+        for width, rows in _by_width(words, search):
+            items, sets = batch.take(rows), _ShingleSets(words.take(rows), width)
+            sizes, widths = pc.binary_length(items["text"]), np.full(len(rows), width, np.int32)
+            yield items["item"], items["item_id"], sizes, widths, sets.words, *sets.signatures()
+
+
+def _joined_matches(texts: DataFrame, items: DataFrame, search: Search) -> DataFrame:
+    """The matches of a benchmark of any size.
+
+    A document's longest signature holds all its shorter ones, so only that is shuffled. A shingle in common makes
+    a candidate if it is a minimum on both sides at the bin width of their two partitions.
+    """
+    items = items.withColumn("partition", F.length(F.bin(F.size("hashes"))))
+    bin_widths, narrowest = np.zeros((_PARTITIONS, _PARTITIONS), np.int64), {}
+    for width, partition in items.select("width", "partition").distinct().collect():
+        bin_widths[partition] = widths = _bin_widths(partition, search)
+        narrowest[width] = np.minimum(narrowest.get(width, widths), widths)
+
+    def shingles(signed: DataFrame, owner: str) -> DataFrame:
+        rows = signed.select(owner, "width", "partition", F.inline(F.arrays_zip("hashes", "gaps")))
+        return rows.toDF(owner, "width", f"{owner}_partition", "hash", f"{owner}_gap")
+
+    signatures = write_table(map_partitions(texts, partial(_sign_documents, narrowest=narrowest), _SIGNATURES))
+    pairs = salted_join(shingles(signatures, "key"), shingles(items, "item"), ["width", "hash"])
+    bin_width = F.lit(bin_widths.ravel())[F.col("item_partition") * _PARTITIONS + F.col("key_partition")]
+    pairs = write_table(pairs.where(F.least("key_gap", "item_gap") >= bin_width).select("key", "item").distinct())
+    suspects = write_table(join_lookup(texts, pairs.select("key").distinct(), ["key"], "left_semi"))
+    wanted = join_lookup(pairs, items.select("item", "item_id", "width", "words"), ["item"])
+    return map_partitions(salted_join(wanted, suspects, ["key"]), partial(_verify, search=search), _MATCHES)
+
+
+def _sign_documents(batches: Batches, narrowest: dict[int, np.ndarray]) -> Iterator[tuple]:
+    for batch in bounded(batches):
+        words = _words(batch["text"])
+        for width, bin_widths in narrowest.items():
+            sets, widths = _ShingleSets(words, width), np.full(len(batch), width, np.int32)
+            yield batch["key"], widths, np.frexp(sets.sizes)[1], *sets.signatures(bin_widths[sets.partitions])
+
+
+def _verify(batches: Batches, search: Search) -> Iterator[tuple]:
+    """The matches among rows of a document and an item. A document is shingled once per batch and width."""
+    for batch in bounded(batches):
+        texts, present, counts = batch["text"].dictionary_encode(), {}, []
+        words = _words(texts.dictionary)
+        for document, width, item in zip(texts.indices.to_pylist(), batch["width"].to_pylist(), batch["words"]):
+            if (document, width) not in present:
+                present[document, width] = _exact_shingles(words[document], width)
+            wanted = _exact_shingles(item, width)
+            counts.append((len(wanted & present[document, width]), len(wanted)))
+        shared, sizes = np.array(counts, np.int64).T
+        rows = np.flatnonzero(shared / sizes >= search.threshold)
+        yield *batch.select(["key", "doc_id", "item_id"]).take(rows).columns, shared[rows], sizes[rows]
+
+
+def _index(items: pa.Table, search: Search) -> tuple[pa.Array, pa.Array, pa.Array, list[tuple]]:
+    """The signed items' ids, their words, their hashes, and a table per size partition.
 
     A table has the width of the bins against each partition of documents, and then the hash, the gap and the
     item of each shingle, ordered by hash.
     """
-    sets = [_ShingleSets(_words(batch["text"]), width) for batch in bounded([items])]
-    first_items = offsets_of(np.array([len(part.words) for part in sets]))
-    columns = [(part.partitions, part.hashes, part.gaps, part.owners + first) for part, first in zip(sets, first_items)]
-    partitions, hashes, gaps, owners = map(np.concatenate, zip(*columns))
+    ids, words, hashes, gaps = (items[name].combine_chunks() for name in ("item_id", "words", "hashes", "gaps"))
+    sizes = hashes.value_lengths().to_numpy()
+    hashes, gaps = (lists.flatten().to_numpy().view(np.uint64) for lists in (hashes, gaps))
+    owners = owners_of(sizes)
+    partitions = np.frexp(sizes)[1][owners]
     order, tables = np.lexsort((hashes, partitions)), []
     for start, size in zip(*runs(partitions[order])):
         rows = order[start : start + size]
-        smallest = 1 << int(partitions[rows[0]]) - 1
-        widths = [(1 << _HASH_BITS) // signature_bins(smallest, 1 << bits, search) for bits in range(_PARTITIONS)]
-        tables.append((np.array(widths, np.uint64), hashes[rows], gaps[rows], owners[rows]))
-    words, hash_lists = zip(*((part.words, part.hash_lists()) for part in sets))
-    return items["item_id"], pa.concat_arrays(words), pa.concat_arrays(hash_lists), tables
+        tables.append((_bin_widths(int(partitions[rows[0]]), search), hashes[rows], gaps[rows], owners[rows]))
+    return ids, words, as_lists(hashes, sizes), tables
 
 
 def _scan(batches: Batches, indexes: Broadcast, search: Search) -> Iterator[tuple]:
