@@ -1,14 +1,16 @@
 """Each operator applied to a whole table of a data folder, as a function of ``(spark, data_dir)``.
 
-The folder holds ``documents``, ``pages`` and ``benchmark`` as Parquet. Large outputs are reported as digests.
+The folder holds ``documents``, ``pages``, ``benchmark`` and ``embeddings`` as Parquet. Large outputs are reported as
+digests.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackrecord.llm import language, ngram_model
+from trackrecord.llm import alignment, language, ngram_model, whitening
 from trackrecord.llm.decontamination import find_leaks
 from trackrecord.llm.edit_duplicates import edit_duplicates
+from trackrecord.llm.jaccard import JaccardJoin
 from trackrecord.llm.packing import pack_documents
 from trackrecord.llm.repeats import remove_repeats
 from trackrecord.llm.secret_scan import BASE_RULES, Ledger
@@ -17,10 +19,14 @@ from trackrecord.llm.tokens import tokenizer_file
 from trackrecord.llm.url_filter import judge_urls
 from trackrecord.llm.warc_reader import read_records, resolve_revisits
 from trackrecord.llm.warc_writer import PAGE_ID_HEADER, write_packages
-from trackrecord.session import small_table
-from trackrecord.sources.scratch import materialize, new_folder
+from trackrecord.session import concurrently, small_table
+from trackrecord.sources.scratch import materialize, new_folder, write_table
 
 TOKENIZER = "word_bpe_49k.json"
+ALIGNED_TOKENIZERS = "byte_bpe_50k.json", "piece_bpe_32k.model"
+
+# An embedding's entries in fixed point: the steps to a unit, and the number that stands for 0.
+FIXED_POINT_SCALE, FIXED_POINT_ZERO = 1024, 100_000
 
 # The verdict, host and path of each URL rule.
 URL_RULES = (
@@ -161,6 +167,79 @@ FROM located p LEFT JOIN LATERAL (
 """
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 8) -> DataFrame:
+    """Every fixed-point embedding's whitened place along each of the leading principal directions.
+
+    ``deviation`` is the squared distance of ``n`` times the vector from the sum of all, exactly, or null beyond 64
+    bits. Vectors that ``whitening.fit`` leaves out, also those with an entry too large for fixed point, get no rows.
+    """
+    fixed = F.transform(
+        F.col("embedding").cast("array<double>"),
+        lambda entry: F.when(F.abs(entry) < 2**42, F.floor(entry * FIXED_POINT_SCALE) + FIXED_POINT_ZERO),
+    )
+    vectors = write_table(read_table(spark, data_dir, "embeddings").select("vec_id", fixed.alias("embedding")))
+    model = whitening.fit(vectors, components=components)
+    whitened = whitening.whiten(vectors.where(model.accepts(F.col("embedding"))), model)
+    entries = whitened.select(F.posexplode("embedding").alias("place", "entry"))
+    totals = entries.groupBy("place").agg(F.try_sum("entry"))
+    sums, error = concurrently(spark, totals.collect, lambda: whitening.identity_error(whitened, model))
+
+    n, sums = F.lit(model.count).cast("long"), F.lit([total for _, total in sorted(sums)]).cast("array<long>")
+    distances = F.zip_with("embedding", sums, lambda entry, total: F.try_subtract(F.try_multiply(n, entry), total))
+    deviation = F.aggregate(distances, n - n, lambda so_far, each: F.try_add(so_far, F.try_multiply(each, each)))
+    rows = whitened.select("vec_id", deviation.alias("deviation"), "whitened")
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        "whitened",
+        F.lit(model.explained)[F.col("place")].alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of texts linked by a Jaccard similarity of at least 0.9 over runs of three words."""
+    return JaccardJoin(read_table(spark, data_dir, "documents"), width=3, threshold=0.9).groups()
+
+
+JACCARD_GROUPS_SQL = r"""
+WITH RECURSIVE worded AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), runs AS (
+    SELECT doc_id, place, count(*) OVER (PARTITION BY doc_id) AS length,
+        concat_ws(' ', word, lead(word, 1) OVER in_order, lead(word, 2) OVER in_order) AS shingle
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded)
+    WINDOW in_order AS (PARTITION BY doc_id ORDER BY place)
+), shingles AS (
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS size
+    FROM (SELECT DISTINCT doc_id, shingle FROM runs WHERE place <= greatest(length - 2, 1))
+), links AS MATERIALIZED (
+    SELECT a.doc_id, b.doc_id AS other FROM shingles a JOIN shingles b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 100 * count(*) >= 90 * (a.size + b.size - count(*))
+), reached (doc_id, other) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION SELECT reached.doc_id, links.other FROM reached JOIN links ON links.doc_id = reached.other
+)
+SELECT doc_id, (SELECT count(*) FROM shingles WHERE doc_id = reached.doc_id) AS n_shingles, min(other) AS component_id
+FROM reached GROUP BY doc_id
+"""
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document's tokens under two tokenizers fall into groups, and how usual its links are in the corpus."""
+    aligned = alignment.align(read_table(spark, data_dir, "documents"), *map(tokenizer_file, ALIGNED_TOKENIZERS))
+    sizes = [F.size(f"{side}_ids").cast("long").alias(f"n_{side}") for side in "ab"]
+    linked = write_table(aligned.select("doc_id", *sizes, alignment.links(), alignment.groups_digest()))
+    groups, support = F.size("links").cast("long"), alignment.link_support(alignment.link_counts(linked))
+    rows = linked.withColumns({"n_groups": groups, "n_links": groups, "support": support})
+    return rows.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "support.*", "groups_sha256")
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether a document is in one of some folds that its id chooses. One without an id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
