@@ -1,7 +1,7 @@
 """Helpers that the tests share: building small inputs and comparing results."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -100,6 +100,29 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             assert left.equals(right), f"values of {name} differ"
 
 
+def plan_text(rows: DataFrame) -> str:
+    """What ``explain("formatted")`` prints."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+def plan_nodes(node) -> Iterator:
+    """A node of a physical plan and all below it."""
+    yield node
+    if node.nodeName() == "AdaptiveSparkPlan":
+        yield from plan_nodes(node.executedPlan())
+    elif node.nodeName().endswith("QueryStage"):
+        yield from plan_nodes(node.plan())
+    for place in range(node.children().size()):
+        yield from plan_nodes(node.children().apply(place))
+
+
+def scanned_rows(rows: DataFrame) -> int:
+    """How many rows the file scans of a query read, by their own metrics."""
+    rows.collect()
+    scans = [node for node in plan_nodes(rows._jdf.queryExecution().executedPlan()) if "parquet" in node.nodeName()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 def _normalised(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
 

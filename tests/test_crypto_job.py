@@ -130,7 +130,16 @@ def test_a_grid_anchored_off_the_clock_meets_no_bar_unless_it_is_aligned(spark):
 def test_an_execution_delay_postpones_targets(spark):
     rows = [("a", "2024-01-10 00:00", {"BTC": 1}, None, 60.0), ("b", "2024-01-10 00:00", {"BTC": 1}, None, 61.0)]
     positions = analysis_of(spark, rows, execution_delay=4 * MINUTE).positions()
-    assert series_by(positions, "model_id", "pos") == {"a": [0, 0, 1, 1, 1], "b": [0, 0, 0, 1, 1]}
+    assert series_by(positions, "model_id", "pos") == {"a": [0, 1, 1, 1], "b": [0, 0, 1, 1]}
+
+
+def test_a_delayed_grid_starts_one_step_before_the_first_executable_time(spark):
+    start = utc("2024-01-10 09:00")
+    bars = [("BTCUSDT", f"{start + 5 * step * MINUTE:%F %T}", 100.0 + step) for step in range(40)]
+    rows = submissions_of(spark, [("a", "2024-01-10 10:00", {"BTC": 1}, None, 3600.0)])
+    analysis = CryptoAnalysis(rows, utc("2024-01-10 12:00"), replace(CRYPTO, execution_delay=4 * MINUTE))
+    times = to_pandas(analysis.returns(crypto_bars_of(spark, bars)))["ts"]
+    assert (len(times), f"{times.min():%H:%M}") == (14, "10:55")
 
 
 def test_targets_that_all_lie_ahead_give_no_rows(spark):

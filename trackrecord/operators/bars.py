@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from trackrecord.functions.numbers import finite, simple_return
 from trackrecord.functions.symbols import base_name
 from trackrecord.functions.times import DAY, MINUTE, WEEK, shifted
+from trackrecord.operators.cuts import Cuts
 from trackrecord.operators.joins import along_times
 from trackrecord.operators.keyed import latest
 from trackrecord.operators.timeline import with_later_product, with_neighbours
@@ -46,20 +47,27 @@ def drop_incomplete_bars(bars: DataFrame, columns: Sequence[str] | None = None)
     return bars.na.drop("any", subset=columns)
 
 
-def forward_returns(bars: DataFrame) -> DataFrame:
+def bar_cuts(raw_bars: DataFrame) -> Cuts:
+    """Where to cut the histories of busy symbols, taken from the raw rows so that they are cleaned only once."""
+    return Cuts.sampled(typed_bars(raw_bars), ["symbol"])
+
+
+def forward_returns(bars: DataFrame, cuts: Cuts | None = None) -> DataFrame:
     """``symbol``, ``ts``, ``next_ts`` and ``ret`` from each complete bar's close to the next bar's.
 
     The next bar may lie beyond a gap and need not be complete, so bars are only dropped afterwards.
     """
     closes = bars.select("symbol", "ts", "cl", _is_complete(bars).alias("complete"))
-    paired = with_neighbours(closes, ["symbol"], INTRADAY_BUCKET, following=["ts", "cl"]).where("complete")
+    cuts = cuts or Cuts.sampled(bars, ["symbol"])
+    paired = with_neighbours(closes, ["symbol"], cuts, following=["ts", "cl"]).where("complete")
     returns = paired.select("symbol", "ts", "next_ts", simple_return("cl", "next_cl").alias("ret"))
     return returns.where(F.col("ret").isNotNull())
 
 
 def coin_returns(raw_bars: DataFrame, quote: str) -> DataFrame:
     """The forward returns of all pairs quoted in ``quote``, under the names that models submit."""
-    returns = forward_returns(clean_bars(raw_bars.where(F.col("symbol").endswith(quote))))
+    quoted = raw_bars.where(F.col("symbol").endswith(quote))
+    returns = forward_returns(clean_bars(quoted), bar_cuts(quoted))
     return returns.select(base_name("symbol", quote).alias("symbol"), "ts", "ret")
 
 

@@ -6,7 +6,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackrecord.functions.times import WEEK, instant
+from trackrecord.functions.times import instant
+from trackrecord.operators.cuts import Cuts
 from trackrecord.operators.joins import along_times, join_lookup, salted_join
 from trackrecord.operators.keyed import latest
 from trackrecord.operators.portfolios import equal_weight_positions
@@ -15,11 +16,11 @@ from trackrecord.operators.timeline import with_neighbours
 from trackrecord.schemas import PAYLOADS, POSITION, SERIES
 from trackrecord.sources.scratch import materialize
 
-# How much of one series a window holds when trades are derived.
-SERIES_BUCKET = WEEK
-
 ENTRY_COLUMNS = ("model_id", "ts", "kind", "symbol", "pos")
 
+# The columns on which a position meets its market return.
+PRICE_KEYS = ["symbol", "ts"]
+
 
 @dataclass(frozen=True)
 class Books:
@@ -64,20 +65,22 @@ def zero_fill(books: Books, all_series: bool = False) -> DataFrame:
 
 def with_position_diff(positions: DataFrame) -> DataFrame:
     """Add ``pos_diff`` to zero-filled rows: the change since the series' previous row, 0 on its first."""
-    paired = with_neighbours(positions, SERIES, SERIES_BUCKET, previous=["pos"])
+    paired = with_neighbours(positions, SERIES, Cuts.sampled(positions, SERIES), previous=["pos"])
     change = F.coalesce(F.col("pos") - F.col("prev_pos"), F.lit(0.0))
     return paired.select(*positions.columns, change.alias("pos_diff"))
 
 
-def position_rows(books: Books, all_series: bool = False) -> DataFrame:
+def position_rows(books: Books, all_series: bool = False, series: DataFrame | None = None) -> DataFrame:
     """``with_position_diff(zero_fill(books))`` with one shuffle of the dense rows and no sort of them.
 
     Only the snapshot times are ordered. Each entry is then filed twice: as the position at its own time, and as the
-    previous position at the model's next time.
+    previous position at the model's next time. ``series`` names those that get rows, if these books are only a part.
     """
-    times = with_neighbours(books.times, ["model_id"], SERIES_BUCKET, previous=["ts"], following=["ts"])
+    cuts = Cuts.sampled(books.times, ["model_id"])
+    times = with_neighbours(books.times, ["model_id"], cuts, previous=["ts"], following=["ts"])
     times = materialize(times.selectExpr("model_id", "ts", "next_ts", "if(prev_ts IS NULL, NULL, 0D) AS before"))
-    cells = salted_join(times, materialize(stored_series(books.entries, times, all_series)), ["model_id"])
+    series = stored_series(books.entries, times, all_series) if series is None else series
+    cells = salted_join(times, materialize(series), ["model_id"])
     filed = books.entries.join(times.drop("before"), ["model_id", "ts"]).selectExpr(
         *SERIES, "stack(2, ts, pos, NULL, next_ts, NULL, pos) AS (ts, pos, before)"
     )
@@ -106,15 +109,15 @@ def priced_times(market_returns: DataFrame, symbols_needed: int = 1) -> DataFram
 def priced_positions(entries: DataFrame, market_returns: DataFrame) -> DataFrame:
     """Each position whose symbol has a return at exactly its time, with that ``ret``."""
     positions = entries.where(F.col("kind") == POSITION)
-    priced = positions.join(market_returns.select("symbol", "ts", "ret").hint("merge"), ["symbol", "ts"])
+    priced = positions.join(market_returns.select(*PRICE_KEYS, "ret").hint("merge"), PRICE_KEYS)
     return priced.select("model_id", "ts", "symbol", "pos", "ret")
 
 
 def positions_with_returns(positions: DataFrame, market_returns: DataFrame, symbols_needed: int = 1) -> DataFrame:
     """The positions at the ``priced_times``, each with its symbol's ``ret`` then, or 0 if it has none."""
-    timed = join_lookup(positions, priced_times(market_returns, symbols_needed), ["ts"])
-    priced = timed.join(market_returns.select("symbol", "ts", "ret").hint("merge"), ["symbol", "ts"], "left")
-    return priced.fillna(0.0, "ret").select("model_id", "ts", "symbol", "pos", "ret")
+    priced = positions.join(market_returns.select(*PRICE_KEYS, "ret").hint("merge"), PRICE_KEYS, "left")
+    timed = join_lookup(priced, priced_times(market_returns, symbols_needed), ["ts"])
+    return timed.fillna(0.0, "ret").select("model_id", "ts", "symbol", "pos", "ret")
 
 
 def model_returns(books: Books, market_returns: DataFrame) -> DataFrame:

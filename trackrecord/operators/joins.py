@@ -27,6 +27,12 @@ _LANES_PER_TASK = 4
 
 _ROW_OVERHEAD_BYTES = 64
 
+# A Bloom filter has a 64-bit word for this many keys, up to 8 MB, and sets this many bits of one word for each.
+# About one in two hundred other keys passes it, until it is full.
+_KEYS_PER_WORD = 4
+_MAX_FILTER_WORDS = 1024 * 1024
+_BITS_PER_KEY = 5
+
 
 class Lookup:
     """A table with one row per key, computed and measured once, to be joined to many rows.
@@ -54,20 +60,34 @@ class Lookup:
 
 
 class KeySet:
-    """The distinct values of one column, to restrict tables to. If they are few, sorted files skip the rest."""
+    """The distinct values of one column, or the keys of a ``Lookup``, to restrict tables to.
+
+    Up to ``pushed`` of them go to the scan as a list. More go to it as a Bloom filter that the query builds when it
+    starts. That drops most other rows as they are read, and skips the folders of a table partitioned by the column.
+    """
 
-    def __init__(self, rows: DataFrame, key: str):
-        self._key, self._keys = key, Lookup(rows.select(key).distinct())
+    def __init__(self, rows: DataFrame | Lookup, key: str, pushed: int | None = None):
+        self._key, self._keys = key, rows if isinstance(rows, Lookup) else Lookup(rows.select(key).distinct())
         self.count = self._keys.count
-        few = self._keys.small and self.count <= PUSHED_KEYS
-        self._values = [value for (value,) in self._keys.table.collect()] if few else None
+        few = self._keys.small and self.count <= (PUSHED_KEYS if pushed is None else pushed)
+        self._values = [value for (value,) in self._keys.table.select(key).collect()] if few else None
 
     def restrict(self, table: DataFrame) -> DataFrame:
         """The rows of ``table`` that have one of the keys."""
         if self._values is None:
-            return self._keys.join(table, [self._key], "left_semi").select(table.columns)
+            return self._keys.join(table.where(self.may_have()), [self._key], "left_semi").select(table.columns)
         return table.where(F.col(self._key).isin(self._values))
 
+    def may_have(self) -> Column:
+        """Whether a row passes the Bloom filter, as all with one of the keys do."""
+        words, hashed = min(self.count // _KEYS_PER_WORD + 1, _MAX_FILTER_WORDS), f"xxhash64(`{self._key}`)"
+        word = F.expr(f"int(pmod({hashed} >> 32, {words}))")
+        bits = F.expr(" | ".join(f"(1L << int(({hashed} >> {6 * bit}) & 63))" for bit in range(_BITS_PER_KEY)))
+        blank = self._keys.table.sparkSession.range(words).selectExpr("int(id) AS word", "0L AS bits")
+        filled = blank.union(self._keys.table.select(word, bits)).groupBy("word").agg(F.bit_or("bits").alias("bits"))
+        bloom = filled.agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"].alias("bloom_filter"))
+        return F.get(bloom.scalar(), word).bitwiseAND(bits) == bits
+
 
 def join_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many rows to a ``table`` that has one row per key, by way of a ``Lookup``. Computes the table now."""

@@ -1,4 +1,4 @@
-"""Deduplication and ranking that stay parallel when one key holds much of the data."""
+"""Deduplication, ranking and file layout that stay parallel when one key holds much of the data."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -6,8 +6,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trackrecord.session import shuffle_partitions
 from trackrecord.sources.scratch import materialize
 
+# A lookup of one key reads about one in this many rows of a small table, and fewer of a large one.
+SHELVES = 8
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name."""
@@ -24,6 +28,17 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("seq",)
     return rows.groupBy(*keys).agg(*winners).select(rows.columns)
 
 
+def shelved(rows: DataFrame, key: str, period: str, *order: str) -> DataFrame:
+    """Distribute rows so that each task has only a small share of the keys in any ``period``, to write as one file.
+
+    Keys are hashed to a ``_shelf``, and tasks take equal ranges of shelf, period, key and ``order``. So a task of a
+    small table has one shelf of all periods, and one of a large table a few keys of one period, or part of a busy key.
+    """
+    tasks = max(SHELVES, shuffle_partitions(rows.sparkSession))
+    rows = rows.withColumn("_shelf", F.pmod(F.xxhash64(key), F.lit(SHELVES)))
+    return rows.repartitionByRange(tasks, *dict.fromkeys(["_shelf", period, key, *order]))
+
+
 def with_rank(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add ``rank``, each row's number from 0 within its group, and ``group_size``.
 

@@ -2,8 +2,8 @@
 
 A window over a model or symbol alone would hand one task all rows of the busiest key. These operators
 work in two levels instead: first inside buckets of time, then across a row or two per bucket. Results
-equal those of the plain window whatever the bucket width, which only sets the size of the pieces.
-Keys and times must not be null.
+equal those of the plain window whatever the buckets, which only set the size of the pieces. They are the pieces
+of some sampled ``Cuts``, or have a fixed width, which needs no look at the data. Keys and times must not be null.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,23 +14,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackrecord.functions.times import MICROSECOND, bucket_of, shifted
+from trackrecord.operators.cuts import WHOLE, Cuts
+from trackrecord.session import shuffle_partitions
 
+Buckets = Cuts | timedelta
 
-def in_buckets(rows: DataFrame, keys: Sequence[str], bucket: timedelta, time: str = "ts") -> DataFrame:
+
+def in_buckets(rows: DataFrame, keys: Sequence[str], bucket: Buckets, time: str = "ts") -> DataFrame:
     """Add the ``_bucket`` of each row's time, and distribute the rows by key and bucket.
 
     Left to itself, Spark would keep rows that happen to be distributed by the key alone as they are.
     """
     # A later join on the bucket would push this filter into one of its sides only, and they would stop
     # sharing the shuffle.
-    bucketed = rows.withColumn("_bucket", bucket_of(time, bucket)).where(F.col("_bucket").isNotNull())
-    return bucketed.repartition(*keys, "_bucket")
+    return _bucketed(rows, bucket, time).where(F.col("_bucket").isNotNull()).repartition(*keys, "_bucket")
 
 
 def with_neighbours(
     rows: DataFrame,
     keys: Sequence[str],
-    bucket: timedelta,
+    bucket: Buckets,
     *,
     previous: Sequence[str] = (),
     following: Sequence[str] = (),
@@ -49,6 +52,8 @@ def with_neighbours(
         F.lag(time).over(inside).isNull().alias("_opens"),
         F.lead(time).over(inside).isNull().alias("_closes"),
     )
+    if isinstance(bucket, Cuts) and not bucket.most:
+        return marked.drop("_opens", "_closes")
     opens, closes = F.col("_opens"), F.col("_closes")
     bridged = {
         f"prev_{name}": F.when(opens, F.lag(name).over(across)).otherwise(F.col(f"prev_{name}"))
@@ -62,21 +67,21 @@ def with_neighbours(
 
 
 def with_running_sum(
-    rows: DataFrame, keys: Sequence[str], bucket: timedelta, name: str, value: Column
+    rows: DataFrame, keys: Sequence[str], bucket: Buckets, name: str, value: Column
 ) -> DataFrame:
     """Add the sum of ``value`` over the key's rows through this ``ts``, tied rows included."""
     return _with_running(rows, keys, bucket, name, value, F.sum, add, 0.0)
 
 
 def with_running_product(
-    rows: DataFrame, keys: Sequence[str], bucket: timedelta, name: str, value: Column
+    rows: DataFrame, keys: Sequence[str], bucket: Buckets, name: str, value: Column
 ) -> DataFrame:
     """Add the product of ``value`` over the key's rows through this ``ts``, tied rows included."""
     return _with_running(rows, keys, bucket, name, value, F.product, mul, 1.0)
 
 
 def with_later_product(
-    rows: DataFrame, keys: Sequence[str], bucket: timedelta, name: str, value: Column
+    rows: DataFrame, keys: Sequence[str], bucket: Buckets, name: str, value: Column
 ) -> DataFrame:
     """Add the product of ``value`` over the key's rows after this one, which is 1 on the last."""
     return _with_running(rows, keys, bucket, name, value, F.product, mul, 1.0, later=True)
@@ -85,7 +90,7 @@ def with_later_product(
 def _with_running(
     rows: DataFrame,
     keys: Sequence[str],
-    bucket: timedelta,
+    bucket: Buckets,
     name: str,
     value: Column,
     aggregate: Callable[[Column], Column],
@@ -94,15 +99,31 @@ def _with_running(
     later: bool = False,
 ) -> DataFrame:
     direction = F.desc if later else F.asc
-    bucketed = rows.withColumn("_bucket", bucket_of("ts", bucket))
-    totals = bucketed.groupBy(*keys, "_bucket").agg(aggregate(value).alias("_carry"))
-    passed = Window.partitionBy(*keys).orderBy(direction("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
-    carries = totals.withColumn("_carry", F.coalesce(aggregate(F.col("_carry")).over(passed), F.lit(neutral)))
-    inside = Window.partitionBy(*keys, "_bucket").orderBy(direction("ts"))
+    bucketed, pieces, sampled = _bucketed(rows, bucket), [*keys, "_bucket"], isinstance(bucket, Cuts)
+    cut = bucketed.where(F.col("_bucket") != WHOLE) if sampled else bucketed
+    in_order = Window.partitionBy(*keys).orderBy(direction("_bucket"))
+    carries = cut.groupBy(*pieces).agg(aggregate(value).alias("_total")).select(
+        *pieces,
+        aggregate(F.col("_total")).over(in_order.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
+        aggregate(F.col("_total")).over(in_order).alias("_through"),
+    )
+    # There are at most three pieces for each cut.
+    carried = bucketed.join(F.broadcast(carries) if sampled else carries, pieces, "left")
+
+    # The rows at a cut are tied, so they share one total and can go to any task, however many they are.
+    tied = F.col("_bucket") % 2 == 1 if sampled and not later else F.lit(False)
+    lane = F.when(tied, F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_partitions(rows.sparkSession) ** 2)))
+    inside = Window.partitionBy(*pieces, lane).orderBy(direction("ts"))
     if later:
         inside = inside.rowsBetween(Window.unboundedPreceding, -1)
-    result = combine(F.col("_carry"), F.coalesce(aggregate(value).over(inside), F.lit(neutral)))
-    return bucketed.join(carries, [*keys, "_bucket"], "left").select(*rows.columns, result.alias(name))
+    terms = [F.coalesce(term, F.lit(neutral)) for term in (F.col("_before"), aggregate(value).over(inside))]
+    return carried.select(*rows.columns, F.when(tied, F.col("_through")).otherwise(combine(*terms)).alias(name))
+
+
+def _bucketed(rows: DataFrame, bucket: Buckets, time: str = "ts") -> DataFrame:
+    if isinstance(bucket, Cuts):
+        return bucket.number(rows, "_bucket", time)
+    return rows.withColumn("_bucket", bucket_of(time, bucket))
 
 
 def runs(rows: DataFrame, keys: Sequence[str], bucket: timedelta, state: Column, size: Column) -> DataFrame:

@@ -1,29 +1,28 @@
 """One run over a market: from raw submissions and bars to position and return rows."""
 
 from abc import ABC, abstractmethod
+from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackrecord.functions.symbols import base_name, pair_name
-from trackrecord.functions.times import Grid, executable_time, floor_time, from_micros, within
+from trackrecord.functions.times import Grid, executable_time, floor_time, from_micros, instant, within
 from trackrecord.markets import CryptoMarket, Market, StockMarket
 from trackrecord.operators import books, strips, submissions
 from trackrecord.operators.bars import clean_bars, coin_returns, session_returns
-from trackrecord.operators.joins import Lookup
+from trackrecord.operators.joins import Lookup, join_lookup
 from trackrecord.operators.portfolios import look_through
 from trackrecord.operators.resample import held_spans
 from trackrecord.operators.sessions import carry_snapshots
-from trackrecord.schemas import POSITION
+from trackrecord.plans.pricing import Pricing
+from trackrecord.schemas import POSITION, SERIES
 from trackrecord.session import concurrently
-from trackrecord.sources.inputs import select_bars
+from trackrecord.sources.inputs import PUSHED_SYMBOLS, select_bars
 from trackrecord.sources.scratch import materialize, new_folder, write_table
 
-# Up to this many symbols are sent to the bar source as a filter. More are joined.
-PUSHED_SYMBOLS = 10_000
-
 
 class MissingBarsError(RuntimeError):
     """Submitted symbols have no bars at all, so returns would silently leave them out.
@@ -39,10 +38,31 @@ class MissingBarsError(RuntimeError):
         super().__init__(f"No bars were read for the {count} symbol(s) listed in {self.folder}, such as {examples}")
 
 
+@dataclass(frozen=True)
+class Roster:
+    """All that decides who and what a run covers: each model's ``activity``, and the submitted ``symbols``.
+
+    A model's ``first_ts`` is when its earliest target takes effect, and its ``last_ts`` its latest submitted time.
+    """
+
+    activity: DataFrame
+    symbols: DataFrame
+
+    def merged(self, other: "Roster") -> "Roster":
+        """The roster of both sets of submissions."""
+        models = self.activity.unionByName(other.activity).groupBy("model_id")
+        activity = models.agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
+        return Roster(activity, self.symbols.union(other.symbols).distinct())
+
+
 class Analysis(ABC):
-    """The steps that both markets share. A step that several outputs need is computed once."""
+    """The steps that both markets share. A step that several outputs need is computed once.
 
-    def __init__(self, raw_submissions: DataFrame, clock: datetime, market: Market):
+    If the submissions' roster is ``known``, they are not read to find it.
+    """
+
+    def __init__(self, raw_submissions: DataFrame, clock: datetime, market: Market, known: Roster | None = None):
+        self._known = known
         self.spark = raw_submissions.sparkSession
         self.market = market
         self.window = market.window(clock)
@@ -56,12 +76,12 @@ class Analysis(ABC):
     @cached_property
     def universe(self) -> Lookup:
         """The symbols that need prices, also those only in superseded rows or models that are left out."""
-        return Lookup(submissions.universe(self.received))
+        return Lookup(self._known.symbols if self._known else submissions.universe(self.received))
 
     @cached_property
     def models(self) -> Lookup:
         """The models that this run analyses, with the ``first_ts`` of each."""
-        return Lookup(submissions.active_models(self._eligible(self._raw), self.window.active_from))
+        return Lookup(self._activity().where(F.col("last_ts") >= instant(self.window.active_from)))
 
     @cached_property
     def kept(self) -> DataFrame:
@@ -70,10 +90,22 @@ class Analysis(ABC):
 
     @cached_property
     def first_ts(self) -> datetime | None:
-        """The earliest time among the kept submissions, if there are any."""
+        """When the earliest of the kept submissions takes effect, if any does."""
         (earliest,) = self.models.table.agg(F.unix_micros(F.min("first_ts"))).first()
         return None if earliest is None else from_micros(earliest)
 
+    def roster(self) -> Roster:
+        """The roster of the submissions in the read range."""
+        return Roster(self._activity(), self.universe.table)
+
+    def basis(self) -> dict[str, str]:
+        """What the rows of all models depend on. Added submissions can only enlarge the universe."""
+        return {"universe": str(self.universe.count)}
+
+    def stored_models(self) -> DataFrame:
+        """The ``model_id`` of every model that the run may store."""
+        return self.models.table.select("model_id")
+
     def has_work(self) -> bool:
         """Whether any model and any symbol is left."""
         first_ts, universe = concurrently(self.spark, lambda: self.first_ts, lambda: self.universe)
@@ -105,14 +137,32 @@ class Analysis(ABC):
 
     def market_returns(self, raw_bars: DataFrame) -> DataFrame:
         """The universe's returns, computed side by side with the ``holdings``. May raise ``MissingBarsError``."""
-        return concurrently(self.spark, lambda: self.holdings, lambda: self._market_returns(raw_bars))[1]
+        return concurrently(self.spark, lambda: self.holdings, lambda: self.prices(raw_bars))[1]
 
     @abstractmethod
     def earned(self, priced: DataFrame) -> DataFrame:
         """``returns``, from the ``market_returns``."""
 
     @abstractmethod
-    def _market_returns(self, raw_bars: DataFrame) -> DataFrame: ...
+    def prices(self, raw_bars: DataFrame) -> DataFrame:
+        """The ``market_returns`` alone."""
+
+    @abstractmethod
+    def return_axes(self, priced: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The models and the times of ``earned``, which has a row for each pair of them. Reads no payload."""
+
+    @abstractmethod
+    def held_times(self) -> DataFrame:
+        """Each series at the times in the read range at which it is not zero, and on a grid at the next too."""
+
+    def _activity(self) -> DataFrame:
+        if self._known:
+            return self._known.activity
+        models = self._eligible(self._raw).groupBy("model_id")
+        return models.agg(F.min(self._takes_effect()).alias("first_ts"), F.max("ts").alias("last_ts"))
+
+    def _takes_effect(self) -> Column:
+        return F.col("ts")
 
     def _eligible(self, rows: DataFrame) -> DataFrame:
         return submissions.exclude_model_prefix(rows, self.market.excluded_prefix)
@@ -125,24 +175,30 @@ class CryptoAnalysis(Analysis):
 
     @cached_property
     def grid(self) -> Grid:
-        """Starts one step before the earliest snapshot, so that opening a position counts as a trade."""
+        """Starts one step before the earliest target takes effect, so that opening a position counts as a trade."""
         start = self.first_ts or self.window.as_of
         if self.market.clock_aligned or self.market.execution_delay is not None:
             start = floor_time(start, self.market.step)
         return Grid(self.market.step, start - self.market.step)
 
-    @cached_property
-    def spans(self) -> DataFrame:
-        """The kept submissions that are held at some grid point, with their first and last slot."""
-        targets = self.kept
+    def basis(self) -> dict[str, str]:
+        first_point = self.grid.origin + self.grid.slots(*self.output_range()).start * self.grid.step
+        return super().basis() | {"grid": first_point.isoformat()}
+
+    def output_range(self) -> tuple[datetime, datetime]:
+        """The first and the last time that may get rows."""
+        return max(self.window.update_from, self.grid.origin), self.window.as_of
+
+    def spans_of(self, targets: DataFrame) -> DataFrame:
+        """Those of some models' submissions that are held at a grid point, with their first and last slot."""
         if self.market.execution_delay is not None:
-            targets = targets.withColumn("ts", executable_time("ts", "delay", self.market.execution_delay))
+            targets = targets.withColumn("ts", self._takes_effect())
         return held_spans(targets, self.grid, self.window.as_of)
 
     @cached_property
     def own(self) -> DataFrame:
         """The strips of all weights and positions as they were submitted."""
-        return materialize(strips.pack_spans(self.spans))
+        return materialize(strips.pack_spans(self.spans_of(self.kept)))
 
     @cached_property
     def holdings(self) -> DataFrame:
@@ -155,32 +211,44 @@ class CryptoAnalysis(Analysis):
         return self._unpacked(self.own, self.grid.origin, self.window.as_of).drop("pos_diff")
 
     def positions(self) -> DataFrame:
-        return self._unpacked(self.holdings, *self._output_range())
+        return self._unpacked(self.holdings, *self.output_range())
 
     def priced_positions(self, raw_bars: DataFrame) -> DataFrame:
-        held = strips.held_points(self.holdings, self.grid, self.grid.slots(*self._output_range()))
-        return books.positions_with_returns(held, self._market_returns(raw_bars), self._symbols_needed())
+        held = strips.held_points(self.holdings, self.grid, self.grid.slots(*self.output_range()))
+        stored = Pricing(self.spark).store(positions=held, prices=self.prices(raw_bars))
+        return stored.positions_with_returns(self._symbols_needed())
 
     def earned(self, priced: DataFrame) -> DataFrame:
         held, grid, needed = self.holdings, self.grid, self._symbols_needed()
-        earned = strips.strip_returns(held, priced, self.models.table, grid, grid.slots(*self._output_range()))
+        earned = strips.strip_returns(held, priced, self.models.table, grid, grid.slots(*self.output_range()))
         # There is at most one time for each point of the window.
         times = F.broadcast(books.priced_times(priced, needed))
         return earned.join(times, "ts", "left_semi").select("model_id", "ts", "ret")
 
+    def return_axes(self, priced: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return self.stored_models(), books.priced_times(priced, self._symbols_needed())
+
+    def held_times(self) -> DataFrame:
+        return self.held_times_of(self.holdings)
+
+    def held_times_of(self, held: DataFrame) -> DataFrame:
+        """``held_times`` for some strips."""
+        return strips.held_or_traded(held, self.grid, self.grid.slots(self.grid.origin, self.window.as_of))
+
     def _unpacked(self, held: DataFrame, start: datetime, end: datetime) -> DataFrame:
         series = materialize(books.stored_series(held, self.models.table, self.market.all_series))
         return strips.unpack_positions(held, series, self.grid, self.grid.slots(start, end))
 
-    def _market_returns(self, raw_bars: DataFrame) -> DataFrame:
+    def prices(self, raw_bars: DataFrame) -> DataFrame:
         coins = coin_returns(self.universe_bars(raw_bars), self.market.quote)
-        return materialize(coins.where(within("ts", *self._output_range()) & self.grid.contains("ts")))
+        return materialize(coins.where(within("ts", *self.output_range()) & self.grid.contains("ts")))
 
     def _symbols_needed(self) -> int:
         return self.universe.count if self.market.complete_times_only else 1
 
-    def _output_range(self) -> tuple[datetime, datetime]:
-        return max(self.window.update_from, self.grid.origin), self.window.as_of
+    def _takes_effect(self) -> Column:
+        delay = self.market.execution_delay
+        return F.col("ts") if delay is None else executable_time("ts", "delay", delay)
 
 
 class StockAnalysis(Analysis):
@@ -200,20 +268,32 @@ class StockAnalysis(Analysis):
 
     def priced_positions(self, raw_bars: DataFrame) -> DataFrame:
         held = books.trim_warm_up(self.holdings.entries.where(F.col("kind") == POSITION), self.window.update_from)
-        return books.positions_with_returns(held, self._market_returns(raw_bars))
+        return Pricing(self.spark).store(positions=held, prices=self.prices(raw_bars)).positions_with_returns()
 
     def earned(self, priced: DataFrame) -> DataFrame:
         matched = materialize(books.model_returns(self.holdings, priced))
         return books.complete_returns(matched, matched, books.trim_warm_up(matched, self.window.update_from))
 
-    def _market_returns(self, raw_bars: DataFrame) -> DataFrame:
+    def stored_models(self) -> DataFrame:
+        return super().stored_models().union(self.spark.range(1).select(F.lit(self.market.benchmark)))
+
+    def return_axes(self, priced: DataFrame) -> tuple[DataFrame, DataFrame]:
+        kept = self.models.join(self._raw.select("seq", "model_id", "ts"), ["model_id"], "left_semi")
+        matched = materialize(join_lookup(carry_snapshots(kept), books.priced_times(priced), ["ts"]))
+        models = matched.select(F.explode(F.array("model_id", F.lit(self.market.benchmark))).alias("model_id"))
+        return models.distinct(), books.trim_warm_up(matched, self.window.update_from).select("ts").distinct()
+
+    def held_times(self) -> DataFrame:
+        return self.holdings.entries.select(*SERIES, "ts")
+
+    def prices(self, raw_bars: DataFrame) -> DataFrame:
         return materialize(session_returns(clean_bars(self.universe_bars(raw_bars))))
 
     def _eligible(self, rows: DataFrame) -> DataFrame:
         return super()._eligible(rows).where(F.col("model_id") != self.market.benchmark)
 
 
-def analyse(raw_submissions: DataFrame, clock: datetime, market: Market) -> Analysis:
+def analyse(raw_submissions: DataFrame, clock: datetime, market: Market, known: Roster | None = None) -> Analysis:
     """The analysis that fits the market."""
     kind = CryptoAnalysis if isinstance(market, CryptoMarket) else StockAnalysis
-    return kind(raw_submissions, clock, market)
+    return kind(raw_submissions, clock, market, known)

@@ -1,15 +1,16 @@
 """The dashboard's panels with preset models and ranges. ``Dashboard`` takes any market and has open bounds."""
 
 from datetime import datetime, timezone
-from uuid import uuid4
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trackrecord.markets import CRYPTO, STOCK
+from trackrecord.plans.upkeep import lay_out
 from trackrecord.queries import sql_terms as sql
 from trackrecord.queries.defaults import RANGE_END, RANGE_START
 from trackrecord.reports import dashboard
-from trackrecord.sources.scratch import new_folder
+from trackrecord.session import concurrently
 from trackrecord.sources.tables import STORES, Tables
 
 PORTFOLIO = "pf-house"
@@ -104,13 +105,15 @@ def stock_dashboard(
     start: datetime | None = STOCK_RANGE_START,
     end: datetime | None = None,
 ) -> DataFrame:
-    """All six panels for stocks, read through catalog views of the stores as any SQL client would."""
-    tables, views = Tables(spark, data_dir, STOCK), []
-    for table, open_store in STORES.items():
-        store, view = open_store(spark, new_folder(spark, table), STOCK), f"stock_{table}_{uuid4().hex}"
-        tables.clone(table, store)
-        store.create_view(view)
-        views.append(spark.table(view))
+    """All six panels for stocks, read through partitioned views of the stores as any SQL client would."""
+    tables = Tables(spark, data_dir, STOCK)
+
+    def published(table: str) -> DataFrame:
+        store, view = tables.copy_with_view(table, "dashboard")
+        lay_out(store)
+        return spark.table(view)
+
+    views = concurrently(spark, *(partial(published, table) for table in STORES))
     return dashboard.Dashboard(*views, tables.submissions(), model_id, start, end).all_panels()
 
 

@@ -118,7 +118,8 @@ DROP_INCOMPLETE_BARS_SQL = f"SELECT * EXCLUDE (complete) FROM {sql.bars('crypto'
 
 def forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The return from each complete 5-minute bar to its pair's next, for pairs of any quote."""
-    return bars.forward_returns(bars.clean_bars(_crypto_bars(spark, data_dir)))
+    raw = _crypto_bars(spark, data_dir)
+    return bars.forward_returns(bars.clean_bars(raw), bars.bar_cuts(raw))
 
 
 FORWARD_RETURNS_SQL = f"SELECT * FROM {sql.PAIR_RETURNS}"

@@ -9,6 +9,7 @@ from trackrecord.functions.times import CLOCK_GRID
 from trackrecord.markets import CRYPTO, STOCK
 from trackrecord.operators import books, portfolios, resample, submissions
 from trackrecord.operators.sessions import SESSION_CARRIES, carry_snapshots
+from trackrecord.plans.pricing import Pricing
 from trackrecord.queries import sql_terms as sql
 from trackrecord.queries.defaults import AS_OF
 from trackrecord.queries.market import session_returns
@@ -176,7 +177,9 @@ TRIM_WARMUP_SQL = f"{POSITION_DIFF_SQL} QUALIFY ts >= {sql.T} - INTERVAL 56 DAY"
 
 def model_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The return of every stock snapshot at a time with market returns, 0 for a flat one."""
-    return books.model_returns(_stock_books(spark, data_dir), materialize(session_returns(spark, data_dir)))
+    held = _stock_books(spark, data_dir)
+    stored = Pricing(spark).store(positions=held.entries, prices=session_returns(spark, data_dir))
+    return stored.model_returns(held.times)
 
 
 MODEL_RETURNS_SQL = f"""

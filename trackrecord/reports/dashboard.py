@@ -4,13 +4,13 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackrecord.functions.times import DAY, HOUR, within
-from trackrecord.operators.equity import RETURN_BUCKET
+from trackrecord.operators.cuts import Cuts
 from trackrecord.operators.timeline import with_running_product, with_running_sum
 from trackrecord.session import small_table
+from trackrecord.sources.catalog import in_range
 
 PANELS = ("models", "returns", "volumes", "positions", "symbol_volumes", "raw")
 
@@ -20,28 +20,28 @@ Bound = datetime | None
 
 def cumulative_returns(returns: DataFrame, start: Bound = None, end: Bound = None) -> DataFrame:
     """Every model's equity curve as the growth factor ``cum_ret``, in time order."""
-    rows = returns.where(within("ts", start, end))
-    curves = with_running_product(rows, ["model_id"], RETURN_BUCKET, "cum_ret", 1 + F.col("ret"))
+    rows = in_range(returns, start, end)
+    curves = with_running_product(rows, ["model_id"], Cuts.sampled(rows, ["model_id"]), "cum_ret", 1 + F.col("ret"))
     return curves.select("ts", "model_id", "cum_ret").orderBy("ts", "model_id")
 
 
 def model_turnover(positions: DataFrame, start: Bound = None, end: Bound = None) -> DataFrame:
     """Every model's running traded amount, weights included. All its rows of one time show the same."""
-    rows = positions.where(within("ts", start, end))
-    traded = with_running_sum(rows, ["model_id"], HOUR, "cum_vol", F.abs("pos_diff"))
+    rows = in_range(positions, start, end)
+    traded = with_running_sum(rows, ["model_id"], Cuts.sampled(rows, ["model_id"]), "cum_vol", _traded(rows))
     return traded.select("ts", "model_id", "kind", "symbol", "cum_vol").orderBy("ts", "model_id")
 
 
 def model_positions(positions: DataFrame, model_id: str, start: Bound = None, end: Bound = None) -> DataFrame:
     """One model's positions and weights, in time order."""
-    rows = positions.where((F.col("model_id") == model_id) & within("ts", start, end))
+    rows = in_range(positions, start, end).where(F.col("model_id") == model_id)
     return rows.select("ts", "kind", "symbol", "pos").orderBy("ts", "kind", "symbol")
 
 
 def symbol_turnover(positions: DataFrame, model_id: str, start: Bound = None, end: Bound = None) -> DataFrame:
     """One model's running traded amount per symbol, in time order."""
-    rows = positions.where((F.col("model_id") == model_id) & within("ts", start, end))
-    traded = with_running_sum(rows, ["symbol"], DAY, "cum_vol", F.abs("pos_diff"))
+    rows = in_range(positions, start, end).where(F.col("model_id") == model_id)
+    traded = with_running_sum(rows, ["symbol"], Cuts.sampled(rows, ["symbol"]), "cum_vol", _traded(rows))
     return traded.select("ts", "kind", "symbol", "cum_vol").orderBy("ts", "kind", "symbol")
 
 
@@ -56,6 +56,11 @@ def list_models(positions: DataFrame) -> DataFrame:
     return positions.select("model_id").distinct().orderBy("model_id")
 
 
+def _traded(positions: DataFrame) -> Column:
+    """What a row traded. A thinned one has that apart from its net change."""
+    return F.col("traded") if "traded" in positions.columns else F.abs("pos_diff")
+
+
 @dataclass
 class Dashboard:
     """All ``PANELS`` over one market's tables. Without a ``model_id``, the first stored model is the chosen one."""

@@ -34,6 +34,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "128k",
+    # Unlike the default form, this one has statistics, so a filter on a time skips row groups and pages.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # No row is too late for a stream, so its state only grows. Keep it off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -2,7 +2,7 @@
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,8 +11,9 @@ from pyspark.sql.types import MapType, NumericType, StructField, StructType
 
 from trackrecord import schemas
 from trackrecord.functions.payloads import numeric_entries
-from trackrecord.functions.times import first_epoch_second, within
-from trackrecord.operators.joins import join_lookup
+from trackrecord.functions.times import as_utc, first_epoch_second, within
+from trackrecord.operators.joins import KeySet
+from trackrecord.sources.jdbc import read_in_ranges
 
 FILE_KINDS = ("parquet", "orc", "json", "csv")
 SOURCE_KINDS = (*FILE_KINDS, "table", "jdbc")
@@ -20,6 +21,9 @@ SOURCE_KINDS = (*FILE_KINDS, "table", "jdbc")
 # A source may lack these columns without saying so. They are then null.
 OPTIONAL_COLUMNS = ("positions", "weights", "delay", "run_ts")
 
+# Up to this many symbols are sent to a bar source as a list, and more as a Bloom filter.
+PUSHED_SYMBOLS = 10_000
+
 
 class MissingColumnsError(ValueError):
     """A source lacks columns. Read as nulls, they would make a job replace stored results with nothing."""
@@ -53,10 +57,18 @@ class Source:
         folder, separator, name = path.rstrip("/").rpartition("/")
         return cls(f"{folder}{separator}{{{name}}}")
 
-    def read(self, spark: SparkSession, schema: StructType, *, keep_maps: bool = False) -> DataFrame:
+    def read(
+        self,
+        spark: SparkSession,
+        schema: StructType,
+        *,
+        keep_maps: bool = False,
+        span: tuple[datetime, datetime] | None = None,
+    ) -> DataFrame:
         """The table with the declared columns. Raises ``MissingColumnsError`` if it lacks one that it needs.
 
         Payloads that are stored as maps become JSON text, or with ``keep_maps`` the maps of their entries.
+        ``span`` tells where most wanted times lie. It drops no row, but lets many tasks read a database.
         """
         reader = spark.read.options(**self.options)
         if self.kind in FILE_KINDS:
@@ -64,15 +76,20 @@ class Source:
         elif self.kind == "table":
             table = reader.table(self.location)
         else:
-            table = reader.format("jdbc").option("url", self.location).load()
+            time = "ts" if "ts" in schema.names else "epoch_s"
+            table = read_in_ranges(spark, self.location, self.options, self._own(time), span, time == "epoch_s")
         return self._as_declared(table, schema, keep_maps)
 
     def stream(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        """The files that are in the location or arrive there later, as a stream. Checks those that are there now."""
-        if self.kind not in FILE_KINDS:
+        """The rows that a folder or a catalog table has or gains later, as a stream. Checks what is there now."""
+        reader = spark.readStream.options(**self.options)
+        if self.kind in FILE_KINDS:
+            rows = reader.schema(self._file_schema(spark, schema)).format(self.kind).load(self.location)
+        elif self.kind == "table":
+            rows = reader.table(self.location)
+        else:
             raise ValueError(f"A source of kind {self.kind!r} cannot be read as a stream")
-        reader = spark.readStream.options(**self.options).schema(self._file_schema(spark, schema))
-        return self._as_declared(reader.format(self.kind).load(self.location), schema, keep_maps=False)
+        return self._as_declared(rows, schema, keep_maps=False)
 
     def _own(self, name: str) -> str:
         return self.columns.get(name, name)
@@ -138,9 +155,12 @@ class BarSource:
     ignore_time_bound: bool = False
 
 
-def scan_submissions(spark: SparkSession, source: Source, since: datetime | None = None) -> DataFrame:
-    """Raw submissions from ``since`` on, future ones included."""
-    return source.read(spark, schemas.SUBMISSIONS).where(within("ts", since, None))
+def scan_submissions(
+    spark: SparkSession, source: Source, since: datetime | None = None, clock: datetime | None = None
+) -> DataFrame:
+    """Raw submissions from ``since`` on, future ones included. A database is read in ranges up to ``clock``, or now."""
+    span = since and (as_utc(since), as_utc(clock or datetime.now(timezone.utc)))
+    return source.read(spark, schemas.SUBMISSIONS, span=span).where(within("ts", since, None))
 
 
 def select_bars(
@@ -153,7 +173,7 @@ def select_bars(
     if since is not None:
         raw_bars = raw_bars.where(F.col("epoch_s") >= first_epoch_second(since))
     if isinstance(symbols, DataFrame):
-        return join_lookup(raw_bars, symbols.select("symbol").distinct(), ["symbol"]).select(raw_bars.columns)
+        return KeySet(symbols, "symbol", PUSHED_SYMBOLS).restrict(raw_bars)
     return raw_bars if symbols is None else raw_bars.where(F.col("symbol").isin(list(symbols)))
 
 

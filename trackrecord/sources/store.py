@@ -14,8 +14,8 @@ It never deletes anything: ``obsolete_folders`` tells a retention job what is sa
 import bisect
 import json
 import uuid
-from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,15 +25,23 @@ from pyspark.sql.types import StructType
 from trackrecord import schemas
 from trackrecord.functions.times import as_utc, instant, period_start, utc_date, within
 from trackrecord.markets import Market
+from trackrecord.operators.keyed import shelved
+from trackrecord.sources.catalog import PartitionedView
 from trackrecord.sources.files import Folder
 from trackrecord.sources.inputs import Source
 
 # The one partition of an adopted table. It may hold any time, and its name sorts after every date.
 ADOPTED = "adopted"
 
+# The note of a thinned store: before this time it has a row per series and date.
+THINNED_BEFORE = "thinned_before"
+
 _PART = "part"
 _MAX_ROWS_PER_FILE = 50_000_000
 
+# A row group that has no dictionary of its names gets the smallest Bloom filter that suits them, from 1 KB to 1 MB.
+_BLOOM_FILTER = {"enabled": True, "candidates.number": 11}
+
 
 @dataclass(frozen=True)
 class ByTime:
@@ -64,13 +72,39 @@ class ByHash:
         return F.pmod(F.xxhash64(self.column), F.lit(self.buckets))
 
 
+@dataclass(frozen=True)
+class ByValue:
+    """A partition for each of the few plain words in a column."""
+
+    column: str
+
+    def of_rows(self) -> Column:
+        """The partition of each row."""
+        return F.col(self.column)
+
+
 @dataclass(frozen=True)
 class Layout:
-    """A store's columns, its partitions, and the order of rows inside each partition."""
+    """A store's columns, its partitions, and the order of rows inside each file.
+
+    With a ``lookup`` column, each file of a partition holds only a share of its values, and a filter on one skips the
+    other files by their statistics, dictionaries or Bloom filters. Rows may lack the columns that have ``defaults``,
+    which are read as that SQL.
+    """
 
     schema: StructType
-    partitioning: ByTime | ByHash = ByTime()
+    partitioning: ByTime | ByHash | ByValue = ByTime()
     order: tuple[str, ...] = ("ts", "model_id")
+    lookup: str | None = None
+    defaults: Mapping[str, str] = field(default_factory=dict)
+
+    def with_summaries(self) -> "Layout":
+        """The layout of positions or returns, with the columns of rows that stand for several ``periods``."""
+        types, defaults = {column.name: column.dataType for column in self.schema}, {"periods": "1L"}
+        types["periods"] = schemas.LONG
+        if "pos_diff" in types:
+            types["traded"], defaults["traded"] = schemas.DOUBLE, "abs(pos_diff)"
+        return replace(self, schema=schemas.schema_of(**types), defaults=defaults)
 
 
 @dataclass(frozen=True)
@@ -90,8 +124,14 @@ class Store:
         self.layout = layout
         self._folder = Folder(spark, path)
 
-    def version(self) -> Version:
-        """The current state. Versions are numbered without gaps, so a search finds it without a listing."""
+    def with_summaries(self) -> "Store":
+        """The same store, read and written in ``Layout.with_summaries``."""
+        return Store(self.spark, self._folder.path, self.layout.with_summaries())
+
+    def version(self, number: int | None = None) -> Version:
+        """One state, by default the current. Versions are numbered without gaps, so a search needs no listing."""
+        if number is not None:
+            return self._load(number)
 
         def absent(number: int) -> bool:
             return not self._folder.exists(_version_file(number))
@@ -101,9 +141,9 @@ class Store:
             limit *= 2
         return self._load(bisect.bisect_left(range(limit), True, lo=limit // 2 + 1, key=absent) - 1)
 
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+    def read(self, partitions: Iterable[str] | None = None, version: Version | None = None) -> DataFrame:
         """The rows of the given partitions, or of all. Later updates do not change the result."""
-        stored = self.version().partitions
+        stored = (version or self.version()).partitions
         wanted = stored if partitions is None else set(partitions)
         paths = [
             name if part == ADOPTED else self._folder.locate(name)
@@ -111,7 +151,9 @@ class Store:
             for name in stored.get(part, [])
         ]
         if paths:
-            return self.spark.read.schema(self.layout.schema).parquet(*paths).select(self.layout.schema.names)
+            filled = {name: F.coalesce(name, F.expr(default)) for name, default in self.layout.defaults.items()}
+            rows = self.spark.read.schema(self.layout.schema).parquet(*paths)
+            return rows.withColumns(filled).select(self.layout.schema.names)
         nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.layout.schema]
         return self.spark.range(1).select(*nulls).limit(0)
 
@@ -134,14 +176,11 @@ class Store:
         return Source(self._folder.locate("{" + ",".join(name for names in stored.values() for name in names) + "}"))
 
     def create_view(self, name: str) -> None:
-        """Point a view in Spark's catalog at the files that make up the table now, so that plain SQL can read it."""
-        stored, origin = [], "WHERE false"
-        if self.version().partitions:
-            location = self.source().location
-            stored, origin = self.spark.read.parquet(location).columns, f"FROM parquet.`{location.replace('`', '``')}`"
-        types = {column.name: column.dataType.simpleString() for column in self.layout.schema}
-        columns = ", ".join(f"CAST({each if each in stored else 'NULL'} AS {types[each]}) AS {each}" for each in types)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} {origin}")
+        """Show positions or returns to plain SQL as a ``PartitionedView``, which every later write keeps current."""
+        if not self._folder.exists(f"views/{name}"):
+            self._check_unused()
+            self._folder.publish_text(f"views/{name}", "", draft=f"views/_{uuid.uuid4().hex}")
+        self._show(name, self.version())
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions into which ``rows`` fall."""
@@ -172,7 +211,7 @@ class Store:
         by_time = self.layout.partitioning
         boundary = by_time.of_time(cutoff)
         replaced = F.col(by_time.column) >= instant(cutoff)
-        merged = self.read([boundary, ADOPTED]).where(~replaced).unionByName(rows.where(replaced))
+        merged = self.read([boundary, ADOPTED]).where(~replaced).unionByName(self._complete(rows).where(replaced))
         self.replace([part for part in self.version().partitions if part >= boundary], merged, **notes)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], changed: DataFrame | None = None) -> None:
@@ -190,8 +229,8 @@ class Store:
     def replace(self, partitions: Iterable[str], rows: DataFrame, *, cluster: bool = True, **notes: str) -> None:
         """Drop ``partitions`` and add ``rows``, in one step.
 
-        Clustering gives every file its own range of the layout's order, so that lookups skip most files
-        and a large partition is written by many tasks. ``notes`` are published together with the rows.
+        Clustering gives every file its own share of the layout's lookup column, or else its own range of the order,
+        so that a large partition is written by many tasks. ``notes`` are published together with the rows.
         """
         current = self.version()
         dropped = set(partitions)
@@ -210,9 +249,12 @@ class Store:
 
     def file_sizes(self) -> dict[str, list[int]]:
         """The size in bytes of every data file, by partition."""
+        stored = self.version().partitions
+        if ADOPTED in stored:
+            return {ADOPTED: list(Folder(self.spark, stored[ADOPTED][0]).sizes().values())}
         return {
             part: [size for name in names for size in self._folder.sizes(name).values()]
-            for part, names in self.version().partitions.items()
+            for part, names in stored.items()
         }
 
     def obsolete_folders(self, keep_versions: int = 2) -> list[str]:
@@ -229,21 +271,39 @@ class Store:
         return sorted(self._folder.locate(name) for name in found if name not in used)
 
     def _check_unused(self) -> None:
-        if self._folder.exists() and self._folder.sizes().keys() - {"data", "versions"}:
+        if self._folder.exists() and self._folder.sizes().keys() - {"data", "versions", "views"}:
             raise FileExistsError(f"{self._folder.path} is not a store; start one in a new folder and adopt this table")
 
+    def _complete(self, rows: DataFrame) -> DataFrame:
+        absent = self.layout.defaults.keys() - set(rows.columns)
+        return rows.withColumns({name: F.expr(self.layout.defaults[name]) for name in absent})
+
     def _write(self, rows: DataFrame, name: str, cluster: bool) -> None:
         columns = [F.col(column.name).cast(column.dataType) for column in self.layout.schema]
-        rows = rows.select(*columns, self.layout.partitioning.of_rows().alias(_PART))
-        order = [_PART, *self.layout.order]
+        rows = self._complete(rows).select(*columns, self.layout.partitioning.of_rows().alias(_PART))
+        order, lookup = [_PART, *self.layout.order], self.layout.lookup
+        options = {"maxRecordsPerFile": _MAX_ROWS_PER_FILE}
+        if lookup:
+            options["parquet.bloom.filter.adaptive.enabled"] = True
+            options |= {f"parquet.bloom.filter.{setting}#{lookup}": value for setting, value in _BLOOM_FILTER.items()}
         if cluster:
-            rows = rows.repartitionByRange(*order)
-        writer = rows.sortWithinPartitions(*order).write.option("maxRecordsPerFile", _MAX_ROWS_PER_FILE)
-        writer.partitionBy(_PART).parquet(self._folder.locate(name))
+            rows = shelved(rows, lookup, *order).drop("_shelf") if lookup else rows.repartitionByRange(*order)
+        rows.sortWithinPartitions(*order).write.options(**options).partitionBy(_PART).parquet(self._folder.locate(name))
 
     def _publish(self, version: Version) -> None:
         listing = json.dumps(asdict(version), sort_keys=True)
         self._folder.publish_text(_version_file(version.number), listing, draft=f"versions/_{uuid.uuid4().hex}")
+        for name in self._folder.sizes("views") if self._folder.exists("views") else ():
+            self._show(name, version)
+
+    def _show(self, name: str, version: Version) -> None:
+        layout, state = self.layout.with_summaries(), f"{self._folder.path}@{version.number}"
+        view = PartitionedView(self.spark, name, layout.schema, layout.defaults, layout.partitioning.period)
+        if ADOPTED in version.partitions:
+            view.show_plain_table(version.partitions[ADOPTED][0], layout.partitioning.column, state)
+        else:
+            folders = {part: list(map(self._folder.locate, names)) for part, names in version.partitions.items()}
+            view.show_folders(self._folder.locate("data"), folders, state)
 
     def _load(self, number: int) -> Version:
         return Version(**json.loads(self._folder.read_text(_version_file(number)))) if number else Version()
@@ -251,12 +311,17 @@ class Store:
 
 def position_store(spark: SparkSession, path: str, market: Market) -> Store:
     """A market's table of positions and trades."""
-    return Store(spark, path, Layout(schemas.POSITIONS, ByTime(period=market.store_period)))
+    return _market_store(spark, path, market, schemas.POSITIONS)
 
 
 def return_store(spark: SparkSession, path: str, market: Market) -> Store:
     """A market's table of model returns."""
-    return Store(spark, path, Layout(schemas.RETURNS, ByTime(period=market.store_period)))
+    return _market_store(spark, path, market, schemas.RETURNS)
+
+
+def _market_store(spark: SparkSession, path: str, market: Market, schema: StructType) -> Store:
+    store = Store(spark, path, Layout(schema, ByTime(period=market.store_period), lookup="model_id"))
+    return store.with_summaries() if THINNED_BEFORE in store.version().notes else store
 
 
 def _version_file(number: int) -> str:

@@ -1,5 +1,6 @@
 """A data folder that holds the four tables of each market under their usual names."""
 
+import zlib
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -10,7 +11,8 @@ from trackrecord import schemas
 from trackrecord.functions.times import within
 from trackrecord.markets import Market
 from trackrecord.sources.inputs import Source, scan_submissions
-from trackrecord.sources.store import Store, position_store, return_store
+from trackrecord.sources.scratch import new_folder
+from trackrecord.sources.store import THINNED_BEFORE, Store, position_store, return_store
 
 STORES = {"position_store": position_store, "return_store": return_store}
 
@@ -58,7 +60,17 @@ class Tables:
         if original is None:
             store.adopt(self.source(table).location)
         else:
-            store.overwrite(original.read(), cluster=False)
+            thinned = {note: value for note, value in original.version().notes.items() if note == THINNED_BEFORE}
+            (store.with_summaries() if thinned else store).overwrite(original.read(), **thinned)
+
+    def copy_with_view(self, table: str, purpose: str) -> tuple[Store, str]:
+        """A ``clone`` in the shared folder, and the name of its view, which is the same on every call."""
+        folder = new_folder(self.spark, table)
+        self.clone(table, STORES[table](self.spark, folder, self.market))
+        store = STORES[table](self.spark, folder, self.market)
+        view = f"{purpose}_{self.market.name}_{table}_{zlib.crc32(self.data_dir.encode()):08x}"
+        store.create_view(view)
+        return store, view
 
     def _stored(self, table: str, schema: StructType, start: datetime | None, end: datetime | None) -> DataFrame:
         store = self._store(table)
