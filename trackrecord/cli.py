@@ -10,12 +10,15 @@ from datetime import date, datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from trackrecord.markets import CRYPTO, MARKETS
-from trackrecord.plans import ingest, upkeep
+from trackrecord.plans import ingest, retention, upkeep
 from trackrecord.plans.analysis import MissingBarsError
 from trackrecord.plans.backfill import backfill, backfill_store
+from trackrecord.plans.changes import ChangeLog
 from trackrecord.plans.jobs import Job, Locations, wall_clock
+from trackrecord.plans.restatement import Restatement
 from trackrecord.queries.catalog import QUERIES
 from trackrecord.reports.dashboard import PANELS, Dashboard
+from trackrecord.reports.statements import STATEMENTS, panel_statement
 from trackrecord.session import build_session
 from trackrecord.sources.inputs import SOURCE_KINDS, MissingColumnsError, Source, scan_submissions
 from trackrecord.sources.store import Store
@@ -58,10 +61,18 @@ def _run(spark: SparkSession, options: Namespace) -> None:
         job.run(_clock(options))
 
 
+def _restate(spark: SparkSession, options: Namespace) -> None:
+    """Apply one load of submissions to a market's stores, and show the models and dates that it recomputed."""
+    job, clock = _job(spark, options), _clock(options)
+    load = scan_submissions(spark, job.locations.submissions, job.market.window(clock).read_from, clock)
+    recomputed = Restatement(job, options.folder, _change_log(job, options)).apply(load, clock, options.bars_revision)
+    _deliver(recomputed.orderBy("model_id", "trade_date"), options)
+
+
 def _refresh(spark: SparkSession, options: Namespace) -> None:
-    """Keep a market's stores current from streams of submission and bar files."""
+    """Keep a market's stores current from streams of submissions and bars, in folders or catalog tables."""
     job = _job(spark, options)
-    stream = ContinuousRefresh(job, options.folder, lambda: _clock(options))
+    stream = ContinuousRefresh(job, options.folder, lambda: _clock(options), _change_log(job, options))
     stream.start(job.locations.submissions, job.locations.bars, every=options.every).awaitTermination()
 
 
@@ -103,6 +114,21 @@ def _compact(spark: SparkSession, options: Namespace) -> None:
     upkeep.compact(_store(spark, options))
 
 
+def _thin(spark: SparkSession, options: Namespace) -> None:
+    """Thin a store's final history to a row per series and date, and print its size before and after."""
+    print(retention.thin(_store(spark, options), MARKETS[options.market], _clock(options)))
+
+
+def _view(spark: SparkSession, options: Namespace) -> None:
+    """Show a store to plain SQL as a partitioned view in the catalog, which every later write keeps current."""
+    _store(spark, options).create_view(options.name)
+
+
+def _statement(spark: SparkSession, options: Namespace) -> None:
+    """Print a dashboard panel as plain SQL over the views of a market's stores."""
+    print(panel_statement(options.panel, MARKETS[options.market], options.views))
+
+
 def _obsolete(spark: SparkSession, options: Namespace) -> None:
     """Print the folders that a store no longer needs. Safe while a job is writing to it."""
     for folder in _store(spark, options).obsolete_folders(options.keep_versions):
@@ -143,6 +169,10 @@ def _job(spark: SparkSession, options: Namespace) -> Job:
     return Job(spark, market, Locations(*inputs, options.positions, options.returns, options.views))
 
 
+def _change_log(job: Job, options: Namespace) -> ChangeLog | None:
+    return ChangeLog(job, options.changes) if options.changes else None
+
+
 def _store(spark: SparkSession, options: Namespace) -> Store:
     return STORES[options.table](spark, options.path, MARKETS[options.market])
 
@@ -208,7 +238,12 @@ def _parser() -> ArgumentParser:
     timing.add_argument("--clock", type=datetime.fromisoformat, help="the time of the run; by default now")
     timing.add_argument("--repeat", action="store_true", help="run again every five minutes")
 
-    add(_refresh, market, reading, inputs, stores, clock, streaming)
+    restate = add(_restate, market, reading, inputs, stores, clock)
+    restate.add_argument("--folder", required=True, help="folder that keeps all loads; the first is the whole history")
+    restate.add_argument("--bars-revision", help="any name for the state of the bars; if unchanged, they are not read")
+    restate.add_argument("--output", help="new folder for the report; without it, the first rows are shown")
+    for restating in restate, add(_refresh, market, reading, inputs, stores, clock, streaming):
+        restating.add_argument("--changes", help="folder of a log of every row that changes in the stores")
 
     stream = add(_stream, reading, streaming)
     stream.add_argument("name", choices=STREAMS)
@@ -223,12 +258,17 @@ def _parser() -> ArgumentParser:
     load.add_argument("load", help="location of the raw rows")
     load.add_argument("folder", help="folder of the clean tables")
 
-    adopt, compact, obsolete = (add(command, market) for command in (_adopt, _compact, _obsolete))
-    for upkeep_command in adopt, compact, obsolete:
+    adopt, compact, obsolete, view = (add(command, market) for command in (_adopt, _compact, _obsolete, _view))
+    for upkeep_command in adopt, compact, obsolete, view, add(_thin, market, clock):
         upkeep_command.add_argument("table", choices=STORES)
         upkeep_command.add_argument("path", help="folder of the store")
     adopt.add_argument("history", help="location of the plain table")
     obsolete.add_argument("--keep-versions", type=int, default=2, help="recent versions that may still have readers")
+    view.add_argument("name", help="name of the view")
+
+    statement = add(_statement, market)
+    statement.add_argument("panel", choices=STATEMENTS)
+    statement.add_argument("views", metavar="PREFIX", help="the views are PREFIX_positions and PREFIX_returns")
 
     query = add(_query, clock)
     query.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))

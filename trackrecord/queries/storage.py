@@ -1,24 +1,41 @@
 """Loading, rewriting, tidying and exporting stored tables."""
 
+import logging
+from dataclasses import astuple
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackrecord.functions.times import instant
-from trackrecord.markets import CRYPTO, STOCK
-from trackrecord.plans import ingest, upkeep
+from trackrecord.markets import CRYPTO, STOCK, Market
+from trackrecord.operators.keyed import union_all
+from trackrecord.plans import ingest, retention, upkeep
 from trackrecord.plans.export import ReturnSheets, export_returns
 from trackrecord.queries import sql_terms as sql
 from trackrecord.queries.defaults import AS_OF, in_each_market
 from trackrecord.queries.positions import MODEL_RETURNS_SQL, POSITION_ROWS_SQL, model_returns, position_rows
+from trackrecord.session import concurrently, small_table
 from trackrecord.sources.replay import arrival_loads
-from trackrecord.sources.scratch import new_folder
+from trackrecord.sources.scratch import new_folder, write_table
 from trackrecord.sources.store import Store, position_store, return_store
 from trackrecord.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 LOADS = 3
 
+# The stores that keep their history. The crypto job keeps only a week of positions.
+GROWING_STORES = (CRYPTO, "return_store"), (STOCK, "return_store"), (STOCK, "position_store")
+
+_COMMON_COLUMNS = {
+    "position_store": "kind, symbol, ts, periods, pos AS value, pos_diff, traded",
+    "return_store": (
+        "'return' AS kind, '' AS symbol, ts, periods, ret AS value, double(NULL) AS pos_diff, double(NULL) AS traded"
+    ),
+}
+
 
 def ingest_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate both markets' submissions, store the winning snapshots typed, and quarantine bad rows."""
@@ -90,7 +107,7 @@ COMPACT_TABLE_SQL = f"SELECT * FROM {sql.STOCK_POSITIONS}"
 
 
 def cluster_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the crypto returns by date, ordered for time and model lookups, and read them back."""
+    """Store the crypto returns by date, in time-ordered files of a few models each, and read them back."""
     store = return_store(spark, new_folder(spark, "returns"), CRYPTO)
     store.overwrite(Tables(spark, data_dir, CRYPTO).returns().withColumn("run_ts", F.lit(None)))
     return store.read().drop("run_ts")
@@ -125,6 +142,42 @@ UNION ALL SELECT *, {sql.T} FROM ({MODEL_RETURNS_SQL}) WHERE ts >= {sql.T} - INT
 """
 
 
+def store_retention(spark: SparkSession, data_dir: str, clock: datetime = AS_OF) -> DataFrame:
+    """Thin the final history of copies of the growing stores to a row a day, and read them through their views.
+
+    Each store's rows and bytes before and after go to a table in the shared folder, which the log names.
+    """
+
+    def thinned(market: Market, table: str) -> tuple[tuple, DataFrame]:
+        (store, view), name = Tables(spark, data_dir, market).copy_with_view(table, "thinned"), f"{market.name}_{table}"
+        sizes = astuple(retention.thin(store, market, clock))[1:]
+        return (name, *sizes), spark.sql(f"SELECT '{name}' AS store, model_id, {_COMMON_COLUMNS[table]} FROM {view}")
+
+    sizes, rows = zip(*concurrently(spark, *(partial(thinned, *store) for store in GROWING_STORES)))
+    columns = "store string, rows_before long, rows_after long, bytes_before long, bytes_after long"
+    report = new_folder(spark, "retention-report")
+    write_table(small_table(spark, sizes, columns), report)
+    log.info("The stores' sizes before and after thinning are in %s: %s", report, sizes)
+    return union_all(rows)
+
+
+def _thinned_sql(market: Market, table: str) -> str:
+    final = f"CAST(ts AS DATE) + INTERVAL 1 DAY <= {sql.T} - INTERVAL {market.restated.days} DAY"
+    series, values = "kind, symbol", "arg_max(pos, ts), sum(pos_diff), sum(abs(pos_diff))"
+    if table == "return_store":
+        series, values = "'return' AS kind, '' AS symbol", "product(1 + ret) - 1, NULL::DOUBLE, NULL::DOUBLE"
+    return f"""
+    SELECT '{market.name}_{table}', model_id, {series}, max(ts), count(*), {values}
+    FROM {sql.table(f"{market.name}_{table}")}
+    GROUP BY model_id, kind, symbol, if({final}, date_trunc('day', ts), ts)"""
+
+
+STORE_RETENTION_SQL = f"""
+SELECT * FROM ({" UNION ALL ".join(_thinned_sql(*store) for store in GROWING_STORES)})
+    AS thinned(store, model_id, kind, symbol, ts, periods, value, pos_diff, traded)
+"""
+
+
 def _exported_sheets(spark: SparkSession, data_dir: str) -> ReturnSheets:
     return export_returns(Tables(spark, data_dir, STOCK).returns(), new_folder(spark, "sheets"))
 
