@@ -39,11 +39,6 @@ class Sets:
         distinct[bounds[:-1][sizes > 0]] = True
         return cls(hashes[distinct], group_sums(distinct, sizes, np.int64))
 
-    @classmethod
-    def of_lists(cls, lists: pa.ListArray) -> "Sets":
-        """Sets that were stored as lists of signed numbers."""
-        return cls(lists.flatten().to_numpy().view(np.uint64), lists.value_lengths().to_numpy().astype(np.int64))
-
     def slack(self, threshold: Fraction) -> np.ndarray:
         """The most n-grams in which each set can differ from one that is similar enough."""
         return _slack(self.sizes, threshold)

@@ -26,7 +26,7 @@ from trackrecord.llm.batches import Batches, as_lists, map_groups, map_partition
 from trackrecord.llm.documents import texts_of
 from trackrecord.llm.fragments import Sets
 from trackrecord.operators.components import connected_components
-from trackrecord.operators.joins import Lookup, join_lookup
+from trackrecord.operators.joins import BUSY_KEYS, Lookup, join_lookup
 from trackrecord.session import concurrently
 from trackrecord.sources.scratch import materialize, materialize_counted, materialize_measured, write_table
 
@@ -41,6 +41,10 @@ BLOCK_BYTES = 8 * 1024 * 1024
 _RARITY_LEVELS = 1
 _PARITY_LEVELS = 4
 
+# A text that many others are counted against is copied to one more task for this many of them.
+_PAIRS_PER_LANE = 64
+
+_FEW_HOLDERS = 64
 _QUOTA_GROWTH = 8
 _SETS_PER_STEP = 64
 
@@ -62,13 +66,12 @@ class JaccardJoin:
         described = write_table(map_texts(texts, partial(_describe, width, self._threshold), columns))
         suspects = join_lookup(texts.withColumn("tag", F.xxhash64("digest")), _suspects(described), ["tag"])
         distinct = suspects.select("digest", "text").dropDuplicates(["digest"])
-        sets = map_texts(distinct, partial(_shingle, width), "digest binary, shingles array<long>")
+        sets = map_texts(distinct, partial(_shingle, width), "digest binary, size long, segments array<array<long>>")
         # The hash of a 64-bit number is one to one, so nodes are distinct and evenly spread.
-        sets = write_table(sets.withColumn("node", F.xxhash64(F.monotonically_increasing_id())))
-        self._rows, self._segments, self._members = concurrently(
+        self._sets = sets = write_table(sets.withColumn("node", F.xxhash64(F.monotonically_increasing_id())))
+        self._rows, self._members = concurrently(
             docs.sparkSession,
             lambda: join_lookup(described.drop("signatures"), sets.select("digest", "node"), ["digest"], "left"),
-            lambda: Lookup(_segments(sets)),
             lambda: materialize(_candidate_groups(sets, self._threshold)),
         )
 
@@ -131,10 +134,17 @@ class JaccardJoin:
     def _verify(self, pairs: DataFrame, *carried: str) -> DataFrame:
         """The similar ones among ``pairs``, by the sum of their partial overlaps."""
         keys = ["node", "other", *carried]
-        split = pairs.select(*keys, F.explode(F.lit(list(range(1 << OVERLAP_LEVEL)))).alias("fragment"))
-        own = self._segments.join(split.withColumn("owner", F.col("node")), ["owner", "fragment"])
-        own = own.selectExpr(*keys, "other AS owner", "fragment", "size AS own_size", "segment AS own_segment")
-        both = self._segments.join(own, ["owner", "fragment"])
+        ends = pairs.selectExpr("stack(2, node, true, other, false) AS (node, seeks)").groupBy("node")
+        lanes = F.ceil(F.count_if(~F.col("seeks")) / _PAIRS_PER_LANE)
+        roles = Lookup(ends.agg(F.max("seeks").alias("seeks"), lanes.alias("lanes")))
+        cut = roles.join(self._sets, ["node"]).select("*", F.posexplode("segments").alias("fragment", "segment"))
+        dealt = roles.join(pairs.selectExpr("other AS node", "struct(*) AS pair"), ["node"])
+        own = cut.where("seeks").selectExpr("node", "fragment", "size AS own_size", "segment AS own_segment")
+        own = own.join(dealt.selectExpr("pair.*", "pmod(pair.node, lanes) AS lane").hint("merge"), "node")
+        theirs = cut.where("lanes > 0").selectExpr(
+            "node AS other", "fragment", "size", "segment", "explode(sequence(0, lanes - 1)) AS lane"
+        )
+        both = own.join(theirs.hint("merge"), ["other", "fragment", "lane"])
         partial_overlap = F.size(F.array_intersect("own_segment", "segment"))
         summed = both.groupBy(*keys, F.expr("own_size + size AS sizes")).agg(F.sum(partial_overlap).alias("overlap"))
         overlap, union = F.col("overlap"), F.col("sizes") - F.col("overlap")
@@ -182,8 +192,10 @@ def _suspects(described: DataFrame) -> DataFrame:
 
 
 def _shingle(width: int, batch: pa.RecordBatch) -> tuple:
-    sets = Sets.of_texts(batch["text"], width)
-    return batch["digest"], as_lists(sets.hashes.view(np.int64), sets.sizes)
+    """The vertical partitioning itself: each text's segment in every fragment in which overlaps are counted."""
+    sets, levels = Sets.of_texts(batch["text"], width), np.full(len(batch), OVERLAP_LEVEL)
+    segments = as_lists(sets.hashes.view(np.int64), sets.segment_sizes(levels))
+    return batch["digest"], sets.sizes, as_lists(segments, 1 << levels)
 
 
 def _few_sets(batches: Batches) -> Iterator[tuple[np.ndarray, Sets]]:
@@ -191,20 +203,8 @@ def _few_sets(batches: Batches) -> Iterator[tuple[np.ndarray, Sets]]:
     for batch in batches:
         for start in range(0, len(batch), _SETS_PER_STEP):
             part = batch.slice(start, _SETS_PER_STEP)
-            yield part["node"].to_numpy(), Sets.of_lists(part["shingles"])
-
-
-def _segments(sets: DataFrame) -> DataFrame:
-    """The vertical partitioning itself: each ``owner``'s ``segment`` in every ``fragment``, and its whole ``size``."""
-
-    def cut(batches: Batches) -> Iterator[tuple]:
-        for nodes, some in _few_sets(batches):
-            levels = np.full(len(nodes), OVERLAP_LEVEL)
-            owners, segments = owners_of(1 << levels), as_lists(some.hashes.view(np.int64), some.segment_sizes(levels))
-            yield nodes[owners], ranges(0, 1 << levels), some.sizes[owners], segments
-
-    columns = "owner long, fragment int, size long, segment array<long>"
-    return map_partitions(sets.select("node", "shingles"), cut, columns)
+            hashes = part["segments"].flatten().flatten().to_numpy().view(np.uint64)
+            yield part["node"].to_numpy(), Sets(hashes, part["size"].to_numpy())
 
 
 def _candidate_groups(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -223,16 +223,25 @@ def _candidate_groups(sets: DataFrame, threshold: Fraction) -> DataFrame:
             yield nodes[owners], levels, filed.sizes, (1 << fine) - filed.slack(threshold) - 1, signatures, parities
 
     columns = "node long, level int, size long, spare long, signatures array<long>, parities array<long>"
-    profiles = write_table(map_partitions(sets.select("node", "shingles"), profile, columns))
+    profiles = write_table(map_partitions(sets.drop("digest"), profile, columns))
     signed = profiles.select("node", "level", "spare", F.explode("signatures").alias("signature"))
-    shared = signed.groupBy("signature").agg(F.count("*").alias("holders"), F.min("node").alias("first"))
     commonest_first = Window.partitionBy("node", "level").orderBy(F.desc("holders"), "signature")
-    ranked = join_lookup(signed, shared.where("holders > 1"), ["signature"])
+    ranked = _with_holders(signed).where("holders > 1")
     rarest = ranked.withColumn("place", F.row_number().over(commonest_first)).where("place > spare")
     members = rarest.select("node", "level", "first").distinct().join(profiles.hint("merge"), ["node", "level"])
     return members.select(F.struct("level", "first").alias("group"), "node", "size", "parities")
 
 
+def _with_holders(signed: DataFrame) -> DataFrame:
+    """Add the number of each signature's ``holders`` and the ``first`` of them. No task gathers a common one's."""
+    measures = {"holders": F.count("*"), "first": F.min("node")}
+    counted = signed.groupBy("signature").agg(*(measure.alias(name) for name, measure in measures.items()))
+    common = materialize(counted.where(F.col("holders") > _FEW_HOLDERS).orderBy(F.desc("holders")).limit(BUSY_KEYS))
+    marked, same = signed.join(F.broadcast(common), "signature", "left"), Window.partitionBy("signature")
+    rare = marked.where("holders IS NULL").withColumns({name: each.over(same) for name, each in measures.items()})
+    return marked.where("holders IS NOT NULL").unionByName(rare)
+
+
 def _tiles(members: DataFrame, block_texts: int, first_block_only: bool) -> DataFrame:
     """The members of each group, copied to the tiles in which a block of ``seekers`` meets a block of ``targets``.
 
