@@ -1,11 +1,19 @@
 """Language identification on held-out texts."""
 
+import math
+import random
+import zlib
+from collections import Counter, defaultdict
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import bag, docs_of, odd_rows, prose
 from trackrecord.llm import language, queries
+from trackrecord.llm.arrays import mix
 
 pytestmark = pytest.mark.usefixtures("overlapping")
 
@@ -88,3 +96,59 @@ def test_held_out_accuracy_on_the_sample(spark, data_root):
     folder = str(data_root / "sf0.01")
     judged = queries.predicted_languages(spark, folder).join(queries.read_table(spark, folder, "documents"), "doc_id")
     assert judged.where("held_out").selectExpr("avg(int(lang = lang_pred))").first()[0] > 0.97
+    assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in judged.collect())
+
+
+def test_scores_equal_plain_tf_idf_ftrl_and_softmax(spark):
+    docs, settings = docs_of(spark, labelled(12), COLUMNS), language.Training(epochs=2, shards=1)
+    rows = docs.select("doc_id", "text", "lang", F.shiftrightunsigned(F.xxhash64("text"), 1).alias("draw")).collect()
+    counts = {row: dict(zip(*language.count_ngrams(pa.array([row.text]), 3, 18)[:2])) for row in rows}
+    documents = Counter(feature for row in rows for feature in counts[row])
+    cells = {(feature, row.lang) for row in rows for feature in counts[row]}
+    z, n = defaultdict(float), defaultdict(float)
+
+    def vector(row) -> dict:
+        raw = {f: (1 + math.log(count)) * (1 + math.log(13 / (1 + documents[f]))) for f, count in counts[row].items()}
+        return {feature: value / math.hypot(*raw.values()) for feature, value in raw.items()}
+
+    def weight(cell) -> float:
+        shrunk = math.copysign(max(abs(z[cell]) - settings.l1, 0), z[cell])
+        return -shrunk / ((settings.beta + math.sqrt(n[cell])) / settings.alpha + settings.l2)
+
+    def chances(x: dict) -> dict:
+        odds = {lang: math.exp(sum(weight((feature, lang)) * x[feature] for feature in x)) for lang in SYLLABLES}
+        return {lang: odds[lang] / sum(odds.values()) for lang in odds}
+
+    for epoch in range(2):
+        for row in sorted(rows, key=lambda row: mix(np.array([row.draw]), epoch)[0]):
+            predicted = chances(x := vector(row))
+            for cell in (cell for cell in cells if cell[0] in x):
+                gradient = (predicted[cell[1]] - (cell[1] == row.lang)) * x[cell[0]]
+                step = (math.sqrt(n[cell] + gradient**2) - math.sqrt(n[cell])) / settings.alpha
+                z[cell], n[cell] = z[cell] + gradient - step * weight(cell), n[cell] + gradient**2
+    found = dict(language.identify(docs, language.train(docs, settings)).select("doc_id", "score").collect())
+    assert found == pytest.approx({row.doc_id: max(chances(vector(row)).values()) for row in rows}, abs=1e-4)
+
+
+def test_two_hundred_languages(spark):
+    # Made-up languages, each with its own six of some 500 syllables.
+    syllables = [consonant + vowel + end for consonant in "bdfgklmnprstvz" for vowel in "aeiouy" for end in "hjqwxc"]
+    own = {f"l{number:03}": " ".join(random.Random(number).sample(syllables, 6)) for number in range(200)}
+    rows = [(n, prose(30, n, own[lang]), lang) for n, lang in enumerate(11 * list(own))]
+    fitted = language.train(docs_of(spark, rows[200:], COLUMNS))
+    found = language.identify(docs_of(spark, rows[:200], COLUMNS), fitted).collect()
+    assert np.mean([row.lang_pred == rows[row.doc_id][2] for row in found]) > 0.97
+    assert len(fitted.languages) == 200 and len(fitted.weights) < 200 * 200
+
+
+def test_copies_leave_the_sample_as_it_was(spark):
+    def sample_with(copies: int) -> Counter:
+        rows = spark.range(200 + copies).selectExpr("'aa' AS lang", "abs(xxhash64(least(id, 199))) AS draw")
+        return bag(language.draw_sample(rows, language.Training(max_examples=100))[2])
+
+    assert 70 < len(sample_with(0)) < 130 and sample_with(0) == sample_with(500_000)
+
+
+def test_a_tie_goes_to_the_first_language(spark, model):
+    found = language.identify(docs_of(spark, [(1, "word")]), replace(model, weights=0 * model.weights)).first()
+    assert (found.lang_pred, found.score) == ("aa", pytest.approx(1 / 3))

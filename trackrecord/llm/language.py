@@ -4,6 +4,9 @@ Document frequencies come from all labelled documents. The weights are fitted on
 FTRL-Proximal (McMahan et al., "Ad Click Prediction: a View from the Trenches", 2013): shards of the sample learn
 side by side, and their states are averaged after each epoch. A part of the sample that the weights never saw
 sets the temperature of the softmax.
+
+An n-gram has a weight only for the languages in whose examples it occurs. So the state and the model grow with the
+sample, and not with features times languages.
 """
 
 import unicodedata
@@ -15,21 +18,24 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackrecord.llm.arrays import count_values, group_sums, mix, offsets_of, owners_of
+from trackrecord.llm.arrays import count_values, group_sums, mix, offsets_of, owners_of, ranges
 from trackrecord.llm.batches import Batches, as_lists, bounded, map_groups, map_partitions, map_texts
 from trackrecord.llm.documents import spare_name, texts_of, whole_text
-from trackrecord.sources.scratch import materialize
+from trackrecord.operators.joins import join_lookup
+from trackrecord.session import small_table
+from trackrecord.sources.scratch import materialize, write_table
 
 UNDETERMINED = "und"
 
-# The most weights, features times languages, that a model may have. It bounds what is collected and broadcast.
-MAX_WEIGHTS = 1 << 24
-
+# Of each language's examples, in the order of their draws, every so-manyth is kept for calibration.
 _CALIBRATION_SHARE = 5
-_LEAST_TO_CALIBRATE = 20
+
+# About how many products of a weight and a value are held at a time.
+_TERMS_PER_STEP = 1 << 20
+
 _PREDICTION = pa.struct([("lang_pred", pa.string()), ("score", pa.float64())])
 
 
@@ -38,7 +44,7 @@ class Training:
     """How a model is fitted.
 
     ``max_examples`` bounds the expected size of the sample; each language gets an equal share of it, or all its
-    documents if it has fewer. ``alpha`` and ``beta`` set the learning rate, and ``l1`` and ``l2`` the elastic net.
+    distinct texts if it has fewer. ``alpha`` and ``beta`` set the learning rate, ``l1`` and ``l2`` the elastic net.
     """
 
     max_examples: int = 20_000
@@ -52,35 +58,67 @@ class Training:
     shards: int = 8
 
 
+@dataclass(frozen=True)
+class Cells:
+    """Pairs of a feature and a language, by feature: where each feature's pairs start, and their ``labels``."""
+
+    offsets: np.ndarray
+    labels: np.ndarray
+    languages: int
+
+    def of(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The cells of some features, and how many each has."""
+        starts = self.offsets.take(features)
+        counts = self.offsets.take(features + 1) - starts
+        return ranges(starts, counts), counts
+
+    def only(self, kept: np.ndarray) -> "Cells":
+        """Those that a mask keeps."""
+        return Cells(offsets_of(kept)[self.offsets], self.labels[kept], self.languages)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """A fitted classifier. ``weights`` has a row per language and a column per hashed n-gram, mostly zeros."""
+    """A fitted classifier, with one of the non-zero ``weights`` for each of its ``cells``."""
 
     languages: list[str]
     max_ngram: int
     idf: np.ndarray
+    cells: Cells
     weights: np.ndarray
     temperature: float
 
 
 def train(docs: DataFrame, training: Training = Training()) -> LanguageModel:
-    """Fit a model to the ``text`` and ``lang`` of ``docs``.
+    """Fit a model to the ``text`` and ``lang`` of ``docs``, with any number of languages.
 
-    Rows without a language or a letter teach nothing, and copies of a text are one example. Without any labelled
-    row the model knows no language.
+    Texts of any length are used whole, and other columns are ignored. Rows without a language or a letter teach
+    nothing, and copies of a text are one example. Without any labelled row the model knows no language.
     """
     labelled = docs.select(whole_text(), F.col("lang").cast("string").alias("lang"))
     labelled = labelled.where(F.col("lang").isNotNull() & _has_letter())
-    sizes = dict(sorted(labelled.groupBy("lang").count().collect()))
-    if len(sizes) << training.feature_bits > MAX_WEIGHTS:
-        raise ValueError(f"{len(sizes)} languages need fewer feature_bits to stay within {MAX_WEIGHTS} weights")
-    idf = _inverse_frequencies(labelled, sum(sizes.values()), training)
-    if not sizes:
-        return LanguageModel([], training.max_ngram, idf, np.zeros((0, len(idf)), np.float32), 1.0)
-    examples = materialize(_examples(labelled, sizes, idf, training))
-    weights = _fit_weights(examples.where("shard >= 0"), len(sizes), training)
-    temperature = _fit_temperature(examples.where("shard < 0"), weights)
-    return LanguageModel(list(sizes), training.max_ngram, idf, weights, temperature)
+    labelled = labelled.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 1))
+    languages, documents, sample = draw_sample(labelled, training)
+    idf = _inverse_frequencies(labelled, documents, training)
+    examples = materialize(_examples(labelled, sample, idf, training))
+    cells, weights = _fit_weights(examples.where("shard >= 0"), len(languages), training)
+    temperature = _fit_temperature(examples.where("shard < 0"), cells, weights)
+    return LanguageModel(languages, training.max_ngram, idf, cells, weights, temperature)
+
+
+def draw_sample(labelled: DataFrame, training: Training) -> tuple[list[str], int, DataFrame]:
+    """The sorted languages, the number of rows, and the ``label`` and ``shard`` of each sampled ``lang`` and ``draw``.
+
+    A draw is a hash of the text, and rates come from distinct ones, so copies change nothing. Shard -1 calibrates.
+    """
+    draws = write_table(labelled.groupBy("lang", "draw").count())
+    sizes = sorted(draws.groupBy("lang").agg(F.count("*"), F.sum("count")).collect())
+    rates = [(lang, label, training.max_examples / len(sizes) / texts) for label, (lang, texts, _) in enumerate(sizes)]
+    rates = F.broadcast(small_table(labelled.sparkSession, rates, "lang string, label int, rate double"))
+    drawn = draws.join(rates, "lang").where(F.col("draw") / 2.0**63 < F.col("rate"))
+    calibrates = F.row_number().over(Window.partitionBy("lang").orderBy("draw")) % _CALIBRATION_SHARE == 0
+    shard = F.when(calibrates, -1).otherwise(F.pmod(F.hash("draw"), F.lit(training.shards))).alias("shard")
+    return [size[0] for size in sizes], sum(size[2] for size in sizes), drawn.select("lang", "draw", "label", shard)
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -140,8 +178,16 @@ def _tf_idf(texts: pa.Array, max_ngram: int, idf: np.ndarray) -> tuple[np.ndarra
     return features, values / np.repeat(np.sqrt(group_sums(values * values, sizes)), sizes), sizes
 
 
-def _logits(weights: np.ndarray, features: np.ndarray, values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    return np.stack([group_sums(row[features] * values, sizes, np.float64) for row in weights], axis=1)
+def _logits(
+    cells: Cells, weights: np.ndarray, features: np.ndarray, values: np.ndarray, sizes: np.ndarray
+) -> np.ndarray:
+    logits, rows = np.zeros(len(sizes) * cells.languages), owners_of(sizes) * cells.languages
+    step = max(_TERMS_PER_STEP // cells.languages, 1)
+    for part in (slice(start, start + step) for start in range(0, len(features), step)):
+        used, counts = cells.of(features[part])
+        terms = weights.take(used) * np.repeat(values[part], counts)
+        logits += np.bincount(np.repeat(rows[part], counts) + cells.labels.take(used), terms, len(logits))
+    return logits.reshape(len(sizes), cells.languages)
 
 
 def _log_softmax(logits: np.ndarray) -> np.ndarray:
@@ -153,14 +199,14 @@ def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
     undetermined = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     if not model.languages:
         return undetermined
-    shared = docs.sparkSession.sparkContext.broadcast((model.idf, model.weights))
+    shared = docs.sparkSession.sparkContext.broadcast((model.idf, model.cells, model.weights))
     names, max_ngram, temperature = pa.array(model.languages), model.max_ngram, model.temperature
 
     @F.arrow_udf("lang_pred string, score double")
     def predict(texts: pa.Array) -> pa.Array:
-        idf, weights = shared.value
+        idf, *weights = shared.value
         batches = bounded([pa.record_batch({"text": texts})])
-        logits = np.concatenate([_logits(weights, *_tf_idf(batch["text"], max_ngram, idf)) for batch in batches])
+        logits = np.concatenate([_logits(*weights, *_tf_idf(batch["text"], max_ngram, idf)) for batch in batches])
         scores = np.exp(_log_softmax(logits / temperature).max(axis=1))
         return pa.StructArray.from_arrays([names.take(logits.argmax(axis=1)), scores], type=_PREDICTION)
 
@@ -183,24 +229,16 @@ def _inverse_frequencies(labelled: DataFrame, documents: int, training: Training
     return (np.log((1 + documents) / (1 + frequencies)) + 1).astype(np.float32)
 
 
-def _examples(labelled: DataFrame, sizes: dict[str, int], idf: np.ndarray, training: Training) -> DataFrame:
-    """The sample as sparse vectors, drawn by a hash of the text. ``shard`` is -1 for those kept for calibration."""
-    drawn = labelled.select(
-        "text",
-        (F.array_position(F.lit(list(sizes)), F.col("lang")) - 1).cast("int").alias("label"),
-        F.shiftrightunsigned(F.xxhash64("text"), 1).alias("draw"),
-    )
-    size, draw = F.lit(list(sizes.values()))[F.col("label")], F.col("draw")
-    sample = drawn.where(draw / 2.0**63 * size < training.max_examples / len(sizes)).dropDuplicates(["label", "draw"])
-    calibrates = (draw % _CALIBRATION_SHARE == 0) & (size >= _LEAST_TO_CALIBRATE)
-    shard = F.when(calibrates, -1).otherwise(F.pmod(F.hash(draw), F.lit(training.shards)))
+def _examples(labelled: DataFrame, sample: DataFrame, idf: np.ndarray, training: Training) -> DataFrame:
+    """The texts of the sample as sparse vectors."""
+    texts = join_lookup(labelled, sample, ["lang", "draw"]).dropDuplicates(["label", "draw"])
 
     def vectorise(batch: pa.RecordBatch) -> tuple:
         features, values, lengths = _tf_idf(batch["text"], training.max_ngram, idf)
         return batch["shard"], batch["draw"], batch["label"], as_lists(features, lengths), as_lists(values, lengths)
 
     columns = "shard int, draw long, label int, features array<int>, values array<float>"
-    return map_texts(sample.withColumn("shard", shard), vectorise, columns)
+    return map_texts(texts, vectorise, columns)
 
 
 def _vectors(examples: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -208,19 +246,30 @@ def _vectors(examples: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return features.flatten().to_numpy(), values.flatten().to_numpy(), features.value_lengths().to_numpy()
 
 
-def _fit_weights(examples: DataFrame, languages: int, training: Training) -> np.ndarray:
+def _occurring(examples: DataFrame, languages: int, training: Training) -> Cells:
+    """The cells whose feature occurs in an example of their language."""
+    pairs = examples.select(F.explode("features").alias("feature"), "label")
+    keys = pairs.select(F.col("feature").cast("long") * languages + F.col("label")).distinct().toArrow()
+    features, labels = np.divmod(np.sort(keys.column(0).to_numpy()), max(languages, 1))
+    counts = np.bincount(features, minlength=1 << training.feature_bits)
+    return Cells(offsets_of(counts), labels.astype(np.int32), languages)
+
+
+def _fit_weights(examples: DataFrame, languages: int, training: Training) -> tuple[Cells, np.ndarray]:
     """FTRL keeps two sums per weight: ``z``, of adjusted gradients, and ``n``, of squared ones."""
-    z, n = np.zeros((2, 1 << training.feature_bits, languages), np.float32)
+    cells = _occurring(examples, languages, training)
+    z, n = np.zeros((2, len(cells.labels)), np.float32)
     shards = examples.select("shard").distinct().count()
     for epoch in range(training.epochs):
-        state = examples.sparkSession.sparkContext.broadcast((z, n))
+        state = examples.sparkSession.sparkContext.broadcast((cells, z, n))
         learn = partial(_learn_epoch, state=state, epoch=epoch, training=training)
         changes = map_groups(examples, ["shard"], learn, "cell int, z double, n double")
         total = changes.groupBy("cell").agg(F.sum("z").alias("z"), F.sum("n").alias("n")).toArrow()
         state.destroy()
-        z.ravel()[total["cell"].to_numpy()] += total["z"].to_numpy() / shards
-        n.ravel()[total["cell"].to_numpy()] += total["n"].to_numpy() / shards
-    return np.ascontiguousarray(_leader(z, np.sqrt(n), training).T)
+        z[total["cell"].to_numpy()] += total["z"].to_numpy() / shards
+        n[total["cell"].to_numpy()] += total["n"].to_numpy() / shards
+    weights = _leader(z, np.sqrt(n), training)
+    return cells.only(weights != 0), weights[weights != 0]
 
 
 def _leader(z: np.ndarray, root_n: np.ndarray, training: Training) -> np.ndarray:
@@ -233,34 +282,34 @@ def _learn_epoch(examples: pa.Table, state: Broadcast, epoch: int, training: Tra
     """How one pass over a shard, in an order set by the examples alone, changes the cells of ``z`` and ``n``."""
     (examples,) = examples.combine_chunks().to_batches()
     (features, values, sizes), labels = _vectors(examples), examples["label"].to_numpy()
-    (used, features), offsets = np.unique(features, return_inverse=True), offsets_of(sizes)
-    z, n = (sums[used] for sums in state.value)
+    (cells, first_z, first_n), offsets = state.value, offsets_of(sizes)
+    z, n = first_z.copy(), first_n.copy()
     for example in np.lexsort((labels, mix(examples["draw"].to_numpy(), epoch))):
         span = slice(offsets[example], offsets[example + 1])
-        rows, x = features[span], values[span]
-        own_z, own_n = z.take(rows, axis=0), n.take(rows, axis=0)
+        used, counts = cells.of(features[span])
+        own_z, own_n, x, of_language = z[used], n[used], np.repeat(values[span], counts), cells.labels[used]
         root_n = np.sqrt(own_n)
         weights = _leader(own_z, root_n, training)
-        error = np.exp(_log_softmax(x @ weights))
+        error = np.exp(_log_softmax(np.bincount(of_language, weights * x, cells.languages))).astype(np.float32)
         error[labels[example]] -= 1
-        gradient = np.outer(x, error)
-        n[rows] = own_n = own_n + gradient * gradient
-        z[rows] = own_z + gradient - (np.sqrt(own_n) - root_n) / training.alpha * weights
-    cells = used[:, None] * z.shape[1] + np.arange(z.shape[1])
-    return cells.ravel(), (z - state.value[0][used]).ravel(), (n - state.value[1][used]).ravel()
+        gradient = x * error[of_language]
+        n[used] = own_n = own_n + gradient * gradient
+        z[used] = own_z + gradient - (np.sqrt(own_n) - root_n) / training.alpha * weights
+    changed = np.flatnonzero((z != first_z) | (n != first_n))
+    return changed, z[changed] - first_z[changed], n[changed] - first_n[changed]
 
 
-def _fit_temperature(examples: DataFrame, weights: np.ndarray) -> float:
+def _fit_temperature(examples: DataFrame, cells: Cells, weights: np.ndarray) -> float:
     """The temperature with the least log loss on ``examples``, or 1 if there are none.
 
     Labels are smoothed as in Platt scaling, or examples without a single error would push it to 0.
     """
-    temperatures, size, languages = np.geomspace(0.05, 20, 121), examples.count(), len(weights)
-    shared = examples.sparkSession.sparkContext.broadcast(weights)
+    temperatures, size, languages = np.geomspace(0.05, 20, 121), examples.count(), cells.languages
+    shared = examples.sparkSession.sparkContext.broadcast((cells, weights))
 
     def losses(batches: Batches) -> Iterator[tuple]:
         for batch in batches:
-            logits = _logits(shared.value, *_vectors(batch))
+            logits = _logits(*shared.value, *_vectors(batch))
             targets = (size * np.eye(languages)[batch["label"].to_numpy()] + 1) / (size + languages)
             yield temperatures, [-(targets * _log_softmax(logits / value)).sum() for value in temperatures]
 
