@@ -1,6 +1,9 @@
 """Secret scans and their ledger. Every credential here is made up for the test."""
 
 import hashlib
+import random
+import re
+import time
 
 import pytest
 
@@ -82,3 +85,38 @@ def test_a_long_text_full_of_secrets_is_redacted(spark, tmp_path):
 
 def test_an_empty_table(spark, tmp_path):
     assert Ledger(spark, str(tmp_path / "ledger")).scan(docs_of(spark, [])).isEmpty()
+
+
+def test_base_findings_equal_plain_patterns_with_least_lengths(spark, data_root, tmp_path):
+    patterns = {
+        "assign": (r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
+        "access": ("(AKIA[A-Z0-9]+)", 20),
+        "hex": ("([0-9a-f]+)", 24),
+    }
+    draw, parts = random.Random(0), ["AKIA", "XXXXXXXX", "0123456789ab", "Token", "api_key", *"f=: 'é"]
+    texts = [row.text for row in queries.read_table(spark, str(data_root / "sf0.001"), "documents").collect()]
+    texts += ["".join(draw.choices(parts, k=40)) for _ in range(500)]
+    docs_of(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+
+    def expected(doc_id: int, text: str) -> tuple:
+        spans = [
+            (kind, *match.span(1))
+            for kind, (pattern, least) in patterns.items()
+            for match in re.finditer(pattern, text or "")
+            if len(match[1]) >= least
+        ]
+        listing = ",".join(":".join(map(str, span)) for span in sorted(spans, key=lambda span: span[1]))
+        counts = [sum(span[0] == kind for span in spans) for kind in patterns]
+        return doc_id, *counts, hashlib.sha256(listing.encode()).hexdigest()
+
+    found = queries.secret_findings(spark, str(tmp_path)).drop("spans")
+    assert bag(found) == bag(expected(*row) for row in enumerate(texts))
+
+
+@pytest.mark.parametrize(
+    "unit", ["eyJ-", "eyJaaaaaaaa.", "xoxb-", "://a:", "token ", "AKIA", "a" * 23 + " ", "-----BEGIN PRIVATE KEY-----a"]
+)
+def test_every_rule_takes_linear_time_on_hostile_text(unit):
+    text, started = unit * (2_000_000 // len(unit)) + " ".join(list(FINDINGS)[:-1]), time.thread_time()
+    assert all(rule.spans(text) for rule in RULES)
+    assert time.thread_time() - started < 20

@@ -39,6 +39,7 @@ class Rule:
     """A kind of secret: ``group`` of each leftmost, non-overlapping match, if it has ``min_length`` characters.
 
     ``pattern`` must be valid both in Python and in RE2, which passes over the texts that have no match at all.
+    Python backtracks, so a pattern that can fail after a long run must not be able to start inside that run.
     """
 
     kind: str
@@ -72,7 +73,7 @@ BASE_RULES = (
 # Published formats of keys and tokens, and passwords inside URLs.
 FORMAT_RULES = (
     Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[^-]|-[^-])*-----END [A-Z ]*PRIVATE KEY-----"),
-    Rule("jwt", r"\beyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
+    Rule("jwt", r"(?:^|[^A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,})", 1),
     Rule("service_token", r"\b(?:gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}|sk_live_[A-Za-z0-9]{16,})"),
     Rule("url_password", r"://[^\s:/@]+:([A-Za-z0-9%!$&*+,;=._~-]+)@", 1),
 )
