@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import bag, docs_of, odd_rows, prose, smallest_reachable
 from trackrecord.llm import queries
+from trackrecord.llm.arrays import mix
 from trackrecord.llm.edit_distance import edit_distance
 from trackrecord.llm.edit_duplicates import edit_duplicates
-from trackrecord.llm.edit_embedding import DIGITS, Walks, fingerprint, likeness
+from trackrecord.llm.edit_embedding import DIGITS, SAMPLES_PER_WALK, WALKS, Walks, fingerprint, likeness
 
 pytestmark = pytest.mark.usefixtures("overlapping")
 
@@ -33,6 +34,29 @@ def distance(first: str, second: str) -> int:
     return row[-1]
 
 
+def plain_fingerprint(text: str) -> str:
+    """Walks a step at a time, tossing the shared coin of the step and the character."""
+    coins, points = (mix(np.arange(1 << 16), 0) & 1).tolist(), list(map(ord, text))
+    shifts, digits = mix(np.array(points, np.int64), 3).tolist(), ""
+    draws = (((mix(np.arange(64 * DIGITS), 2) >> 11) + 1) / 2.0**53).tolist()
+    for walk, origin in enumerate(mix(np.arange(WALKS), 1).tolist()):
+        place, written = 0, []
+        for step in range(max(2 * len(points), 1)):
+            written.append(points[place] if place < len(points) else 0x110000)
+            place += place < len(points) and coins[(origin + step + shifts[place]) % len(coins)]
+        for sample in range(walk * SAMPLES_PER_WALK, (walk + 1) * SAMPLES_PER_WALK):
+            step, jumps = 0, iter(draws[sample::DIGITS])
+            while (further := int((step + 1) / next(jumps))) < len(written):
+                step = further
+            digits += f"{mix(np.array([written[step] * DIGITS + sample]), 0)[0] >> 60:x}"
+    return digits
+
+
+def test_fingerprints_equal_those_of_plain_walks():
+    texts = [prose(words, words) for words in (0, 1, 20, 21, 90, 91, 300)] + ["😀\x00é"]
+    assert list(Walks(0).fingerprints(pa.array(texts))) == list(map(plain_fingerprint, texts))
+
+
 def test_a_fingerprint_does_not_depend_on_its_batch():
     texts, walks = [prose(words, words) for words in (0, 1, 20, 21, 300, 700, 900, 7000)] + ["😀\x00é"], Walks(0)
     together = list(walks.fingerprints(pa.array(texts)))
