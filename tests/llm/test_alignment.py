@@ -24,7 +24,8 @@ from trackrecord.llm.tokens import tokenizer_file
 pytestmark = pytest.mark.usefixtures("overlapping")
 
 PARTS = [
-    *"a The word 12 7 é à 漢字 😀 's 'll ' . , ... ! ? ( ) - _ \" <s> </s> <unk> <0x41> <|endoftext|> http://a.b/c".split(),
+    *"a The word 12 7 é à 漢字 😀 's 'll ' . , ... ! ? ( ) - _ \"".split(),
+    *"<s> </s> <unk> <0x41> <|endoftext|> http://a.b/c".split(),
     *[" ", " ", " ", "  ", "    ", "\n", "\n\n", "\t", "\r\n", "\u00a0", "\u2003", "\u3000", "\x85", "\x1c", "\x00"],
 ]
 

@@ -80,9 +80,9 @@ def test_a_crowd_of_near_copies_costs_few_counted_pairs(spark):
     class Counting(JaccardJoin):
         counted = 0
 
-        def _verify(self, pairs, *carried):
+        def _verify(self, pairs):
             self.counted += pairs.count()
-            return super()._verify(pairs, *carried)
+            return super()._verify(pairs)
 
     copies = [(number, f"{prose(200, 1)} serial{number}") for number in range(2000)]
     sharing = [(number, f"{prose(150, 2)} {prose(80, number)}") for number in range(2000, 4000)]
@@ -91,7 +91,8 @@ def test_a_crowd_of_near_copies_costs_few_counted_pairs(spark):
     assert join.counted < 2 * len(copies)
 
 
-def test_a_loose_crowd_loses_no_link(spark):
+def test_a_loose_crowd_loses_no_link(spark, monkeypatch):
+    monkeypatch.setattr("trackrecord.llm.jaccard._LINKS_PER_TASK", 10)
     rows = [(seed, edited(prose(160, 3), 3 + seed % 3, seed)) for seed in range(400)]
     assert bag(JaccardJoin(docs_of(spark, rows), 3, 0.9, 32).groups()) == expected_groups(rows, 3, Fraction("0.9"))
 

@@ -28,7 +28,7 @@ from trackrecord.llm.fragments import Sets
 from trackrecord.operators.components import connected_components
 from trackrecord.operators.joins import BUSY_KEYS, Lookup, join_lookup
 from trackrecord.session import concurrently
-from trackrecord.sources.scratch import materialize, materialize_counted, materialize_measured, write_table
+from trackrecord.sources.scratch import materialize, write_table
 
 # Overlaps are counted in 2 ** this many fragments.
 OVERLAP_LEVEL = 2
@@ -39,13 +39,17 @@ BLOCK_BYTES = 8 * 1024 * 1024
 
 # Levels above that at which a pair meets: for the rarest segments to be at most half, and for the parities.
 _RARITY_LEVELS = 1
-_PARITY_LEVELS = 4
+_PARITY_LEVELS = 5
+_LEAST_PARITY_LEVEL = 10
+
+# About how many links one task joins up by itself, before any are followed from task to task.
+_LINKS_PER_TASK = 1_000_000
 
 # A text that many others are counted against is copied to one more task for this many of them.
 _PAIRS_PER_LANE = 64
 
 _FEW_HOLDERS = 64
-_QUOTA_GROWTH = 8
+_QUOTA_BASE = 8
 _SETS_PER_STEP = 64
 
 
@@ -72,7 +76,7 @@ class JaccardJoin:
         self._rows, self._members = concurrently(
             docs.sparkSession,
             lambda: join_lookup(described.drop("signatures"), sets.select("digest", "node"), ["digest"], "left"),
-            lambda: materialize(_candidate_groups(sets, self._threshold)),
+            lambda: write_table(_candidate_groups(sets, self._threshold)),
         )
 
     def groups(self) -> DataFrame:
@@ -92,7 +96,7 @@ class JaccardJoin:
         A text is represented by the smallest id of its copies, and ``doc_id`` is the smaller of the two.
         """
         names = Lookup(self._rows.where(F.col("node").isNotNull()).groupBy("node").agg(F.min("doc_id").alias("id")))
-        links = self._verify(materialize(self._candidates(None, None, first_block_only=False)))
+        links = self._verify(write_table(self._candidates(None, None, first_block_only=False)))
         named = names.join(links, ["node"]).selectExpr("other AS node", "id AS first_id", "overlap", "similarity")
         ids = F.sort_array(F.array("id", "first_id"))
         return names.join(named, ["node"]).select(ids[0].alias("doc_id"), ids[1].alias("other_id"), *links.columns[2:])
@@ -105,35 +109,27 @@ class JaccardJoin:
         """
         roots = None
         for step in count():
-            quota = _QUOTA_GROWTH**step
-            pairs, most = materialize_measured(self._candidates(roots, quota, first_block_only=not step), F.max("turn"))
+            quota = _QUOTA_BASE ** step**2
+            pairs = write_table(self._candidates(roots, quota, first_block_only=not step))
+            (most,) = pairs.agg(F.max("turn")).first()
             if most:
-                roots = self._merge(roots, pairs)
+                links = write_table(self._verify(pairs).select("node", "other"))
+                roots = Lookup(_components(links if roots is None else links.union(roots.table)))
             if step and (most or 0) < quota:
                 return roots
 
-    def _merge(self, roots: Lookup | None, pairs: DataFrame) -> Lookup | None:
-        """The roots after the components of the similar ones among ``pairs`` have been joined."""
-        links, found = materialize_counted(self._verify(pairs, "root", "other_root").select("root", "other_root"))
-        if not found:
-            return roots
-        merged = Lookup(connected_components(links))
-        if roots is None:
-            return merged
-        moved = self._rooted(roots.table.toDF("member", "node"), merged).select("member", "root")
-        return Lookup(merged.table.union(moved))
-
     def _candidates(self, roots: Lookup | None, quota: int | None, first_block_only: bool) -> DataFrame:
-        """Each ``node``'s first ``quota`` candidates in other components, as ``other`` with its ``turn`` and roots."""
+        """Each ``node``'s nearest ``quota`` candidates in other components, as ``other`` with its ``turn``."""
         tiles = _tiles(self._rooted(self._members, roots), self._block_texts, first_block_only)
-        columns = "node long, other long, root long, other_root long"
+        columns = "node long, other long, distance long"
         found = map_groups(tiles, ["group", "seekers", "targets"], partial(_screen, self._threshold, quota), columns)
-        turns = found.distinct().withColumn("turn", F.row_number().over(Window.partitionBy("node").orderBy("other")))
+        pairs = found.repartition("node").groupBy("node", "other").agg(F.min("distance").alias("distance"))
+        turns = pairs.withColumn("turn", F.row_number().over(Window.partitionBy("node").orderBy("distance", "other")))
         return turns if quota is None else turns.where(F.col("turn") <= quota)
 
-    def _verify(self, pairs: DataFrame, *carried: str) -> DataFrame:
+    def _verify(self, pairs: DataFrame) -> DataFrame:
         """The similar ones among ``pairs``, by the sum of their partial overlaps."""
-        keys = ["node", "other", *carried]
+        keys = ["node", "other"]
         ends = pairs.selectExpr("stack(2, node, true, other, false) AS (node, seeks)").groupBy("node")
         lanes = F.ceil(F.count_if(~F.col("seeks")) / _PAIRS_PER_LANE)
         roles = Lookup(ends.agg(F.max("seeks").alias("seeks"), lanes.alias("lanes")))
@@ -217,7 +213,7 @@ def _candidate_groups(sets: DataFrame, threshold: Fraction) -> DataFrame:
     def profile(batches: Batches) -> Iterator[tuple]:
         for nodes, some in _few_sets(batches):
             owners, levels, filed = some.filed(threshold)
-            fine, finest = levels + _RARITY_LEVELS, np.maximum(levels + _PARITY_LEVELS, 6)
+            fine, finest = levels + _RARITY_LEVELS, np.maximum(levels + _PARITY_LEVELS, _LEAST_PARITY_LEVEL)
             signatures = as_lists(filed.signatures(fine)[0], 1 << fine)
             parities = as_lists(filed.parities(finest), 1 << finest - 6)
             yield nodes[owners], levels, filed.sizes, (1 << fine) - filed.slack(threshold) - 1, signatures, parities
@@ -268,19 +264,41 @@ def _tiles(members: DataFrame, block_texts: int, first_block_only: bool) -> Data
 
 
 def _screen(threshold: Fraction, quota: int | None, tile: pa.Table) -> tuple:
-    """Each seeker's first ``quota`` earlier targets in other components whose sizes and parities are near enough."""
+    """Each seeker's nearest ``quota`` earlier targets in other components, if sizes and parities allow a link."""
     tile = tile.sort_by([("block", "ascending"), ("node", "ascending")])
     nodes, roots, sizes, blocks = (tile[name].to_numpy() for name in ("node", "root", "size", "block"))
     parities = tile["parities"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(tile), -1)
     targets = np.count_nonzero(blocks == tile["targets"][0].as_py())
     apart, together = threshold.denominator - threshold.numerator, threshold.denominator + threshold.numerator
-    own, others = [], []
+    own, others, distances = [], [], []
     for seeker in np.flatnonzero(blocks == tile["seekers"][0].as_py()):
         earlier = slice(min(seeker, targets))
         differing = np.bitwise_count(parities[earlier] ^ parities[seeker]).sum(axis=1, dtype=np.int64)
         differing = np.maximum(differing, np.abs(sizes[earlier] - sizes[seeker]))
         near = differing * together <= (sizes[earlier] + sizes[seeker]) * apart
-        found = np.flatnonzero(near & (roots[earlier] != roots[seeker]))[:quota].tolist()
+        found = np.flatnonzero(near & (roots[earlier] != roots[seeker]))
+        found = found[np.argsort(differing[found], stable=True)[:quota]]
         own += [seeker] * len(found)
-        others += found
-    return nodes[own], nodes[others], roots[own], roots[others]
+        others += found.tolist()
+        distances += differing[found].tolist()
+    return nodes[own], nodes[others], distances
+
+
+def _components(links: DataFrame) -> DataFrame:
+    """``connected_components``, after each task has reduced a bounded share of the links to stars."""
+
+    def to_stars(batches: Batches) -> Iterator[tuple]:
+        ends = np.hstack([np.zeros((2, 0), np.int64), *(np.array(batch.columns) for batch in batches)])
+        nodes, ends = np.unique(ends, return_inverse=True)
+        roots = np.arange(len(nodes))
+        while (ends := ends[:, ends[0] != ends[1]]).size:
+            np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+            while not np.array_equal(roots, roots[roots]):
+                roots = roots[roots]
+            ends = roots[ends]
+        moved = np.flatnonzero(roots != np.arange(len(nodes)))
+        yield nodes[moved], nodes[roots[moved]]
+
+    tasks = links.count() // _LINKS_PER_TASK + 1
+    stars = map_partitions(links.repartition(tasks), to_stars, "node long, root long")
+    return stars if tasks == 1 else connected_components(stars)
