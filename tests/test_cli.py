@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import crypto_bars_of, series_by, submissions_of
+from tests.support import crypto_bars_of, series_by, submissions_of, utc
 from tests.test_crypto_job import BARS, CLOCK, RETURNS, SUBMISSIONS
 from trackrecord.cli import main
 from trackrecord.markets import CRYPTO
@@ -99,3 +99,23 @@ def test_inputs_as_they_come_upstream_end_in_views_and_panels(spark, tmp_path):
     command("dashboard crypto symbol_volumes ./ --start 2024-01-10T00:10 --output ./panel")
     panel = spark.read.parquet(str(tmp_path / "panel"))
     assert series_by(panel, "symbol", "cum_vol") == {"BTC": [1, 1], "ETH": [0.5, 0.5]}
+
+
+def test_restate_thin_and_plain_sql(spark, tmp_path, capsys):
+    command = shell_in(spark, tmp_path)
+    rows = submissions_of(spark, SUBMISSIONS)
+    for name, load in {"early": rows.where("seq != 3"), "late": rows.where("seq = 3")}.items():
+        load.write.json(str(tmp_path / name))
+        command(f"restate crypto {INPUTS} {STORES} --submissions ./{name} --folder ./loads --output ./after-{name}")
+    recomputed = spark.read.parquet(str(tmp_path / "after-late"))
+    assert sorted(recomputed.select("model_id", "reason").distinct().collect()) == [
+        ("a", "series"),
+        ("a", "submitted"),
+        ("pf", "portfolio"),
+    ]
+    command("view crypto return_store ./crypto_return_store.parquet desk_returns")
+    command("thin crypto return_store ./crypto_return_store.parquet --clock 2024-02-01")
+    assert "rows_before=9, rows_after=3" in capsys.readouterr().out
+    command("statement crypto returns desk")
+    curves = spark.sql(capsys.readouterr().out, {"start": utc("2024-01-01"), "end": CLOCK})
+    assert series_by(curves, "model_id", "cum_ret") == {"a": [1.11375], "b": [0.91875], "pf": [1.02375]}
