@@ -11,13 +11,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import Stopped, assert_same_rows, crypto_bars_of, run_sql, series_by, submissions_of, utc
+from tests.test_crypto_job import BARS, CLOCK, RETURNS, SUBMISSIONS
 from trackrecord.functions.times import SECOND
 from trackrecord.markets import CRYPTO
+from trackrecord.plans.analysis import analyse
 from trackrecord.plans.jobs import Job, Locations
 from trackrecord.queries.catalog import sql_of
+from trackrecord.session import small_table
 from trackrecord.sources.inputs import Source
 from trackrecord.streaming.activity import ActivitySessions, SubmissionRates
-from trackrecord.streaming.alerts import DrawdownAlerts
+from trackrecord.streaming.alerts import MODEL_RETURNS, DrawdownAlerts
 from trackrecord.streaming.bars import ForwardReturns, HourlyBars, PricedPositions
 from trackrecord.streaming.refresh import ContinuousRefresh
 from trackrecord.streaming.targets import LatestBook, TradeLog
@@ -26,14 +29,14 @@ pytestmark = pytest.mark.usefixtures("overlapping")
 
 # Each stream's job, the store that it writes last, and its input tables.
 STREAMS = {
-    "stream_latest_book": (LatestBook, "book.log", ["crypto_submissions"]),
+    "stream_latest_book": (LatestBook, "book", ["crypto_submissions"]),
     "stream_trades": (TradeLog, "trades", ["crypto_submissions"]),
     "stream_forward_returns": (ForwardReturns, "returns", ["crypto_bars"]),
     "stream_hourly_bars": (HourlyBars, "hours", ["crypto_bars"]),
     "stream_submission_rates": (SubmissionRates, "rates", ["crypto_submissions"]),
-    "stream_activity_sessions": (ActivitySessions, "sessions.log", ["crypto_submissions"]),
+    "stream_activity_sessions": (ActivitySessions, "sessions", ["crypto_submissions"]),
     "stream_priced_positions": (PricedPositions, "marks", ["crypto_submissions", "crypto_bars"]),
-    "stream_drawdown_alerts": (DrawdownAlerts, "status.log", ["crypto_return_store"]),
+    "stream_drawdown_alerts": (DrawdownAlerts, "status", ["crypto_return_store"]),
 }
 
 
@@ -112,11 +115,34 @@ def test_a_running_stream_joins_two_sessions_when_the_row_between_them_arrives(s
 
 
 def test_sessions_take_rows_inside_them_and_count_a_repeated_batch_once(spark, tmp_path):
+    class StopsAfterWriting(ActivitySessions):
+        def apply(self, batch, batch_id):
+            super().apply(batch, batch_id)
+            stop()
+
+    def on_days(*days: int) -> Source:
+        return deliver(submissions_of(spark, [("a", f"2024-01-0{day}", None) for day in days]), tmp_path / "inbox")
+
     stream = ActivitySessions(spark, str(tmp_path / "stream"))
-    stream.apply(submissions_of(spark, [("a", f"2024-01-0{day}", None) for day in (1, 2, 3, 4, 5, 9)]), 0)
-    for _ in range(2):
-        stream.apply(submissions_of(spark, [("a", f"2024-01-0{day}", None) for day in (1, 4, 6, 9)]), 1)
-    assert sorted(stream.read().select("submissions", "lapsed").collect()) == [(2, False), (8, True)]
+    stream.drain(on_days(1, 2, 3, 4, 5, 9))
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        StopsAfterWriting(spark, stream.folder).drain(on_days(1, 4, 6, 9))
+    sessions = stream.drain(Source(str(tmp_path / "inbox")))
+    assert sorted(sessions.select("submissions", "lapsed").collect()) == [(2, False), (8, True)]
+
+
+def test_equity_goes_on_across_months_and_a_late_return_rewrites_only_the_days_since(spark, tmp_path):
+    stream = DrawdownAlerts(spark, str(tmp_path / "stream"))
+
+    def status_after(day: str, ret: float) -> tuple:
+        rows = small_table(spark, [("a", utc(f"2024-{day}"), ret)], MODEL_RETURNS)
+        return tuple(stream.drain(deliver(rows, tmp_path / "inbox")).select("periods", "equity", "peak").first())
+
+    assert status_after("01-01", 1.0) == (1, 2, 2)
+    settled = stream.closes.read(["2024-01-01"]).inputFiles()
+    assert status_after("03-01", -0.5) == (2, 1, 2)
+    assert status_after("01-20", 2.0) == (3, 3, 6)
+    assert stream.closes.read(["2024-01-01"]).inputFiles() == settled
 
 
 def test_refresh_waits_for_bars_and_restates_on_corrections(spark, tmp_path):
@@ -140,3 +166,21 @@ def test_refresh_waits_for_bars_and_restates_on_corrections(spark, tmp_path):
     positions = job.positions.version()
     assert returns_after(submissions.limit(0), bars.where("seq = 2").replace({2: 3, 110: 120})) == {"a": [0.4]}
     assert job.positions.version() == positions
+
+
+def test_a_refresh_from_catalog_tables_survives_a_stop_and_equals_the_batch_job(spark, tmp_path):
+    tables = {"fed_submissions": submissions_of(spark, SUBMISSIONS), "fed_bars": crypto_bars_of(spark, BARS)}
+    inputs = [Source(name, "table", columns={"seq": "id"}) for name in tables]
+    job = Job(spark, CRYPTO, Locations(*inputs, str(tmp_path / "positions"), str(tmp_path / "returns")))
+
+    def refresh_after(condition: str) -> ContinuousRefresh:
+        for name, rows in tables.items():
+            rows.where(condition).withColumnRenamed("seq", "id").write.saveAsTable(name, mode="append")
+        return ContinuousRefresh(job, str(tmp_path / "stream"), lambda: CLOCK)
+
+    doomed = refresh_after("seq != 3")
+    doomed.restatement.facts.replace = stop
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        doomed.drain(*inputs)
+    assert series_by(refresh_after("seq = 3").drain(*inputs), "model_id", "ret") == RETURNS
+    assert_same_rows(job.positions.read(), analyse(tables["fed_submissions"], CLOCK, CRYPTO).positions())

@@ -20,6 +20,7 @@ RATES = schema_of(
     model_id=STRING, window_start=TIMESTAMP, submissions=LONG, late=LONG, mean_delay=DOUBLE, max_delay=DOUBLE
 )
 SESSIONS = schema_of(model_id=STRING, first_ts=TIMESTAMP, last_ts=TIMESTAMP, submissions=LONG)
+STRETCHES = schema_of(start=TIMESTAMP, **{column.name: column.dataType for column in SESSIONS})
 
 
 class SubmissionRates(StreamJob):
@@ -60,9 +61,9 @@ class SubmissionRates(StreamJob):
 class ActivitySessions(StreamJob):
     """Cuts each model's submissions into sessions wherever it is silent for more than ``gap``.
 
-    Spark's session windows publish a session only after it has closed. Here a batch is instead summed up in
-    fixed stretches as long as the gap, inside which no session can end, and those are merged with the stored
-    sessions of the batch's models. New rows only extend or join sessions, so no other history is needed.
+    Spark's session windows publish a session only after it has closed. Here Spark's state instead sums
+    the rows up in fixed stretches as long as the gap, inside which no session can end. So a busy model's rows are
+    counted before they are shuffled. The sessions of a batch's models are then merged from their stretches.
     """
 
     inputs = (schemas.SUBMISSIONS,)
@@ -70,15 +71,19 @@ class ActivitySessions(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = CRYPTO.inactive_after):
         super().__init__(spark, folder)
         self.gap = gap
-        self.sessions = self.state("sessions", SESSIONS)
+        self.stretches = self.store("stretches", Layout(STRETCHES, ByTime("start"), ("model_id", "start")))
+        self.sessions = self.current("sessions", SESSIONS)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        stretches = keyed(batch).groupBy("model_id", Grid(self.gap).floor("ts")).agg(
+    def changes(self, *streams: DataFrame) -> DataFrame:
+        return keyed(streams[0]).groupBy(Grid(self.gap).floor("ts").alias("start"), "model_id").agg(
             F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("submissions")
         )
-        stretches = materialize(stretches.select(SESSIONS.names))
-        spans = self.sessions.read(KeySet(stretches, "model_id")).unionByName(stretches)
-        self.sessions.update(self._merged(spans), batch_id)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        batch = materialize(batch)
+        self.stretches.upsert(batch, ["model_id", "start"])
+        stretches = KeySet(batch, "model_id").restrict(self.stretches.read())
+        self.sessions.upsert(self._merged(stretches), ["model_id"], batch)
 
     def read(self) -> DataFrame:
         """All sessions. One has ``lapsed`` if it ended more than the gap before the newest submission."""

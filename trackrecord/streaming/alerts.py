@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from trackrecord.functions.times import DAYS, from_micros
 from trackrecord.operators.equity import with_equity
-from trackrecord.operators.joins import KeySet, Lookup
+from trackrecord.operators.joins import Lookup
 from trackrecord.operators.keyed import latest
+from trackrecord.operators.submissions import keyed
 from trackrecord.schemas import DOUBLE, LONG, STRING, TIMESTAMP, schema_of
 from trackrecord.sources.scratch import materialize, materialize_measured
 from trackrecord.sources.store import ByTime, Layout
 from trackrecord.streaming.job import StreamJob
+from trackrecord.streaming.neighbours import last_before
 
 MODEL_RETURNS = schema_of(model_id=STRING, ts=TIMESTAMP, ret=DOUBLE)
 STATUS = schema_of(model_id=STRING, periods=LONG, last_ts=TIMESTAMP, equity=DOUBLE, peak=DOUBLE, alert_ts=TIMESTAMP)
@@ -20,8 +22,8 @@ CLOSES = schema_of(day=TIMESTAMP, **{column.name: column.dataType for column in
 class DrawdownAlerts(StreamJob):
     """Keeps each model's equity and peak, and ``alert_ts``: when it first fell ``threshold`` below its peak.
 
-    Returns that come in order simply continue the model's status. The status at the close of every day is
-    stored too, so that a late return costs only the days since, not the whole history.
+    Spark's state holds the distinct returns of each model and day, and a batch brings the days that have changed.
+    The status at the close of every day is published too, so that a return costs only the days since its own.
     """
 
     inputs = (MODEL_RETURNS,)
@@ -30,32 +32,25 @@ class DrawdownAlerts(StreamJob):
         super().__init__(spark, folder)
         self.threshold = threshold
         self.returns = self.store("returns", Layout(MODEL_RETURNS))
-        self.closes = self.store("closes", Layout(CLOSES, ByTime("day", "month"), ("model_id", "day")))
-        self.status = self.state("status", STATUS)
+        self.closes = self.store("closes", Layout(CLOSES, ByTime("day"), ("model_id", "day")))
+        self.status = self.current("status", STATUS)
+
+    def changes(self, *streams: DataFrame) -> DataFrame:
+        days = keyed(streams[0]).groupBy("model_id", DAYS.floor("ts").alias("day"))
+        return days.agg(F.collect_set(F.struct("ts", "ret")).alias("returns"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch.dropDuplicates(["model_id", "ts"]))
-        models = KeySet(batch, "model_id")
-        pending, opening = batch, materialize(self.status.read(models))
-        firsts = batch.groupBy("model_id").agg(F.min("ts").alias("ts")).join(opening, "model_id", "left")
-        late = F.col("ts") <= F.col("last_ts")
-        restart = F.when(late, DAYS.floor("ts")).otherwise(F.col("ts"))
-        restarts, earliest, any_late = materialize_measured(
-            firsts.select("model_id", late.alias("late"), restart.alias("restart")),
-            F.unix_micros(F.min("restart")),
-            F.bool_or("late"),
-        )
-        self.returns.upsert(batch, ["model_id", "ts"])
+        batch, earliest = materialize_measured(batch, F.unix_micros(F.min("day")))
+        if earliest is None:
+            return
+        returns = latest(batch.select("model_id", F.inline("returns")), ["model_id", "ts"], ["ret"])
+        self.returns.upsert(materialize(returns), ["model_id", "ts"])
 
-        if any_late:
-            stored = models.restrict(self.returns.read_range(from_micros(earliest)))
-            closed = KeySet(restarts.where("late"), "model_id").restrict(self.closes.read()).drop("day")
-            starts = Lookup(restarts)
-            pending = starts.join(stored, ["model_id"]).where("ts >= restart").select(MODEL_RETURNS.names)
-            opening = _newest(starts.join(opening.unionByName(closed), ["model_id"]).where("last_ts < restart"))
-        closes = materialize(self._daily_closes(pending, opening))
+        restarts, earliest = Lookup(batch.groupBy("model_id").agg(F.min("day").alias("bound"))), from_micros(earliest)
+        pending = restarts.join(self.returns.read_range(earliest), ["model_id"]).where("ts >= bound").drop("bound")
+        closes = materialize(self._daily_closes(pending, last_before(self.closes, "model_id", restarts, earliest)))
         self.closes.upsert(closes, ["model_id", "day"])
-        self.status.update(_newest(closes), batch_id)
+        self.status.upsert(latest(closes.select(STATUS.names), ["model_id"], ["last_ts"]), ["model_id"], batch)
 
     def read(self) -> DataFrame:
         return self.status.read()
@@ -79,7 +74,3 @@ class DrawdownAlerts(StreamJob):
             "peak",
             F.least("alert_ts", F.min("breach_ts").over(so_far)).alias("alert_ts"),
         )
-
-
-def _newest(statuses: DataFrame) -> DataFrame:
-    return latest(statuses.select(STATUS.names), ["model_id"], ["last_ts"])

@@ -1,17 +1,36 @@
 """Restating results that depend on a row's neighbour in time, however far away that neighbour is."""
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trackrecord.functions.times import DAYS
-from trackrecord.operators.joins import KeySet, join_lookup
+from trackrecord.functions.times import DAYS, MICROSECOND, WEEK, from_micros, instant
+from trackrecord.operators.joins import KeySet, Lookup, join_lookup
+from trackrecord.operators.keyed import latest
 from trackrecord.schemas import STRING, TIMESTAMP, schema_of
 from trackrecord.session import concurrently
-from trackrecord.sources.scratch import materialize
+from trackrecord.sources.scratch import materialize, materialize_measured
 from trackrecord.sources.store import ByTime, Layout, Store
 
+# Most keys have a row within this time before their next.
+RECENT = WEEK
+
+
+def last_before(store: Store, key: str, bounds: Lookup, earliest: datetime) -> DataFrame:
+    """Each key's last stored row before its ``bound``, none of which lies before ``earliest``.
+
+    Only recent partitions are read for all keys. Older ones are searched just for the keys that have no row there.
+    """
+    time, since = store.layout.partitioning.column, earliest - RECENT
+    recent = bounds.join(store.read_range(since), [key]).where(F.col(time) < F.col("bound")).drop("bound")
+    found = materialize(latest(recent, [key], [time]))
+    if all(part > store.layout.partitioning.of_time(since) for part in store.version().partitions):
+        return found
+    unseen = KeySet(bounds.table.join(found, key, "left_anti"), key)
+    return found.unionByName(latest(unseen.restrict(store.read_range(None, since - MICROSECOND)), [key], [time]))
+
 
 class DayIndex:
     """The days on which each key has rows.
@@ -31,10 +50,11 @@ class DayIndex:
 
         ``reach`` is 1 if a derived row depends on the next source row, and -1 if on the previous one.
         """
-        changed_days = materialize(changed.select(self.key, DAYS.floor("ts").alias("ts")).distinct())
-        if changed_days.isEmpty():
+        changed_days = changed.select(self.key, DAYS.floor("ts").alias("ts")).distinct()
+        changed_days, earliest = materialize_measured(changed_days, F.unix_micros(F.min("ts")))
+        if earliest is None:
             return
-        needed = materialize(self._days_around(changed_days, reach))
+        needed = materialize(self._days_around(changed_days, from_micros(earliest), reach))
         affected = needed.where("affected")
 
         def derive_anew() -> DataFrame:
@@ -49,9 +69,11 @@ class DayIndex:
         )
         target.replace(rewritten, self._on_days(target.read(rewritten), affected, "left_anti").unionByName(restated))
 
-    def _days_around(self, changed_days: DataFrame, reach: int) -> DataFrame:
+    def _days_around(self, changed_days: DataFrame, earliest: datetime, reach: int) -> DataFrame:
         """The changed days and the key's days on either side. Those whose results can change are ``affected``."""
-        known = KeySet(changed_days, self.key).restrict(self.store.read()).withColumn("changed", F.lit(False))
+        keys = Lookup(changed_days.select(self.key, instant(earliest).alias("bound")).distinct())
+        since = keys.join(self.store.read_range(earliest), [self.key], "left_semi")
+        known = since.unionByName(last_before(self.store, self.key, keys, earliest)).withColumn("changed", F.lit(False))
         days = known.unionByName(changed_days.withColumn("changed", F.lit(True))).groupBy(self.key, "ts")
         in_order = Window.partitionBy(self.key).orderBy("ts")
         affected = F.col("changed") | F.lead("changed", reach, False).over(in_order)

@@ -27,7 +27,7 @@ class LatestBook(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.book = self.state("book", BOOK)
+        self.book = self.current("book", BOOK)
 
     def changes(self, *streams: DataFrame) -> DataFrame:
         return current_snapshots(streams[0].drop("delay"))
@@ -36,7 +36,7 @@ class LatestBook(StreamJob):
         batch = materialize(batch)
         non_zero = {name: F.map_filter(name, lambda _, pos: pos != 0) for name in PAYLOADS.values()}
         entries = flatten(parse_payloads(batch).withColumns(non_zero)).fillna(0.0, "pos")
-        self.book.update(entries, batch_id)
+        self.book.upsert(entries, ["model_id"], batch)
 
     def read(self) -> DataFrame:
         return self.book.read()
