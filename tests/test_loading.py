@@ -14,6 +14,8 @@ from trackrecord.plans.backfill import backfill, backfill_store, historical_retu
 from trackrecord.plans.export import export_returns
 from trackrecord.queries.catalog import sql_of
 from trackrecord.queries.defaults import AS_OF
+from trackrecord.schemas import POSITIONS
+from trackrecord.session import small_table
 from trackrecord.sources.replay import arrival_loads
 from trackrecord.sources.tables import Tables
 
@@ -124,3 +126,18 @@ def test_the_archive_takes_loads_in_any_order_and_restores_any_range(spark, awkw
         archive.add(tables.positions(*bounds))
     assert_same_rows(archive.store.read(), run_sql(awkward_dir, sql_of("archive_position_history")))
     assert_same_rows(archive.restore(early, late), tables.positions(early, late))
+
+
+def test_a_restated_load_wins_over_the_archived_one_and_leaves_the_rest(spark, tmp_path):
+    archive = PositionArchive(spark, str(tmp_path / "archive"))
+
+    def restored_after(first: int, values: list[int], trades: list[int]) -> list[list[float]]:
+        times = [utc(f"2024-01-10 00:{5 * step:02}") for step in range(first, first + len(values))]
+        rows = [("a", ts, "position", "X", float(pos), float(trade)) for ts, pos, trade in zip(times, values, trades)]
+        archive.add(small_table(spark, rows, POSITIONS))
+        return to_pandas(archive.restore()).sort_values("ts")[["pos", "pos_diff"]].T.values.tolist()
+
+    restored_after(0, [1, 1, 1, 1], [1, 0, 0, 0])
+    assert restored_after(0, [1, 1, 2, 2, 2, 2], [1, 0, 1, 0, 0, 0]) == [[1, 1, 2, 2, 2, 2], [1, 0, 1, 0, 0, 0]]
+    assert restored_after(3, [5, 2], [3, -3]) == [[1, 1, 2, 5, 2, 2], [1, 0, 1, 3, -3, 0]]
+    assert archive.store.read().count() == 4

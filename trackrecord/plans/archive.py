@@ -26,7 +26,10 @@ class PositionArchive:
         self.store = Store(spark, path, Layout(INTERVALS, ByTime("through_ts", "month"), (*SERIES, "from_ts")))
 
     def add(self, positions: DataFrame) -> None:
-        """Add a time range of a position store in one step. Loads may overlap, repeat and come in any order."""
+        """Add a time range of a position store in one step. Loads may overlap, repeat and come in any order.
+
+        Runs restate their positions, so from a series' first row in the load through its last, the load wins.
+        """
         points = positions.selectExpr(*SERIES, "ts AS from_ts", "ts AS through_ts", "pos", "pos_diff")
         daily, earliest = materialize_measured(
             _joined(points, bucket_of("from_ts", DAY)), F.min(F.unix_micros("from_ts"))
@@ -34,7 +37,7 @@ class PositionArchive:
         if earliest is not None:
             # An interval that ended before this can't be continued by the load, so it is not even read.
             reach = from_micros(earliest) - FIVE_MINUTES
-            merged = _joined(self.store.read_range(reach).unionByName(daily), F.lit(0))
+            merged = _joined(_outside(self.store.read_range(reach), daily).unionByName(daily.drop("periods")), F.lit(0))
             self.store.replace_from(reach, materialize(merged))
 
     def restore(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
@@ -47,13 +50,29 @@ class PositionArchive:
         return rows.where(within("ts", start, end)).select(POSITIONS.names)
 
 
+def _outside(stored: DataFrame, load: DataFrame) -> DataFrame:
+    """The parts of ``stored`` intervals that lie before and after all of their series' intervals in ``load``."""
+    covered = load.groupBy(*SERIES).agg(F.min("from_ts").alias("first"), F.max("through_ts").alias("last"))
+    start, end, first, last = map(F.unix_micros, ("from_ts", "through_ts", "first", "last"))
+    step = F.lit(micros(FIVE_MINUTES))
+    last_before, first_after = first - 1 - F.pmod(first - 1 - start, step), last + 1 + F.pmod(start - last - 1, step)
+
+    def part(opening: Column, closing: Column) -> Column:
+        times = F.timestamp_micros(opening).alias("from_ts"), F.timestamp_micros(closing).alias("through_ts")
+        return F.struct(*times, F.when(opening == start, F.col("pos_diff")).otherwise(0.0).alias("pos_diff"))
+
+    before = part(start, F.least(end, last_before))
+    after = part(F.when(last.isNotNull(), F.greatest(start, first_after)), end)
+    parts = stored.join(covered, list(SERIES), "left").select(*SERIES, "pos", F.inline(F.array(before, after)))
+    return parts.where("from_ts <= through_ts")
+
+
 def _joined(intervals: DataFrame, scope: Column) -> DataFrame:
-    """Within each series and ``scope``, join the intervals that overlap or that follow at once without a change."""
+    """Within each series and ``scope``, join the intervals that follow at once without a change."""
     in_order = Window.partitionBy(*SERIES, "scope").orderBy("from_ts", "through_ts")
-    reached = F.max("through_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    at_once = F.col("from_ts") == shifted(F.lag("through_ts").over(in_order), FIVE_MINUTES)
     unchanged = (F.col("pos") == F.lag("pos").over(in_order)) & (F.col("pos_diff") == 0)
-    continues = (F.col("from_ts") <= reached) | ((F.col("from_ts") == shifted(reached, FIVE_MINUTES)) & unchanged)
-    marked = intervals.withColumn("scope", scope).withColumn("starts", ~continues)
+    marked = intervals.withColumn("scope", scope).withColumn("starts", ~(at_once & unchanged))
     joined = marked.withColumn("run", F.count_if("starts").over(in_order)).groupBy(*SERIES, "scope", "run").agg(
         F.min("from_ts").alias("from_ts"),
         F.max("through_ts").alias("through_ts"),

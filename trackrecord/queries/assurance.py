@@ -12,7 +12,7 @@ from trackrecord.operators.bars import clean_bars, coin_returns
 from trackrecord.plans.archive import PositionArchive
 from trackrecord.queries import sql_terms as sql
 from trackrecord.reports import reconciliation
-from trackrecord.sources.scratch import materialize, new_folder
+from trackrecord.sources.scratch import materialize, new_folder, write_table
 from trackrecord.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -62,8 +62,13 @@ FROM numbered GROUP BY model_id, kind, symbol, run
 """
 
 
-def bad_tick_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every 5-minute bar with the screen's verdict and hindsight's. The screen's precision and recall are logged."""
+def bad_tick_backtest(spark: SparkSession, data_dir: str, report: str | None = None) -> DataFrame:
+    """Every 5-minute bar with the screen's verdict and hindsight's.
+
+    The screen's counts, precision and recall go to the new table ``report``, by default in the shared folder.
+    """
     judged = materialize(anomalies.backtest(materialize(clean_bars(Tables(spark, data_dir, CRYPTO).bars()))))
-    log.info("The screen for bad ticks: %s", anomalies.screen_quality(judged).first().asDict())
+    report = report or new_folder(spark, "bad-tick-report")
+    quality = write_table(anomalies.screen_quality(judged), report)
+    log.info("The screen for bad ticks, as written to %s: %s", report, quality.first().asDict())
     return judged
