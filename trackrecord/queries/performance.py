@@ -1,11 +1,14 @@
 """Scorecards, rankings and comparisons of stored returns."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from trackrecord.learning import overfitting
 from trackrecord.markets import CRYPTO, STOCK
+from trackrecord.operators.bars import clean_bars
 from trackrecord.queries import sql_terms as sql
 from trackrecord.queries.defaults import in_each_market
-from trackrecord.reports import performance
+from trackrecord.reports import capacity, performance, pooling
 from trackrecord.sources.tables import Tables
 
 
@@ -138,3 +141,88 @@ FROM (SELECT model_id, trade_date, sum(abs(pos_diff)) AS turnover FROM held GROU
 LEFT JOIN (SELECT model_id, CAST(ts AS DATE) AS trade_date, sum(ret) AS earned
            FROM {sql.CRYPTO_RETURNS} SEMI JOIN held USING (model_id, ts) GROUP BY ALL) USING (model_id, trade_date)
 """
+
+
+def capacity_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each crypto model's return is left at three sizes, if it may take a tenth of each bar's volume."""
+    tables = Tables(spark, data_dir, CRYPTO)
+    return capacity.capacity_backtest(tables.positions(), clean_bars(tables.bars()), CRYPTO.quote)
+
+
+_HOLDING = "greatest(least(step[1], state[1] + step[2]), state[1] - step[2])"
+
+CAPACITY_BACKTEST_SQL = f"""
+WITH paths AS (
+    SELECT model_id, capital,
+           list([pos, coalesce(0.1 * cl * volume / capital, 0), coalesce(ret, 0)] ORDER BY ts) AS path
+    FROM (SELECT * REPLACE (symbol || 'USDT' AS symbol) FROM {sql.CRYPTO_POSITIONS} WHERE kind = 'position')
+    LEFT JOIN (SELECT * FROM {sql.bars("crypto")} WHERE complete AND cl > 0 AND volume > 0) USING (symbol, ts)
+    LEFT JOIN {sql.PAIR_RETURNS} USING (symbol, ts), (SELECT unnest({list(capacity.CAPITALS)})::BIGINT AS capital)
+    GROUP BY model_id, symbol, capital),
+replayed AS (
+    SELECT model_id, capital, list_reduce(list_prepend([0, 0, 0, 0, 0]::DOUBLE[], path), lambda state, step: [
+        {_HOLDING}, state[2] + step[1] * step[3], state[3] + {_HOLDING} * step[3],
+        state[4] + abs({_HOLDING} - state[1]), state[5] + abs(step[1] - {_HOLDING})]) AS sums
+    FROM paths)
+SELECT model_id, capital, sum(sums[2]) AS target_ret, sum(sums[3]) AS filled_ret, sum(sums[4]) AS traded,
+       sum(sums[5]) AS unfilled
+FROM replayed GROUP BY ALL
+"""
+
+
+def _stock_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Tables(spark, data_dir, STOCK).returns().where(F.col("model_id") != STOCK.benchmark)
+
+
+_STOCK_MODELS = f"""
+returns AS (SELECT * FROM {sql.STOCK_RETURNS} WHERE model_id <> 'pf-equal'),
+cells AS (
+    SELECT * FROM (SELECT * FROM (SELECT DISTINCT model_id FROM returns), (SELECT DISTINCT ts FROM returns))
+    LEFT JOIN returns USING (model_id, ts))"""
+
+
+def marginal_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The equal-weight pool of stock models with and without each one: its Sharpe ratio, and the return added."""
+    return pooling.marginal_contribution(_stock_models(spark, data_dir))
+
+
+MARGINAL_CONTRIBUTION_SQL = f"""
+WITH {_STOCK_MODELS},
+series AS (
+    SELECT *, avg(ret) OVER (PARTITION BY ts) AS pooled, coalesce(avg(ret) OVER (
+        PARTITION BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW), 0) AS rest
+    FROM cells)
+SELECT model_id, count(ret) AS periods, avg(pooled) / nullif({sql.sample_std("pooled")}, 0) AS pool_sharpe,
+       avg(rest) / nullif({sql.sample_std("rest")}, 0) AS sharpe_without, sum(pooled - rest) AS ret_added
+FROM series GROUP BY ALL
+"""
+
+
+def selection_overfitting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every half of twelve blocks of history, the best stock model and its rank on the other half."""
+    return overfitting.selection_overfitting(_stock_models(spark, data_dir))
+
+
+SELECTION_OVERFITTING_SQL = f"""
+WITH {_STOCK_MODELS},
+blocks AS (
+    SELECT ts, 12 * (row_number() OVER (ORDER BY ts) - 1) // count(*) OVER () AS block
+    FROM (SELECT DISTINCT ts FROM returns) QUALIFY count(*) OVER () >= 12),
+halves AS (
+    SELECT split_id::INTEGER AS split_id, ts FROM range(4096) splits(split_id), blocks
+    WHERE bit_count(split_id) = 6 AND (split_id >> block) & 1 = 1),
+scores AS MATERIALIZED (
+    SELECT split_id, model_id,
+           coalesce(avg(coalesce(ret, 0)) / nullif({sql.sample_std("coalesce(ret, 0)")}, 0), 0) AS score
+    FROM cells JOIN halves USING (ts) GROUP BY ALL),
+both_halves AS (
+    SELECT train.split_id, train.model_id, train.score AS train_sharpe, test.score AS test_sharpe
+    FROM scores train JOIN scores test ON test.split_id = 4095 - train.split_id AND test.model_id = train.model_id),
+winners AS (
+    SELECT * FROM (FROM both_halves QUALIFY train_sharpe >= max(train_sharpe) OVER (PARTITION BY split_id) - 1e-9)
+    QUALIFY model_id = min(model_id) OVER (PARTITION BY split_id))
+SELECT winners.*, 1 + count(*) FILTER (other.test_sharpe > winners.test_sharpe + 1e-9) AS test_rank,
+       avg((test_rank > (count(*) + 1) / 2)::DOUBLE) OVER () AS overfit_share
+FROM winners JOIN both_halves other USING (split_id)
+GROUP BY winners.split_id, winners.model_id, winners.train_sharpe, winners.test_sharpe
+"""
