@@ -7,8 +7,9 @@ the rows wherever they lie. They only divide the work, so no result depends on t
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackrecord.session import shuffle_partitions, small_table
@@ -33,17 +34,17 @@ class Cuts:
     def sampled(cls, rows: DataFrame, keys: Sequence[str], time: str = "ts", pieces: int | None = None) -> "Cuts":
         """Cut ``rows`` into about ``pieces`` of equal size, by default a few for each task of a shuffle.
 
-        Reads the keys and times twice, now. There are never more than twice that many cuts, however large the table.
+        Reads the keys and times twice, now. There are never more cuts than pieces, however large the table is.
         They suit any rows that are spread alike, so sample a raw table in place of one that is costly to derive.
         """
         spark, times = rows.sparkSession, rows.select(*keys, F.unix_micros(time).alias("_time")).dropna()
         pieces, count = pieces or _PIECES_PER_TASK * shuffle_partitions(spark), times.count()
-        drawn = min(count, pieces * _SAMPLES_PER_PIECE)
-        rank = F.row_number().over(Window.partitionBy(*keys).orderBy("_time"))
-        ranked = times.sample(drawn / max(count, 1), seed=0).withColumn("_rank", rank)
-        quantiles, cuts = ranked.where(F.col("_rank") % max(math.ceil(drawn / pieces), 2) == 0), {}
-        for *key, moment, _ in quantiles.orderBy("_rank").head(2 * pieces):
-            cuts.setdefault(tuple(key), set()).add(moment)
+        # A sample of this expected size depends on the number of tasks alone.
+        sample = times.sample(min(pieces * _SAMPLES_PER_PIECE / max(count, 1), 1.0), seed=0).collect()
+        stride, cuts = max(math.ceil(len(sample) / pieces), 2), {}
+        for key, drawn in groupby(sorted(sample), lambda row: row[:-1]):
+            if quantiles := list(drawn)[stride - 1 :: stride]:
+                cuts[key] = {row[-1] for row in quantiles}
         schema = times.select(*keys, F.array("_time").alias("_cuts")).schema
         table = small_table(spark, [(*key, sorted(moments)) for key, moments in cuts.items()], schema)
         return cls(tuple(keys), table, max(map(len, cuts.values()), default=0))

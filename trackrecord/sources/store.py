@@ -39,7 +39,8 @@ THINNED_BEFORE = "thinned_before"
 _PART = "part"
 _MAX_ROWS_PER_FILE = 50_000_000
 
-# A row group that has no dictionary of its names gets the smallest Bloom filter that suits them, from 1 KB to 1 MB.
+# A file of summaries may have each name only once, and then no dictionary of them. It gets the smallest Bloom filter
+# that suits them, from 1 KB to 1 MB.
 _BLOOM_FILTER = {"enabled": True, "candidates.number": 11}
 
 
@@ -283,7 +284,7 @@ class Store:
         rows = self._complete(rows).select(*columns, self.layout.partitioning.of_rows().alias(_PART))
         order, lookup = [_PART, *self.layout.order], self.layout.lookup
         options = {"maxRecordsPerFile": _MAX_ROWS_PER_FILE}
-        if lookup:
+        if lookup and self.layout.defaults:
             options["parquet.bloom.filter.adaptive.enabled"] = True
             options |= {f"parquet.bloom.filter.{setting}#{lookup}": value for setting, value in _BLOOM_FILTER.items()}
         if cluster:
