@@ -103,6 +103,13 @@ def test_the_edit_limit_grows_with_the_longer_text(spark):
     assert bag(found, "doc_id", "component_id") == bag(enumerate(expected))
 
 
+def test_an_exhaustive_search_finds_dense_single_edits(spark):
+    texts = [prose(40 + 9 * n, n) for n in range(6)]
+    rows = [(2 * n + copy, edited(text, copy * len(text) // 6, n)) for n, text in enumerate(texts) for copy in (0, 1)]
+    found = edit_duplicates(docs_of(spark, rows), exhaustive=True)
+    assert bag(found, "doc_id", "component_id") == bag((n, n // 2 * 2) for n in range(12))
+
+
 def test_groups_in_the_sample_equal_those_of_all_pairs(spark, data_root):
     def linked(first: str, second: str) -> bool:
         return edit_distance(first, second, max(len(first), len(second)) // 5) is not None

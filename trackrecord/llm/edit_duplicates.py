@@ -31,7 +31,12 @@ from trackrecord.sources.scratch import materialize, write_table
 
 
 def edit_duplicates(
-    docs: DataFrame, max_edits: int | None = None, min_similarity: float = 0.8, bands: int = 48, band_digits: int = 12
+    docs: DataFrame,
+    max_edits: int | None = None,
+    min_similarity: float = 0.8,
+    bands: int = 48,
+    band_digits: int = 12,
+    exhaustive: bool = False,
 ) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``fingerprint``, and ``component_id``, the smallest id that its links reach.
 
@@ -39,7 +44,7 @@ def edit_duplicates(
     if that is given. Every link is exact, but the search is random. It finds nearly all links whose edits come in
     passages, or are spread over up to a thirtieth of the characters. Of denser single edits it misses many, and
     fewer with more ``bands``. Each further digit in a walk's band keeps unrelated texts apart in a corpus seven
-    times as large.
+    times as large. An ``exhaustive`` search misses nothing, but compares all unlinked texts of like length.
 
     Texts of any length are used whole. A null text is empty, and equal texts always share a group. Repeated rows
     each get a row, and a row without an id never names a group. Other columns are ignored, and an empty table
@@ -48,7 +53,8 @@ def edit_duplicates(
     texts = texts_of(docs).withColumn("node", F.unhex(F.md5("text")))
     prints = texts.withColumns({"length": F.length("text"), "fingerprint": fingerprint(F.col("text"))})
     prints = write_table(prints.withColumn("grams", gram_bands(F.col("text"), bands, min_similarity)).drop("text"))
-    members = _members(prints, F.concat(_bands(bands, band_digits), "grams"))
+    filed = _length_classes(min_similarity) if exhaustive else F.concat(_bands(bands, band_digits), "grams")
+    members = _members(prints, filed)
     members, links = members.withColumn("root", F.col("node")), small_table(docs.sparkSession, [], "a binary, b binary")
     for step in count():
         draw = F.xxhash64("node", F.lit(step))
@@ -81,6 +87,12 @@ def _members(prints: DataFrame, buckets: Column) -> DataFrame:
     return write_table(join_lookup(members, shared, ["bucket"], "left_semi"))
 
 
+def _length_classes(min_similarity: float) -> Column:
+    """Two buckets for a text, of which it shares one with every text whose ``length`` allows a link."""
+    own = F.floor(F.log(1.01 / max(min_similarity, 1e-10), F.greatest("length", F.lit(1))))
+    return F.array(own, own + 1)
+
+
 def _bands(bands: int, digits: int) -> Column:
     """A hash of each band of ``fingerprint``."""
     draws = mix(np.arange(bands * SAMPLES_PER_WALK)).reshape(bands, -1)

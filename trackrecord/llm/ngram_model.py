@@ -84,6 +84,7 @@ def train(
 
     Tokens are the words between ASCII white space, lower-cased in A to Z, and one end token per row. So a null or
     blank text adds just that, and repeated rows count each time. An empty table gives a model that knows no token.
+    Texts of any length are counted whole, and other columns are ignored.
     """
     texts = docs.select(whole_text())
     shards = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // shard_text_bytes + 1

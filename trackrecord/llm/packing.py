@@ -67,7 +67,11 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = MAX_TOKENS) -> DataFrame:
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """Per ``sequence_id`` of packed pieces: all their ``ids``, and the ``doc_ids`` and ``offsets`` of each."""
+    """Per ``sequence_id`` of packed pieces: all their ``ids``, and the ``doc_ids`` and ``offsets`` of each.
+
+    Null ids and repeated documents keep their places, and a long one has a piece in several sequences. Other columns
+    are ignored, and an empty table gives an empty result.
+    """
     parts = placed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))))
     return parts.toDF("sequence_id", "parts").selectExpr(
         "sequence_id", "flatten(parts.ids) AS ids", "parts.doc_id AS doc_ids", "parts.offset AS offsets"

@@ -110,7 +110,10 @@ FROM marked
 
 
 def edit_distance_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's edit fingerprint, and its group of texts linked by an edit similarity of at least 0.8."""
+    """Every document's edit fingerprint, and its group of near copies. Each link has an edit similarity of 0.8 or more.
+
+    The search reaches copies that differ in passages, or in single edits to a thirtieth of their characters.
+    """
     return edit_duplicates(read_table(spark, data_dir, "documents"))
 
 
