@@ -1,9 +1,13 @@
-"""The queries on pages against their SQL."""
+"""The queries on pages against their SQL, and what queries need of their executors."""
+
+import io
+import pickle
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import SparkContext
 
 from tests.support import assert_same_rows
 from trackrecord.llm import queries
@@ -24,3 +28,16 @@ def test_a_query_equals_its_sql(spark, data_root, tmp_path, query, statement):
     with duckdb.connect() as connection:
         connection.execute(f"CREATE VIEW pages AS SELECT * FROM read_parquet('{tmp_path / 'pages.parquet'}')")
         assert_same_rows(query(spark, str(tmp_path)), pa.table(connection.sql(statement)))
+
+
+@pytest.mark.parametrize("query", [queries.predicted_languages, queries.whitened_embeddings, queries.token_alignments])
+def test_broadcasts_can_be_read_without_the_package(spark, data_root, monkeypatch, query):
+    class WithoutThePackage(pickle.Unpickler):
+        def find_class(self, module: str, name: str):
+            assert not module.startswith("trackrecord")
+            return super().find_class(module, name)
+
+    sent, broadcast = [], SparkContext.broadcast
+    monkeypatch.setattr(SparkContext, "broadcast", lambda *given: sent.append(given[1]) or broadcast(*given))
+    assert query(spark, str(data_root / "sf0.001")).collect()
+    assert WithoutThePackage(io.BytesIO(pickle.dumps(sent))).load()

@@ -8,5 +8,6 @@ import sys
 
 from pyspark import cloudpickle
 
-# Tasks carry the code that they run, so executors need no copy of this package.
+# Tasks carry the code that they run, so executors need no copy of this package. Broadcasts do not, and must
+# hold none of its classes.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

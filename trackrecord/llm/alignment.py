@@ -5,6 +5,7 @@ the two that end at a cut are a *link*.
 """
 
 from collections.abc import Iterator
+from dataclasses import astuple
 from hashlib import sha256
 from itertools import pairwise
 
@@ -38,12 +39,13 @@ def align(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
     byte. Texts may have any length. Null ids and repeated rows pass through, other columns are ignored, and an empty
     table gives an empty result.
     """
-    tokenizers = docs.sparkSession.sparkContext.broadcast([load_tokenizer(a_path), load_tokenizer(b_path)])
+    kinds, files = zip(*((type(tokenizer), astuple(tokenizer)) for tokenizer in map(load_tokenizer, (a_path, b_path))))
+    shared = docs.sparkSession.sparkContext.broadcast(files)
 
     def cut(batches: Batches) -> Iterator[tuple]:
         encoder = None
         for batch in bounded(batches, _BATCH_BYTES):
-            encoder = encoder or JointEncoder(tokenizers.value)
+            encoder = encoder or JointEncoder([kind(*file) for kind, file in zip(kinds, shared.value)])
             a, b = encoder.encode(batch["text"])
             a_cuts, b_cuts = shared_cuts(a, b)
             groups = np.diff(np.searchsorted(a_cuts, offsets_of(a.counts), side="right"))

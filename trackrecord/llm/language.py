@@ -11,7 +11,7 @@ sample, and not with features times languages.
 
 import unicodedata
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import partial
 
 import numpy as np
@@ -199,14 +199,14 @@ def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
     undetermined = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     if not model.languages:
         return undetermined
-    shared = docs.sparkSession.sparkContext.broadcast((model.idf, model.cells, model.weights))
+    shared = docs.sparkSession.sparkContext.broadcast((model.idf, astuple(model.cells), model.weights))
     names, max_ngram, temperature = pa.array(model.languages), model.max_ngram, model.temperature
 
     @F.arrow_udf("lang_pred string, score double")
     def predict(texts: pa.Array) -> pa.Array:
-        idf, *weights = shared.value
-        batches = bounded([pa.record_batch({"text": texts})])
-        logits = np.concatenate([_logits(*weights, *_tf_idf(batch["text"], max_ngram, idf)) for batch in batches])
+        idf, cells, weights = shared.value
+        vectors = (_tf_idf(batch["text"], max_ngram, idf) for batch in bounded([pa.record_batch({"text": texts})]))
+        logits = np.concatenate([_logits(Cells(*cells), weights, *some) for some in vectors])
         scores = np.exp(_log_softmax(logits / temperature).max(axis=1))
         return pa.StructArray.from_arrays([names.take(logits.argmax(axis=1)), scores], type=_PREDICTION)
 
@@ -261,7 +261,7 @@ def _fit_weights(examples: DataFrame, languages: int, training: Training) -> tup
     z, n = np.zeros((2, len(cells.labels)), np.float32)
     shards = examples.select("shard").distinct().count()
     for epoch in range(training.epochs):
-        state = examples.sparkSession.sparkContext.broadcast((cells, z, n))
+        state = examples.sparkSession.sparkContext.broadcast((astuple(cells), z, n))
         learn = partial(_learn_epoch, state=state, epoch=epoch, training=training)
         changes = map_groups(examples, ["shard"], learn, "cell int, z double, n double")
         total = changes.groupBy("cell").agg(F.sum("z").alias("z"), F.sum("n").alias("n")).toArrow()
@@ -283,7 +283,7 @@ def _learn_epoch(examples: pa.Table, state: Broadcast, epoch: int, training: Tra
     (examples,) = examples.combine_chunks().to_batches()
     (features, values, sizes), labels = _vectors(examples), examples["label"].to_numpy()
     (cells, first_z, first_n), offsets = state.value, offsets_of(sizes)
-    z, n = first_z.copy(), first_n.copy()
+    cells, z, n = Cells(*cells), first_z.copy(), first_n.copy()
     for example in np.lexsort((labels, mix(examples["draw"].to_numpy(), epoch))):
         span = slice(offsets[example], offsets[example + 1])
         used, counts = cells.of(features[span])
@@ -305,11 +305,11 @@ def _fit_temperature(examples: DataFrame, cells: Cells, weights: np.ndarray) ->
     Labels are smoothed as in Platt scaling, or examples without a single error would push it to 0.
     """
     temperatures, size, languages = np.geomspace(0.05, 20, 121), examples.count(), cells.languages
-    shared = examples.sparkSession.sparkContext.broadcast((cells, weights))
+    shared = examples.sparkSession.sparkContext.broadcast((astuple(cells), weights))
 
     def losses(batches: Batches) -> Iterator[tuple]:
         for batch in batches:
-            logits = _logits(*shared.value, *_vectors(batch))
+            logits = _logits(Cells(*shared.value[0]), shared.value[1], *_vectors(batch))
             targets = (size * np.eye(languages)[batch["label"].to_numpy()] + 1) / (size + languages)
             yield temperatures, [-(targets * _log_softmax(logits / value)).sum() for value in temperatures]
 
