@@ -121,11 +121,12 @@ def exclude_model_prefix(rows: DataFrame, prefix: str) -> DataFrame:
     return rows.where(~F.col("model_id").startswith(prefix))
 
 
-def activity(submissions: DataFrame) -> DataFrame:
-    """Each model's earliest and latest submitted time, as ``first_ts`` and ``last_ts``."""
-    return keyed(submissions).groupBy("model_id").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+def activity(submissions: DataFrame, effective: Column | str = "ts") -> DataFrame:
+    """Each model's earliest ``effective`` time and its latest submitted one, as ``first_ts`` and ``last_ts``."""
+    models = keyed(submissions).groupBy("model_id")
+    return models.agg(F.min(effective).alias("first_ts"), F.max("ts").alias("last_ts"))
 
 
-def active_models(submissions: DataFrame, since: datetime) -> DataFrame:
-    """The ``activity`` of the models that have a submission from ``since`` on. Future times count."""
-    return activity(submissions).where(F.col("last_ts") >= instant(since))
+def active_models(activities: DataFrame, since: datetime) -> DataFrame:
+    """Of all models' ``activity``, that of those with a submission from ``since`` on. Future times count."""
+    return activities.where(F.col("last_ts") >= instant(since))

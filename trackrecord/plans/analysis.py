@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackrecord.functions.symbols import base_name, pair_name
-from trackrecord.functions.times import Grid, executable_time, floor_time, from_micros, instant, within
+from trackrecord.functions.times import Grid, executable_time, floor_time, from_micros, within
 from trackrecord.markets import CryptoMarket, Market, StockMarket
 from trackrecord.operators import books, strips, submissions
 from trackrecord.operators.bars import clean_bars, coin_returns, session_returns
@@ -81,7 +81,7 @@ class Analysis(ABC):
     @cached_property
     def models(self) -> Lookup:
         """The models that this run analyses, with the ``first_ts`` of each."""
-        return Lookup(self._activity().where(F.col("last_ts") >= instant(self.window.active_from)))
+        return Lookup(submissions.active_models(self._activity(), self.window.active_from))
 
     @cached_property
     def kept(self) -> DataFrame:
@@ -158,8 +158,7 @@ class Analysis(ABC):
     def _activity(self) -> DataFrame:
         if self._known:
             return self._known.activity
-        models = self._eligible(self._raw).groupBy("model_id")
-        return models.agg(F.min(self._takes_effect()).alias("first_ts"), F.max("ts").alias("last_ts"))
+        return submissions.activity(self._eligible(self._raw), self._takes_effect())
 
     def _takes_effect(self) -> Column:
         return F.col("ts")
