@@ -110,6 +110,11 @@ def universe(submissions: DataFrame) -> DataFrame:
     return held_positions(keyed(submissions)).select("symbol").distinct()
 
 
+def symbol_activity(submissions: DataFrame) -> DataFrame:
+    """The ``universe``, with the latest submitted time that names each symbol as ``last_ts``."""
+    return held_positions(keyed(submissions)).groupBy("symbol").agg(F.max("ts").alias("last_ts"))
+
+
 def drop_zero_instruments(entries: DataFrame) -> DataFrame:
     """Remove the rows of symbols and children that are zero for all models at all times."""
     live = entries.where(F.col("pos") != 0).select("kind", "symbol").distinct()

@@ -1,6 +1,7 @@
 """One run over a market: from raw submissions and bars to position and return rows."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
@@ -42,7 +43,7 @@ class MissingBarsError(RuntimeError):
 class Roster:
     """All that decides who and what a run covers: each model's ``activity``, and the submitted ``symbols``.
 
-    A model's ``first_ts`` is when its earliest target takes effect, and its ``last_ts`` its latest submitted time.
+    A model's ``first_ts`` is when its earliest target takes effect. Both have the ``last_ts`` that was submitted.
     """
 
     activity: DataFrame
@@ -52,7 +53,8 @@ class Roster:
         """The roster of both sets of submissions."""
         models = self.activity.unionByName(other.activity).groupBy("model_id")
         activity = models.agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
-        return Roster(activity, self.symbols.union(other.symbols).distinct())
+        symbols = self.symbols.unionByName(other.symbols).groupBy("symbol").agg(F.max("last_ts").alias("last_ts"))
+        return Roster(activity, symbols)
 
 
 class Analysis(ABC):
@@ -76,12 +78,12 @@ class Analysis(ABC):
     @cached_property
     def universe(self) -> Lookup:
         """The symbols that need prices, also those only in superseded rows or models that are left out."""
-        return Lookup(self._known.symbols if self._known else submissions.universe(self.received))
+        return Lookup(self._known.symbols if self._known else submissions.symbol_activity(self.received))
 
     @cached_property
     def models(self) -> Lookup:
         """The models that this run analyses, with the ``first_ts`` of each."""
-        return Lookup(submissions.active_models(self._activity(), self.window.active_from))
+        return Lookup(submissions.active_models(self.activity(), self.window.active_from))
 
     @cached_property
     def kept(self) -> DataFrame:
@@ -94,13 +96,23 @@ class Analysis(ABC):
         (earliest,) = self.models.table.agg(F.unix_micros(F.min("first_ts"))).first()
         return None if earliest is None else from_micros(earliest)
 
+    def activity(self) -> DataFrame:
+        """The roster's ``activity``. Reads no payload."""
+        if self._known:
+            return self._known.activity
+        return submissions.activity(self._eligible(self._raw), self._takes_effect())
+
     def roster(self) -> Roster:
         """The roster of the submissions in the read range."""
-        return Roster(self._activity(), self.universe.table)
+        return Roster(self.activity(), self.universe.table)
 
     def basis(self) -> dict[str, str]:
-        """What the rows of all models depend on. Added submissions can only enlarge the universe."""
-        return {"universe": str(self.universe.count)}
+        """What the rows of all models depend on."""
+        return {"universe": self._universe_digest}
+
+    def moved_from(self, basis: Mapping[str, str]) -> list[str]:
+        """The parts of the ``basis`` of a run, at this clock or an earlier one, that no longer hold."""
+        return [] if basis["universe"] == self._universe_digest else ["universe"]
 
     def stored_models(self) -> DataFrame:
         """The ``model_id`` of every model that the run may store."""
@@ -155,10 +167,10 @@ class Analysis(ABC):
     def held_times(self) -> DataFrame:
         """Each series at the times in the read range at which it is not zero, and on a grid at the next too."""
 
-    def _activity(self) -> DataFrame:
-        if self._known:
-            return self._known.activity
-        return submissions.activity(self._eligible(self._raw), self._takes_effect())
+    @cached_property
+    def _universe_digest(self) -> str:
+        (digest,) = self.universe.table.agg(F.bit_xor(F.xxhash64("symbol"))).first()
+        return f"{self.universe.count}:{digest}"
 
     def _takes_effect(self) -> Column:
         return F.col("ts")
@@ -181,8 +193,11 @@ class CryptoAnalysis(Analysis):
         return Grid(self.market.step, start - self.market.step)
 
     def basis(self) -> dict[str, str]:
-        first_point = self.grid.origin + self.grid.slots(*self.output_range()).start * self.grid.step
-        return super().basis() | {"grid": first_point.isoformat()}
+        return super().basis() | {"grid": self._first_point(self.grid).isoformat()}
+
+    def moved_from(self, basis: Mapping[str, str]) -> list[str]:
+        continued = self._first_point(Grid(self.market.step, datetime.fromisoformat(basis["grid"])))
+        return super().moved_from(basis) + ([] if continued == self._first_point(self.grid) else ["grid"])
 
     def output_range(self) -> tuple[datetime, datetime]:
         """The first and the last time that may get rows."""
@@ -242,6 +257,9 @@ class CryptoAnalysis(Analysis):
         coins = coin_returns(self.universe_bars(raw_bars), self.market.quote)
         return materialize(coins.where(within("ts", *self.output_range()) & self.grid.contains("ts")))
 
+    def _first_point(self, grid: Grid) -> datetime:
+        return grid.origin + max(grid.slots(self.window.update_from, self.window.as_of).start, 0) * grid.step
+
     def _symbols_needed(self) -> int:
         return self.universe.count if self.market.complete_times_only else 1
 
