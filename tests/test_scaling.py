@@ -3,6 +3,8 @@
 import re
 from datetime import timedelta
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import DataFrameReader, Window
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from trackrecord.operators.joins import KeySet
 from trackrecord.plans.jobs import Job, Locations
 from trackrecord.plans.pricing import Pricing
 from trackrecord.queries.catalog import QUERIES
-from trackrecord.reports import dashboard
+from trackrecord.reports import dashboard, risk
 from trackrecord.session import small_table
 from trackrecord.sources.inputs import PUSHED_SYMBOLS, Source, select_bars
 from trackrecord.sources.jdbc import time_ranges
@@ -80,6 +82,38 @@ def test_a_burst_is_spread_over_tasks_even_if_it_is_one_instant(spark, step, apa
     assert [key for key, _ in cuts.table.collect()] == ["busy"]
 
 
+def of_busy_model(rows, time: str = "ts") -> pd.DataFrame:
+    """The burst's rows in time order, each with the ``task`` that gave it."""
+    placed = rows.withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
+    return placed[placed["model_id"] == "busy"].set_index(time).sort_index()
+
+
+@pytest.mark.parametrize("width", [DAY, 7000 * MICROSECOND])
+def test_rolling_risk_spreads_a_burst_and_equals_a_plain_rolling_window(spark, width):
+    rows = burst(spark, 1)
+    found, plain = of_busy_model(risk.rolling_risk(rows, width)), of_busy_model(rows)["ret"].rolling(width)
+    expected = plain.agg(["count", "mean", "std", "min"])
+    np.testing.assert_allclose(found[["periods", "mean_ret", "volatility", "worst_ret"]], expected, rtol=1e-9)
+    assert found["task"].value_counts(normalize=True).max() < 0.5
+
+
+def test_weighted_volatility_spreads_a_burst_and_equals_the_plain_recursion(spark):
+    rows = burst(spark, 1)
+    found, squares = of_busy_model(risk.ewma_volatility(rows)), of_busy_model(rows)["ret"] ** 2
+    np.testing.assert_allclose(found["volatility"] ** 2, squares.ewm(alpha=0.06, adjust=False).mean(), rtol=1e-9)
+    assert found["task"].value_counts(normalize=True).max() < 0.5
+
+
+def test_drawdowns_that_cross_the_cuts_of_a_burst_stay_whole(spark):
+    rows = burst(spark, 1).withColumn("ret", F.expr("(sin(unix_micros(ts) / 999) + 0.1) / 9999"))
+    equity = (1 + of_busy_model(rows)["ret"]).cumprod()
+    depth = 1 - equity / equity.cummax()
+    plain = depth[depth > 1e-9].groupby((depth <= 1e-9).cumsum()).agg(["size", "max", "idxmax"]).query("max >= 0.01")
+    found = of_busy_model(risk.drawdown_episodes(rows), "start_ts")
+    assert len(plain) > 3 and found["trough_ts"].tolist() == plain["idxmax"].tolist()
+    np.testing.assert_allclose(found[["periods", "depth"]], plain[["size", "max"]], rtol=1e-9)
+
+
 @pytest.mark.parametrize("name", ["join_positions_returns", "model_returns"])
 def test_stored_positions_meet_their_prices_without_an_exchange(spark, awkward_dir, name):
     plan = QUERIES[name](spark, awkward_dir)._jdf.queryExecution().executedPlan()

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackrecord.session import shuffle_partitions, small_table
@@ -49,7 +49,7 @@ class Cuts:
         table = small_table(spark, [(*key, sorted(moments)) for key, moments in cuts.items()], schema)
         return cls(tuple(keys), table, max(map(len, cuts.values()), default=0))
 
-    def number(self, rows: DataFrame, name: str, time: str = "ts") -> DataFrame:
+    def number(self, rows: DataFrame, name: str, time: Column | str = "ts") -> DataFrame:
         """Add each row's piece, or ``WHOLE``. Pieces rise with time: odd ones are the cuts, even ones lie between."""
         moment, passed = F.unix_micros(time), F.col(name)
         found = rows.join(F.broadcast(self.table), list(self.keys), "left").withColumn(name, F.lit(0))

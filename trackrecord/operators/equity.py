@@ -5,22 +5,22 @@ from pyspark.sql import functions as F
 
 from trackrecord.functions.numbers import growth
 from trackrecord.functions.times import DAY
-from trackrecord.operators.timeline import in_buckets
+from trackrecord.operators.timeline import Buckets, in_buckets
 
 # How much of a model's return history one window holds.
 RETURN_BUCKET = DAY
 
 
-def with_equity(returns: DataFrame, opening: DataFrame | None = None) -> DataFrame:
+def with_equity(returns: DataFrame, opening: DataFrame | None = None, bucket: Buckets = RETURN_BUCKET) -> DataFrame:
     """Add each model's ``equity``, its highest value so far as ``peak``, and the ``drawdown`` from there.
 
-    Equity and peak start at 1, or at the model's values in ``opening``. A day is compounded on its own;
-    its close, high and low are all that the chain from day to day needs. Equity may turn negative, and
-    then a day's low is what sets the peak.
+    Equity and peak start at 1, or at the model's values in ``opening``. A ``bucket``, by default a day,
+    is compounded on its own; its close, high and low are all that the chain from one to the next needs.
+    Equity may turn negative, and then a bucket's low is what sets the peak.
     """
     keys = ["model_id", "_bucket"]
     inside = Window.partitionBy(*keys).orderBy("ts").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = in_buckets(returns, ["model_id"], RETURN_BUCKET).withColumn("_growth", growth().over(inside))
+    local = in_buckets(returns, ["model_id"], bucket).withColumn("_growth", growth().over(inside))
     days = local.groupBy(*keys).agg(
         F.max_by("_growth", "ts").alias("close"), F.max("_growth").alias("high"), F.min("_growth").alias("low")
     )

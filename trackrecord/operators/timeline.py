@@ -3,10 +3,12 @@
 A window over a model or symbol alone would hand one task all rows of the busiest key. These operators
 work in two levels instead: first inside buckets of time, then across a row or two per bucket. Results
 equal those of the plain window whatever the buckets, which only set the size of the pieces. They are the pieces
-of some sampled ``Cuts``, or have a fixed width, which needs no look at the data. Keys and times must not be null.
+of some sampled ``Cuts``, or have a fixed width, which needs no look at the data, or are ``Refined`` by both. Keys and
+times must not be null.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 from operator import add, mul
 
@@ -17,7 +19,22 @@ from trackrecord.functions.times import MICROSECOND, bucket_of, shifted
 from trackrecord.operators.cuts import WHOLE, Cuts
 from trackrecord.session import shuffle_partitions
 
-Buckets = Cuts | timedelta
+
+@dataclass(frozen=True)
+class Refined:
+    """Buckets of a fixed ``width`` that are divided further at ``cuts``, so that each is both short and small."""
+
+    width: timedelta
+    cuts: Cuts
+
+
+Buckets = Cuts | Refined | timedelta
+
+
+def refined(rows: DataFrame, keys: Sequence[str], width: timedelta) -> Refined | timedelta:
+    """Buckets of at most ``width``, narrower where a sample of ``rows``, taken now, shows a key to be busy."""
+    cuts = Cuts.sampled(rows, keys)
+    return Refined(width, cuts) if cuts.most else width
 
 
 def in_buckets(rows: DataFrame, keys: Sequence[str], bucket: Buckets, time: str = "ts") -> DataFrame:
@@ -120,13 +137,17 @@ def _with_running(
     return carried.select(*rows.columns, F.when(tied, F.col("_through")).otherwise(combine(*terms)).alias(name))
 
 
-def _bucketed(rows: DataFrame, bucket: Buckets, time: str = "ts") -> DataFrame:
-    if isinstance(bucket, Cuts):
-        return bucket.number(rows, "_bucket", time)
-    return rows.withColumn("_bucket", bucket_of(time, bucket))
+def _bucketed(rows: DataFrame, bucket: Buckets, time: Column | str = "ts", name: str = "_bucket") -> DataFrame:
+    match bucket:
+        case Cuts():
+            return bucket.number(rows, name, time)
+        case Refined(width, cuts):
+            # Both numbers rise with time, so their sum changes wherever either does.
+            return cuts.number(rows, name, time).withColumn(name, F.col(name) + bucket_of(time, width))
+    return rows.withColumn(name, bucket_of(time, bucket))
 
 
-def runs(rows: DataFrame, keys: Sequence[str], bucket: timedelta, state: Column, size: Column) -> DataFrame:
+def runs(rows: DataFrame, keys: Sequence[str], bucket: Buckets, state: Column, size: Column) -> DataFrame:
     """The longest runs of a key's consecutive rows that share a non-null ``state``.
 
     Gives the keys, ``state``, ``start_ts``, ``last_ts``, ``next_ts`` (of the row after the run, if any),
@@ -169,13 +190,13 @@ def runs(rows: DataFrame, keys: Sequence[str], bucket: timedelta, state: Column,
     return pieces.where(~on_edge).drop("_bucket", "_piece").unionByName(joined.drop("_run"))
 
 
-def join_during(spans: DataFrame, events: DataFrame, keys: Sequence[str], bucket: timedelta) -> DataFrame:
+def join_during(spans: DataFrame, events: DataFrame, keys: Sequence[str], bucket: Buckets) -> DataFrame:
     """Match each span with the key's events from its ``from_ts`` on and before its ``until_ts``.
 
     A span is filed under every bucket that it covers, which turns a range join into an equi-join and
     spreads a busy key over time.
     """
-    timed = events.withColumn("_bucket", bucket_of("ts", bucket)).hint("merge")
+    timed = _bucketed(events, bucket).hint("merge")
     return _filed(spans, bucket).join(timed, [*keys, "_bucket"]).where(_during(F.col("ts"))).drop("_bucket")
 
 
@@ -196,9 +217,10 @@ def sum_during(spans: DataFrame, events: DataFrame, keys: Sequence[str], bucket:
     return matched.select(*spans.columns, F.inline(terms)).where(_during(F.col("ts"))).drop("ts")
 
 
-def _filed(spans: DataFrame, bucket: timedelta) -> DataFrame:
-    covered = F.sequence(bucket_of("from_ts", bucket), bucket_of(shifted("until_ts", -MICROSECOND), bucket))
-    return spans.where(F.col("from_ts") < F.col("until_ts")).withColumn("_bucket", F.explode(covered))
+def _filed(spans: DataFrame, bucket: Buckets) -> DataFrame:
+    opened = _bucketed(spans.where(F.col("from_ts") < F.col("until_ts")), bucket, "from_ts", "_from")
+    closed = _bucketed(opened, bucket, shifted("until_ts", -MICROSECOND), "_through")
+    return closed.select(*spans.columns, F.explode(F.sequence("_from", "_through")).alias("_bucket"))
 
 
 def _during(ts: Column) -> Column:

@@ -7,7 +7,7 @@ from trackrecord.functions.times import DAY, calendar_periods, utc_date
 from trackrecord.operators.baskets import frequent_pairs
 from trackrecord.operators.joins import join_lookup
 from trackrecord.operators.submissions import held_positions, snapshots
-from trackrecord.operators.timeline import runs
+from trackrecord.operators.timeline import refined, runs
 from trackrecord.schemas import POSITION, WEIGHT
 from trackrecord.sources.scratch import materialize
 
@@ -60,8 +60,8 @@ def symbol_crowding(positions: DataFrame) -> DataFrame:
 
 def holding_spells(positions: DataFrame) -> DataFrame:
     """The stretches in which a model stays long or short in a symbol. A gap in time does not end one."""
-    held = positions.where(F.col("kind") == POSITION)
-    spells = runs(held, ["model_id", "symbol"], DAY, F.signum("pos").cast("int"), F.abs("pos"))
+    held, series = positions.where(F.col("kind") == POSITION), ["model_id", "symbol"]
+    spells = runs(held, series, refined(held, series, DAY), F.signum("pos").cast("int"), F.abs("pos"))
     return spells.where(F.col("state") != 0).selectExpr(
         "model_id",
         "symbol",

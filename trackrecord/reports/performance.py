@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from trackrecord.functions.numbers import correlation, growth, sample_std, total, varies
 from trackrecord.functions.times import calendar_periods, micros, period_start, time_of_day, utc_date
 from trackrecord.operators.bars import LEG_STARTS
-from trackrecord.operators.equity import with_equity
+from trackrecord.operators.equity import RETURN_BUCKET, with_equity
 from trackrecord.operators.joins import join_lookup
 from trackrecord.operators.keyed import with_rank
 from trackrecord.operators.series import paired_returns, shortlist
+from trackrecord.operators.timeline import refined
 from trackrecord.schemas import POSITION
 from trackrecord.session import small_table
 from trackrecord.sources.scratch import materialize
@@ -29,7 +30,7 @@ def period_returns(returns: DataFrame) -> DataFrame:
 def performance_summary(returns: DataFrame, periods_per_year: int) -> DataFrame:
     """One scorecard per model: growth, volatility, annualised Sharpe ratio, hit rate and worst drawdown."""
     ret = F.col("ret")
-    return with_equity(returns).groupBy("model_id").agg(
+    return with_equity(returns, bucket=refined(returns, ["model_id"], RETURN_BUCKET)).groupBy("model_id").agg(
         F.count("*").alias("periods"),
         F.max_by("equity", "ts").alias("growth"),
         F.avg(ret).alias("mean_ret"),

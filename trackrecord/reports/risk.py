@@ -1,7 +1,7 @@
 """How much models can lose: drawdowns, volatility and tails."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from trackrecord.functions.numbers import floor_div, simple_return, total
 from trackrecord.functions.times import DAY, MICROSECOND, bucket_of, micros, shifted
 from trackrecord.operators.bars import DAILY_BUCKET, clean_bars, split_factor
+from trackrecord.operators.cuts import WHOLE, Cuts
 from trackrecord.operators.equity import RETURN_BUCKET, with_equity
 from trackrecord.operators.joins import join_lookup, salted_join
 from trackrecord.operators.series import approximate_percentiles, count_times
-from trackrecord.operators.timeline import in_buckets, join_during, runs, with_neighbours
+from trackrecord.operators.timeline import in_buckets, join_during, refined, runs, with_neighbours
 from trackrecord.schemas import POSITION
 from trackrecord.sources.scratch import materialize
 
@@ -28,13 +29,14 @@ _VANISHING_LOG_SCALE = 1500
 
 def drawdown_episodes(returns: DataFrame, min_depth: float = 0.01) -> DataFrame:
     """Each stretch below a model's equity peak that gets ``min_depth`` deep, with trough and recovery."""
-    curve = materialize(with_equity(returns).select("model_id", "ts", "drawdown"))
-    stretches = runs(curve, ["model_id"], RETURN_BUCKET, F.col("drawdown") > UNDER_WATER, F.col("drawdown"))
+    bucket = refined(returns, ["model_id"], RETURN_BUCKET)
+    curve = materialize(with_equity(returns, bucket=bucket).select("model_id", "ts", "drawdown"))
+    stretches = runs(curve, ["model_id"], bucket, F.col("drawdown") > UNDER_WATER, F.col("drawdown"))
     episodes = stretches.where(F.col("state") & (F.col("peak") >= min_depth)).withColumns(
         {"from_ts": F.col("start_ts"), "until_ts": shifted("last_ts", MICROSECOND)}
     )
     deep = curve.where(F.col("drawdown") >= min_depth - SAME_DEPTH)
-    troughs = join_during(episodes, deep, ["model_id"], RETURN_BUCKET)
+    troughs = join_during(episodes, deep, ["model_id"], bucket)
     troughs = troughs.where(F.col("drawdown") >= F.col("peak") - SAME_DEPTH)
     earliest = troughs.groupBy("model_id", "start_ts", "next_ts", "periods", "peak").agg(F.min("ts").alias("ts"))
     return earliest.selectExpr(
@@ -47,33 +49,45 @@ def rolling_risk(returns: DataFrame, width: timedelta = DAY) -> DataFrame:
 
     With time cut into buckets of that width, a window is the head of the row's own bucket plus the tail
     of the one before. Both are running aggregates, so a row costs the same however many share its window.
+    A crowded bucket is cut at sampled quantiles, and each piece is handed the moments of those on either side.
     """
     sides = returns.select("model_id", "ts", "ret", F.explode(F.array(F.lit(0), F.lit(1))).alias("_behind"))
     sides = sides.withColumns(
         {
             "_bucket": bucket_of("ts", width) + F.col("_behind"),
-            "_offset": F.pmod(F.unix_micros("ts"), F.lit(micros(width))),
+            "_offset": F.timestamp_micros(F.pmod(F.unix_micros("ts"), F.lit(micros(width)))),
         }
     )
-    own = F.col("_behind") == 0
-    bucket = Window.partitionBy("model_id", "_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    parts = sides.withColumns(
-        {
-            "head": _running_moments(F.when(own, F.col("ret")), bucket.orderBy("_offset")),
-            "tail": _running_moments(F.when(~own, F.col("ret")), bucket.orderBy(F.desc("_offset"), "_behind")),
-        }
-    )
-
-    head, tail = F.col("head"), F.col("tail")
-    periods = head["n"] + tail["n"]
-    between = (head["mean"] - tail["mean"]) ** 2 * head["n"] * tail["n"] / periods
-    variance = F.try_divide(head["n"] * head["var"] + tail["n"] * tail["var"] + between, periods - 1)
-    worst, best = F.least(head["min"], tail["min"]), F.greatest(head["max"], tail["max"])
-    return parts.where(own).select(
+    own, bucket = F.col("_behind") == 0, ["model_id", "_bucket"]
+    of_head, of_tail = F.when(own, F.col("ret")), F.when(~own, F.col("ret"))
+    cuts = Cuts.sampled(sides, bucket, "_offset")
+    sides, piece = cuts.number(sides, "_piece", "_offset"), [*bucket, "_piece"]
+    inside = Window.partitionBy(*piece).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = {
+        "head": _moments(of_head, inside.orderBy("_offset")),
+        "tail": _moments(of_tail, inside.orderBy(F.desc("_offset"), "_behind")),
+    }
+    rows, parts = sides.withColumns(running).where(own), [F.col("head"), F.col("tail")]
+    if cuts.most:
+        pieces = sides.where(F.col("_piece") != WHOLE).groupBy(*piece)
+        pieces = pieces.agg(_moments(of_head).alias("earlier"), _moments(of_tail).alias("later"))
+        pieces = _pooled(_pooled(pieces, "earlier", bucket, F.asc("_piece")), "later", bucket, F.desc("_piece"))
+        # There are at most three pieces for each cut.
+        rows, parts = rows.join(F.broadcast(pieces), piece, "left"), [*parts, F.col("earlier"), F.col("later")]
+
+    def weighted(term: Callable[[Column], Column | int]) -> Column:
+        return sum(F.coalesce(part["n"] * term(part), F.lit(0)) for part in parts)
+
+    periods, mean = F.col("periods"), F.col("mean_ret")
+    rows = rows.withColumn("periods", weighted(lambda _: 1))
+    rows = rows.withColumn("mean_ret", weighted(lambda part: part["mean"]) / periods)
+    variance = F.try_divide(weighted(lambda part: part["var"] + (part["mean"] - mean) ** 2), periods - 1)
+    worst, best = F.least(*(part["min"] for part in parts)), F.greatest(*(part["max"] for part in parts))
+    return rows.select(
         "model_id",
         "ts",
-        periods.alias("periods"),
-        ((head["n"] * head["mean"] + tail["n"] * tail["mean"]) / periods).alias("mean_ret"),
+        periods,
+        mean,
         F.when(worst < best, F.sqrt(variance)).when(periods > 1, 0.0).alias("volatility"),
         worst.alias("worst_ret"),
     )
@@ -92,7 +106,7 @@ def ewma_volatility(
     block = ["model_id", "_bucket", "_block"]
     number = F.row_number().over(Window.partitionBy("model_id", "_bucket").orderBy("ts")) - 1
     rows = (
-        in_buckets(returns, ["model_id"], RETURN_BUCKET)
+        in_buckets(returns, ["model_id"], refined(returns, ["model_id"], RETURN_BUCKET))
         .withColumn("_row", number)
         .withColumns({"_block": floor_div("_row", block_rows), "_row": F.pmod("_row", F.lit(block_rows)) + 1})
         .withColumn("_scaled", (1 - decay) * F.col("ret") ** 2 * F.pow(decay, -F.col("_row")))
@@ -176,11 +190,35 @@ def _daily_moves(raw_bars: DataFrame) -> DataFrame:
     return paired.where("cl > 0 AND prev_cl > 0 AND factor > 0").select("symbol", "ts", move.alias("move")).dropna()
 
 
-def _running_moments(value: Column, frame: WindowSpec) -> Column:
+def _moments(value: Column, frame: WindowSpec | None = None) -> Column:
+    """The number, mean, variance and bounds of the non-null values in a ``frame``, or else in a group."""
+
+    def taken(aggregate: Callable[[Column], Column]) -> Column:
+        return aggregate(value) if frame is None else aggregate(value).over(frame)
+
     return F.struct(
-        F.count(value).over(frame).alias("n"),
-        F.coalesce(F.avg(value).over(frame), F.lit(0.0)).alias("mean"),
-        F.coalesce(F.var_pop(value).over(frame), F.lit(0.0)).alias("var"),
-        F.min(value).over(frame).alias("min"),
-        F.max(value).over(frame).alias("max"),
+        taken(F.count).alias("n"),
+        F.coalesce(taken(F.avg), F.lit(0.0)).alias("mean"),
+        F.coalesce(taken(F.var_pop), F.lit(0.0)).alias("var"),
+        taken(F.min).alias("min"),
+        taken(F.max).alias("max"),
+    )
+
+
+def _pooled(pieces: DataFrame, name: str, keys: Sequence[str], order: Column) -> DataFrame:
+    """Replace each piece's ``_moments`` in the column ``name`` with those of all pieces before it in ``order``."""
+    own, ordered = F.col(name), Window.partitionBy(*keys).orderBy(order)
+    passed = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    # Means are measured from the first, so that a small spread around a large mean keeps its digits.
+    measured = pieces.withColumn("_base", F.first(F.when(own["n"] > 0, own["mean"]), ignorenulls=True).over(ordered))
+    n, distance = F.sum(own["n"]).over(passed), own["mean"] - F.col("_base")
+    terms = distance, own["var"] + distance**2
+    mean, square = (F.try_divide(F.sum(own["n"] * term).over(passed), n) for term in terms)
+    moments = F.struct(
+        n.alias("n"),
+        (F.col("_base") + mean).alias("mean"),
+        F.greatest(square - mean**2, F.lit(0.0)).alias("var"),
+        F.min(own["min"]).over(passed).alias("min"),
+        F.max(own["max"]).over(passed).alias("max"),
     )
+    return measured.withColumn(name, moments).drop("_base")
