@@ -13,6 +13,13 @@ def word_count(keys: int, bits_per_key: int) -> int:
     return keys * bits_per_key // 64 + 1
 
 
+def false_rate(bits_per_key: int) -> float:
+    """About the share of absent keys that pass. The number of keys in a word follows Poisson's law."""
+    load, keys = 64 / bits_per_key, np.arange(1, 256)
+    shares = np.exp(-load) * np.cumprod(load / keys)
+    return float(shares @ (1 - (63 / 64) ** (BITS_SET * keys)) ** BITS_SET)
+
+
 def slots(hashes: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
     """For uniform 64-bit ``hashes``, the word of each in a filter of ``words`` words, and its bits there."""
     masks = np.zeros(len(hashes), np.uint64)

@@ -5,6 +5,9 @@ entered once for each level from 1 to ``1 + floor(log2 c)``. A reader probes lev
 Errors only ever raise a count, and are held in check by the counts of the n-gram's two shorter parts. Every n-gram
 is entered, however rare. Single words are counted exactly, under a 64-bit hash.
 
+A few in a hundred absent n-grams pass the first level. Over a whole vocabulary they would far outweigh what really
+followed a context. So each count is weighted by the chance that it is real, with the shorter model as the prior.
+
 The model is divided by hash into shards, more of them for a larger corpus. They are broadcast if their measured
 size allows. Otherwise the probes travel to the shards, with the same result.
 """
@@ -60,12 +63,13 @@ _Counter = Callable[[int, dict[int, np.ndarray]], np.ndarray]
 
 @dataclass(frozen=True)
 class ModelShape:
-    """The longest n-gram, the number of shards, and the numbers of all and of distinct training tokens."""
+    """The longest n-gram, the numbers of shards and of all and distinct training tokens, and the filter's error."""
 
     order: int
     shards: int
     tokens: int
     vocabulary: int
+    false_rate: float
 
 
 @dataclass(frozen=True)
@@ -97,14 +101,15 @@ def train(
         map_groups(counted, ["shard"], partial(_build_shard, order=order, bits_per_level=bits_per_level), columns),
         *(F.coalesce(F.sum(value), F.lit(0)) for value in (F.col("tokens"), F.length("words"), size)),
     )
-    return NgramModel(table, ModelShape(order, shards, tokens, word_bytes // 8), size_in_bytes)
+    shape = ModelShape(order, shards, tokens, word_bytes // 8, bloom.false_rate(bits_per_level))
+    return NgramModel(table, shape, size_in_bytes)
 
 
 def score(docs: DataFrame, model: NgramModel, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_tokens``, ``n_known`` (seen in training), and two log10 probabilities.
 
     ``base_score`` is that of the words alone, each count raised by a half. ``score`` interpolates all orders on top
-    of it. No token gets more than 1, but false positives make the probabilities of all tokens sum to more than 1.
+    of it. No token gets more than 1, and as counts are approximate, all tokens after one context get about 1 in sum.
 
     Texts of any length are scored whole. A null or blank one is just its end token. Null ids and repeated rows
     pass through, other columns are ignored, and an empty table gives an empty result.
@@ -242,26 +247,34 @@ def _probes(hashes: np.ndarray, n: int, shards: int) -> tuple[dict[int, np.ndarr
 
 def _score(texts: pa.Array, shape: ModelShape, count: _Counter) -> tuple[np.ndarray, ...]:
     tokens, sizes = _tokens(texts)
+    known, *probabilities = _probabilities(tokens, sizes, shape, count)
+    return sizes - 1, group_sums(known, sizes, np.int64), *(group_sums(np.log10(each), sizes) for each in probabilities)
+
+
+def _probabilities(tokens: np.ndarray, sizes: np.ndarray, shape: ModelShape, count: _Counter) -> tuple[np.ndarray, ...]:
+    """Whether each token is known, its probability alone, and that after the tokens before it."""
 
-    def counts_of(n: int) -> tuple[np.ndarray, np.ndarray]:
+    def answers_for(n: int) -> tuple[np.ndarray, np.ndarray]:
         hashes, ends = _ngrams(tokens, sizes, n)
         asked, places = _probes(hashes, n, shape.shards)
-        answers = count(n, asked)[places] if asked else np.zeros(0, _answer_type(n))
-        return answers if n == 1 else _LEVEL_COUNTS[answers], ends
+        return count(n, asked)[places] if asked else np.zeros(0, _answer_type(n)), ends
 
-    seen, probability = np.zeros(len(tokens)), np.ones(len(tokens))
-    found, ends = counts_of(1)
-    seen[ends], probability[ends] = found, (found + 0.5) / (shape.tokens + 0.5 * (shape.vocabulary + 1))
-    known, base = group_sums(seen > 0, sizes, np.int64), group_sums(np.log10(probability), sizes)
+    seen, base = np.zeros(len(tokens)), np.ones(len(tokens))
+    found, ends = answers_for(1)
+    seen[ends], base[ends] = found, (found + 0.5) / (shape.tokens + 0.5 * (shape.vocabulary + 1))
+    known, probability = seen > 0, base.copy()
     # As many texts were opened as were ended.
     seen[offsets_of(sizes)[:-1]] = seen[-1]
+    # For each number of levels, the count that an absent n-gram is expected to get by passing so many.
+    by_chance = _LEVEL_COUNTS * shape.false_rate ** np.arange(len(_LEVEL_COUNTS))
     for n in range(2, shape.order + 1):
-        found, ends = counts_of(n)
-        context = seen[ends - 1]
-        seen[ends] = found = np.minimum(found, np.minimum(context, seen[ends]))
-        backoff = BACKOFF_SCALE * np.maximum(context, 1) ** BACKOFF_POWER
-        probability[ends] = (found + backoff * probability[ends]) / (context + backoff)
-    return sizes - 1, known, base, group_sums(np.log10(probability), sizes)
+        levels, ends = answers_for(n)
+        context, shorter = seen[ends - 1], probability[ends]
+        seen[ends] = found = np.minimum(_LEVEL_COUNTS[levels], np.minimum(context, seen[ends]))
+        expected, backoff = np.maximum(context, 1) * shorter, BACKOFF_SCALE * np.maximum(context, 1) ** BACKOFF_POWER
+        credited = found * expected / (expected + by_chance[levels])
+        probability[ends] = (credited + backoff * shorter) / (context + backoff)
+    return known, base, probability
 
 
 def _score_by_shuffle(texts: DataFrame, model: NgramModel) -> DataFrame:
