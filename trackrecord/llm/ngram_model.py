@@ -265,8 +265,9 @@ def _probabilities(tokens: np.ndarray, sizes: np.ndarray, shape: ModelShape, cou
     known, probability = seen > 0, base.copy()
     # As many texts were opened as were ended.
     seen[offsets_of(sizes)[:-1]] = seen[-1]
-    # For each number of levels, the count that an absent n-gram is expected to get by passing so many.
-    by_chance = _LEVEL_COUNTS * shape.false_rate ** np.arange(len(_LEVEL_COUNTS))
+    # For each number of levels, the count that an absent n-gram can expect from passing so many. It is set against
+    # that number's share of the real expected count, which is taken to halve with each level.
+    by_chance = _LEVEL_COUNTS * (2 * shape.false_rate) ** np.arange(len(_LEVEL_COUNTS))
     for n in range(2, shape.order + 1):
         levels, ends = answers_for(n)
         context, shorter = seen[ends - 1], probability[ends]
