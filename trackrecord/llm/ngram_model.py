@@ -16,16 +16,17 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackrecord.llm import bloom
 from trackrecord.llm.arrays import count_values, group_sums, mix, offsets_of, ranges, runs
-from trackrecord.llm.batches import Batches, arrow_schema, as_lists, bounded, map_groups, map_partitions, map_texts
+from trackrecord.llm.batches import Batches, arrow_schema, as_lists, bounded, map_partitions, map_texts
 from trackrecord.llm.documents import texts_of, whole_text
 from trackrecord.llm.words import hash_runs, hash_strings, split_words
 from trackrecord.sources.scratch import materialize, materialize_measured
@@ -33,6 +34,9 @@ from trackrecord.sources.scratch import materialize, materialize_measured
 # The text whose n-grams make one shard.
 SHARD_TEXT_BYTES = 8 * 1024 * 1024
 
+# A batch sends a row to each shard. With more shards than this the rows get too short, and counts are pooled first.
+DIRECT_SHARDS = 4096
+
 BROADCAST_BYTES = 256 * 1024 * 1024
 
 # A context seen c times leaves BACKOFF_SCALE * c ** BACKOFF_POWER pseudo-counts to the next shorter one. This is
@@ -42,6 +46,7 @@ BACKOFF_POWER = 0.75
 
 SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
+_COUNTS = "part int, n int, keys binary, counts binary"
 _COUNTED_BYTES = 8 * 1024 * 1024
 _BLOCK_BYTES = 2560 * 1024
 
@@ -82,7 +87,11 @@ class NgramModel:
 
 
 def train(
-    docs: DataFrame, order: int = 3, bits_per_level: int = 8, shard_text_bytes: int = SHARD_TEXT_BYTES
+    docs: DataFrame,
+    order: int = 3,
+    bits_per_level: int = 8,
+    shard_text_bytes: int = SHARD_TEXT_BYTES,
+    direct_shards: int = DIRECT_SHARDS,
 ) -> NgramModel:
     """Count all n-grams of up to ``order`` tokens in the ``text`` of ``docs``.
 
@@ -92,13 +101,11 @@ def train(
     """
     texts = docs.select(whole_text())
     shards = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // shard_text_bytes + 1
-    counted = map_partitions(
-        texts, partial(_count, order=order, shards=shards), "shard int, n int, keys binary, counts binary"
-    )
+    counted = _counts_by_shard(texts, order, shards, direct_shards)
     columns = "shard int, tokens long, words binary, counts binary, filter binary"
     size = F.length("words") + F.length("counts") + F.length("filter")
     table, tokens, word_bytes, size_in_bytes = materialize_measured(
-        map_groups(counted, ["shard"], partial(_build_shard, order=order, bits_per_level=bits_per_level), columns),
+        map_partitions(counted, partial(_build_shard, order=order, bits_per_level=bits_per_level), columns),
         *(F.coalesce(F.sum(value), F.lit(0)) for value in (F.col("tokens"), F.length("words"), size)),
     )
     shape = ModelShape(order, shards, tokens, word_bytes // 8, bloom.false_rate(bits_per_level))
@@ -160,36 +167,73 @@ def _shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
     return ((hashes >> 32) * np.uint64(shards) >> 32).astype(np.min_scalar_type(shards))
 
 
-def _count(batches: Batches, order: int, shards: int) -> Iterator[tuple]:
-    """Each batch's counts as a row per order and shard, so a frequent n-gram is shuffled once per batch."""
+def _counts_by_shard(texts: DataFrame, order: int, shards: int, direct_shards: int) -> DataFrame:
+    """Partial counts of all n-grams, with a partition for each shard, so that no task grows with the corpus.
+
+    Beyond ``direct_shards`` they are first summed in pools, each for a range of hashes and a share of the batches.
+    A shard then gets a frequent n-gram once per pool instead of once per batch.
+    """
+
+    def dealt(rows: DataFrame, tasks: int, task: Column) -> DataFrame:
+        return rows.repartitionById(tasks, task.cast("int"))
+
+    to_shards, pooled = partial(_filed, parts=shards, whole_hashes=False), shards > direct_shards
+    side = isqrt(shards - 1) + 1
+    file = partial(_filed, parts=side, whole_hashes=True) if pooled else to_shards
+    counted = map_partitions(texts, partial(_count, order=order, file=file), _COUNTS)
+    if pooled:
+        pools = dealt(counted, side * side, F.col("part") * side + F.pmod(F.xxhash64("keys", "counts"), F.lit(side)))
+        counted = map_partitions(pools, partial(_pool, order=order, file=to_shards), _COUNTS)
+    return dealt(counted, shards, F.col("part"))
+
+
+def _count(batches: Batches, order: int, file: Callable) -> Iterator[tuple]:
     for batch in bounded(batches, _COUNTED_BYTES):
         tokens, sizes = _tokens(batch["text"])
         for n in range(1, order + 1):
-            hashes, counts = count_values(_ngrams(tokens, sizes, n)[0])
-            owners, keys, counts = _shard_of(hashes, shards), hashes.astype(_key_type(n)), counts.astype(np.uint32)
-            starts, lengths = runs(owners)
-            parts = list(map(slice, starts, starts + lengths))
-            packed = ([values[part].tobytes() for part in parts] for values in (keys, counts))
-            yield owners[starts], np.full(len(parts), n), *packed
+            yield file(n, *count_values(_ngrams(tokens, sizes, n)[0]))
+
+
+def _pool(batches: Batches, order: int, file: Callable) -> Iterator[tuple]:
+    if batches := list(batches):
+        for n in range(1, order + 1):
+            yield file(n, *_totals(pa.Table.from_batches(batches), n, np.uint64))
+
+
+def _filed(n: int, hashes: np.ndarray, counts: np.ndarray, parts: int, whole_hashes: bool) -> tuple:
+    """Sorted hashes and their counts as a row for each of some equal ``parts`` of the hash range."""
+    owners, keys = _shard_of(hashes, parts), hashes if whole_hashes else hashes.astype(_key_type(n))
+    starts, lengths = runs(owners)
+    rows = list(map(slice, starts, starts + lengths))
+    packed = [keys[row].tobytes() for row in rows], [_narrowed(counts[row]).tobytes() for row in rows]
+    return owners[starts], np.full(len(rows), n), *packed
+
+
+def _narrowed(counts: np.ndarray) -> np.ndarray:
+    return counts.astype(np.min_scalar_type(counts.max(initial=0)))
 
 
-def _build_shard(parts: pa.Table, order: int, bits_per_level: int) -> list[list]:
-    (words, word_counts), events = _totals(parts, 1), [np.zeros(0, np.uint64)]
+def _build_shard(batches: Batches, order: int, bits_per_level: int) -> Iterator[list[list]]:
+    if not (batches := list(batches)):
+        return
+    parts = pa.Table.from_batches(batches)
+    (words, word_counts), events = _totals(parts, 1, _key_type(1)), [np.zeros(0, np.uint64)]
     for n in range(2, order + 1):
-        (keys, counts), level = _totals(parts, n), 1
+        (keys, counts), level = _totals(parts, n, _key_type(n)), 1
         while len(keys):
             events.append(_events(keys, n, level))
             keys, counts, level = keys[counts >> level > 0], counts[counts >> level > 0], level + 1
-    narrowest = np.min_scalar_type(word_counts.max(initial=0))
-    contents = words, word_counts.astype(narrowest), bloom.build(np.concatenate(events), bits_per_level)
-    return [[parts["shard"][0].as_py()], [word_counts.sum()], *([values.tobytes()] for values in contents)]
+    contents = words, _narrowed(word_counts), bloom.build(np.concatenate(events), bits_per_level)
+    yield [[parts["part"][0].as_py()], [word_counts.sum()], *([values.tobytes()] for values in contents)]
 
 
-def _totals(parts: pa.Table, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """A shard's distinct keys of one order, sorted, with their counts summed over all batches."""
-    parts = parts.filter(pc.equal(parts["n"], n))
-    keys = np.frombuffer(b"".join(parts["keys"].to_pylist()), _key_type(n))
-    counts = np.frombuffer(b"".join(parts["counts"].to_pylist()), np.uint32)
+def _totals(parts: pa.Table, n: int, key_type: type) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of one order, sorted, with their counts summed over all rows."""
+    keys, counts = [np.zeros(0, key_type)], [np.zeros(0, np.uint8)]
+    for row in parts.filter(pc.equal(parts["n"], n)).to_pylist():
+        keys.append(np.frombuffer(row["keys"], key_type))
+        counts.append(np.frombuffer(row["counts"], f"u{len(row['counts']) // len(keys[-1])}"))
+    keys, counts = np.concatenate(keys), np.concatenate(counts)
     order = np.argsort(keys, kind="stable")
     starts, sizes = runs(keys[order])
     return keys[order[starts]], group_sums(counts[order], sizes, np.int64)
