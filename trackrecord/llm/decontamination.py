@@ -10,7 +10,7 @@ in one are candidates. A prompt that many items share makes all of them candidat
 screened together on their shingles' hashes. Those that pass are verified on their words.
 
 Items are signed in tasks. If the benchmark measures small, they are broadcast, and the corpus is scanned once and
-never shuffled. Otherwise the signatures of both sides are joined, and every candidate is verified on its words.
+never shuffled. Otherwise only a Bloom filter of their shingles is broadcast, and what passes it is joined to them.
 """
 
 from collections.abc import Iterator
@@ -22,10 +22,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackrecord.llm.arrays import count_values, group_sums, offsets_of, owners_of, ranges, runs
+from trackrecord.llm import bloom
+from trackrecord.llm.arrays import count_values, group_sums, mix, offsets_of, owners_of, ranges, runs
 from trackrecord.llm.batches import BATCH_BYTES, ROW_BYTES, Batches, as_lists, bounded, map_partitions
 from trackrecord.llm.documents import row_key, spare_name, texts_of, whole_text
 from trackrecord.llm.words import hash_runs, hash_strings, shingle_counts, split_words
@@ -40,6 +41,13 @@ _SIGNATURES = "key binary, width int, partition int, hashes array<long>, gaps ar
 _HASH_BITS = 64 - (BATCH_BYTES // ROW_BYTES).bit_length()
 _PARTITIONS = 33
 
+# The filter of a large benchmark stops growing at 32 MB. Beyond that it lets more shingles through to the join.
+_FILTER_BITS_PER_SHINGLE = 16
+_MAX_FILTER_WORDS = 4 * 1024 * 1024
+
+# A shingle of more items than this, such as one of a shared prompt, is joined only where a match could depend on it.
+_FEW_HOLDERS = 16
+
 # A character of a script that is written without spaces, with its marks. The two code points lengthen a kana.
 _UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\x{30FC}\x{FF70}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Yi}]\p{M}*"
 
@@ -121,9 +129,9 @@ class _ShingleSets:
         """The sorted hashes of each text."""
         return as_lists(self.hashes, self.sizes)
 
-    def signatures(self, bin_widths: np.ndarray | int = 0) -> list[pa.ListArray]:
-        """Each text's hashes and gaps, for the shingles that are a minimum in bins at least this wide."""
-        kept = self.gaps >= bin_widths
+    def signatures(self, listed: np.ndarray | None = None) -> list[pa.ListArray]:
+        """Each text's hashes and gaps, or only those of the shingles that pass the Bloom filter ``listed``."""
+        kept = np.ones(len(self.hashes), bool) if listed is None else bloom.contains(listed, mix(self.hashes))
         sizes = group_sums(kept, self.sizes, np.int64)
         return [as_lists(values[kept].view(np.int64), sizes) for values in (self.hashes, self.gaps)]
 
@@ -174,34 +182,74 @@ def _sign_items(batches: Batches, search: Search) -> Iterator[tuple]:
 def _joined_matches(texts: DataFrame, items: DataFrame, search: Search) -> DataFrame:
     """The matches of a benchmark of any size.
 
-    A document's longest signature holds all its shorter ones, so only that is shuffled. A shingle in common makes
-    a candidate if it is a minimum on both sides at the bin width of their two partitions.
+    A shingle in common makes a candidate if it is a minimum on both sides at the bin width of their two partitions.
+    The same join counts the hashes in common, so texts are fetched only for candidates that have enough of them.
     """
     items = items.withColumn("partition", F.length(F.bin(F.size("hashes"))))
-    bin_widths, narrowest = np.zeros((_PARTITIONS, _PARTITIONS), np.int64), {}
-    for width, partition in items.select("width", "partition").distinct().collect():
-        bin_widths[partition] = widths = _bin_widths(partition, search)
-        narrowest[width] = np.minimum(narrowest.get(width, widths), widths)
+    classes = items.groupBy("width", "partition").agg(F.sum(F.size("hashes")).alias("shingles")).collect()
+    bin_widths = np.zeros((_PARTITIONS, _PARTITIONS), np.int64)
+    for row in classes:
+        bin_widths[row.partition] = _bin_widths(row.partition, search)
 
-    def shingles(signed: DataFrame, owner: str) -> DataFrame:
-        rows = signed.select(owner, "width", "partition", F.inline(F.arrays_zip("hashes", "gaps")))
-        return rows.toDF(owner, "width", f"{owner}_partition", "hash", f"{owner}_gap")
+    listed = texts.sparkSession.sparkContext.broadcast(_filter_of(items, sum(row.shingles for row in classes)))
+    sign = partial(_sign_documents, widths={row.width for row in classes}, listed=listed)
+    signatures = write_table(map_partitions(texts, sign, _SIGNATURES).where(F.size("hashes") > 0))
+    listed.unpersist()
 
-    signatures = write_table(map_partitions(texts, partial(_sign_documents, narrowest=narrowest), _SIGNATURES))
-    pairs = salted_join(shingles(signatures, "key"), shingles(items, "item"), ["width", "hash"])
+    common = salted_join(_shingles(signatures, "key"), _telling_shingles(items, search), ["width", "hash"])
     bin_width = F.lit(bin_widths.ravel())[F.col("item_partition") * _PARTITIONS + F.col("key_partition")]
-    pairs = write_table(pairs.where(F.least("key_gap", "item_gap") >= bin_width).select("key", "item").distinct())
+    agrees = F.col("shortened") | (F.least("key_gap", "item_gap") >= bin_width)
+    pairs = common.groupBy("key", "item").agg((F.max(agrees) & (F.count("*") >= F.max("needed"))).alias("passes"))
+    pairs = write_table(pairs.where("passes").drop("passes"))
     suspects = write_table(join_lookup(texts, pairs.select("key").distinct(), ["key"], "left_semi"))
     wanted = join_lookup(pairs, items.select("item", "item_id", "width", "words"), ["item"])
     return map_partitions(salted_join(wanted, suspects, ["key"]), partial(_verify, search=search), _MATCHES)
 
 
-def _sign_documents(batches: Batches, narrowest: dict[int, np.ndarray]) -> Iterator[tuple]:
+def _shingles(signed: DataFrame, owner: str) -> DataFrame:
+    rows = signed.select(owner, "width", "partition", F.inline(F.arrays_zip("hashes", "gaps")))
+    return rows.toDF(owner, "width", f"{owner}_partition", "hash", f"{owner}_gap")
+
+
+def _telling_shingles(items: DataFrame, search: Search) -> DataFrame:
+    """The shingles by which items are looked for, with the number of them that is ``needed`` for a match.
+
+    An item that needs ``k`` does without up to ``k - 1`` of its most common ones, as a match must still have another.
+    So a shared prompt pairs no document with all its items. Too few shingles may be left of an item so ``shortened``
+    to rely on the minima, and each of them makes a candidate.
+    """
+    shingles, item = _shingles(items, "item"), Window.partitionBy("item")
+    common = shingles.groupBy("width", "hash").agg(F.count("*").alias("holders")).where(F.col("holders") > _FEW_HOLDERS)
+    # Rounded down, so that no error of arithmetic can ask for too many.
+    needed = F.greatest(F.floor(search.threshold * F.count("*").over(item)), F.lit(1))
+    spared = F.least(F.count("holders").over(item), needed - 1)
+    kept = F.row_number().over(item.orderBy(F.desc_nulls_last("holders"), "hash")) > spared
+    marked = join_lookup(shingles, common, ["width", "hash"], "left").select(
+        *shingles.columns, (needed - spared).alias("needed"), (spared > 0).alias("shortened"), kept.alias("kept")
+    )
+    return write_table(marked.where("kept").drop("kept"))
+
+
+def _filter_of(items: DataFrame, shingles: int) -> np.ndarray:
+    """A Bloom filter of all items' hashes, filled in tasks."""
+    words = min(bloom.word_count(shingles, _FILTER_BITS_PER_SHINGLE), _MAX_FILTER_WORDS)
+
+    def slots(batch: pa.RecordBatch) -> tuple:
+        places, masks = bloom.slots(mix(batch["hashes"].flatten().to_numpy()), words)
+        return places, masks.view(np.int64)
+
+    entries = map_partitions(items.select("hashes"), partial(map, slots), "place int, bits long")
+    filled, listed = entries.groupBy("place").agg(F.bit_or("bits").alias("bits")).toArrow(), np.zeros(words, np.int64)
+    listed[filled["place"].to_numpy()] = filled["bits"].to_numpy()
+    return listed.view(np.uint64)
+
+
+def _sign_documents(batches: Batches, widths: set[int], listed: Broadcast) -> Iterator[tuple]:
     for batch in bounded(batches):
         words = _words(batch["text"])
-        for width, bin_widths in narrowest.items():
-            sets, widths = _ShingleSets(words, width), np.full(len(batch), width, np.int32)
-            yield batch["key"], widths, np.frexp(sets.sizes)[1], *sets.signatures(bin_widths[sets.partitions])
+        for width in widths:
+            sets = _ShingleSets(words, width)
+            yield batch["key"], np.full(len(batch), width), np.frexp(sets.sizes)[1], *sets.signatures(listed.value)
 
 
 def _verify(batches: Batches, search: Search) -> Iterator[tuple]:
