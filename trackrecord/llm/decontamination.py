@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from trackrecord.llm import bloom
 from trackrecord.llm.arrays import count_values, group_sums, mix, offsets_of, owners_of, ranges, runs
-from trackrecord.llm.batches import BATCH_BYTES, ROW_BYTES, Batches, as_lists, bounded, map_partitions
+from trackrecord.llm.batches import BATCH_BYTES, ROW_BYTES, Batches, as_lists, bounded, map_groups, map_partitions
 from trackrecord.llm.documents import row_key, spare_name, texts_of, whole_text
 from trackrecord.llm.words import hash_runs, hash_strings, shingle_counts, split_words
 from trackrecord.operators.joins import join_lookup, salted_join
@@ -44,6 +44,7 @@ _PARTITIONS = 33
 # The filter of a large benchmark stops growing at 32 MB. Beyond that it lets more shingles through to the join.
 _FILTER_BITS_PER_SHINGLE = 16
 _MAX_FILTER_WORDS = 4 * 1024 * 1024
+_SLICE_WORDS = 128 * 1024
 
 # A shingle of more items than this, such as one of a shared prompt, is joined only where a match could depend on it.
 _FEW_HOLDERS = 16
@@ -231,17 +232,24 @@ def _telling_shingles(items: DataFrame, search: Search) -> DataFrame:
 
 
 def _filter_of(items: DataFrame, shingles: int) -> np.ndarray:
-    """A Bloom filter of all items' hashes, filled in tasks."""
+    """A Bloom filter of all items' hashes. Tasks build it in slices, and only those finished bits are gathered."""
     words = min(bloom.word_count(shingles, _FILTER_BITS_PER_SHINGLE), _MAX_FILTER_WORDS)
 
     def slots(batch: pa.RecordBatch) -> tuple:
         places, masks = bloom.slots(mix(batch["hashes"].flatten().to_numpy()), words)
         return places, masks.view(np.int64)
 
-    entries = map_partitions(items.select("hashes"), partial(map, slots), "place int, bits long")
-    filled, listed = entries.groupBy("place").agg(F.bit_or("bits").alias("bits")).toArrow(), np.zeros(words, np.int64)
-    listed[filled["place"].to_numpy()] = filled["bits"].to_numpy()
-    return listed.view(np.uint64)
+    def fill(entries: pa.Table) -> tuple:
+        bits = np.zeros(min(words, _SLICE_WORDS), np.int64)
+        bits[entries["place"].to_numpy() % _SLICE_WORDS] = entries["bits"].to_numpy()
+        return [entries["slice"][0].as_py()], [bits.tobytes()]
+
+    entries = map_partitions(items.select("hashes"), partial(map, slots), "place int, bits long").groupBy("place")
+    entries = entries.agg(F.bit_or("bits").alias("bits")).withColumn("slice", F.expr(f"place DIV {_SLICE_WORDS}"))
+    listed = np.zeros((words // _SLICE_WORDS + 1, min(words, _SLICE_WORDS)), np.uint64)
+    for number, bits in map_groups(entries, ["slice"], fill, "slice long, bits binary").collect():
+        listed[number] = np.frombuffer(bits, np.uint64)
+    return listed.ravel()[:words]
 
 
 def _sign_documents(batches: Batches, widths: set[int], listed: Broadcast) -> Iterator[tuple]:
