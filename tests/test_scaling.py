@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, crypto_bars_of, plan_nodes, plan_text, scanned_rows, submissions_of, utc
 from trackrecord.functions.times import DAY, HOUR, MICROSECOND, SECOND
 from trackrecord.markets import CRYPTO
-from trackrecord.operators import bars, books, timeline
+from trackrecord.operators import bars, books, portfolios, timeline
 from trackrecord.operators.cuts import Cuts
-from trackrecord.operators.joins import KeySet
+from trackrecord.operators.joins import KeySet, Lookup
 from trackrecord.plans.jobs import Job, Locations
 from trackrecord.plans.pricing import Pricing
 from trackrecord.queries.catalog import QUERIES
-from trackrecord.reports import dashboard, risk
+from trackrecord.reports import attribution, dashboard, risk
 from trackrecord.session import small_table
 from trackrecord.sources.inputs import PUSHED_SYMBOLS, Source, select_bars
 from trackrecord.sources.jdbc import time_ranges
@@ -114,6 +114,46 @@ def test_drawdowns_that_cross_the_cuts_of_a_burst_stay_whole(spark):
     np.testing.assert_allclose(found[["periods", "depth"]], plain[["size", "max"]], rtol=1e-9)
 
 
+def test_each_target_of_a_burst_earns_until_the_next_across_the_cuts(spark):
+    rows = burst(spark, 1).where("model_id = 'busy' AND unix_micros(ts) < 900")
+    sent = rows.selectExpr("unix_micros(ts) AS seq", "model_id", "ts", "to_json(map(symbol, pos)) AS positions")
+    found = attribution.symbol_attribution(sent, rows.select("symbol", "ts", "ret"), DAY)
+    assert "_cuts" in plan_text(found)
+    assert found.first()[2:] == pytest.approx(tuple(rows.selectExpr("count(*)", "sum(pos * ret)", "0").first()))
+
+
+def held_by_a_crowd(spark):
+    """At one time, 600 portfolios that hold ``hub``, which has positions of its own and holds ``leaf``."""
+    rows = [(f"holder-{n}", "weight", "hub", n + 1.0) for n in range(600)] + [("hub", "weight", "leaf", 0.5)]
+    rows += [(model, "position", str(n), n + 1.0) for model in ("hub", "leaf") for n in range(5)]
+    entries = small_table(spark, rows, "model_id string, kind string, symbol string, pos double")
+    return entries.withColumn("ts", F.timestamp_seconds(F.lit(0)))
+
+
+def test_the_holders_of_one_child_at_one_time_are_spread_over_tasks(spark):
+    weights, positions = (held_by_a_crowd(spark).where(F.col("kind") == kind) for kind in ("weight", "position"))
+    terms = portfolios.inherited_positions(weights, positions, portfolios.Roles(weights, holders_per_lane=20))
+    tasks = terms.select(F.spark_partition_id().alias("task")).toArrow().to_pandas()["task"]
+    assert len(tasks) == 601 * 5 and tasks.value_counts(normalize=True).max() < 0.35
+
+
+@pytest.mark.parametrize("holders_per_lane", [20, portfolios.HOLDERS_PER_LANE])
+def test_lanes_do_not_change_what_portfolios_hold(spark, holders_per_lane):
+    held = portfolios.look_through(held_by_a_crowd(spark), 3, holders_per_lane=holders_per_lane)
+    found = held.where("kind = 'position' AND model_id LIKE 'holder%'").select("model_id", "symbol", "pos").collect()
+    expected = [(f"holder-{n}", str(each), (n + 1) * (each + 1) * 1.5) for n in range(600) for each in range(5)]
+    assert sorted(found) == sorted(expected)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_large_lookup_takes_its_busy_keys_from_counts_that_it_has(spark, how):
+    rows = burst(spark, 1).select("model_id", "ts")
+    counts = rows.groupBy("model_id").count().where("model_id != '7'")
+    lookup = Lookup(counts.withColumn("count", F.expr("count div 10")), rows_per_key="count")
+    lookup.small = False
+    assert_same_rows(lookup.join(rows, ["model_id"], how), rows.join(lookup.table, "model_id", how))
+
+
 @pytest.mark.parametrize("name", ["join_positions_returns", "model_returns"])
 def test_stored_positions_meet_their_prices_without_an_exchange(spark, awkward_dir, name):
     plan = QUERIES[name](spark, awkward_dir)._jdf.queryExecution().executedPlan()

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from trackrecord.functions.numbers import clip, finite
 from trackrecord.functions.times import HOUR, SECOND, Grid, instant, micros, within
-from trackrecord.operators.submissions import SUBMISSION_BUCKET, keyed
+from trackrecord.operators.cuts import Cuts
+from trackrecord.operators.submissions import keyed
 from trackrecord.operators.timeline import with_neighbours
 from trackrecord.sources.scratch import materialize
 
@@ -55,7 +56,7 @@ def model_dropout_forecast(submissions: DataFrame, test_from: datetime, test_thr
 def _cases(submissions: DataFrame) -> DataFrame:
     """Per model and ``cut``: how it submitted before the cut, in seconds, and whether it ``dropped`` after."""
     times = keyed(submissions).groupBy("model_id", "ts").agg(F.min(finite("delay")).alias("delay"))
-    paired = with_neighbours(times, ["model_id"], SUBMISSION_BUCKET, previous=["ts", "delay"])
+    paired = with_neighbours(times, ["model_id"], Cuts.sampled(submissions, ["model_id"]), previous=["ts", "delay"])
     gap = (F.unix_micros("ts") - F.unix_micros("prev_ts")) / micros(SECOND)
     jitter = F.log1p(clip(F.abs(F.col("delay") - F.col("prev_delay")), 0.0, _JITTER_LIMIT))
     halves = paired.groupBy("model_id", CUTS.slot("ts").alias("half")).agg(

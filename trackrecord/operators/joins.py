@@ -27,6 +27,9 @@ _LANES_PER_TASK = 4
 
 _ROW_OVERHEAD_BYTES = 64
 
+# A key with no more rows than this is never busy.
+_FEW_ROWS = 64
+
 # A Bloom filter has a 64-bit word for this many keys, up to 8 MB, and sets this many bits of one word for each.
 # About one in two hundred other keys passes it, until it is full.
 _KEYS_PER_WORD = 4
@@ -40,12 +43,17 @@ class Lookup:
     A plain join would shuffle all rows of a busy key to one task, and a following aggregation or window
     would leave them there. So the table is broadcast if it is small. Of a larger one, only the rows for
     the busiest keys are broadcast, and the remaining, even keys are shuffled.
+
+    Finding those takes a pass over the rows, unless a column of the table has the ``rows_per_key`` already. Any
+    further ``measures`` are aggregates that are taken along with the table's size, and are then in ``measured``.
     """
 
-    def __init__(self, table: DataFrame):
+    def __init__(self, table: DataFrame, *measures: Column, rows_per_key: str | None = None):
         size = sum((_bytes_of(table[field.name], field.dataType) for field in table.schema), F.lit(_ROW_OVERHEAD_BYTES))
-        self.table, self.count, total, widest = materialize_measured(table, F.count("*"), F.sum(size), F.max(size))
-        self.small = (total or 0) <= BROADCAST_BYTES
+        self.table, self.count, total, widest, *self.measured = materialize_measured(
+            table, F.count("*"), F.sum(size), F.max(size), *measures
+        )
+        self.small, self._rows_per_key = (total or 0) <= BROADCAST_BYTES, rows_per_key
         self._busy_keys = min(BUSY_KEYS, max(1, BROADCAST_BYTES // (widest or 1)))
 
     def join(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -53,7 +61,10 @@ class Lookup:
         on, table = list(on), self.table
         if self.small:
             return rows.join(F.broadcast(table), on, how)
-        counted = rows.groupBy(*on).agg(F.count("*").alias("_rows"))
+        if self._rows_per_key:
+            counted = table.select(*on, F.col(self._rows_per_key).alias("_rows")).where(F.col("_rows") > _FEW_ROWS)
+        else:
+            counted = rows.groupBy(*on).agg(F.count("*").alias("_rows"))
         busy = F.broadcast(materialize(counted.orderBy(F.desc("_rows")).limit(self._busy_keys).select(*on)))
         crowded = rows.join(busy, on, "left_semi").join(F.broadcast(table.join(busy, on, "left_semi")), on, how)
         return crowded.unionByName(rows.join(busy, on, "left_anti").join(table.hint("merge"), on, how))

@@ -9,29 +9,73 @@ from trackrecord.operators.joins import Lookup
 from trackrecord.operators.keyed import union_all
 from trackrecord.operators.submissions import held_positions
 from trackrecord.schemas import POSITION, SERIES, WEIGHT
+from trackrecord.session import shuffle_partitions
 from trackrecord.sources.scratch import materialize
 
+HOLDERS_PER_LANE = 1_000
+
+
+class Roles(Lookup):
+    """Whether each ``model_id`` that some weights name is a ``portfolio``, a ``child`` or both. Computed now.
+
+    All portfolios that hold one child at one time would meet it in one task. So a child has a number of ``lanes``
+    that grows with its holders. They are dealt among those, and the child's positions are copied to each.
+    """
+
+    def __init__(self, weights: DataFrame, holders_per_lane: int = HOLDERS_PER_LANE):
+        mentions = weights.selectExpr("stack(2, model_id, NULL, symbol, model_id) AS (model_id, holder)")
+        holder, holders = F.col("holder"), F.approx_count_distinct("holder", rsd=0.2)
+        roles = mentions.groupBy("model_id").agg(
+            F.max(holder.isNull()).alias("portfolio"),
+            F.max(holder.isNotNull()).alias("child"),
+            (F.floor(holders / holders_per_lane) + 1).alias("lanes"),
+        )
+        super().__init__(roles, F.count_if(F.col("lanes") > 1))
+        (self.crowded,) = self.measured
+
+    def meet(self, links: DataFrame, positions: DataFrame, when: Sequence[str]) -> DataFrame:
+        """Join each link from a ``holder`` to the positions that its child, the ``model_id``, has at the same time."""
+        on = ["model_id", *when]
+        if self.crowded:
+            width = shuffle_partitions(links.sparkSession)
+
+            def in_lanes(rows: DataFrame, lane: str) -> DataFrame:
+                dealt = self.join(rows, ["model_id"]).select(*rows.columns, F.expr(lane).alias("lane"))
+                return dealt.repartition(width, *on)
+
+            on.append("lane")
+            links = in_lanes(links, "pmod(xxhash64(holder), lanes)")
+            positions = in_lanes(positions, "explode(sequence(0, lanes - 1))")
+        # Entries are many times the size that Spark estimates from their files: never broadcast them.
+        return links.join(positions.hint("merge"), on)
+
 
 def inherited_positions(
-    weights: DataFrame, positions: DataFrame, when: Sequence[str] = ("ts",), values: Sequence[str] = ("pos",)
+    weights: DataFrame,
+    positions: DataFrame,
+    roles: Roles,
+    when: Sequence[str] = ("ts",),
+    values: Sequence[str] = ("pos",),
 ) -> DataFrame:
     """What portfolios hold through their direct children: a term of weight times position for each of them.
 
     Both inputs and the result are entries: ``model_id``, ``kind``, ``symbol``, the ``when`` columns on
     which times match, and the ``values`` columns. A weight's ``symbol`` is the child. An absent child
-    adds nothing, and weights are not normalised.
+    adds nothing, and weights are not normalised. ``roles`` are those of these weights, or of more.
     """
     links = weights.selectExpr(
-        "model_id", "symbol AS child_id", *when, *[f"{name} AS weight_{name}" for name in values]
+        "model_id AS holder", "symbol AS model_id", *when, *[f"{name} AS weight_{name}" for name in values]
     )
-    # Entries are many times the size that Spark estimates from their files: never broadcast them.
-    children = positions.withColumnRenamed("model_id", "child_id").hint("merge")
     terms = [f"weight_{name} * {name} AS {name}" for name in values]
-    return links.join(children, ["child_id", *when]).selectExpr(*SERIES, *when, *terms)
+    return roles.meet(links, positions, when).selectExpr("holder AS model_id", "kind", "symbol", *when, *terms)
 
 
 def look_through(
-    entries: DataFrame, depth: int, when: Sequence[str] = ("ts",), values: Sequence[str] = ("pos",)
+    entries: DataFrame,
+    depth: int,
+    when: Sequence[str] = ("ts",),
+    values: Sequence[str] = ("pos",),
+    holders_per_lane: int = HOLDERS_PER_LANE,
 ) -> DataFrame:
     """Add to each portfolio's own positions those of its children, their children and so on.
 
@@ -44,8 +88,7 @@ def look_through(
     entries, sums = entries.select(*SERIES, *when, *values), [F.expr(f"sum({name}) AS {name}") for name in values]
     is_weight = F.col("kind") == WEIGHT
     weights = entries.where(is_weight)
-    mentions = weights.selectExpr("stack(2, model_id, true, symbol, false) AS (model_id, weighs)").groupBy("model_id")
-    roles = Lookup(mentions.agg(F.max("weighs").alias("portfolio"), (~F.min("weighs")).alias("child")))
+    roles = Roles(weights, holders_per_lane)
     if not roles.count or not depth:
         return entries
     marked = roles.join(entries, ["model_id"], "left")
@@ -54,19 +97,19 @@ def look_through(
         return marked.where(~is_weight).where(role).select(entries.columns)
 
     # What no pass changes: own positions plus those of plain children, and the weights on other portfolios.
-    from_models = inherited_positions(weights, own("child AND NOT portfolio"), when, values)
+    from_models = inherited_positions(weights, own("child AND NOT portfolio"), roles, when, values)
     constant = own("portfolio").unionByName(from_models).groupBy(*SERIES, *when).agg(*sums)
     links = roles.join(weights.selectExpr("symbol AS model_id", "struct(*) AS link"), ["model_id"])
     parts = constant, links.where("portfolio").select("link.*"), own("child AND portfolio")
     tagged = union_all(rows.withColumn("part", F.lit(number)) for number, rows in enumerate(parts))
-    tagged = materialize(roles.join(tagged, ["model_id"], "left"))
+    tagged = materialize(roles.join(tagged, ["model_id"], "left").drop("lanes"))
 
     def part(number: int, among: str) -> DataFrame:
         return tagged.where(f"part = {number} AND {among}").select(entries.columns)
 
     held = part(2, "child")
     for among in [*["child"] * (depth - 1), "portfolio"]:
-        terms = part(0, among).unionByName(inherited_positions(part(1, among), held, when, values))
+        terms = part(0, among).unionByName(inherited_positions(part(1, among), held, roles, when, values))
         # One shuffle serves this sum and the next pass's join.
         held = (terms.repartition("model_id", *when) if among == "child" else terms).groupBy(*SERIES, *when).agg(*sums)
     return marked.where(is_weight | F.expr("portfolio IS NOT TRUE")).select(entries.columns).unionByName(held)
@@ -82,7 +125,7 @@ def own_and_inherited(entries: DataFrame) -> DataFrame:
     own = positions.join(weights.select("model_id", "ts").distinct(), ["model_id", "ts"], "left_semi")
     keys = ["model_id", "ts", "symbol"]
     parts = own.selectExpr(*keys, "pos AS own", "0D AS inherited").unionByName(
-        inherited_positions(weights, positions).selectExpr(*keys, "0D AS own", "pos AS inherited")
+        inherited_positions(weights, positions, Roles(weights)).selectExpr(*keys, "0D AS own", "pos AS inherited")
     )
     summed = parts.groupBy(*keys).agg(F.sum("own").alias("own"), F.sum("inherited").alias("inherited"))
     return summed.withColumn("pos", F.col("own") + F.col("inherited"))

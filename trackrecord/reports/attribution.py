@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from trackrecord.functions.numbers import total, varies
 from trackrecord.functions.times import HOUR, MICROSECOND, shifted
+from trackrecord.operators.cuts import Cuts
 from trackrecord.operators.joins import join_lookup
-from trackrecord.operators.submissions import SUBMISSION_BUCKET, held_positions, snapshots
+from trackrecord.operators.submissions import held_positions, snapshots
 from trackrecord.operators.timeline import sum_during, with_neighbours
 from trackrecord.schemas import WEIGHT
 
@@ -24,7 +25,7 @@ def symbol_attribution(submissions: DataFrame, market_returns: DataFrame, max_ag
     A snapshot is held until the next one, but for no more than ``max_age``.
     """
     targets = snapshots(submissions).select("model_id", "ts", "positions")
-    spans = with_neighbours(targets, ["model_id"], SUBMISSION_BUCKET, following=["ts"]).select(
+    spans = with_neighbours(targets, ["model_id"], Cuts.sampled(submissions, ["model_id"]), following=["ts"]).select(
         "model_id",
         F.col("ts").alias("from_ts"),
         F.least("next_ts", shifted("ts", max_age + MICROSECOND)).alias("until_ts"),
