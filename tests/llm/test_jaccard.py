@@ -70,6 +70,16 @@ def test_groups_and_pairs_equal_those_of_all_pairs(spark, width, threshold, bloc
     assert bag(join.pairs().dropna()) == bag(pair for pair in pairs if pair[3] >= float(threshold))
 
 
+def test_each_row_counts_its_links_to_copies_and_near_copies(spark):
+    rows, threshold = near_the_threshold(), Fraction("0.8")
+    rows += [(doc_id + 1000, text) for doc_id, text in rows[:60]]
+    sets = [plain_set(text, 5) for _, text in rows]
+    links = [sum(similarity(own, other) >= threshold for other in sets if other is not own) for own in sets]
+    found = JaccardJoin(docs_of(spark, rows), block_texts=4).groups_with_links().collect()
+    assert bag(row[:3] for row in found) == expected_groups(rows, 5, threshold)
+    assert bag((row.doc_id, row.n_links) for row in found) == bag(zip((doc_id for doc_id, _ in rows), links))
+
+
 def test_a_pair_exactly_at_the_threshold_links(spark):
     words = [f"w{number}" for number in range(102)]
     rows = [(1, " ".join(words)), (2, " ".join(words[:92])), (3, " ".join(words[11:]))]
@@ -102,6 +112,7 @@ def test_texts_without_words_link_with_nothing(spark, rows):
     join = JaccardJoin(docs_of(spark, rows))
     assert bag(join.groups()) == bag((doc_id, 0, doc_id) for doc_id, _ in rows)
     assert join.pairs().collect() == []
+    assert bag(join.groups_with_links()) == bag((doc_id, 0, doc_id, 0) for doc_id, _ in rows)
 
 
 def test_the_query_equals_its_sql(spark, data_root):

@@ -13,7 +13,7 @@ N-grams are compared by 64-bit hashes. ``fragments`` defines the terms.
 
 from collections.abc import Iterator
 from fractions import Fraction
-from functools import partial
+from functools import cached_property, partial
 from itertools import count
 
 import numpy as np
@@ -85,10 +85,21 @@ class JaccardJoin:
         That is null only if none of those rows has an id. Pairs that are connected already are not counted, so the
         work on a group of near copies grows with its size and not with its pairs.
         """
-        rows = self._rooted(self._rows, self._roots())
-        firsts = rows.where(F.col("root").isNotNull()).groupBy("root").agg(F.min("doc_id").alias("component_id"))
-        named = join_lookup(rows, firsts, ["root"], "left")
-        return named.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        return self._in_components(self._roots()).drop("node")
+
+    def groups_with_links(self) -> DataFrame:
+        """``groups`` with ``n_links``: the number of other rows that each is linked with, its copies included.
+
+        Copies of a text are counted and never paired. But every link between different texts is needed, as for
+        ``pairs``, so the work on a group of near copies grows with its pairs.
+        """
+        copies = Lookup(self._rows.dropna(subset="node").groupBy("node").agg(F.count("*").alias("copies")))
+        ends = self._links.selectExpr("stack(2, node, other, other, node) AS (node, partner)")
+        terms = copies.join(ends, ["node"]).selectExpr("partner AS node", "copies")
+        terms = terms.union(copies.table.selectExpr("node", "copies - 1"))
+        rows = self._in_components(Lookup(_components(self._links.select("node", "other"))))
+        counted = join_lookup(rows, terms.groupBy("node").agg(F.sum("copies").alias("n_links")), ["node"], "left")
+        return counted.drop("node").fillna(0, "n_links")
 
     def pairs(self) -> DataFrame:
         """Every link between different texts: ``doc_id``, ``other_id``, their ``overlap`` and their ``similarity``.
@@ -96,11 +107,22 @@ class JaccardJoin:
         A text is represented by the smallest id of its copies, and ``doc_id`` is the smaller of the two.
         """
         names = Lookup(self._rows.where(F.col("node").isNotNull()).groupBy("node").agg(F.min("doc_id").alias("id")))
-        links = self._verify(write_table(self._candidates(None, None, first_block_only=False)))
+        links = self._links
         named = names.join(links, ["node"]).selectExpr("other AS node", "id AS first_id", "overlap", "similarity")
         ids = F.sort_array(F.array("id", "first_id"))
         return names.join(named, ["node"]).select(ids[0].alias("doc_id"), ids[1].alias("other_id"), *links.columns[2:])
 
+    @cached_property
+    def _links(self) -> DataFrame:
+        """Every link between two nodes, once."""
+        return write_table(self._verify(write_table(self._candidates(None, None, first_block_only=False))))
+
+    def _in_components(self, roots: Lookup | None) -> DataFrame:
+        rows = self._rooted(self._rows, roots)
+        firsts = rows.where(F.col("root").isNotNull()).groupBy("root").agg(F.min("doc_id").alias("component_id"))
+        named = join_lookup(rows, firsts, ["root"], "left")
+        return named.select("node", "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
     def _roots(self) -> Lookup | None:
         """The ``root`` of each ``node`` that is connected to a smaller one, if there is any.
 
