@@ -27,18 +27,19 @@ def plain_removal(rows: list[tuple], length: int) -> list[tuple]:
     return results
 
 
-def assert_removal(spark, rows: list[tuple], length: int, bucket_bytes: int = BUCKET_BYTES) -> None:
-    found = remove_repeats(docs_of(spark, rows), length, bucket_bytes)
+def assert_removal(spark, rows: list[tuple], length: int, bucket_bytes: int = BUCKET_BYTES, **options) -> None:
+    found = remove_repeats(docs_of(spark, rows), length, bucket_bytes, **options)
     assert bag(found.selectExpr("doc_id", "n_bytes", "size(removed)", "kept")) == bag(plain_removal(rows, length))
 
 
-def test_edges_of_the_definition(spark):
+@pytest.mark.parametrize("merge_copies", [False, True])
+def test_edges_of_the_definition(spark, merge_copies):
     passage, other, halves, long = prose(90, 1), prose(90, 2), prose(90, 3)[:300], prose(200_000, 4)
     rows = [(1, f"A{passage[:200]}B"), (2, f"C{passage[:200]}D"), (3, f"E{other[:199]}F"), (4, f"G{other[:199]}H")]
     rows += [(5, halves), (6, halves[:150]), (7, halves[150:]), (8, "x" * 200), (9, "y" * 201), (10, "abc" * 900)]
     rows += [(11, f"{prose(50, 5)} | {prose(50, 5)}"), (12, "é" + prose(50, 6) + "é"), (13, "©" + prose(50, 6) + "è")]
     rows += [(14, long), (15, long[1_048_000:1_049_000]), (16, long[-200:])]
-    assert_removal(spark, rows + odd_rows(), 200)
+    assert_removal(spark, rows + odd_rows(), 200, merge_copies=merge_copies)
 
 
 @pytest.mark.parametrize("length, bucket_bytes", [(200, 3000), (12, 60), (1, 60)])
@@ -58,5 +59,10 @@ def test_the_sample(spark, data_root):
     assert_removal(spark, [row[:2] for row in docs.collect()], 200, 20_000)
 
 
+def test_a_common_passage_goes_when_no_table_fits_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("trackrecord.operators.joins.BROADCAST_BYTES", 1000)
+    assert_removal(spark, [(n, f"{prose(50, n // 2)} {prose(120, 999)} {prose(9, n)}") for n in range(150)], 200)
+
+
 def test_an_empty_table(spark):
     assert_removal(spark, [], 200)

@@ -11,7 +11,8 @@ byte of that length, so the suffixes are first divided by content, in a way that
 4. An anchor with more differing segments than a bucket holds is cut again with longer anchors. At the last
    level an anchor is the whole window, and all its segments are copies.
 
-Copies are recognised by a 64-bit digest along with their anchor and size. All else is compared byte by byte.
+Copies are recognised by a 64-bit digest along with their anchor and size. All else is compared byte by byte. A very
+common passage is a busy key in every join on anchors or contents, so those go through a ``Lookup``.
 """
 
 from collections.abc import Iterator
@@ -27,7 +28,7 @@ from trackrecord.llm import bwt
 from trackrecord.llm.arrays import GOLDEN, merge_spans, mix, offsets_of, owners_of, ranges, run_heads
 from trackrecord.llm.batches import Batches, as_lists, bounded, flat_bytes, map_groups, map_partitions, map_texts
 from trackrecord.llm.documents import row_key, texts_of
-from trackrecord.operators.joins import join_lookup
+from trackrecord.operators.joins import Lookup, join_lookup
 from trackrecord.sources.scratch import materialize, materialize_measured, write_table
 
 MIN_BYTES = 200
@@ -44,7 +45,9 @@ _CONTENT = ["anchor", "digest", "size"]
 _SPANS = "array<struct<start: long, end: long>>"
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_bytes: int = BUCKET_BYTES, merge_copies: bool = False
+) -> DataFrame:
     """Remove each byte that is covered by a string of ``min_bytes`` bytes which also starts anywhere else.
 
     Gives per row of ``docs``: ``doc_id``, ``n_bytes``, the maximal ``removed`` runs as ``start`` and ``end`` in
@@ -54,20 +57,21 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_bytes: in
     Texts of any length are searched whole. A null text is empty, and one under ``min_bytes`` stays as it is.
     Repeated rows are repeats of each other. Null ids pass through, other columns are ignored, and an empty
     table gives an empty result.
+
+    With ``merge_copies``, a segment's first and last copy go through the merge too, which so finds every repeated
+    string by its bytes. Only further copies are taken on their digest. The result is the same, for much more work.
     """
     texts = texts_of(docs, row_key().alias("key")).withColumn("text", F.col("text").cast("binary"))
     found, pieces = [], texts.select("key", F.lit(0).alias("start"), "text")
     for share in _ANCHOR_CHOICES:
         segments = _shared_segments(pieces, min_bytes, max(1, int(share * min_bytes)))
-        contents = segments.groupBy(*_CONTENT).agg(F.count("*"), F.min(F.struct("key", "start")))
-        contents = materialize(contents.toDF(*_CONTENT, "copies", "first"))
-        copied = segments.join(contents.where("copies > 1"), _CONTENT, "left_semi")
+        contents = _contents(segments, merge_copies)
+        copied = contents.join(segments, _CONTENT).where("settled")
         found.append(copied.selectExpr("key", "start", "start + size AS end"))
 
-        anchors = contents.groupBy("anchor").agg(F.sum("size").alias("bytes"), F.min("copies").alias("fewest"))
         fits = F.col("bytes") <= bucket_bytes if share else F.lit(True)
         undecided, total, crowded = materialize_measured(
-            contents.join(anchors.where("fewest = 1"), "anchor").select("first.*", *_CONTENT, fits.alias("fits")),
+            _undecided(contents.table).select("key", "start", *_CONTENT, fits.alias("fits")),
             F.sum(F.when(F.col("fits"), F.col("size"))),
             F.count_if(~F.col("fits")),
         )
@@ -121,8 +125,26 @@ def _shared_segments(pieces: DataFrame, length: int, choices: int) -> DataFrame:
 
     columns = "key binary, start int, anchor long, digest long, size int, periodic boolean"
     segments = write_table(map_partitions(pieces, cut, columns))
-    shared = segments.groupBy("anchor").agg(F.expr("sum(if(periodic, 2, 1)) > 1 AS shared")).where("shared")
-    return materialize(segments.drop("periodic").join(shared, "anchor", "left_semi"))
+    uses = segments.groupBy("anchor").agg(F.expr("sum(if(periodic, 2, 1)) AS uses"))
+    shared = Lookup(uses.where("uses > 1"), rows_per_key="uses")
+    return materialize(shared.join(segments.drop("periodic"), ["anchor"], "left_semi"))
+
+
+def _contents(segments: DataFrame, merge_copies: bool) -> Lookup:
+    """Each distinct segment's ``copies`` and the ``places`` of those that stand for it. More make it ``settled``."""
+    place = F.struct("key", "start")
+    places = F.array_distinct(F.array(F.min(place), F.max(place))) if merge_copies else F.array(F.min(place))
+    contents = segments.groupBy(*_CONTENT).agg(F.count("*").alias("copies"), places.alias("places"))
+    return Lookup(contents.withColumn("settled", F.col("copies") > F.size("places")), rows_per_key="copies")
+
+
+def _undecided(contents: DataFrame) -> DataFrame:
+    """The standing segments of every anchor that has one which is not settled, with the anchor's ``bytes``."""
+    standing = contents.select(*_CONTENT, "settled", F.inline("places"))
+    anchors = standing.groupBy("anchor").agg(
+        F.count("*").alias("segments"), F.sum("size").alias("bytes"), F.every("settled").alias("all_settled")
+    )
+    return Lookup(anchors.where("NOT all_settled"), rows_per_key="segments").join(standing, ["anchor"])
 
 
 def _segments(anchors: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
