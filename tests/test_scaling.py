@@ -146,12 +146,12 @@ def test_lanes_do_not_change_what_portfolios_hold(spark, holders_per_lane):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_large_lookup_takes_its_busy_keys_from_counts_that_it_has(spark, how):
+def test_a_lookup_takes_its_busy_keys_from_counts_that_it_has(spark, how):
     rows = burst(spark, 1).select("model_id", "ts")
     counts = rows.groupBy("model_id").count().where("model_id != '7'")
-    lookup = Lookup(counts.withColumn("count", F.expr("count div 10")), rows_per_key="count")
-    lookup.small = False
-    assert_same_rows(lookup.join(rows, ["model_id"], how), rows.join(lookup.table, "model_id", how))
+    joined = Lookup(counts, rows_per_key="count").join(rows, ["model_id"], how)
+    assert_same_rows(joined, rows.join(counts, "model_id", how))
+    assert (of_busy_model(joined)["task"].value_counts(normalize=True) < 0.5).all()
 
 
 @pytest.mark.parametrize("name", ["join_positions_returns", "model_returns"])

@@ -27,8 +27,8 @@ _LANES_PER_TASK = 4
 
 _ROW_OVERHEAD_BYTES = 64
 
-# A key with no more rows than this is never busy.
-_FEW_ROWS = 64
+# A key whose rows were counted gets a lane for this many of them.
+_ROWS_PER_LANE = 1_000
 
 # A Bloom filter has a 64-bit word for this many keys, up to 8 MB, and sets this many bits of one word for each.
 # About one in two hundred other keys passes it, until it is full.
@@ -44,8 +44,10 @@ class Lookup:
     would leave them there. So the table is broadcast if it is small. Of a larger one, only the rows for
     the busiest keys are broadcast, and the remaining, even keys are shuffled.
 
-    Finding those takes a pass over the rows, unless a column of the table has the ``rows_per_key`` already. Any
-    further ``measures`` are aggregates that are taken along with the table's size, and are then in ``measured``.
+    A table with a column of ``rows_per_key`` grows with the rows, and is shuffled at every size. Its counts give the
+    busiest keys several lanes each, among which their rows are dealt. So the rows are read only once.
+
+    Any further ``measures`` are aggregates that are taken along with the table's size, and are then in ``measured``.
     """
 
     def __init__(self, table: DataFrame, *measures: Column, rows_per_key: str | None = None):
@@ -59,16 +61,24 @@ class Lookup:
     def join(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """``rows`` joined to the table. ``how`` is ``inner`` or one of the ``left`` joins."""
         on, table = list(on), self.table
+        if self._rows_per_key:
+            return self._join_in_lanes(rows, on, how)
         if self.small:
             return rows.join(F.broadcast(table), on, how)
-        if self._rows_per_key:
-            counted = table.select(*on, F.col(self._rows_per_key).alias("_rows")).where(F.col("_rows") > _FEW_ROWS)
-        else:
-            counted = rows.groupBy(*on).agg(F.count("*").alias("_rows"))
+        counted = rows.groupBy(*on).agg(F.count("*").alias("_rows"))
         busy = F.broadcast(materialize(counted.orderBy(F.desc("_rows")).limit(self._busy_keys).select(*on)))
         crowded = rows.join(busy, on, "left_semi").join(F.broadcast(table.join(busy, on, "left_semi")), on, how)
         return crowded.unionByName(rows.join(busy, on, "left_anti").join(table.hint("merge"), on, how))
 
+    def _join_in_lanes(self, rows: DataFrame, on: list[str], how: str) -> DataFrame:
+        size, most = F.col(self._rows_per_key), _LANES_PER_TASK * shuffle_partitions(rows.sparkSession)
+        busy = self.table.where(size > _ROWS_PER_LANE).orderBy(size.desc()).limit(self._busy_keys)
+        busy = busy.select(*on, F.least(F.ceil(size / _ROWS_PER_LANE), F.lit(most)).alias("_lanes"))
+        busy, lanes = F.broadcast(materialize(busy)), F.coalesce("_lanes", F.lit(1))
+        dealt = rows.join(busy, on, "left").withColumn("_lane", F.pmod(F.xxhash64(*rows.columns), lanes))
+        copied = self.table.join(busy, on, "left").withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+        return dealt.drop("_lanes").join(copied.drop("_lanes").hint("merge"), [*on, "_lane"], how).drop("_lane")
+
 
 class KeySet:
     """The distinct values of one column, or the keys of a ``Lookup``, to restrict tables to.
