@@ -121,3 +121,24 @@ def test_the_query_equals_its_sql(spark, data_root):
         connection.execute(f"CREATE VIEW documents AS SELECT * FROM read_parquet('{folder / 'documents.parquet'}')")
         expected = pa.table(connection.sql(queries.JACCARD_GROUPS_SQL))
     assert_same_rows(queries.jaccard_groups(spark, str(folder)), expected)
+
+
+def test_texts_that_have_tried_all_candidates_are_not_screened_again(spark):
+    class Unlinked(JaccardJoin):
+        counted = ()
+
+        def _verify(self, pairs):
+            self.counted += (pairs.count(),)
+            return super()._verify(pairs).limit(0)
+
+    couples = [f"{prose(200, number)} {ending}" for number in range(1, 301) for ending in "ab"]
+    crowd = [f"{prose(200, 0)} serial{number}" for number in range(12)]
+    join = Unlinked(docs_of(spark, enumerate(couples + crowd)), 3, 0.9)
+    join.groups()
+    assert join.counted[1] > 300 and 0 < join.counted[2] <= 12 * 11 / 2
+
+
+def test_tiles_that_lie_across_batches_lose_no_link(spark):
+    session, rows = spark.newSession(), near_the_threshold()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    assert bag(JaccardJoin(docs_of(session, rows), 3, 0.9, 8).groups()) == expected_groups(rows, 3, Fraction("0.9"))

@@ -18,16 +18,16 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackrecord.llm.arrays import offsets_of, owners_of, ranges
-from trackrecord.llm.batches import Batches, as_lists, map_groups, map_partitions, map_texts
+from trackrecord.llm.arrays import group_sums, offsets_of, owners_of, ranges, run_heads, runs
+from trackrecord.llm.batches import Batches, as_lists, map_partitions, map_texts
 from trackrecord.llm.documents import texts_of
 from trackrecord.llm.fragments import Sets
 from trackrecord.operators.components import connected_components
-from trackrecord.operators.joins import BUSY_KEYS, Lookup, join_lookup
-from trackrecord.session import concurrently
+from trackrecord.operators.joins import BUSY_KEYS, KeySet, Lookup, join_lookup
+from trackrecord.session import concurrently, shuffle_partitions
 from trackrecord.sources.scratch import materialize, write_table
 
 # Overlaps are counted in 2 ** this many fragments.
@@ -48,6 +48,12 @@ _LINKS_PER_TASK = 1_000_000
 # A text that many others are counted against is copied to one more task for this many of them.
 _PAIRS_PER_LANE = 64
 
+# Pairs are screened this many words of parities at a time, first on parities that are folded to this share.
+_WORDS_PER_STEP = 256 * 1024
+_FOLDS = 4
+
+_TILE = ("level", "first", "seekers", "targets")
+
 _FEW_HOLDERS = 64
 _QUOTA_BASE = 8
 _SETS_PER_STEP = 64
@@ -68,7 +74,7 @@ class JaccardJoin:
         texts = texts_of(docs).withColumn("digest", F.unhex(F.md5("text")))
         columns = "doc_id long, digest binary, n_shingles long, signatures array<long>"
         described = write_table(map_texts(texts, partial(_describe, width, self._threshold), columns))
-        suspects = join_lookup(texts.withColumn("tag", F.xxhash64("digest")), _suspects(described), ["tag"])
+        suspects = KeySet(_suspects(described), "tag").restrict(texts.select("*", _tag()))
         distinct = suspects.select("digest", "text").dropDuplicates(["digest"])
         sets = map_texts(distinct, partial(_shingle, width), "digest binary, size long, segments array<array<long>>")
         # The hash of a 64-bit number is one to one, so nodes are distinct and evenly spread.
@@ -76,7 +82,7 @@ class JaccardJoin:
         self._rows, self._members = concurrently(
             docs.sparkSession,
             lambda: join_lookup(described.drop("signatures"), sets.select("digest", "node"), ["digest"], "left"),
-            lambda: write_table(_candidate_groups(sets, self._threshold)),
+            lambda: write_table(_candidate_groups(sets, self._threshold)).withColumn("settled", F.lit(False)),
         )
 
     def groups(self) -> DataFrame:
@@ -115,7 +121,7 @@ class JaccardJoin:
     @cached_property
     def _links(self) -> DataFrame:
         """Every link between two nodes, once."""
-        return write_table(self._verify(write_table(self._candidates(None, None, first_block_only=False))))
+        return write_table(self._verify(write_table(self._candidates(self._members, None, None, False))))
 
     def _in_components(self, roots: Lookup | None) -> DataFrame:
         rows = self._rooted(self._rows, roots)
@@ -127,24 +133,33 @@ class JaccardJoin:
         """The ``root`` of each ``node`` that is connected to a smaller one, if there is any.
 
         First every text tries one partner. Then those outside their group's largest component try ever more,
-        until none has a candidate in another component that was not counted.
+        until none has a candidate in another component that was not counted. A text that has tried all of its
+        candidates is *settled*, and two such texts need not be screened again.
         """
-        roots = None
+        roots, members = None, self._members
         for step in count():
             quota = _QUOTA_BASE ** step**2
-            pairs = write_table(self._candidates(roots, quota, first_block_only=not step))
+            pairs = write_table(self._candidates(members, roots, quota, first_block_only=not step))
             (most,) = pairs.agg(F.max("turn")).first()
             if most:
                 links = write_table(self._verify(pairs).select("node", "other"))
                 roots = Lookup(_components(links if roots is None else links.union(roots.table)))
             if step and (most or 0) < quota:
                 return roots
-
-    def _candidates(self, roots: Lookup | None, quota: int | None, first_block_only: bool) -> DataFrame:
+            if step:
+                cut_short = pairs.where(F.col("turn") == quota).select("node", "turn")
+                marked = join_lookup(self._members, cut_short, ["node"], "left")
+                members = marked.withColumn("settled", F.col("turn").isNull()).drop("turn")
+
+    def _candidates(
+        self, members: DataFrame, roots: Lookup | None, quota: int | None, first_block_only: bool
+    ) -> DataFrame:
         """Each ``node``'s nearest ``quota`` candidates in other components, as ``other`` with its ``turn``."""
-        tiles = _tiles(self._rooted(self._members, roots), self._block_texts, first_block_only)
-        columns = "node long, other long, distance long"
-        found = map_groups(tiles, ["group", "seekers", "targets"], partial(_screen, self._threshold, quota), columns)
+        tiles = _tiles(self._rooted(members, roots), self._block_texts, first_block_only)
+        # Tiles take much work for their bytes, so Spark is not left to merge them into a few tasks.
+        dealt = tiles.repartition(shuffle_partitions(tiles.sparkSession), *_TILE)
+        ordered, screen = dealt.sortWithinPartitions(*_TILE, "block", "node"), partial(_screen, self._threshold, quota)
+        found = map_partitions(ordered, screen, "node long, other long, distance long")
         pairs = found.repartition("node").groupBy("node", "other").agg(F.min("distance").alias("distance"))
         turns = pairs.withColumn("turn", F.row_number().over(Window.partitionBy("node").orderBy("distance", "other")))
         return turns if quota is None else turns.where(F.col("turn") <= quota)
@@ -187,8 +202,13 @@ def _describe(width: int, threshold: Fraction, batch: pa.RecordBatch) -> tuple:
     return batch["doc_id"], batch["digest"], sets.sizes, as_lists(largest, counts)
 
 
+def _tag() -> Column:
+    """A number by which a row is found again, if possible without its text. Rows that share one are found together."""
+    return F.coalesce("doc_id", F.xxhash64("digest")).alias("tag")
+
+
 def _suspects(described: DataFrame) -> DataFrame:
-    """The ``tag`` of every text that shares a signature with another row, and of a few more.
+    """The ``tag`` of every row that shares a signature with another, and of a few more. Tags may repeat.
 
     Sorted ranges put equal signatures side by side, and spread a common one over many tasks. The rows at either end
     of a range may have their match in the next, so they count as shared.
@@ -204,9 +224,9 @@ def _suspects(described: DataFrame) -> DataFrame:
         if last is not None:
             yield (last[1],)
 
-    signed = described.select(F.explode("signatures").alias("signature"), F.xxhash64("digest").alias("tag"), "doc_id")
-    ranged = signed.repartitionByRange("signature", "doc_id").drop("doc_id").sortWithinPartitions("signature")
-    return map_partitions(ranged, beside_an_equal, "tag long").distinct()
+    signed = described.select(F.explode("signatures").alias("signature"), _tag())
+    ranged = signed.repartitionByRange("signature", "tag").sortWithinPartitions("signature")
+    return map_partitions(ranged, beside_an_equal, "tag long")
 
 
 def _shingle(width: int, batch: pa.RecordBatch) -> tuple:
@@ -263,16 +283,18 @@ def _with_holders(signed: DataFrame) -> DataFrame:
 def _tiles(members: DataFrame, block_texts: int, first_block_only: bool) -> DataFrame:
     """The members of each group, copied to the tiles in which a block of ``seekers`` meets a block of ``targets``.
 
-    The group's largest component fills the first blocks and seeks nothing. Each block of the others seeks in itself
-    and in all before it, or only in the first.
+    The group's core fills the first blocks and seeks nothing: its largest component, or its ``settled`` members if
+    those are more. Each block of the others seeks in itself and in all before it, or only in the first.
     """
-    components = members.groupBy("group", "root").agg(F.count("*").alias("size"))
-    groups = components.groupBy("group").agg(F.sum("size").alias("all"), F.expr("max(struct(size, root)) AS core"))
+    # Settled members count once more, under no root.
+    cores = members.selectExpr("group", "explode(if(settled, array(root, NULL), array(root))) AS root")
+    groups = cores.groupBy("group", "root").agg(F.count("*").alias("size")).groupBy("group")
+    groups = groups.agg(F.expr("sum(if(root IS NULL, 0, size)) AS all"), F.expr("max(struct(size, root)) AS core"))
     open_groups = groups.where("core.size < all").selectExpr("group", "all", "if(core.size > 1, core, NULL) AS core")
     room = f"greatest(1, least({block_texts}, {BLOCK_BYTES // 8} div size(parities)))"
     sized = join_lookup(members, open_groups, ["group"]).selectExpr(
         *members.columns,
-        "root <=> core.root AS in_core",
+        "core IS NOT NULL AND coalesce(root = core.root, settled) AS in_core",
         f"ceil(coalesce(core.size, 0) / {room}) AS core_blocks",
         f"ceil((all - coalesce(core.size, 0)) / {room}) AS other_blocks",
     )
@@ -281,29 +303,58 @@ def _tiles(members: DataFrame, block_texts: int, first_block_only: bool) -> Data
     block = f"if(in_core, ({place} * core_blocks) >> 32, core_blocks + (({place} * other_blocks) >> 32))"
     blocks = sized.selectExpr("*", f"{block} AS block", "core_blocks + other_blocks - 1 AS last")
     met = f"sequence(if(in_core, core_blocks, 0), if({first_block_only} AND block > 0, 0, last))"
-    copies = blocks.selectExpr(*members.columns, "block", f"explode({met}) AS met")
+    copies = blocks.selectExpr("group.*", "node", "root", "size", "parities", "block", f"explode({met}) AS met")
     return copies.selectExpr("* EXCEPT (met)", "greatest(block, met) AS seekers", "least(block, met) AS targets")
 
 
-def _screen(threshold: Fraction, quota: int | None, tile: pa.Table) -> tuple:
-    """Each seeker's nearest ``quota`` earlier targets in other components, if sizes and parities allow a link."""
-    tile = tile.sort_by([("block", "ascending"), ("node", "ascending")])
-    nodes, roots, sizes, blocks = (tile[name].to_numpy() for name in ("node", "root", "size", "block"))
-    parities = tile["parities"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(tile), -1)
-    targets = np.count_nonzero(blocks == tile["targets"][0].as_py())
+def _tile_starts(rows: pa.RecordBatch) -> np.ndarray:
+    return np.flatnonzero(np.any([run_heads(rows[name].to_numpy()) for name in _TILE], axis=0))
+
+
+def _whole_tiles(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Sorted batches cut anew, so that each has whole tiles of one level."""
+    rest = None
+    for batch in batches:
+        rows = batch if rest is None else pa.Table.from_batches([rest, batch]).combine_chunks().to_batches()[0]
+        last = _tile_starts(rows)[-1]
+        yield from (rows.slice(start, size) for start, size in zip(*runs(rows["level"].to_numpy()[:last])))
+        rest = rows.slice(last)
+    if rest is not None:
+        yield rest
+
+
+def _tile_pairs(rows: pa.RecordBatch, per_step: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The places of each seeker and the earlier targets in its tile, about ``per_step`` pairs at a time."""
+    starts, blocks = _tile_starts(rows), rows["block"].to_numpy()
+    sizes = np.diff(starts, append=len(rows))
+    targets = np.repeat(group_sums(blocks == rows["targets"].to_numpy(), sizes, np.int64), sizes)
+    firsts = np.repeat(starts, sizes)
+    counts = np.minimum(ranges(0, sizes), targets) * (blocks == rows["seekers"].to_numpy())
+    for start, size in zip(*runs(offsets_of(counts)[:-1] // per_step)):
+        some = slice(start, start + size)
+        yield start + owners_of(counts[some]), ranges(firsts[some], counts[some])
+
+
+def _screen(threshold: Fraction, quota: int | None, batches: Batches) -> Iterator[tuple]:
+    """Each seeker's nearest ``quota`` earlier targets in other components, if sizes and parities allow a link.
+
+    Most tiles have two or three texts, so the pairs of many tiles are screened together.
+    """
     apart, together = threshold.denominator - threshold.numerator, threshold.denominator + threshold.numerator
-    own, others, distances = [], [], []
-    for seeker in np.flatnonzero(blocks == tile["seekers"][0].as_py()):
-        earlier = slice(min(seeker, targets))
-        differing = np.bitwise_count(parities[earlier] ^ parities[seeker]).sum(axis=1, dtype=np.int64)
-        differing = np.maximum(differing, np.abs(sizes[earlier] - sizes[seeker]))
-        near = differing * together <= (sizes[earlier] + sizes[seeker]) * apart
-        found = np.flatnonzero(near & (roots[earlier] != roots[seeker]))
-        found = found[np.argsort(differing[found], stable=True)[:quota]]
-        own += [seeker] * len(found)
-        others += found.tolist()
-        distances += differing[found].tolist()
-    return nodes[own], nodes[others], distances
+    for rows in _whole_tiles(batches):
+        nodes, roots, sizes = (rows[name].to_numpy() for name in ("node", "root", "size"))
+        parities = rows["parities"].flatten().to_numpy().view(np.uint64).reshape(len(rows), -1)
+        folded = np.bitwise_xor.reduce(parities.reshape(len(rows), _FOLDS, -1), axis=1)
+        for own, others in _tile_pairs(rows, _WORDS_PER_STEP // parities.shape[1] + 1):
+            for bits in folded, parities:
+                differing = np.bitwise_count(bits.take(own, 0) ^ bits.take(others, 0)).sum(axis=1, dtype=np.int64)
+                differing = np.maximum(differing, np.abs(sizes[own] - sizes[others]))
+                near = (differing * together <= (sizes[own] + sizes[others]) * apart) & (roots[own] != roots[others])
+                own, others, differing = own[near], others[near], differing[near]
+            found = np.lexsort((differing, own))
+            found = found if quota is None else found[ranges(0, runs(own)[1]) < quota]
+            if len(found):
+                yield nodes[own[found]], nodes[others[found]], differing[found]
 
 
 def _components(links: DataFrame) -> DataFrame:
