@@ -4,9 +4,12 @@ import pytest
 from pyspark import SparkContext
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, crypto_bars_of, submissions_of, utc
+from tests.support import assert_same_rows, crypto_bars_of, plan_text, submissions_of, utc
 from trackrecord import session
+from trackrecord.markets import CRYPTO
+from trackrecord.plans.analysis import analyse
 from trackrecord.plans.backfill import historical_returns
+from trackrecord.reports import audits
 
 START, END = utc("2024-01-10 00:00"), utc("2024-01-10 03:00")
 
@@ -36,3 +39,22 @@ def coin_inputs(spark):
 
 def test_rebuilt_returns(spark, monkeypatch):
     assert_spread_and_unchanged(monkeypatch, lambda: historical_returns(*coin_inputs(spark), START, END))
+
+
+def many_returns(spark):
+    """Twenty days of a hundred models."""
+    keys = "'m' || id % 100 AS model_id", "timestamp_seconds(id div 100 * 86400) AS ts"
+    return spark.range(0, 2000, 1, 2).selectExpr(*keys, "sin(id * id) / 9 AS ret")
+
+
+def test_a_run_is_priced_and_compared_in_tasks_that_grow_with_it(spark, monkeypatch):
+    submissions, bars = coin_inputs(spark)
+
+    def compared():
+        return audits.restated_returns(many_returns(spark), analyse(submissions, END, CRYPTO).returns(bars), size=2100)
+
+    expected = compared().toArrow()
+    monkeypatch.setattr(session, "HELD_ROWS", 60)
+    found = compared()
+    assert ", 35), REPARTITION_BY_NUM" in plan_text(found)
+    assert_same_rows(found, expected)
