@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, crypto_bars_of, plan_text, submissions_of, utc
 from trackrecord import session
 from trackrecord.markets import CRYPTO
+from trackrecord.operators import books
 from trackrecord.plans.analysis import analyse
 from trackrecord.plans.backfill import historical_returns
 from trackrecord.reports import audits
@@ -58,3 +59,8 @@ def test_a_run_is_priced_and_compared_in_tasks_that_grow_with_it(spark, monkeypa
     found = compared()
     assert ", 35), REPARTITION_BY_NUM" in plan_text(found)
     assert_same_rows(found, expected)
+
+
+def test_position_rows(spark, monkeypatch):
+    rows = [(f"m{model}", f"2024-01-{day:02}", {f"S{day % 5}": day}) for model in range(20) for day in range(1, 11)]
+    assert_spread_and_unchanged(monkeypatch, lambda: books.position_rows(books.Books.of(submissions_of(spark, rows))))

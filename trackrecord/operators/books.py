@@ -14,6 +14,7 @@ from trackrecord.operators.portfolios import equal_weight_positions
 from trackrecord.operators.submissions import held_entries
 from trackrecord.operators.timeline import with_neighbours
 from trackrecord.schemas import PAYLOADS, POSITION, SERIES
+from trackrecord.session import in_tasks
 from trackrecord.sources.scratch import materialize
 
 ENTRY_COLUMNS = ("model_id", "ts", "kind", "symbol", "pos")
@@ -79,16 +80,23 @@ def position_rows(books: Books, all_series: bool = False, series: DataFrame | No
     cuts = Cuts.sampled(books.times, ["model_id"])
     times = with_neighbours(books.times, ["model_id"], cuts, previous=["ts"], following=["ts"])
     times = materialize(times.selectExpr("model_id", "ts", "next_ts", "if(prev_ts IS NULL, NULL, 0D) AS before"))
-    series = stored_series(books.entries, times, all_series) if series is None else series
-    cells = salted_join(times, materialize(series), ["model_id"])
-    filed = books.entries.join(times.drop("before"), ["model_id", "ts"]).selectExpr(
+    series = materialize(stored_series(books.entries, times, all_series) if series is None else series)
+    cells, size = salted_join(times, series, ["model_id"]), _count_cells(times, series)
+    filed = in_tasks(books.entries, size, "model_id", "ts").join(times.drop("before"), ["model_id", "ts"]).selectExpr(
         *SERIES, "stack(2, ts, pos, NULL, next_ts, NULL, pos) AS (ts, pos, before)"
     )
-    zeros = cells.selectExpr(*SERIES, "ts", "0D AS pos", "before")
-    merged = zeros.unionByName(filed.dropna(subset="ts")).groupBy(*ENTRY_COLUMNS[:-1])
+    zeros, keys = cells.selectExpr(*SERIES, "ts", "0D AS pos", "before"), ENTRY_COLUMNS[:-1]
+    merged = in_tasks(zeros.unionByName(filed.dropna(subset="ts")), size, *keys).groupBy(*keys)
     return merged.agg(F.sum("pos").alias("pos"), F.expr("coalesce(sum(pos) - sum(before), 0) AS pos_diff"))
 
 
+def _count_cells(times: DataFrame, series: DataFrame) -> int:
+    """The number of rows that each model's ``series`` have at all of its ``times``."""
+    sides = times.selectExpr("model_id", "true AS timed").union(series.selectExpr("model_id", "false"))
+    models = sides.groupBy("model_id").agg(F.expr("count_if(timed) * count_if(NOT timed) AS cells"))
+    return models.agg(F.sum("cells")).first()[0] or 0
+
+
 def trades_since(positions: DataFrame, since: datetime) -> DataFrame:
     """``with_position_diff`` from ``since`` on. Of the earlier rows, only each series' last is shuffled."""
     recent = F.col("ts") >= instant(since)
