@@ -10,7 +10,7 @@ from trackrecord.markets import CRYPTO
 from trackrecord.operators import books
 from trackrecord.plans.analysis import analyse
 from trackrecord.plans.backfill import historical_returns
-from trackrecord.reports import audits
+from trackrecord.reports import audits, risk
 
 START, END = utc("2024-01-10 00:00"), utc("2024-01-10 03:00")
 
@@ -64,3 +64,7 @@ def test_a_run_is_priced_and_compared_in_tasks_that_grow_with_it(spark, monkeypa
 def test_position_rows(spark, monkeypatch):
     rows = [(f"m{model}", f"2024-01-{day:02}", {f"S{day % 5}": day}) for model in range(20) for day in range(1, 11)]
     assert_spread_and_unchanged(monkeypatch, lambda: books.position_rows(books.Books.of(submissions_of(spark, rows))))
+
+
+def test_weighted_volatility(spark, monkeypatch):
+    assert_spread_and_unchanged(monkeypatch, lambda: risk.ewma_volatility(many_returns(spark)))
