@@ -10,7 +10,7 @@ from trackrecord.markets import CRYPTO
 from trackrecord.operators import books
 from trackrecord.plans.analysis import analyse
 from trackrecord.plans.backfill import historical_returns
-from trackrecord.reports import audits, risk
+from trackrecord.reports import audits, performance, risk
 
 START, END = utc("2024-01-10 00:00"), utc("2024-01-10 03:00")
 
@@ -68,3 +68,16 @@ def test_position_rows(spark, monkeypatch):
 
 def test_weighted_volatility(spark, monkeypatch):
     assert_spread_and_unchanged(monkeypatch, lambda: risk.ewma_volatility(many_returns(spark)))
+
+
+def assert_sorted_in_twenty_tasks(monkeypatch, build) -> None:
+    """A report on ``many_returns`` is the same when a task may hold only a twentieth of them."""
+    expected = build().toArrow()
+    monkeypatch.setattr(session, "HELD_ROWS", 100)
+    found = build()
+    assert ", 20), REPARTITION_BY_NUM" in plan_text(found)
+    assert_same_rows(found, expected)
+
+
+def test_scorecards(spark, monkeypatch):
+    assert_sorted_in_twenty_tasks(monkeypatch, lambda: performance.performance_summary(many_returns(spark), 365))
