@@ -11,6 +11,8 @@ from trackrecord.operators import books
 from trackrecord.plans.analysis import analyse
 from trackrecord.plans.backfill import historical_returns
 from trackrecord.reports import audits, performance, risk
+from trackrecord.sources.inputs import Source
+from trackrecord.streaming.alerts import DrawdownAlerts
 
 START, END = utc("2024-01-10 00:00"), utc("2024-01-10 03:00")
 
@@ -81,3 +83,11 @@ def assert_sorted_in_twenty_tasks(monkeypatch, build) -> None:
 
 def test_scorecards(spark, monkeypatch):
     assert_sorted_in_twenty_tasks(monkeypatch, lambda: performance.performance_summary(many_returns(spark), 365))
+
+
+def test_alerts_store_their_returns_in_ranges_that_grow_with_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "HELD_ROWS", 100)
+    many_returns(spark).withColumn("ts", F.expr("timestamp_micros(unix_seconds(ts))")).write.parquet(f"{tmp_path}/in")
+    alerts = DrawdownAlerts(spark, f"{tmp_path}/job")
+    assert [row.periods for row in alerts.drain(Source(f"{tmp_path}/in")).collect()] == [20] * 100
+    assert len(alerts.returns.read().inputFiles()) == 20

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trackrecord.functions.times import DAYS, from_micros
-from trackrecord.operators.equity import with_equity
+from trackrecord.operators.equity import RETURN_BUCKET, with_equity
 from trackrecord.operators.joins import Lookup
 from trackrecord.operators.keyed import latest
 from trackrecord.operators.submissions import keyed
+from trackrecord.operators.timeline import refined
 from trackrecord.schemas import DOUBLE, LONG, STRING, TIMESTAMP, schema_of
+from trackrecord.session import in_tasks, shuffle_partitions
 from trackrecord.sources.scratch import materialize, materialize_measured
 from trackrecord.sources.store import ByTime, Layout
 from trackrecord.streaming.job import StreamJob
@@ -18,6 +20,9 @@ MODEL_RETURNS = schema_of(model_id=STRING, ts=TIMESTAMP, ret=DOUBLE)
 STATUS = schema_of(model_id=STRING, periods=LONG, last_ts=TIMESTAMP, equity=DOUBLE, peak=DOUBLE, alert_ts=TIMESTAMP)
 CLOSES = schema_of(day=TIMESTAMP, **{column.name: column.dataType for column in STATUS})
 
+# A batch cannot be counted before its days are gathered, and a file holds too many returns for one task to sort.
+_GATHERING_TASKS_PER_CORE = 8
+
 
 class DrawdownAlerts(StreamJob):
     """Keeps each model's equity and peak, and ``alert_ts``: when it first fell ``threshold`` below its peak.
@@ -36,15 +41,18 @@ class DrawdownAlerts(StreamJob):
         self.status = self.current("status", STATUS)
 
     def changes(self, *streams: DataFrame) -> DataFrame:
-        days = keyed(streams[0]).groupBy("model_id", DAYS.floor("ts").alias("day"))
+        cores, keys = self.spark.sparkContext.defaultParallelism, ["model_id", "day"]
+        tasks = max(shuffle_partitions(self.spark), _GATHERING_TASKS_PER_CORE * cores)
+        days = keyed(streams[0]).withColumn("day", DAYS.floor("ts")).repartition(tasks, *keys).groupBy(*keys)
         return days.agg(F.collect_set(F.struct("ts", "ret")).alias("returns"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        batch, earliest = materialize_measured(batch, F.unix_micros(F.min("day")))
+        batch, earliest, size = materialize_measured(batch, F.unix_micros(F.min("day")), F.sum(F.size("returns")))
         if earliest is None:
             return
-        returns = latest(batch.select("model_id", F.inline("returns")), ["model_id", "ts"], ["ret"])
-        self.returns.upsert(materialize(returns), ["model_id", "ts"])
+        listed = in_tasks(batch, size, "model_id", "day").select("model_id", "day", F.inline("returns"))
+        returns = latest(listed, ["model_id", "day", "ts"], ["ret"]).drop("day")
+        self.returns.upsert(materialize(returns), ["model_id", "ts"], size=size)
 
         restarts, earliest = Lookup(batch.groupBy("model_id").agg(F.min("day").alias("bound"))), from_micros(earliest)
         pending = restarts.join(self.returns.read_range(earliest), ["model_id"]).where("ts >= bound").drop("bound")
@@ -57,7 +65,8 @@ class DrawdownAlerts(StreamJob):
 
     def _daily_closes(self, returns: DataFrame, opening: DataFrame) -> DataFrame:
         """Each model's status at the end of every day of ``returns``, going on from its ``opening`` status."""
-        days = with_equity(returns, opening).groupBy("model_id", DAYS.floor("ts").alias("day")).agg(
+        curve = with_equity(returns, opening, refined(returns, ["model_id"], RETURN_BUCKET))
+        days = curve.groupBy("model_id", DAYS.floor("ts").alias("day")).agg(
             F.count("*").alias("rows"),
             F.max("ts").alias("last_ts"),
             F.max_by("equity", "ts").alias("equity"),
