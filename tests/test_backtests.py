@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import crypto_bars_of, returns_of, to_pandas, utc
+from tests.support import crypto_bars_of, plan_nodes, returns_of, to_pandas, utc
 from trackrecord import schemas
 from trackrecord.functions.times import DAY, MINUTE
 from trackrecord.learning.overfitting import selection_overfitting
@@ -12,6 +12,7 @@ from trackrecord.operators.bars import clean_bars
 from trackrecord.reports.capacity import capacity_backtest
 from trackrecord.reports.pooling import marginal_contribution
 from trackrecord.session import small_table
+from trackrecord.sources.scratch import materialize_step
 
 pytestmark = pytest.mark.usefixtures("overlapping")
 
@@ -49,3 +50,21 @@ def test_luck_that_reverses_is_always_overfitted_and_skill_never(spark):
     rows = to_pandas(selection_overfitting(daily(spark, **lucky, twin=[8, 9] * 2, skilled=[8, 9] * 2), blocks=2))
     assert rows[["model_id", "test_rank", "overfit_share"]].values.tolist() == [["skilled", 1, 0]] * 2
     assert selection_overfitting(daily(spark, **lucky), blocks=6).isEmpty()
+
+
+def test_paths_are_replayed_where_they_lie_and_an_idle_series_keeps_its_holding(spark, monkeypatch):
+    shuffled = []
+
+    def watched(rows, step):
+        nodes = plan_nodes(rows._jdf.queryExecution().executedPlan())
+        shuffled.extend(node.schema().simpleString() for node in nodes if "Exchange" in node.nodeName())
+        return materialize_step(rows, step)
+
+    monkeypatch.setattr("trackrecord.reports.capacity.materialize_step", watched)
+    days = ["2024-01-10", "2024-01-11", "2024-01-12"]
+    bars = clean_bars(crypto_bars_of(spark, [("XUSDT", day, 4.0) for day in days]))
+    rows = [(model, utc(day), "position", "X", 1.0, 0.0) for model, day in zip("aba", days)]
+    found = capacity_backtest(small_table(spark, rows, schemas.POSITIONS), bars, "USDT", [1, 2], chunk=DAY).collect()
+    unfilled = {("a", 1): 0.6 + 0.2, ("a", 2): 0.8 + 0.6, ("b", 1): 0.6, ("b", 2): 0.8}
+    assert {row[:2]: row.unfilled for row in found} == pytest.approx(unfilled)
+    assert not any("path" in columns for columns in shuffled)

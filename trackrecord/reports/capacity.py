@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 from trackrecord.functions.symbols import pair_name
 from trackrecord.functions.times import WEEK, bucket_of
 from trackrecord.operators.bars import drop_incomplete_bars, forward_returns
+from trackrecord.operators.joins import join_lookup
 from trackrecord.schemas import POSITION
 from trackrecord.session import small_table
 from trackrecord.sources.scratch import materialize, materialize_step, new_folder
 
 CAPITALS = (100, 10_000, 1_000_000)
 
-_ACCOUNT = ["model_id", "symbol", "capital"]
+_SERIES = ["model_id", "symbol"]
 _SUMS = ("target_ret", "filled_ret", "traded", "unfilled")
+_STATE = f"struct<holding: double, {': double, '.join(_SUMS)}: double>"
 
 
 def capacity_backtest(
@@ -42,13 +44,21 @@ def capacity_backtest(
     paths = spark.read.schema(paths.schema).parquet(folder)
 
     flat = F.struct(*(F.lit(0.0).alias(name) for name in ("holding", *_SUMS)))
-    accounts = small_table(spark, [], "model_id string, symbol string, capital long").withColumn("state", flat)
+    sizes = F.lit(list(capitals)).cast("array<long>")
+
+    def replayed(capital: Column, place: Column) -> Column:
+        opening = F.coalesce(F.get("states", place), flat).cast(_STATE)
+        return F.aggregate("path", opening, lambda state, step: _trade(state, step, capital))
+
+    # A series has the states of all capitals in one row, which is brought to its path. Paths are far larger.
+    accounts = small_table(spark, [], f"model_id string, symbol string, states array<{_STATE}>")
     for step, (number,) in enumerate(sorted(paths.select("chunk").distinct().collect())):
-        due = paths.where(F.col("chunk") == number).withColumn("capital", F.explode(F.lit(list(capitals))))
-        opening = F.coalesce("state", flat).cast(f"struct<holding: double, {': double, '.join(_SUMS)}: double>")
-        state = F.coalesce(F.aggregate("path", opening, _trade), opening).alias("state")
-        accounts = materialize_step(due.join(accounts, _ACCOUNT, "full").select(*_ACCOUNT, state), step)
-    return accounts.groupBy("model_id", "capital").agg(*(F.sum(f"state.{name}").alias(name) for name in _SUMS))
+        due = paths.where(F.col("chunk") == number)
+        moved = join_lookup(due, accounts, _SERIES, "left").withColumn("states", F.transform(sizes, replayed))
+        idle = accounts.join(due.select(_SERIES), _SERIES, "left_anti")
+        accounts = materialize_step(moved.select(accounts.columns).unionByName(idle), step)
+    closed = accounts.select("model_id", F.inline(F.arrays_zip(sizes.alias("capital"), "states")))
+    return closed.groupBy("model_id", "capital").agg(*(F.sum(f"states.{name}").alias(name) for name in _SUMS))
 
 
 def _steps(positions: DataFrame, bars: DataFrame, quote: str, participation: float) -> DataFrame:
@@ -61,8 +71,8 @@ def _steps(positions: DataFrame, bars: DataFrame, quote: str, participation: flo
     return priced.select("model_id", "symbol", "ts", F.struct("ts", "pos", "room", "ret").alias("step"))
 
 
-def _trade(state: Column, step: Column) -> Column:
-    limit = step["room"] / F.col("capital")
+def _trade(state: Column, step: Column, capital: Column) -> Column:
+    limit = step["room"] / capital
     holding = F.greatest(F.least(step["pos"], state["holding"] + limit), state["holding"] - limit)
     added = step["pos"] * step["ret"], holding * step["ret"], holding - state["holding"], step["pos"] - holding
     terms = *added[:2], *map(F.abs, added[2:])
