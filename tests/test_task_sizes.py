@@ -91,3 +91,7 @@ def test_alerts_store_their_returns_in_ranges_that_grow_with_them(spark, tmp_pat
     alerts = DrawdownAlerts(spark, f"{tmp_path}/job")
     assert [row.periods for row in alerts.drain(Source(f"{tmp_path}/in")).collect()] == [20] * 100
     assert len(alerts.returns.read().inputFiles()) == 20
+
+
+def test_drawdown_episodes(spark, monkeypatch):
+    assert_sorted_in_twenty_tasks(monkeypatch, lambda: risk.drawdown_episodes(many_returns(spark)))
