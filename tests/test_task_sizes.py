@@ -10,7 +10,7 @@ from trackrecord.markets import CRYPTO
 from trackrecord.operators import books
 from trackrecord.plans.analysis import analyse
 from trackrecord.plans.backfill import historical_returns
-from trackrecord.reports import audits, performance, risk
+from trackrecord.reports import audits, holdings, performance, risk
 from trackrecord.sources.inputs import Source
 from trackrecord.streaming.alerts import DrawdownAlerts
 
@@ -95,3 +95,8 @@ def test_alerts_store_their_returns_in_ranges_that_grow_with_them(spark, tmp_pat
 
 def test_drawdown_episodes(spark, monkeypatch):
     assert_sorted_in_twenty_tasks(monkeypatch, lambda: risk.drawdown_episodes(many_returns(spark)))
+
+
+def test_holding_spells(spark, monkeypatch):
+    positions = many_returns(spark).selectExpr("model_id", "ts", "'position' AS kind", "'X' AS symbol", "ret AS pos")
+    assert_sorted_in_twenty_tasks(monkeypatch, lambda: holdings.holding_spells(positions))
