@@ -13,7 +13,7 @@ from trackrecord.llm.edit_duplicates import edit_duplicates
 from trackrecord.llm.jaccard import JaccardJoin
 from trackrecord.llm.packing import pack_documents
 from trackrecord.llm.repeats import remove_repeats
-from trackrecord.llm.secret_scan import BASE_RULES, Ledger
+from trackrecord.llm.secret_scan import BASE_RULES, REPORT_RULES, Ledger
 from trackrecord.llm.simhash import near_duplicates
 from trackrecord.llm.tokens import tokenizer_file
 from trackrecord.llm.url_filter import judge_urls
@@ -139,7 +139,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     def listing(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    return Ledger(spark, new_folder(spark, "ledger")).scan(docs).select(
+    return Ledger(spark, new_folder(spark, "ledger"), REPORT_RULES).scan(docs).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
         F.sha2(listing(of_kinds(*base_kinds)), 256).alias("base_sha256"),
