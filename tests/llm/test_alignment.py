@@ -16,7 +16,17 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import bag, docs_of, odd_rows
-from trackrecord.llm.alignment import align, link_counts, link_support, links, shared_cuts
+from tests.support import plan_text
+from trackrecord.llm.alignment import (
+    GROUPS_DIGEST,
+    LINKS,
+    align,
+    groups_digest,
+    link_counts,
+    link_support,
+    links,
+    shared_cuts,
+)
 from trackrecord.llm.queries import ALIGNED_TOKENIZERS, token_alignments
 from trackrecord.llm.spelling import JointEncoder, Tokens, load_tokenizer
 from trackrecord.llm.tokens import tokenizer_file
@@ -113,6 +123,14 @@ def test_the_query_equals_plain_counting(spark, data_root, tmp_path):
     assert bag(result) == bag(expected(*row) for row in aligned)
 
 
+def test_derived_columns_need_no_second_worker(spark):
+    docs = docs_of(spark, enumerate([*jumbled(50), None, ""]))
+    together = align(docs, *paths(), [LINKS, GROUPS_DIGEST])
+    apart = align(docs, *paths()).select("doc_id", links(), groups_digest())
+    assert "EvalPython" not in plan_text(together)
+    assert together.dtypes == apart.dtypes and sorted(together.collect()) == sorted(apart.collect())
+
+
 def test_tied_pairs_are_all_best_and_uncounted_ones_add_nothing(spark):
     columns = "a_ids array<int>, b_ids array<int>, a_cuts array<int>, b_cuts array<int>"
     counted = docs_of(spark, [([1, 1, 2, 2, 8, 3], [5, 5, 5, 5, 5], [1, 2, 3, 4, 6], [1, 2, 3, 4, 5])], columns)

@@ -4,8 +4,8 @@ Wherever a token of each ends at the same byte, the text has a *cut*. The tokens
 the two that end at a cut are a *link*.
 """
 
-from collections.abc import Iterator
-from dataclasses import astuple
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import astuple, dataclass
 from hashlib import sha256
 from itertools import pairwise
 
@@ -28,7 +28,20 @@ _BATCH_BYTES = 512 * 1024
 _PROBES_PER_STEP = 1024
 
 
-def align(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
+@dataclass(frozen=True)
+class Derived:
+    """A column that ``function`` makes of the ``GROUP_COLUMNS`` of a batch of aligned rows."""
+
+    name: str
+    data_type: str
+    function: Callable[[pa.Array, pa.Array, pa.Array, pa.Array], pa.Array]
+
+    def column(self) -> Column:
+        """The column, for rows that are aligned already."""
+        return F.arrow_udf(self.function, self.data_type)(*GROUP_COLUMNS).alias(self.name)
+
+
+def align(docs: DataFrame, a_path: str, b_path: str, derived: Sequence[Derived] = ()) -> DataFrame:
     """Encode a space and each whole text by two tokenizers, without special tokens, and cut the tokens into groups.
 
     A path names a byte-level BPE in JSON or a SentencePiece model; executors need neither file. Gives a row per
@@ -38,6 +51,9 @@ def align(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
     The arrays are empty for a text that is null, empty or not UTF-8, or that either tokenizer does not spell byte for
     byte. Texts may have any length. Null ids and repeated rows pass through, other columns are ignored, and an empty
     table gives an empty result.
+
+    Any ``derived`` columns take the place of the four arrays. They are made batch by batch in the worker that aligns,
+    which spares each task a second Python worker and the executor a queue of all tokens on their way to it.
     """
     kinds, files = zip(*((type(tokenizer), astuple(tokenizer)) for tokenizer in map(load_tokenizer, (a_path, b_path))))
     shared = docs.sparkSession.sparkContext.broadcast(files)
@@ -52,10 +68,12 @@ def align(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
             a_cuts -= np.repeat(offsets_of(a.counts)[:-1], groups)
             b_cuts -= np.repeat(offsets_of(b.counts)[:-1], groups)
             lists = (a.ids, a.counts), (b.ids, b.counts), (a_cuts, groups), (b_cuts, groups)
-            yield batch["doc_id"], *(as_lists(values.astype(np.int32, copy=False), sizes) for values, sizes in lists)
+            arrays = [as_lists(values.astype(np.int32, copy=False), sizes) for values, sizes in lists]
+            yield batch["doc_id"], *([column.function(*arrays) for column in derived] or arrays)
 
     spaced = F.when((F.col("text") != "") & F.is_valid_utf8("text"), F.concat(F.lit(" "), "text")).otherwise("")
-    columns = ", ".join(["doc_id long", *(f"{name} array<int>" for name in GROUP_COLUMNS)])
+    fields = [f"{column.name} {column.data_type}" for column in derived]
+    columns = ", ".join(["doc_id long", *(fields or (f"{name} array<int>" for name in GROUP_COLUMNS))])
     return map_partitions(texts_of(docs).withColumn("text", spaced), cut, columns)
 
 
@@ -89,14 +107,7 @@ def shared_cuts(a: Tokens, b: Tokens) -> tuple[np.ndarray, np.ndarray]:
 
 def links() -> Column:
     """For an aligned row, the array of its links. Each is its ``a`` id times ``2 ** 32`` plus its ``b`` id."""
-
-    @F.arrow_udf("array<long>")
-    def linked(a_ids: pa.Array, b_ids: pa.Array, a_cuts: pa.Array, b_cuts: pa.Array) -> pa.Array:
-        a = a_ids.flatten().to_numpy().take(_last_tokens(a_ids, a_cuts))
-        b = b_ids.flatten().to_numpy().take(_last_tokens(b_ids, b_cuts))
-        return as_lists(a.astype(np.int64) << 32 | b, a_cuts.value_lengths().to_numpy())
-
-    return linked(*GROUP_COLUMNS).alias("links")
+    return LINKS.column()
 
 
 def link_counts(linked: DataFrame) -> DataFrame:
@@ -133,27 +144,41 @@ def link_support(counts: DataFrame) -> Column:
 
 def groups_digest() -> Column:
     """For an aligned row, the SHA-256 of its groups written as ``a1,a2|b1;a3|b2,b3``, or '' if it has no tokens."""
-
-    @F.arrow_udf("string")
-    def digest(a_ids: pa.Array, b_ids: pa.Array, a_cuts: pa.Array, b_cuts: pa.Array) -> pa.Array:
-        largest = max(pc.max(ids.flatten()).as_py() or 0 for ids in (a_ids, b_ids))
-        numbers = pa.array(np.arange(largest + 1)).cast(pa.string())
-        written = pa.concat_arrays([pc.binary_join_element_wise(numbers, mark, "") for mark in ",|;"])
-        lasts = _last_tokens(a_ids, a_cuts), _last_tokens(b_ids, b_cuts)
-        run_sizes = np.diff(np.column_stack(lasts), axis=0, prepend=-1).ravel()
-        sides = np.repeat(np.arange(len(run_sizes), dtype=np.int32) & 1, run_sizes)
-        entries = np.empty(len(sides), np.int32)
-        for side, (ids, last) in enumerate(zip((a_ids, b_ids), lasts)):
-            places = np.flatnonzero(sides == side)
-            entries[places] = ids.flatten().to_numpy()
-            entries[places.take(last)] += (side + 1) * len(numbers)
-        counts = a_ids.value_lengths().to_numpy() + b_ids.value_lengths().to_numpy()
-        data, sizes = flat_bytes(written.take(entries))
-        bounds = offsets_of(group_sums(sizes, counts)).tolist()
-        digests = [sha256(data[start : end - 1]).hexdigest() if end > start else "" for start, end in pairwise(bounds)]
-        return pa.array(digests, pa.string())
-
-    return digest(*GROUP_COLUMNS).alias("groups_sha256")
+    return GROUPS_DIGEST.column()
+
+
+def _links(a_ids: pa.Array, b_ids: pa.Array, a_cuts: pa.Array, b_cuts: pa.Array) -> pa.Array:
+    a = a_ids.flatten().to_numpy().take(_last_tokens(a_ids, a_cuts))
+    b = b_ids.flatten().to_numpy().take(_last_tokens(b_ids, b_cuts))
+    return as_lists(a.astype(np.int64) << 32 | b, a_cuts.value_lengths().to_numpy())
+
+
+def _groups_digest(a_ids: pa.Array, b_ids: pa.Array, a_cuts: pa.Array, b_cuts: pa.Array) -> pa.Array:
+    largest = max(pc.max(ids.flatten()).as_py() or 0 for ids in (a_ids, b_ids))
+    numbers = pa.array(np.arange(largest + 1)).cast(pa.string())
+    written = pa.concat_arrays([pc.binary_join_element_wise(numbers, mark, "") for mark in ",|;"])
+    lasts = _last_tokens(a_ids, a_cuts), _last_tokens(b_ids, b_cuts)
+    run_sizes = np.diff(np.column_stack(lasts), axis=0, prepend=-1).ravel()
+    sides = np.repeat(np.arange(len(run_sizes), dtype=np.int32) & 1, run_sizes)
+    entries = np.empty(len(sides), np.int32)
+    for side, (ids, last) in enumerate(zip((a_ids, b_ids), lasts)):
+        places = np.flatnonzero(sides == side)
+        entries[places] = ids.flatten().to_numpy()
+        entries[places.take(last)] += (side + 1) * len(numbers)
+    counts = a_ids.value_lengths().to_numpy() + b_ids.value_lengths().to_numpy()
+    data, sizes = flat_bytes(written.take(entries))
+    bounds = offsets_of(group_sums(sizes, counts)).tolist()
+    digests = [sha256(data[start : end - 1]).hexdigest() if end > start else "" for start, end in pairwise(bounds)]
+    return pa.array(digests, pa.string())
+
+
+# The numbers of each side's tokens, ``links`` and ``groups_digest``, for ``align`` to derive.
+TOKEN_COUNTS = (
+    Derived("n_a", "long", lambda a_ids, b_ids, a_cuts, b_cuts: a_ids.value_lengths().cast(pa.int64())),
+    Derived("n_b", "long", lambda a_ids, b_ids, a_cuts, b_cuts: b_ids.value_lengths().cast(pa.int64())),
+)
+LINKS = Derived("links", "array<long>", _links)
+GROUPS_DIGEST = Derived("groups_sha256", "string", _groups_digest)
 
 
 def _last_tokens(ids: pa.ListArray, cuts: pa.ListArray) -> np.ndarray:

@@ -235,9 +235,9 @@ FROM reached GROUP BY doc_id
 
 def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """How every document's tokens under two tokenizers fall into groups, and how usual its links are in the corpus."""
-    aligned = alignment.align(read_table(spark, data_dir, "documents"), *map(tokenizer_file, ALIGNED_TOKENIZERS))
-    sizes = [F.size(f"{side}_ids").cast("long").alias(f"n_{side}") for side in "ab"]
-    linked = write_table(aligned.select("doc_id", *sizes, alignment.links(), alignment.groups_digest()))
+    docs, tokenizers = read_table(spark, data_dir, "documents"), map(tokenizer_file, ALIGNED_TOKENIZERS)
+    derived = *alignment.TOKEN_COUNTS, alignment.LINKS, alignment.GROUPS_DIGEST
+    linked = write_table(alignment.align(docs, *tokenizers, derived))
     groups, support = F.size("links").cast("long"), alignment.link_support(alignment.link_counts(linked))
     rows = linked.withColumns({"n_groups": groups, "n_links": groups, "support": support})
     return rows.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "support.*", "groups_sha256")
