@@ -100,3 +100,14 @@ def test_drawdown_episodes(spark, monkeypatch):
 def test_holding_spells(spark, monkeypatch):
     positions = many_returns(spark).selectExpr("model_id", "ts", "'position' AS kind", "'X' AS symbol", "ret AS pos")
     assert_sorted_in_twenty_tasks(monkeypatch, lambda: holdings.holding_spells(positions))
+
+
+def test_grid_positions_are_stored_and_priced_as_strips(spark, monkeypatch):
+    submissions, bars = coin_inputs(spark)
+    priced = analyse(submissions, END, CRYPTO).priced_positions(bars)
+    stored = spark.read.parquet(*(path for path in priced.inputFiles() if "/positions-" in path))
+    assert stored.where("model_id = 'm0' AND symbol = 'BTC'").count() == 4
+    first = priced.where("model_id = 'm2' AND symbol = 'BTC'").orderBy("ts").collect()
+    assert [(row.pos, row.ret) for row in first] == [(3, 11 / 10 - 1), (3, 12 / 11 - 1)]
+    monkeypatch.setattr(session, "HELD_ROWS", 60)
+    assert_same_rows(analyse(submissions, END, CRYPTO).priced_positions(bars), priced)
