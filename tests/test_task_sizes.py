@@ -111,3 +111,12 @@ def test_grid_positions_are_stored_and_priced_as_strips(spark, monkeypatch):
     assert [(row.pos, row.ret) for row in first] == [(3, 11 / 10 - 1), (3, 12 / 11 - 1)]
     monkeypatch.setattr(session, "HELD_ROWS", 60)
     assert_same_rows(analyse(submissions, END, CRYPTO).priced_positions(bars), priced)
+
+
+def test_grid_positions_are_unpacked_in_tasks_that_grow_with_them(spark, monkeypatch):
+    analysis = analyse(coin_inputs(spark)[0], END, CRYPTO)
+    expected = analysis.positions().toArrow()
+    monkeypatch.setattr(session, "HELD_ROWS", 30)
+    placed = analysis.positions().withColumn("task", F.spark_partition_id()).toArrow()
+    assert_same_rows(placed.drop_columns("task"), expected)
+    assert len(placed["task"].unique()) > 20
