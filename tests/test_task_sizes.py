@@ -10,8 +10,10 @@ from trackrecord.markets import CRYPTO
 from trackrecord.operators import books
 from trackrecord.plans.analysis import analyse
 from trackrecord.plans.backfill import historical_returns
+from trackrecord.plans.jobs import Job, Locations
 from trackrecord.reports import audits, holdings, performance, risk
 from trackrecord.sources.inputs import Source
+from trackrecord.sources.store import return_store
 from trackrecord.streaming.alerts import DrawdownAlerts
 
 START, END = utc("2024-01-10 00:00"), utc("2024-01-10 03:00")
@@ -120,3 +122,27 @@ def test_grid_positions_are_unpacked_in_tasks_that_grow_with_them(spark, monkeyp
     placed = analysis.positions().withColumn("task", F.spark_partition_id()).toArrow()
     assert_same_rows(placed.drop_columns("task"), expected)
     assert len(placed["task"].unique()) > 20
+
+
+def job_in(spark, folder, market) -> Job:
+    return Job(spark, market, Locations(Source(""), Source(""), f"{folder}/positions", f"{folder}/returns"))
+
+
+def test_a_job_stores_its_returns_in_tasks_that_grow_with_them(spark, tmp_path, monkeypatch):
+    (submissions, bars), job = coin_inputs(spark), job_in(spark, tmp_path, CRYPTO)
+    analysis = analyse(submissions, END, CRYPTO)
+    priced = analysis.market_returns(bars)
+    expected = analysis.earned(priced).toArrow()
+    monkeypatch.setattr(session, "HELD_ROWS", 10)
+    job.write(analysis, priced, "writer")
+    assert_same_rows(job.returns.read().drop("run_ts"), expected)
+    assert len(job.returns.read().inputFiles()) > 10
+
+
+def test_earlier_rows_that_are_written_again_count_towards_the_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "HELD_ROWS", 100)
+    many_returns(spark).withColumn("ts", F.expr("timestamp_micros(unix_seconds(ts))")).write.parquet(f"{tmp_path}/in")
+    store = return_store(spark, f"{tmp_path}/store", CRYPTO)
+    store.adopt(f"{tmp_path}/in")
+    store.replace_from(START, store.read())
+    assert store.read().count() == 2000 and len(store.read().inputFiles()) == 20
