@@ -1,5 +1,7 @@
 """Steps that hold their rows in memory get more tasks as the rows grow, and give the same results."""
 
+import re
+
 import pytest
 from pyspark import SparkContext
 from pyspark.sql import functions as F
@@ -146,3 +148,9 @@ def test_earlier_rows_that_are_written_again_count_towards_the_tasks(spark, tmp_
     store.adopt(f"{tmp_path}/in")
     store.replace_from(START, store.read())
     assert store.read().count() == 2000 and len(store.read().inputFiles()) == 20
+
+
+def test_the_days_of_sparse_returns_are_chained_in_tasks_that_grow_with_them(spark, monkeypatch):
+    monkeypatch.setattr(session, "HELD_ROWS", 100)
+    plan = plan_text(performance.performance_summary(many_returns(spark), 365))
+    assert 17 <= int(re.search(r"hashpartitioning\(model_id#\d+, (\d+)\), REPARTITION_BY_NUM", plan)[1]) <= 23

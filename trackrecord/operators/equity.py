@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trackrecord.functions.numbers import growth
 from trackrecord.functions.times import DAY
-from trackrecord.operators.timeline import Buckets, in_buckets
+from trackrecord.operators.timeline import Buckets, across_buckets, in_buckets
 
 # How much of a model's return history one window holds.
 RETURN_BUCKET = DAY
@@ -24,6 +24,7 @@ def with_equity(returns: DataFrame, opening: DataFrame | None = None, bucket: Bu
     days = local.groupBy(*keys).agg(
         F.max_by("_growth", "ts").alias("close"), F.max("_growth").alias("high"), F.min("_growth").alias("low")
     )
+    days = across_buckets(days, ["model_id"], bucket)
     if opening is None:
         days = days.withColumns({"equity": F.lit(1.0), "peak": F.lit(1.0)})
     else:
