@@ -154,3 +154,10 @@ def test_the_days_of_sparse_returns_are_chained_in_tasks_that_grow_with_them(spa
     monkeypatch.setattr(session, "HELD_ROWS", 100)
     plan = plan_text(performance.performance_summary(many_returns(spark), 365))
     assert 17 <= int(re.search(r"hashpartitioning\(model_id#\d+, (\d+)\), REPARTITION_BY_NUM", plan)[1]) <= 23
+
+
+def test_the_spells_of_sparse_positions_are_joined_up_in_tasks_that_grow_with_them(spark, monkeypatch):
+    monkeypatch.setattr(session, "HELD_ROWS", 200)
+    positions = many_returns(spark).selectExpr("*", "'position' AS kind", "upper(model_id) AS symbol", "ret AS pos")
+    plan = plan_text(holdings.holding_spells(positions))
+    assert 17 <= int(re.search(r"\(model_id#\d+, symbol#\d+, (\d+)\), REPARTITION_BY_NUM", plan)[1]) <= 23
