@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, crypto_bars_of, plan_text, submissions_of, utc
 from trackrecord import session
-from trackrecord.markets import CRYPTO
+from trackrecord.markets import CRYPTO, STOCK
 from trackrecord.operators import books
 from trackrecord.plans.analysis import analyse
 from trackrecord.plans.backfill import historical_returns
 from trackrecord.plans.jobs import Job, Locations
 from trackrecord.reports import audits, holdings, performance, risk
 from trackrecord.sources.inputs import Source
-from trackrecord.sources.store import return_store
+from trackrecord.sources.store import position_store, return_store
 from trackrecord.streaming.alerts import DrawdownAlerts
 
 START, END = utc("2024-01-10 00:00"), utc("2024-01-10 03:00")
@@ -161,3 +161,11 @@ def test_the_spells_of_sparse_positions_are_joined_up_in_tasks_that_grow_with_th
     positions = many_returns(spark).selectExpr("*", "'position' AS kind", "upper(model_id) AS symbol", "ret AS pos")
     plan = plan_text(holdings.holding_spells(positions))
     assert 17 <= int(re.search(r"\(model_id#\d+, symbol#\d+, (\d+)\), REPARTITION_BY_NUM", plan)[1]) <= 23
+
+
+def test_a_store_is_overwritten_in_tasks_that_grow_with_its_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "HELD_ROWS", 50)
+    rows = [(f"m{model}", f"2024-01-{day:02}", {f"S{day % 5}": day}) for model in range(20) for day in range(1, 11)]
+    held, store = books.Books.of(submissions_of(spark, rows)), position_store(spark, str(tmp_path), STOCK)
+    store.overwrite(books.position_rows(held), size=books.count_position_rows(held))
+    assert store.read().count() == 1000 and len(store.read().inputFiles()) == 20

@@ -81,7 +81,7 @@ def position_rows(books: Books, all_series: bool = False, series: DataFrame | No
     times = with_neighbours(books.times, ["model_id"], cuts, previous=["ts"], following=["ts"])
     times = materialize(times.selectExpr("model_id", "ts", "next_ts", "if(prev_ts IS NULL, NULL, 0D) AS before"))
     series = materialize(stored_series(books.entries, times, all_series) if series is None else series)
-    cells, size = salted_join(times, series, ["model_id"]), _count_cells(times, series)
+    cells, size = salted_join(times, series, ["model_id"]), count_cells(times, series)
     filed = in_tasks(books.entries, size, "model_id", "ts").join(times.drop("before"), ["model_id", "ts"]).selectExpr(
         *SERIES, "stack(2, ts, pos, NULL, next_ts, NULL, pos) AS (ts, pos, before)"
     )
@@ -90,7 +90,12 @@ def position_rows(books: Books, all_series: bool = False, series: DataFrame | No
     return merged.agg(F.sum("pos").alias("pos"), F.expr("coalesce(sum(pos) - sum(before), 0) AS pos_diff"))
 
 
-def _count_cells(times: DataFrame, series: DataFrame) -> int:
+def count_position_rows(books: Books, all_series: bool = False) -> int:
+    """The number of ``position_rows``, without making them."""
+    return count_cells(books.times, stored_series(books.entries, books.times, all_series))
+
+
+def count_cells(times: DataFrame, series: DataFrame) -> int:
     """The number of rows that each model's ``series`` have at all of its ``times``."""
     sides = times.selectExpr("model_id", "true AS timed").union(series.selectExpr("model_id", "false"))
     models = sides.groupBy("model_id").agg(F.expr("count_if(timed) * count_if(NOT timed) AS cells"))

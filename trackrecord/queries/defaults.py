@@ -1,4 +1,4 @@
-"""The default parameters of the named queries."""
+"""The default parameters and shared inputs of the named queries."""
 
 from collections.abc import Callable
 from datetime import datetime, timezone
@@ -7,9 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackrecord.markets import MARKETS
+from trackrecord.markets import MARKETS, STOCK
+from trackrecord.operators import books, submissions
 from trackrecord.operators.keyed import union_all
+from trackrecord.operators.sessions import carry_snapshots
 from trackrecord.session import concurrently
+from trackrecord.sources.scratch import materialize
 from trackrecord.sources.tables import Tables
 
 AS_OF = datetime(2024, 3, 20, 12, tzinfo=timezone.utc)
@@ -22,3 +25,14 @@ def in_each_market(spark: SparkSession, data_dir: str, query: Callable[[Tables],
     """The rows of ``query`` for the tables of every market, led by the ``market``'s name."""
     results = concurrently(spark, *[partial(query, Tables(spark, data_dir, market)) for market in MARKETS.values()])
     return union_all(rows.select(F.lit(name).alias("market"), "*") for name, rows in zip(MARKETS, results))
+
+
+def stock_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock submissions of a data folder."""
+    return Tables(spark, data_dir, STOCK).submissions().drop("delay")
+
+
+def stock_books(spark: SparkSession, data_dir: str) -> books.Books:
+    """The books of their snapshots and carried copies."""
+    parsed = submissions.parse_payloads(submissions.spread(stock_submissions(spark, data_dir)))
+    return books.Books.of(materialize(carry_snapshots(parsed)))

@@ -11,7 +11,7 @@ from trackrecord.operators import books, portfolios, resample, submissions
 from trackrecord.operators.sessions import SESSION_CARRIES, carry_snapshots
 from trackrecord.plans.pricing import Pricing
 from trackrecord.queries import sql_terms as sql
-from trackrecord.queries.defaults import AS_OF
+from trackrecord.queries.defaults import AS_OF, stock_books, stock_submissions
 from trackrecord.queries.market import session_returns
 from trackrecord.sources.scratch import materialize
 from trackrecord.sources.tables import Tables
@@ -24,15 +24,6 @@ held AS (SELECT model_id, ts, kind, symbol, pos FROM {sql.all_entries("carried")
 legs AS (SELECT symbol, ts, ret, 'position' AS kind FROM {sql.LEG_RETURNS})"""
 
 
-def _stock_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Tables(spark, data_dir, STOCK).submissions().drop("delay")
-
-
-def _stock_books(spark: SparkSession, data_dir: str) -> books.Books:
-    parsed = submissions.parse_payloads(submissions.spread(_stock_submissions(spark, data_dir)))
-    return books.Books.of(materialize(carry_snapshots(parsed)))
-
-
 def resample_positions(spark: SparkSession, data_dir: str, clock: datetime = AS_OF) -> DataFrame:
     """All crypto models' snapshots carried onto a clock-aligned 5-minute grid."""
     return resample.resample_positions(Tables(spark, data_dir, CRYPTO).submissions(), CLOCK_GRID, clock)
@@ -50,7 +41,7 @@ FROM cells ASOF JOIN snapshots USING (model_id, ts) JOIN {sql.held("snapshots")}
 
 def carry_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock snapshots after a single carry, from the open to the lunch break."""
-    return carry_snapshots(_stock_submissions(spark, data_dir), SESSION_CARRIES[:1]).select(*_CARRIED_COLUMNS)
+    return carry_snapshots(stock_submissions(spark, data_dir), SESSION_CARRIES[:1]).select(*_CARRIED_COLUMNS)
 
 
 CARRY_SNAPSHOT_SQL = f"""
@@ -61,14 +52,14 @@ SELECT {", ".join(_CARRIED_COLUMNS)} FROM {sql.carried("submitted", 0, 150)}
 
 def session_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock snapshots carried from the open across the lunch break, unless the model submitted anew."""
-    return carry_snapshots(_stock_submissions(spark, data_dir)).select(*_CARRIED_COLUMNS)
+    return carry_snapshots(stock_submissions(spark, data_dir)).select(*_CARRIED_COLUMNS)
 
 
 SESSION_POSITIONS_SQL = f"SELECT {', '.join(_CARRIED_COLUMNS)} FROM {sql.sessions(sql.snapshots('stock'))}"
 
 
 def _benchmark_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    eligible = submissions.exclude_model_prefix(_stock_submissions(spark, data_dir), STOCK.excluded_prefix)
+    eligible = submissions.exclude_model_prefix(stock_submissions(spark, data_dir), STOCK.excluded_prefix)
     members = submissions.spread(eligible.where(F.col("model_id") != STOCK.benchmark))
     return carry_snapshots(submissions.parse_payloads(members))
 
@@ -102,7 +93,7 @@ UNION ALL SELECT 'pf-equal', ts, 'position', symbol, pos FROM ({EQUAL_WEIGHT_POR
 
 
 def _stock_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(books.Books.of(submissions.snapshots(_stock_submissions(spark, data_dir))).entries)
+    return materialize(books.Books.of(submissions.snapshots(stock_submissions(spark, data_dir))).entries)
 
 
 def stock_portfolio_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +128,7 @@ SELECT * FROM points WHERE kind = 'weight' UNION ALL BY NAME SELECT *, 'position
 
 def zero_fill_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock model's series at all of its session times, with 0 where a snapshot leaves one out."""
-    return books.zero_fill(_stock_books(spark, data_dir))
+    return books.zero_fill(stock_books(spark, data_dir))
 
 
 ZERO_FILL_POSITIONS_SQL = f"""
@@ -150,7 +141,7 @@ LEFT JOIN held USING (model_id, ts, kind, symbol)
 
 def position_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position-store rows, with their trades, for the whole history of every stock model."""
-    return books.position_rows(_stock_books(spark, data_dir))
+    return books.position_rows(stock_books(spark, data_dir))
 
 
 _CHANGE = "coalesce(pos - lag(pos) OVER (PARTITION BY model_id, kind, symbol ORDER BY ts), 0) AS pos_diff"
@@ -177,7 +168,7 @@ TRIM_WARMUP_SQL = f"{POSITION_DIFF_SQL} QUALIFY ts >= {sql.T} - INTERVAL 56 DAY"
 
 def model_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The return of every stock snapshot at a time with market returns, 0 for a flat one."""
-    held = _stock_books(spark, data_dir)
+    held = stock_books(spark, data_dir)
     stored = Pricing(spark).store(positions=held.entries, prices=session_returns(spark, data_dir))
     return stored.model_returns(held.times)
 

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from trackrecord.functions.times import instant
 from trackrecord.markets import CRYPTO, STOCK, Market
+from trackrecord.operators.books import count_position_rows, position_rows
 from trackrecord.operators.keyed import union_all
 from trackrecord.plans import ingest, retention, upkeep
 from trackrecord.plans.export import ReturnSheets, export_returns
 from trackrecord.queries import sql_terms as sql
-from trackrecord.queries.defaults import AS_OF, in_each_market
-from trackrecord.queries.positions import MODEL_RETURNS_SQL, POSITION_ROWS_SQL, model_returns, position_rows
+from trackrecord.queries.defaults import AS_OF, in_each_market, stock_books
+from trackrecord.queries.positions import MODEL_RETURNS_SQL, POSITION_ROWS_SQL, model_returns
 from trackrecord.session import concurrently, small_table
 from trackrecord.sources.replay import arrival_loads
 from trackrecord.sources.scratch import new_folder, write_table
@@ -120,7 +121,8 @@ def overwrite_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the whole stock position store with rows rebuilt from all submissions."""
     store = position_store(spark, new_folder(spark, "positions"), STOCK)
     store.append(Tables(spark, data_dir, STOCK).positions())
-    store.overwrite(position_rows(spark, data_dir))
+    held = stock_books(spark, data_dir)
+    store.overwrite(position_rows(held), size=count_position_rows(held))
     return store.read()
 
 
