@@ -169,3 +169,17 @@ def test_a_store_is_overwritten_in_tasks_that_grow_with_its_rows(spark, tmp_path
     held, store = books.Books.of(submissions_of(spark, rows)), position_store(spark, str(tmp_path), STOCK)
     store.overwrite(books.position_rows(held), size=books.count_position_rows(held))
     assert store.read().count() == 1000 and len(store.read().inputFiles()) == 20
+
+
+def stock_submissions(spark, days=range(1, 6)):
+    """Ten models that hold one of two stocks at each day's close."""
+    rows = [(f"m{model}", f"2024-01-{day:02} 06:00", {f"S{day % 2}": day}) for day in days for model in range(10)]
+    return submissions_of(spark, rows)
+
+
+def test_the_stock_job_stores_its_positions_in_tasks_that_grow_with_them(spark, tmp_path, monkeypatch):
+    expected, job = analyse(stock_submissions(spark), END, STOCK).positions().toArrow(), job_in(spark, tmp_path, STOCK)
+    monkeypatch.setattr(session, "HELD_ROWS", 10)
+    job.publish(stock_submissions(spark), None, END)
+    assert_same_rows(job.positions.read(), expected)
+    assert len(job.positions.read().inputFiles()) == 11
