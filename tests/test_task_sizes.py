@@ -183,3 +183,21 @@ def test_the_stock_job_stores_its_positions_in_tasks_that_grow_with_them(spark,
     job.publish(stock_submissions(spark), None, END)
     assert_same_rows(job.positions.read(), expected)
     assert len(job.positions.read().inputFiles()) == 11
+
+
+def stock_bars(spark):
+    """Seven days of both stocks."""
+    opens = [(day, int(utc(f"2024-01-{day:02}").timestamp())) for day in range(1, 8)]
+    bars = [(2 * day + n, f"S{n}", second, *[10.0 + day] * 7, 1.0) for day, second in opens for n in range(2)]
+    return session.small_table(spark, bars, STOCK.bar_schema)
+
+
+def test_stock_positions_are_priced_in_tasks_that_grow_with_them(spark, monkeypatch):
+    analysis = analyse(stock_submissions(spark), END, STOCK)
+    priced = analysis.market_returns(stock_bars(spark))
+    expected = analysis.earned(priced).toArrow()
+    monkeypatch.setattr(session, "HELD_ROWS", 5)
+    assert ", 11), REPARTITION_BY_NUM" in plan_text(books.model_returns(analysis.holdings, priced))
+    found = analysis.earned(priced)
+    assert re.search(r"\(model_id#\d+, ts#\d+, \d\d\), REPARTITION_BY_NUM", plan_text(found))
+    assert_same_rows(found, expected)

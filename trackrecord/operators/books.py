@@ -28,11 +28,13 @@ class Books:
     """Sparse holdings.
 
     ``entries`` has only non-zero values. ``times`` has every ``model_id`` and ``ts`` with a snapshot,
-    without which flat models and closing trades would vanish.
+    without which flat models and closing trades would vanish. If the ``size`` of ``entries`` is known, the
+    number of tasks that price them grows with it.
     """
 
     times: DataFrame
     entries: DataFrame
+    size: int = 0
 
     @classmethod
     def of(cls, snapshots: DataFrame) -> "Books":
@@ -119,10 +121,11 @@ def priced_times(market_returns: DataFrame, symbols_needed: int = 1) -> DataFram
     return market_returns.groupBy("ts").count().where(F.col("count") >= symbols_needed).select("ts")
 
 
-def priced_positions(entries: DataFrame, market_returns: DataFrame) -> DataFrame:
+def priced_positions(entries: DataFrame, market_returns: DataFrame, size: int = 0) -> DataFrame:
     """Each position whose symbol has a return at exactly its time, with that ``ret``."""
-    positions = entries.where(F.col("kind") == POSITION)
-    priced = positions.join(market_returns.select(*PRICE_KEYS, "ret").hint("merge"), PRICE_KEYS)
+    positions = in_tasks(entries.where(F.col("kind") == POSITION), size, *PRICE_KEYS)
+    prices = in_tasks(market_returns.select(*PRICE_KEYS, "ret"), size, *PRICE_KEYS)
+    priced = positions.join(prices.hint("merge"), PRICE_KEYS)
     return priced.select("model_id", "ts", "symbol", "pos", "ret")
 
 
@@ -136,12 +139,13 @@ def positions_with_returns(positions: DataFrame, market_returns: DataFrame, symb
 def model_returns(books: Books, market_returns: DataFrame) -> DataFrame:
     """The sum of position times return for every snapshot at a time with any return, 0 if it is flat."""
     flat = join_lookup(books.times, priced_times(market_returns), ["ts"]).withColumn("ret", F.lit(0.0))
-    terms = priced_positions(books.entries, market_returns).selectExpr("model_id", "ts", "pos * ret AS ret")
+    terms = priced_positions(books.entries, market_returns, books.size).selectExpr("model_id", "ts", "pos * ret AS ret")
+    # Summed where they are priced, so that the terms of one wide book do not all meet in a task.
     return terms.unionByName(flat).groupBy("model_id", "ts").agg(F.sum("ret").alias("ret"))
 
 
-def complete_returns(returns: DataFrame, models: DataFrame, times: DataFrame) -> DataFrame:
+def complete_returns(returns: DataFrame, models: DataFrame, times: DataFrame, size: int = 0) -> DataFrame:
     """Exactly one return for each of ``models`` at each of ``times``, 0 where ``returns`` has none."""
     cells = along_times(models.select("model_id").distinct(), times.select("ts").distinct())
-    known = returns.select("model_id", "ts", "ret").hint("merge")
-    return cells.join(known, ["model_id", "ts"], "left").fillna(0.0, "ret")
+    known = in_tasks(returns.select("model_id", "ts", "ret"), size, "model_id", "ts").hint("merge")
+    return in_tasks(cells, size, "model_id", "ts").join(known, ["model_id", "ts"], "left").fillna(0.0, "ret")

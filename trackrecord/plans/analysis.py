@@ -301,7 +301,7 @@ class StockAnalysis(Analysis):
         """The holdings of all kept models and the benchmark."""
         snapshots = materialize(carry_snapshots(self.kept.drop("delay")))
         held = books.Books.with_benchmark(snapshots, self.market.benchmark)
-        return books.Books(held.times, materialize(held.entries))
+        return books.Books(held.times, *materialize_counted(held.entries))
 
     def positions(self) -> DataFrame:
         return books.trim_warm_up(books.position_rows(self.holdings, self.market.all_series), self.window.update_from)
@@ -316,7 +316,8 @@ class StockAnalysis(Analysis):
 
     def earned(self, priced: DataFrame) -> DataFrame:
         matched = materialize(books.model_returns(self.holdings, priced))
-        return books.complete_returns(matched, matched, books.trim_warm_up(matched, self.window.update_from))
+        times = books.trim_warm_up(matched, self.window.update_from)
+        return books.complete_returns(matched, matched, times, self.most_earned(priced))
 
     def stored_models(self) -> DataFrame:
         return super().stored_models().union(self.spark.range(1).select(F.lit(self.market.benchmark)))
