@@ -13,6 +13,7 @@ from trackrecord.operators import books
 from trackrecord.plans.analysis import analyse
 from trackrecord.plans.backfill import historical_returns
 from trackrecord.plans.jobs import Job, Locations
+from trackrecord.plans.restatement import Restatement
 from trackrecord.reports import audits, holdings, performance, risk
 from trackrecord.sources.inputs import Source
 from trackrecord.sources.store import position_store, return_store
@@ -201,3 +202,15 @@ def test_stock_positions_are_priced_in_tasks_that_grow_with_them(spark, monkeypa
     found = analysis.earned(priced)
     assert re.search(r"\(model_id#\d+, ts#\d+, \d\d\), REPARTITION_BY_NUM", plan_text(found))
     assert_same_rows(found, expected)
+
+
+def test_a_later_load_rewrites_both_stores_in_tasks_that_grow_with_them(spark, tmp_path, monkeypatch):
+    job, submissions = job_in(spark, tmp_path, STOCK), stock_submissions(spark)
+    restatement, expected = Restatement(job, f"{tmp_path}/state"), analyse(submissions, END, STOCK).positions()
+    restatement.receive(submissions.where("seq <= 40"))
+    restatement.restate(stock_bars(spark), END)
+    monkeypatch.setattr(session, "HELD_ROWS", 4)
+    restatement.receive(submissions)
+    assert "submitted" in {row.reason for row in restatement.restate(stock_bars(spark), END).collect()}
+    assert_same_rows(job.positions.read(), expected)
+    assert all(len(store.read().inputFiles()) > 10 for store in (job.positions, job.returns))
