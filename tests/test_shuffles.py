@@ -2,13 +2,14 @@
 
 from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, crypto_bars_of, plan_text, submissions_of, utc
 from trackrecord.functions.times import FIVE_MINUTES, HOUR, from_micros
 from trackrecord.markets import CRYPTO
-from trackrecord.operators import bars
+from trackrecord.operators import bars, portfolios
 from trackrecord.operators.keyed import SHELVES
 from trackrecord.plans import ingest, upkeep
 from trackrecord.plans.analysis import analyse
@@ -82,3 +83,25 @@ def test_the_days_on_which_a_series_is_held_are_found_without_a_row_per_point(sp
     expected = analysis.positions().where("pos != 0 OR pos_diff != 0")
     assert_same_rows(*(held.select(*SERIES, day_of()).distinct() for held in (analysis.held_times(), expected)))
     assert analysis.held_times().count() < expected.count() / 2
+
+
+def test_a_portfolio_is_computed_in_one_pass_unless_it_lies_below_a_cycle(spark):
+    links = [("top", "mid"), ("mid", "leaf"), ("loop", "loop"), ("loop", "held"), ("held", "mid")]
+    passes = portfolios.portfolio_passes(small_table(spark, links, "model_id string, symbol string"), 4)
+    computed = {row.model_id: [number for number in row.computed if number] for row in passes.collect()}
+    assert computed == {"leaf": [], "mid": [1], "top": [2], "held": [1, 2], "loop": [1, 2, 3, 4]}
+
+
+@pytest.mark.parametrize("depth", [1, 2, 5])
+def test_skipped_passes_do_not_change_what_chains_and_cycles_hold(spark, depth):
+    links = [(n, n + 1) for n in range(8)] + [(0, 5), (9, 10), (10, 9), (10, 4), (11, 11), (12, 7), (12, 8), (13, 9)]
+    own, weights = np.arange(1.0, 16), np.zeros((15, 15))
+    weights[tuple(zip(*links))] = np.linspace(-1, 2.1, len(links))
+    rows = [(str(holder), "weight", str(child), weights[holder, child], 0) for holder, child in links]
+    rows += [(str(model), "position", "BTC", pos, 0) for model, pos in enumerate(own)]
+    entries = small_table(spark, rows, "model_id string, kind string, symbol string, pos double, ts int")
+    expected = own
+    for _ in range(depth):
+        expected = own + weights @ expected
+    found = portfolios.look_through(entries, depth).where("kind = 'position'").selectExpr("int(model_id)", "pos")
+    np.testing.assert_allclose([pos for _, pos in sorted(found.collect())], expected)
