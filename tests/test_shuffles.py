@@ -6,10 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, crypto_bars_of, plan_text, submissions_of, utc
+from tests.support import assert_same_rows, crypto_bars_of, plan_nodes, plan_text, submissions_of, utc
 from trackrecord.functions.times import FIVE_MINUTES, HOUR, from_micros
 from trackrecord.markets import CRYPTO
-from trackrecord.operators import bars, portfolios
+from trackrecord.operators import bars, books, portfolios
 from trackrecord.operators.keyed import SHELVES
 from trackrecord.plans import ingest, upkeep
 from trackrecord.plans.analysis import analyse
@@ -105,3 +105,21 @@ def test_skipped_passes_do_not_change_what_chains_and_cycles_hold(spark, depth):
         expected = own + weights @ expected
     found = portfolios.look_through(entries, depth).where("kind = 'position'").selectExpr("int(model_id)", "pos")
     np.testing.assert_allclose([pos for _, pos in sorted(found.collect())], expected)
+
+
+def test_zeros_and_trades_of_sparse_books_are_derived_without_shuffling_them(spark, monkeypatch):
+    lengths = {"long": 3000, "short": 1} | {f"m{length}": length for length in range(15, 35)}
+    rows = [
+        (model, from_micros(0) + hour * HOUR, "position", f"S{hour // 3 % 40}", hour + 1.0)
+        for model, length in lengths.items()
+        for hour in range(length)
+    ]
+    entries = small_table(spark, rows, "model_id string, ts timestamp, kind string, symbol string, pos double")
+    held = books.Books(entries.select("model_id", "ts"), entries.where("pos % 7 != 0"))
+    expected, steps, materialize = books.with_position_diff(books.zero_fill(held)).toArrow(), [], books.materialize
+    monkeypatch.setattr(books, "materialize", lambda step: steps.append(step) or materialize(step))
+    found = books.position_rows(held)
+    assert_same_rows(found, expected)
+    nodes = [node for step in (*steps, found) for node in plan_nodes(step._jdf.queryExecution().executedPlan())]
+    moved = [node.metrics().apply("shuffleRecordsWritten").value() for node in nodes if node.nodeName() == "Exchange"]
+    assert max(moved) < expected.num_rows / 5

@@ -2,17 +2,19 @@
 
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trackrecord.functions.numbers import floor_div
 from trackrecord.functions.times import instant
 from trackrecord.operators.cuts import Cuts
 from trackrecord.operators.joins import along_times, join_lookup, salted_join
 from trackrecord.operators.keyed import latest
 from trackrecord.operators.portfolios import equal_weight_positions
 from trackrecord.operators.submissions import held_entries
-from trackrecord.operators.timeline import with_neighbours
+from trackrecord.operators.timeline import in_buckets, with_neighbours
 from trackrecord.schemas import PAYLOADS, POSITION, SERIES
 from trackrecord.session import in_tasks
 from trackrecord.sources.scratch import materialize
@@ -22,6 +24,9 @@ ENTRY_COLUMNS = ("model_id", "ts", "kind", "symbol", "pos")
 # The columns on which a position meets its market return.
 PRICE_KEYS = ["symbol", "ts"]
 
+# How many consecutive times of a series share one row while its zeros and trades are derived.
+BLOCK_TIMES = 16
+
 
 @dataclass(frozen=True)
 class Books:
@@ -74,22 +79,40 @@ def with_position_diff(positions: DataFrame) -> DataFrame:
 
 
 def position_rows(books: Books, all_series: bool = False, series: DataFrame | None = None) -> DataFrame:
-    """``with_position_diff(zero_fill(books))`` with one shuffle of the dense rows and no sort of them.
+    """``with_position_diff(zero_fill(books))`` without a shuffle or a sort of the dense rows.
 
-    Only the snapshot times are ordered. Each entry is then filed twice: as the position at its own time, and as the
-    previous position at the model's next time. ``series`` names those that get rows, if these books are only a part.
+    Only the snapshot times are ordered, and cut into blocks. A series has one row for each block of its model, with its
+    positions at the time before and at each time. Those rows are computed now, and become single ones last.
+    ``series`` names those that get rows, if these books are only a part.
     """
-    cuts = Cuts.sampled(books.times, ["model_id"])
-    times = with_neighbours(books.times, ["model_id"], cuts, previous=["ts"], following=["ts"])
-    times = materialize(times.selectExpr("model_id", "ts", "next_ts", "if(prev_ts IS NULL, NULL, 0D) AS before"))
-    series = materialize(stored_series(books.entries, times, all_series) if series is None else series)
-    cells, size = salted_join(times, series, ["model_id"]), count_cells(times, series)
-    filed = in_tasks(books.entries, size, "model_id", "ts").join(times.drop("before"), ["model_id", "ts"]).selectExpr(
-        *SERIES, "stack(2, ts, pos, NULL, next_ts, NULL, pos) AS (ts, pos, before)"
+    blocks, keys = materialize(_time_blocks(books.times)), [*SERIES, "block"]
+    series = materialize(stored_series(books.entries, blocks, all_series) if series is None else series)
+    cells = salted_join(series, blocks.drop("next_block"), ["model_id"])
+    size = count_cells(blocks, series) * BLOCK_TIMES
+    places = blocks.selectExpr("*", "posexplode(times) AS (place, ts)").selectExpr(
+        "model_id", "ts", "block", "place", "if(place = size(times) - 1, next_block, NULL) AS next_block"
+    )
+    filed = in_tasks(books.entries, size, "model_id", "ts").join(places.hint("merge"), ["model_id", "ts"]).selectExpr(
+        *SERIES, "pos", "stack(2, block, place + 1, next_block, 0) AS (block, place)"
     )
-    zeros, keys = cells.selectExpr(*SERIES, "ts", "0D AS pos", "before"), ENTRY_COLUMNS[:-1]
-    merged = in_tasks(zeros.unionByName(filed.dropna(subset="ts")), size, *keys).groupBy(*keys)
-    return merged.agg(F.sum("pos").alias("pos"), F.expr("coalesce(sum(pos) - sum(before), 0) AS pos_diff"))
+    held = F.array(*[F.expr(f"sum(if(place = {place}, pos, 0))") for place in range(BLOCK_TIMES + 1)])
+    packed = in_tasks(filed.dropna(subset="block"), size, *keys).groupBy(*keys).agg(held.alias("held"))
+    dense = materialize(in_tasks(cells, size, *keys).join(packed.hint("merge"), keys, "left"))
+    rows = dense.selectExpr(*SERIES, "opens", "held", "posexplode(times) AS (place, ts)")
+    pos, before = F.expr("coalesce(held[place + 1], 0)"), F.expr("coalesce(held[place], 0)")
+    change = F.when(F.expr("opens AND place = 0"), 0.0).otherwise(pos - before)
+    return rows.withColumn("pos", pos).select(*ENTRY_COLUMNS, change.alias("pos_diff"))
+
+
+def _time_blocks(times: DataFrame) -> DataFrame:
+    """Each model's ``times`` in runs of up to ``BLOCK_TIMES``, each named after its first. One ``opens`` a history."""
+    cuts, history = Cuts.sampled(times, ["model_id"]), Window.partitionBy("model_id", "_bucket").orderBy("ts")
+    run = floor_div(F.col("_number") - 1, BLOCK_TIMES)
+    numbered = in_buckets(times, ["model_id"], cuts).withColumn("_number", F.row_number().over(history))
+    runs = numbered.groupBy("model_id", "_bucket", run).agg(F.sort_array(F.collect_list("ts")).alias("times"))
+    named = runs.selectExpr("model_id", "times", "times[0] AS ts")
+    linked = with_neighbours(named, ["model_id"], cuts, previous=["ts"], following=["ts"])
+    return linked.selectExpr("model_id", "times", "ts AS block", "next_ts AS next_block", "prev_ts IS NULL AS opens")
 
 
 def count_position_rows(books: Books, all_series: bool = False) -> int:

@@ -305,11 +305,11 @@ class StockAnalysis(Analysis):
         return books.Books(held.times, *materialize_counted(held.entries))
 
     def positions(self) -> DataFrame:
-        return books.trim_warm_up(books.position_rows(self.holdings, self.market.all_series), self.window.update_from)
+        return books.trim_warm_up(books.position_rows(self.holdings, series=self._series), self.window.update_from)
 
     def most_positions(self) -> int:
         """How many ``positions`` there are before the warm-up is trimmed."""
-        return books.count_position_rows(self.holdings, self.market.all_series)
+        return books.count_cells(self.holdings.times, self._series)
 
     def priced_positions(self, raw_bars: DataFrame) -> DataFrame:
         held = books.trim_warm_up(self.holdings.entries.where(F.col("kind") == POSITION), self.window.update_from)
@@ -335,6 +335,10 @@ class StockAnalysis(Analysis):
     def prices(self, raw_bars: DataFrame) -> DataFrame:
         return materialize(session_returns(clean_bars(self.universe_bars(raw_bars))))
 
+    @cached_property
+    def _series(self) -> DataFrame:
+        return materialize(books.stored_series(self.holdings.entries, self.holdings.times, self.market.all_series))
+
     def _eligible(self, rows: DataFrame) -> DataFrame:
         return super()._eligible(rows).where(F.col("model_id") != self.market.benchmark)
 
