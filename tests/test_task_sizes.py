@@ -10,10 +10,12 @@ from tests.support import assert_same_rows, crypto_bars_of, plan_text, submissio
 from trackrecord import session
 from trackrecord.markets import CRYPTO, STOCK
 from trackrecord.operators import books
+from trackrecord.operators.sessions import carry_snapshots
 from trackrecord.plans.analysis import analyse
 from trackrecord.plans.backfill import historical_returns
 from trackrecord.plans.jobs import Job, Locations
 from trackrecord.plans.restatement import Restatement
+from trackrecord.queries.defaults import stock_books
 from trackrecord.reports import audits, holdings, performance, risk
 from trackrecord.sources.inputs import Source
 from trackrecord.sources.store import position_store, return_store
@@ -214,3 +216,16 @@ def test_a_later_load_rewrites_both_stores_in_tasks_that_grow_with_them(spark, t
     assert "submitted" in {row.reason for row in restatement.restate(stock_bars(spark), END).collect()}
     assert_same_rows(job.positions.read(), expected)
     assert all(len(store.read().inputFiles()) > 10 for store in (job.positions, job.returns))
+
+
+def test_snapshots_are_carried_in_tasks_that_grow_with_them(spark, tmp_path, monkeypatch):
+    rows = [(f"m{model}", f"2024-01-{day:02}", {"S": day}) for model in range(20) for day in range(1, 11)]
+    submissions_of(spark, rows).write.parquet(f"{tmp_path}/stock_submissions.parquet")
+    assert_spread_and_unchanged(monkeypatch, lambda: stock_books(spark, str(tmp_path)).entries)
+
+
+def test_many_versions_of_one_snapshot_collapse_before_they_are_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(session, "HELD_ROWS", 60)
+    carried = carry_snapshots(submissions_of(spark, [("m", "2024-01-10", {"S": n}) for n in range(200)]), count=200)
+    assert "REPARTITION_BY_NUM" not in plan_text(carried)
+    assert [row.seq for row in carried.collect()] == [200] * 3

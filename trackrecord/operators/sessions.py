@@ -7,22 +7,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackrecord.functions.times import MINUTE, shifted, utc_hour
+from trackrecord.operators.cuts import Cuts
 from trackrecord.operators.keyed import latest
 from trackrecord.operators.submissions import keyed
+from trackrecord.session import in_tasks, tasks_for
 
 # UTC hour and distance of each carry: from the open to the lunch break, and on to the afternoon.
 # Nothing is carried to the close, so holding overnight takes a submission of its own.
 SESSION_CARRIES = ((0, 150 * MINUTE), (2, 60 * MINUTE))
 
+# With its payloads and its copies, a submission takes about the memory of this many plain rows.
+ROWS_PER_SUBMISSION = 10
+
 
 def carry_snapshots(
-    submissions: DataFrame, carries: Sequence[tuple[int, timedelta]] = SESSION_CARRIES
+    submissions: DataFrame, carries: Sequence[tuple[int, timedelta]] = SESSION_CARRIES, count: int = 0
 ) -> DataFrame:
     """Snapshots and their carried copies, each with the ``source_ts`` at which it was submitted.
 
     In turn, each carry copies the rows in its hour, earlier copies included, forward by its distance,
     unless the model has a row there. All carries and the deduplication share one shuffle: every
     submission lists the times that it could reach, and the best claim to each time wins.
+
+    Given the ``count`` of the submissions, the number of tasks that sort the claims grows with it. Only if a sample
+    shows one model and time to have a large share of them are they reduced where they are read instead.
     """
     # A claim's priority falls with every carry that it takes, and further for a later carry.
     claims = [(F.col("ts"), 0)]
@@ -32,5 +40,13 @@ def carry_snapshots(
         ]
     reached = F.array(*[F.struct(ts.alias("ts"), F.lit(priority).alias("priority")) for ts, priority in claims])
     others = [name for name in submissions.columns if name != "ts"]
-    candidates = keyed(submissions).select(*others, F.col("ts").alias("source_ts"), F.inline(reached))
-    return latest(keyed(candidates), ["model_id", "ts"], ["priority", "seq"]).drop("priority")
+    candidates = keyed(keyed(submissions).select(*others, F.col("ts").alias("source_ts"), F.inline(reached)))
+    size = count * ROWS_PER_SUBMISSION
+    if tasks_for(submissions.sparkSession, size) and not _has_busy_time(submissions, count):
+        candidates = in_tasks(candidates, size, "model_id", "ts")
+    return latest(candidates, ["model_id", "ts"], ["priority", "seq"]).drop("priority")
+
+
+def _has_busy_time(submissions: DataFrame, count: int) -> bool:
+    versions = keyed(submissions).select(F.xxhash64("model_id", "ts").alias("snapshot"), "ts")
+    return Cuts.sampled(versions, ["snapshot"], count=count).most > 0

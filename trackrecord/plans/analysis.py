@@ -300,7 +300,7 @@ class StockAnalysis(Analysis):
     @cached_property
     def holdings(self) -> books.Books:
         """The holdings of all kept models and the benchmark."""
-        snapshots = materialize(carry_snapshots(self.kept.drop("delay")))
+        snapshots = materialize(carry_snapshots(self.kept.drop("delay"), count=self._received_counted[1]))
         held = books.Books.with_benchmark(snapshots, self.market.benchmark)
         return books.Books(held.times, *materialize_counted(held.entries))
 

@@ -34,5 +34,6 @@ def stock_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_books(spark: SparkSession, data_dir: str) -> books.Books:
     """The books of their snapshots and carried copies."""
-    parsed = submissions.parse_payloads(submissions.spread(stock_submissions(spark, data_dir)))
-    return books.Books.of(materialize(carry_snapshots(parsed)))
+    raw = stock_submissions(spark, data_dir)
+    parsed = submissions.parse_payloads(submissions.spread(raw))
+    return books.Books.of(materialize(carry_snapshots(parsed, count=raw.count())))
